@@ -13,6 +13,7 @@ from hoopmart.analytics import (
     reports,
     seasons,
     shooting,
+    sketches,
     teams,
 )
 from hoopmart.models.tables import open_tables
@@ -367,3 +368,17 @@ def box_score_reconciliation(spark: SparkSession, location: str) -> DataFrame:
         tables["stg_player_game_basic_stats"],
         tables["match_shots_to_games"],
     )
+
+
+def approx_season_thresholds(spark: SparkSession, location: str, **options) -> DataFrame:
+    """One-pass estimates of each season's player percentiles. Option: `rank_error`."""
+    tables = open_tables(spark, location)
+    return sketches.approx_season_thresholds(
+        tables["stg_player_game_adv_stats"], tables["stg_games"], **options
+    )
+
+
+def approx_shot_heatmap(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Attempts, makes and estimated shooters per court cell. Options: `season`, `cell_size`."""
+    tables = open_tables(spark, location)
+    return sketches.approx_shot_heatmap(tables["stg_player_shot_charts"], **options)

@@ -9,6 +9,8 @@ from hoopmart.functions.expressions import Expression, to_column
 # tasks finish, and without the tolerance a mean of exactly 10.25 could come out either way.
 HALF_TOLERANCE = 1e-9
 
+MAX_LOG_ODDS = 12.0
+
 
 def ratio(numerator: Expression, denominator: Expression) -> Column:
     """The quotient, or 0 unless the denominator is positive."""
@@ -40,3 +42,9 @@ def mean_percent(fraction: Expression) -> Column:
 def share(condition: Expression) -> Column:
     """Aggregate: the rounded percentage of rows that meet a condition; null counts as false."""
     return rounded(F.try_divide(F.count_if(to_column(condition)) * 100, F.expr("count(*)")))
+
+
+def probability(log_odds: Expression) -> Column:
+    """Log-odds as a probability that stays strictly between 0 and 1, however extreme they are."""
+    bounded = F.least(F.greatest(to_column(log_odds), F.lit(-MAX_LOG_ODDS)), F.lit(MAX_LOG_ODDS))
+    return 1 / (1 + F.exp(-bounded))

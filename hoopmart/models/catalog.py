@@ -148,13 +148,13 @@ LAYERS: dict[str, list[Model]] = {
 MODELS = {model.name: model for models in LAYERS.values() for model in models}
 
 
-def select_models(selection: Iterable[str] | None = None) -> list[Model]:
+def select_models(selection: Iterable[str] | None = None) -> list[str]:
     """The models named by layer or by their own name, in build order; all of them by default."""
     if selection is None:
-        return list(MODELS.values())
+        return list(MODELS)
     names = set()
     for item in selection:
         if item not in LAYERS and item not in MODELS:
             raise ValueError(f"{item!r} is neither a model nor one of the layers {list(LAYERS)}")
         names.update(model.name for model in LAYERS.get(item) or [MODELS[item]])
-    return [model for name, model in MODELS.items() if name in names]
+    return [name for name in MODELS if name in names]

@@ -21,14 +21,14 @@ SHOT_ATTRIBUTES = """
     points_generated team_had_lead team_score_at_shot opponent_score_at_shot score_margin_at_shot
     is_clutch_shot
 """.split()
+SHOT_IDENTITY = "shot_id player_id team opponent date_text game_date season_start_year".split()
+STAGED_SHOT_COLUMNS = SHOT_IDENTITY + SHOT_ATTRIBUTES
 
 
 def stg_player_shot_charts(shots: DataFrame) -> DataFrame:
     """Complete, undeleted shots with parsed date, period and clock, and zone, value and margin."""
     described = describe_shots(live_rows(shots, *REQUIRED_COLUMNS))
-    identity = ["shot_id", "player_id", "team", "opponent"]
-    dates = ["date_text", "game_date", "season_start_year"]
-    return stamped(described.selectExpr(*identity, *dates, *SHOT_ATTRIBUTES, *SOURCE_AUDIT_COLUMNS))
+    return stamped(described.selectExpr(*STAGED_SHOT_COLUMNS, *SOURCE_AUDIT_COLUMNS))
 
 
 def describe_shots(shots: DataFrame) -> DataFrame:

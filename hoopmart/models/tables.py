@@ -11,16 +11,20 @@ from hoopmart.sources.store import Store
 
 
 class Tables:
-    """Lazy DataFrames by name. A model is read if the source stores it, and derived otherwise."""
+    """Lazy DataFrames by name.
 
-    def __init__(self, source: Origin | Store):
-        self.spark = source.spark
-        self._source = source
+    Raw tables come from `raw`, which may be the warehouse itself. A model is read from `warehouse`
+    if it is stored there, and derived from its inputs otherwise.
+    """
+
+    def __init__(self, raw: Origin, warehouse: Store | None = None):
+        self.raw = raw
+        self.warehouse = warehouse
         self._plans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._plans:
-            self._plans[name] = self._source.read(name) if self.is_stored(name) else self.derive(name)
+            self._plans[name] = self._resolve(name)
         return self._plans[name]
 
     def pick(self, *names: str) -> list[DataFrame]:
@@ -28,7 +32,7 @@ class Tables:
         return [self[name] for name in names]
 
     def is_stored(self, name: str) -> bool:
-        return name in RAW_SCHEMAS or (isinstance(self._source, Store) and name in self._source)
+        return self.warehouse is not None and name in self.warehouse
 
     def derive(self, name: str) -> DataFrame:
         """The model as computed from its inputs, even if a stored copy exists."""
@@ -41,8 +45,15 @@ class Tables:
         for name in names:
             self[name].createOrReplaceTempView(name)
 
+    def _resolve(self, name: str) -> DataFrame:
+        if name in RAW_SCHEMAS:
+            return self.raw.read(name)
+        return self.warehouse.read(name) if self.is_stored(name) else self.derive(name)
+
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """The newest release of the warehouse at `location`, or else a folder of raw tables there."""
-    store = Store(spark, location)
-    return Tables(store if store.release_number else FolderOrigin(spark, location))
+    warehouse = Store(spark, location)
+    if warehouse.release_number:
+        return Tables(warehouse, warehouse)
+    return Tables(FolderOrigin(spark, location))

@@ -21,8 +21,6 @@ SPLIT_COLUMN = "created_at"
 class Origin(Protocol):
     """Anything that can give a raw table in its declared schema."""
 
-    spark: SparkSession
-
     def read(self, name: str) -> DataFrame: ...
 
 

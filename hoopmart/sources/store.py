@@ -11,9 +11,10 @@ opened a release keeps a consistent view while the next one is built. Nothing is
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +38,7 @@ class StoredTable:
     folders: list[str]
 
 
-@dataclass(frozen=True)
-class UpsertCounts:
+class UpsertCounts(NamedTuple):
     batch_rows: int
     rows_replaced: int
 
@@ -62,14 +62,18 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def read(self, name: str) -> DataFrame:
         if name not in self:
             raise LookupError(f"{self.root.path} holds no table {name!r}")
         return self._scan(name, self._tables[name])
 
-    def clear(self) -> None:
-        """Start the next release from nothing."""
-        self._tables.clear()
+    def forget(self, *names: str) -> None:
+        """Leave tables out of the next release. Their files stay for the releases that list them."""
+        for name in names:
+            self._tables.pop(name, None)
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: Partitioning | None = None):
         """Make `rows` the whole content of a table."""
