@@ -9,7 +9,7 @@ from hoopmart.analytics.common import SEASON, Seasons, in_season
 from hoopmart.functions.expressions import Expression
 from hoopmart.functions.numeric import mean, mean_percent
 from hoopmart.operators.aggregation import summarize
-from hoopmart.operators.lineage import checkpoint
+from hoopmart.operators.lineage import materialize
 from hoopmart.operators.projection import matching, unpivot
 from hoopmart.operators.ranking import highest_first, top_k
 
@@ -120,7 +120,7 @@ def player_comparison(
 
     Without names, each season compares its three regulars with the highest box plus-minus.
     """
-    leaderboard = checkpoint(player_leaderboard(player_games, season, min_games))
+    leaderboard = materialize(player_leaderboard(player_games, season, min_games))
     # Both broadcasts hold a handful of rows per season.
     if names is None:
         order = highest_first("bpm", "player_name", "team")

@@ -7,33 +7,28 @@ therefore compute its dimension keys in place, with no join, whenever the member
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hoopmart.functions.expressions import Expression, to_column
-
 NULL_MARKER = "<null>"
-SIGN_BIT = -(2**63)
 
 
-def surrogate_key(*parts: Expression) -> Column:
-    """Hexadecimal MD5 of the parts as text, joined by hyphens; null if any part is null."""
-    pieces = []
-    for part in parts:
-        pieces += [F.lit("-"), to_column(part).cast("string")]
-    return F.md5(F.concat(*pieces[1:]))
+def surrogate_key(*columns: str) -> Column:
+    """Hexadecimal MD5 of the columns as text, joined by hyphens; null if any of them is null."""
+    return F.expr(_digest(*(f"string({column})" for column in columns)))
+
 
+def null_safe_key(*columns: str) -> Column:
+    """Like `surrogate_key`, but a null is hashed as a marker, so the key is never null."""
+    return F.expr(_digest(*(f"coalesce(string({column}), '{NULL_MARKER}')" for column in columns)))
 
-def null_safe_key(*parts: Expression) -> Column:
-    """Like `surrogate_key`, but a null part is hashed as a marker, so the key is never null."""
-    marker = F.lit(NULL_MARKER)
-    return surrogate_key(*(F.coalesce(to_column(part).cast("string"), marker) for part in parts))
 
+def synthetic_id(*columns: str) -> Column:
+    """A stable negative id for a generated row: 63 bits of a digest, with the sign bit set.
 
-def exact_key(*parts: Expression) -> Column:
-    """A never-null key for free text: each part carries its length, so parts cannot run together."""
-    texts = [to_column(part).cast("string") for part in parts]
-    return null_safe_key(*(F.concat(F.length(text), F.lit(":"), text) for text in texts))
+    Each value is hashed with its length, so that free text cannot run into its neighbour.
+    """
+    digest = _digest(*(f"length(string({name})) || ':' || string({name})" for name in columns))
+    return F.expr(f"bigint(conv(left({digest}, 16), 16, -10)) | shiftleft(1L, 63)")
 
 
-def synthetic_id(*parts: Expression) -> Column:
-    """A stable negative 64-bit id for a generated row, which cannot clash with a source id."""
-    leading_bits = F.conv(F.substring(exact_key(*parts), 1, 16), 16, -10).cast("bigint")
-    return leading_bits.bitwiseOR(F.lit(SIGN_BIT))
+def _digest(*texts: str) -> str:
+    hyphenated = " || '-' || ".join(texts)
+    return f"md5({hyphenated})"

@@ -3,47 +3,55 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hoopmart.functions.expressions import Expression, to_column
-
 # Accepted shapes: "34:30"; "25", "25.5" or ".5"; "Mar 4,2019" or "Mar 04,2019".
 CLOCK_SHAPE = r"\A[0-9]+:[0-9]+\z"
 NUMBER_SHAPE = r"\A([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 DATE_SHAPE = r"\A[A-Za-z]{3} [0-9]{1,2},(?!0000)[0-9]{4}\z"
-DATE_FORMAT = "MMM d,yyyy"
+MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
 # Minutes are stored as decimal(10,2); this is the least value that no longer fits.
-MINUTES_OVERFLOW = 99_999_999.995
+MINUTES_OVERFLOW = "99999999.995D"
 
 
-def clock_whole_minutes(text: Expression) -> Column:
+def clock_whole_minutes(column: str) -> Column:
     """The number before the colon of a `MM:SS` text; null for any other text."""
-    text = to_column(text)
-    return F.when(text.rlike(CLOCK_SHAPE), _clock_part(text, 1))
+    return F.expr(f"IF({_is_clock(column)}, {_clock_part(column, 1, 'DOUBLE')}, NULL)")
 
 
-def parse_seconds(text: Expression) -> Column:
+def parse_seconds(column: str) -> Column:
     """A `MM:SS` text as whole seconds; null for any other text."""
-    text = to_column(text)
-    seconds = _clock_part(text, 1) * 60 + _clock_part(text, -1)
-    return F.when(text.rlike(CLOCK_SHAPE), seconds.try_cast("int"))
+    seconds = f"{_clock_part(column, 1, 'INT')} * 60L + {_clock_part(column, -1, 'INT')}"
+    return F.expr(f"IF({_is_clock(column)}, try_cast({seconds} AS INT), NULL)")
 
 
-def parse_minutes(text: Expression) -> Column:
+def parse_minutes(column: str) -> Column:
     """A `MM:SS` text or a plain number as fractional minutes; 0 for anything else."""
-    text = to_column(text)
-    minutes = F.when(
-        text.rlike(CLOCK_SHAPE), _clock_part(text, 1) + _clock_part(text, -1) / 60
-    ).when(text.rlike(NUMBER_SHAPE), text.try_cast("double"))
+    on_clock = f"{_clock_part(column, 1, 'BIGINT')} + {_clock_part(column, -1, 'BIGINT')} / 60"
+    minutes = f"""CASE
+        WHEN {_is_clock(column)} THEN {on_clock}
+        WHEN {column} RLIKE r'{NUMBER_SHAPE}' THEN try_cast({column} AS DOUBLE) END"""
     # `least` turns both null and overflow into the limit, and the remainder turns that into 0.
-    # A CASE would say the same but parse each text twice.
-    return F.least(minutes, F.lit(MINUTES_OVERFLOW)) % MINUTES_OVERFLOW
+    # Another CASE would say the same but parse each text twice.
+    return F.expr(f"least({minutes}, {MINUTES_OVERFLOW}) % {MINUTES_OVERFLOW}")
+
+
+def parse_date(column: str) -> Column:
+    """A text like `Mar 4,2019`, in any case, as a date; null if misshapen or impossible.
+
+    Rearranging the parts and casting them takes half the time of `try_to_date` with a pattern, and
+    this runs once for every shot.
+    """
+    text = f"trim({column})"
+    year = f"substring_index({text}, ',', -1)"
+    month = f"string(find_in_set(lower(left({text}, 3)), '{MONTHS}'))"
+    day = f"substr(substring_index({text}, ',', 1), 5)"
+    date = f"try_cast(concat({year}, '-', {month}, '-', {day}) AS DATE)"
+    return F.expr(f"IF({text} RLIKE r'{DATE_SHAPE}', {date}, NULL)")
 
 
-def parse_date(text: Expression) -> Column:
-    """A text like `Mar 4,2019`, in any case, as a date; null if misshapen or impossible."""
-    text = F.trim(to_column(text))
-    return F.when(text.rlike(DATE_SHAPE), F.try_to_date(text, DATE_FORMAT))
+def _is_clock(column: str) -> str:
+    return f"{column} RLIKE r'{CLOCK_SHAPE}'"
 
 
-def _clock_part(text: Column, side: int) -> Column:
-    return F.substring_index(text, ":", side).try_cast("double")
+def _clock_part(column: str, side: int, kind: str) -> str:
+    return f"try_cast(substring_index({column}, ':', {side}) AS {kind})"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from hoopmart.learning.schedule import pairings
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.joins import lookup_join
-from hoopmart.operators.lineage import checkpoint
+from hoopmart.operators.lineage import materialize
 from hoopmart.operators.projection import derive
 
 SEASON = "season_start_year"
@@ -39,12 +39,12 @@ def schedule_adjusted_ratings(
     Every team's equation holds within `tolerance` points. A season stops changing as soon as it is
     solved, so seasons do not affect each other.
     """
-    schedule = checkpoint(pairings(games, SEASON))
+    schedule = materialize(pairings(games, SEASON))
     teams = summarize(schedule, TEAM_SEASON, games="sum(games)", total_margin="sum(margin)")
     state = derive(teams, rating="0D", residual="double(total_margin)", direction="0D", image="0D")
     steps: dict[int, _Step] = {}
     for _ in range(max_steps):
-        state = checkpoint(_with_opponent_sum(state, schedule, "residual / (games + 1)"))
+        state = materialize(_with_opponent_sum(state, schedule, "residual / (games + 1)"))
         unsolved = [season for season in _progress(state) if season.worst_error > tolerance]
         if not unsolved:
             solved = _with_opponent_sum(state.drop("opponent_sum"), schedule, "rating")

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from hoopmart.learning.schedule import pairings
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.joins import lookup_join
-from hoopmart.operators.lineage import checkpoint
+from hoopmart.operators.lineage import materialize
 from hoopmart.operators.projection import derive, matching
 
-INITIAL_RATING = 1500.0
+INITIAL_RATING = 1500
 # A lead of this many points makes a win ten times as likely as a loss.
 SCALE = 400
 # A month moves a rating by this much times the team's surplus of wins per game.
@@ -24,27 +24,30 @@ MONTHLY_STEP = 100
 def team_elo_ratings(games: DataFrame) -> DataFrame:
     """Each team's results, expected wins and rating for every month in which it played."""
     monthly = derive(games, month_start="trunc(game_date, 'month')")
-    schedule = checkpoint(pairings(monthly, "month_start"))
-    months = sorted(row.month_start for row in schedule.select("month_start").distinct().collect())
+    schedule = materialize(pairings(monthly, "month_start"), partition_by="month_start")
+    months = schedule.selectExpr("sort_array(collect_set(month_start))").first()[0]
 
-    latest = _rate_month(schedule.limit(0), schedule.limit(0).selectExpr("team", "0D AS rating_after"))
-    history = [latest]
+    unrated = schedule.selectExpr("team", f"{INITIAL_RATING}D AS rating_after")
+    ratings = materialize(_rate_month(unrated, schedule.limit(0)))
+    history = [ratings]
     for month in months:
-        rated = _rate_month(matching(schedule, month_start=month), latest)
-        latest = checkpoint(rated.unionByName(latest.join(matching(schedule, month_start=month), "team", "left_anti")))
-        history.append(matching(latest, month_start=month))
-    return reduce(DataFrame.unionByName, history)
+        ratings = materialize(_rate_month(ratings, matching(schedule, month_start=month)))
+        history.append(ratings)
+    return reduce(DataFrame.union, history).where("games > 0")
 
 
-def _rate_month(schedule: DataFrame, latest: DataFrame) -> DataFrame:
-    own = lookup_join(schedule, latest.selectExpr("team", "rating_after AS own"), {"team": "team"})
-    both = lookup_join(own, latest.selectExpr("team", "rating_after AS other"), {"opponent": "team"})
+def _rate_month(ratings: DataFrame, month: DataFrame) -> DataFrame:
+    """One row per team after the month's pairings. An idle team has no games and keeps its rating."""
+    held = ratings.selectExpr("team", "rating_after AS rating")
+    opponents = lookup_join(month, held.toDF("team", "opponent_rating"), {"opponent": "team"})
     totals = summarize(
-        both.fillna(INITIAL_RATING, ["own", "other"]),
-        ["team", "month_start"],
+        lookup_join(opponents, held, "team").unionByName(held, allowMissingColumns=True),
+        ["team"],
+        month_start="max(month_start)",
         games="sum(games)",
         wins="sum(wins)",
-        expected_wins=f"sum(games / (1 + pow(10, (other - own) / {SCALE})))",
-        rating_before="max(own)",
+        expected_wins=f"sum(games / (1 + pow(10, (opponent_rating - rating) / {SCALE})))",
+        rating_before="max(rating)",
     )
-    return derive(totals, rating_after=f"rating_before + {MONTHLY_STEP} * (wins - expected_wins) / games")
+    change = f"{MONTHLY_STEP} * (wins - expected_wins) / games"
+    return derive(totals, rating_after=f"rating_before + coalesce({change}, 0)")

@@ -9,7 +9,7 @@ from hoopmart.functions.numeric import probability
 from hoopmart.models.intermediate.games import game_sides
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.joins import lookup_join
-from hoopmart.operators.lineage import checkpoint
+from hoopmart.operators.lineage import materialize
 from hoopmart.operators.projection import derive
 
 SHOWN_COLUMNS = ("game_id", "game_date", "home_team", "visitor_team", "is_home_team_winner")
@@ -27,7 +27,7 @@ def game_winner_model(games: DataFrame) -> DataFrame:
     A game's features come only from earlier dates. Without earlier seasons, every chance is even.
     """
     results = games.select(*SHOWN_COLUMNS, "season_start_year", "home_points", "visitor_points")
-    featured = checkpoint(with_form_edges(checkpoint(results)))
+    featured = materialize(with_form_edges(materialize(results)))
     latest = F.lit(featured.selectExpr("max(season_start_year)").first()[0])
     log_odds = _fit(featured.where(featured.season_start_year < latest))
     scored = featured.where(featured.season_start_year == latest)

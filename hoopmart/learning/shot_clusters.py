@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from hoopmart.models.zones import AT_RIM, MID_RANGE, shot_profile
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.clustering import group_means, k_means
-from hoopmart.operators.lineage import checkpoint
+from hoopmart.operators.lineage import materialize
 from hoopmart.operators.projection import derive
 
 STYLES = 5
@@ -28,7 +28,7 @@ def shot_profile_clusters(
         rim_rate=f"avg(int({AT_RIM}))",
         mid_rate=f"avg(int({MID_RANGE}))",
     )
-    shooters = checkpoint(mixes.where(mixes.attempts >= max(min_attempts, 1)))
+    shooters = materialize(mixes.where(mixes.attempts >= max(min_attempts, 1)))
     profiles = group_means(derive(shooters, profile=shot_profile(*RATES)), "profile", RATES)
     return k_means(shooters, RATES, STYLES, profiles, tolerance).selectExpr(
         *shooters.columns,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hoopmart.functions.numeric import probability
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.joins import lookup_join
-from hoopmart.operators.lineage import checkpoint
+from hoopmart.operators.lineage import materialize
 from hoopmart.operators.projection import derive
 
 ZONE = "shot_distance_zone"
@@ -37,7 +37,7 @@ def shot_make_model(shots: DataFrame) -> DataFrame:
     counts as average. The latest season's outcomes are never used.
     """
     described = derive(shots.where("shot_point_value IS NOT NULL"), **SITUATION_FEATURES)
-    counts = checkpoint(
+    counts = materialize(
         summarize(
             described,
             ["season_start_year", "player_id", *SITUATION],
@@ -73,7 +73,7 @@ def _fit(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     totals = summarize(counts, SITUATION, attempts="sum(attempts)", makes="sum(makes)")
     in_zone = f"OVER (PARTITION BY {ZONE})"
     prior = SITUATION_PRIOR_SHOTS
-    rates = checkpoint(
+    rates = materialize(
         derive(
             derive(totals, zone_rate=f"(sum(makes) {in_zone} + 1) / (sum(attempts) {in_zone} + 2)"),
             situation_rate=f"(makes + {prior} * zone_rate) / (attempts + {prior})",
@@ -88,4 +88,4 @@ def _fit(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         ["player_id"],
         skill=f"{surplus} / ({information} + {SKILL_PRIOR_PRECISION})",
     )
-    return rates.select(ZONE, "zone_rate").distinct(), situations, skills
+    return rates.select(ZONE, "zone_rate").distinct(), situations, materialize(skills)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hoopmart.analytics.common import SEASON, Seasons
 from hoopmart.analytics.players import PLAYER_SEASON, STAT_LINE, player_leaderboard
 from hoopmart.operators.aggregation import summarize
-from hoopmart.operators.lineage import checkpoint
+from hoopmart.operators.lineage import materialize
 from hoopmart.operators.neighbours import nearest_neighbours
 
 
@@ -17,7 +17,7 @@ def similar_players(player_games: DataFrame, season: Seasons = None, k: int = 5)
     they weigh the same; one that does not vary is ignored.
     """
     leaderboard = player_leaderboard(player_games, season)
-    entries = checkpoint(leaderboard.select(*PLAYER_SEASON, *STAT_LINE).dropna())
+    entries = materialize(leaderboard.select(*PLAYER_SEASON, *STAT_LINE).dropna())
     weights = summarize(
         entries,
         [SEASON],

@@ -19,6 +19,7 @@ from hoopmart.models.zones import AT_RIM, MID_RANGE, shot_profile
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.joins import counterpart_join, lookup_join
 from hoopmart.operators.projection import derive
+from hoopmart.operators.sizing import broadcast_if_small
 
 GAME_RESULT_COLUMNS = """
     game_key date_key season_key arena_key home_team_key visitor_team_key winning_team_key game_id
@@ -88,7 +89,7 @@ def fct_team_game_stats(team_games: DataFrame, games: DataFrame, arenas: DataFra
     """One row per team-game: points, ratings, pace and tiers."""
     venues = _with_arena_key(games, arenas).select("game_id", "arena_key", "home_team")
     keyed = derive(
-        team_games.join(venues, "game_id", "left"),
+        team_games.join(broadcast_if_small(venues), "game_id", "left"),
         team_game_key=surrogate_key("game_id", "team"),
         team_key=surrogate_key("team"),
         opponent_key=surrogate_key("opponent_team"),
@@ -102,7 +103,7 @@ def fct_player_game_stats(
     player_games: DataFrame, games: DataFrame, arenas: DataFrame, seasons: DataFrame
 ) -> DataFrame:
     """One row per player-game. The archetype key is null if any of its nine parts is."""
-    venues = _with_arena_key(games, arenas).select("game_id", "arena_key")
+    venues = broadcast_if_small(_with_arena_key(games, arenas).select("game_id", "arena_key"))
     # One row per season, so the calendar bounds this broadcast.
     season_keys = F.broadcast(seasons.select("season_start_year", "season_key"))
     keyed = derive(
@@ -130,8 +131,9 @@ def fct_quarter_scoring(line_scores: DataFrame, games: DataFrame, teams: DataFra
         values=["team_key", *PERIOD_COLUMNS.values()],
         prefix="opponent_",
     )
+    dates = broadcast_if_small(games.select("game_id", "game_date", "season_start_year"))
     dated = derive(
-        paired.join(games.select("game_id", "game_date", "season_start_year"), "game_id"),
+        paired.join(dates, "game_id"),
         opponent_key="opponent_team_key",
         **_time_keys(),
     )

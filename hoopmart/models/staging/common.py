@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hoopmart.functions.expressions import Expression
 from hoopmart.functions.numeric import in_millionths, ratio
 from hoopmart.operators.projection import derive
+from hoopmart.operators.sizing import broadcast_if_small
 
 SOURCE_AUDIT_COLUMNS = ("created_at", "updated_at")
 AUDIT_COLUMNS = (*SOURCE_AUDIT_COLUMNS, "loaded_at")
@@ -68,7 +69,7 @@ def two_point_splits() -> dict[str, Expression]:
 
 def with_season(rows: DataFrame, games: DataFrame, how: str) -> DataFrame:
     """Add the season of each row's game."""
-    return rows.join(games.select("game_id", "season_start_year"), "game_id", how)
+    return rows.join(broadcast_if_small(games.select("game_id", "season_start_year")), "game_id", how)
 
 
 def with_cut_points(rows: DataFrame, thresholds: DataFrame, metrics: Mapping[str, str]) -> DataFrame:

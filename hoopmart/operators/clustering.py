@@ -25,7 +25,7 @@ def k_means(
     start: Sequence[Centre],
     tolerance: float,
 ) -> DataFrame:
-    """The points with their `cluster` from 0 and its `centre`. Pass them in checkpointed.
+    """The points with their `cluster` from 0 and its `centre`. Pass them in materialized.
 
     Every point has its nearest centre, and every centre lies within `tolerance` of its members'
     mean. There are k clusters, or one per distinct point if there are fewer. Each step is one

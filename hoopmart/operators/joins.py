@@ -1,8 +1,8 @@
 """Lookups, effective-dated lookups and joins between the two sides of an event.
 
-Nothing here forces a broadcast, because every lookup grows with the data. Spark broadcasts a side
-while its size is under `spark.sql.autoBroadcastJoinThreshold`; beyond that it shuffles both sides
-and adaptive execution splits the partitions of hot keys.
+Every lookup grows with the data, so none is broadcast unchecked. While its inputs are under
+`spark.sql.autoBroadcastJoinThreshold` it is broadcast; beyond that both sides are shuffled, and
+adaptive execution splits the partitions of hot keys.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,24 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.operators.aggregation import summarize
+from hoopmart.operators.sizing import broadcast_if_small
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Mapping[str, str], how: str = "left"
+    rows: DataFrame, lookup: DataFrame, on: str | Mapping[str, str], how: str = "left"
 ) -> DataFrame:
-    """Join on keys that may be hot. `on` maps expressions over `rows` to columns of `lookup`.
+    """Join many rows to few on keys that may be hot.
 
-    Null keys match nothing, and the lookup's key columns are not part of the result.
+    `on` is a shared column, or maps expressions over `rows` to columns of `lookup`. Null keys match
+    nothing, and the lookup's key columns are not part of the result.
 
     Adaptive execution only splits a join that reads both sides straight from a shuffle. A lookup
     that was just aggregated by its key would be joined where it lies, leaving the hot key on one
     task. Null-safe equality hashes differently, which gives the lookup a shuffle of its own.
     """
+    on = {on: on} if isinstance(on, str) else on
     keys = {column: f"_lookup_{column}" for column in on.values()}
     complete = " AND ".join(f"{column} IS NOT NULL" for column in keys)
     condition = " AND ".join(f"({left}) <=> {keys[right]}" for left, right in on.items())
-    joined = rows.join(lookup.where(complete).withColumnsRenamed(keys), F.expr(condition), how)
-    return joined.drop(*keys.values())
+    keyed = broadcast_if_small(lookup.where(complete).withColumnsRenamed(keys))
+    return rows.join(keyed, F.expr(condition), how).drop(*keys.values())
 
 
 def effective_join(
@@ -77,13 +80,13 @@ def unordered_pair_join(
 ) -> DataFrame:
     """Join on `on` and on two participants named in either order.
 
-    Sorting each pair makes both participants part of the hash key, where an OR of the two orders
-    would compare every row with every event that shares `on`. A null participant matches nothing.
+    Each event is listed under both orders, which makes the participants part of the hash key. An OR
+    of the two orders would instead compare every row with every event that shares `on`.
     """
-    low, high = _sorted_pair(*pair)
-    event_low, event_high = _sorted_pair(*event_pair)
-    keyed = events.selectExpr("*", f"{event_low} AS low", f"{event_high} AS high")
-    return lookup_join(rows, keyed, {**on, low: "low", high: "high"}, how)
+    first, second = event_pair
+    orders = f"array(({first} AS _one, {second} AS _other), ({second} AS _one, {first} AS _other))"
+    listed = events.selectExpr("*", f"inline(array_distinct({orders}))")
+    return lookup_join(rows, listed, {**on, pair[0]: "_one", pair[1]: "_other"}, how)
 
 
 def counterpart_join(
@@ -99,9 +102,3 @@ def counterpart_join(
     sides = others.select(event, other_side).distinct()
     facing = lookup_join(rows, sides, {event: event}, "inner").where(f"{side} <> {other_side}")
     return facing.join(others, [event, other_side])
-
-
-def _sorted_pair(first: str, second: str) -> tuple[str, str]:
-    """Unlike `least` and `greatest`, this keeps a null member in the pair."""
-    in_order = f"{first} <= {second}"
-    return f"IF({in_order}, {first}, {second})", f"IF({in_order}, {second}, {first})"

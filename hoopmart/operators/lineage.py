@@ -1,10 +1,12 @@
-"""Materialisation in the cluster's shared checkpoint folder, which outlives any executor."""
+"""Intermediate results in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
-import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmart.sources.filesystem import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -16,17 +18,24 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return tempfile.mkdtemp(prefix="hoopmart-")
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now, once, and continue from the stored result."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """A new folder inside the shared one. It goes away when the application ends."""
+    return Folder(spark, shared_folder(spark)).create_temporary(f"hoopmart-{purpose}")
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` now, once, and continue from a written table.
+
+    This cuts lineage as `DataFrame.checkpoint` does, but the result is compressed, can be read by
+    column, and has a true size. A checkpoint keeps the estimate of the plan that made it, which
+    misleads broadcasts and grows without bound in a loop of joins.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    if partition_by is None:
+        rows.write.parquet(path)
+    else:
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.joins import lookup_join
-from hoopmart.operators.lineage import checkpoint
+from hoopmart.operators.lineage import materialize
 from hoopmart.operators.projection import derive
 from hoopmart.operators.ranking import ascending, top_k
 
@@ -35,7 +35,7 @@ def nearest_neighbours(
     `identity` names a row within its group and breaks ties. The result has `by`, `identity`,
     `place` from 1, `neighbour` (a struct of its identity) and `distance`.
     """
-    points = checkpoint(
+    points = materialize(
         rows.selectExpr(
             f"struct({', '.join(by)}) AS space",
             f"struct({', '.join(identity)}) AS point",
@@ -50,7 +50,7 @@ def nearest_neighbours(
 
     found = _search(members.where("place = 1"), members, k + 1)
     if levels:
-        found = checkpoint(found)
+        found = materialize(found)
         found = found.unionByName(_search(_visits(found, levels, k + 1), members, k + 1))
 
     nearest = top_k(found, location, ascending("distance", "neighbour"), k + 1).drop("place")
@@ -68,7 +68,7 @@ def _cut_into_cells(
     are dealt out among the parts that touch it, so every level makes all parts smaller.
     """
     axes = [f"position[{axis}]" for axis in range(dimensions)]
-    members, levels = checkpoint(derive(points, cell="to_json(space)")), []
+    members, levels = materialize(derive(points, cell="to_json(space)")), []
     while True:
         shapes = summarize(
             members,
@@ -78,7 +78,7 @@ def _cut_into_cells(
             quartiles=f"""array({', '.join(
                 f'percentile_approx({axis}, array(0.25, 0.5, 0.75), 100)' for axis in axes)})""",
         )
-        cuts = checkpoint(
+        cuts = materialize(
             shapes.where(f"size > {cell_size}").selectExpr(
                 "cell",
                 "int(array_position(spreads, array_max(spreads))) - 1 AS axis",
@@ -94,7 +94,7 @@ def _cut_into_cells(
             touched="size(filter(cuts, cut -> cut = position[axis]))",
         )
         part = "IF(cuts IS NULL, cell, cell || (below + pmod(xxhash64(cell, point), touched + 1)))"
-        members = checkpoint(derive(placed, cell=part).select(*members.columns))
+        members = materialize(derive(placed, cell=part).select(*members.columns))
 
 
 def _visits(found_at_home: DataFrame, levels: Sequence[DataFrame], count: int) -> DataFrame:

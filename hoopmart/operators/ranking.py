@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmart.operators.aggregation import summarize
-from hoopmart.operators.lineage import checkpoint
+from hoopmart.operators.lineage import materialize
 from hoopmart.operators.projection import derive
 
 # Up to this k, Spark trims each group to its top k inside every task before shuffling.
@@ -46,9 +46,9 @@ def number_rows(
 
     A range sort cuts the table into even slices wherever the groups begin and end. Rows are counted
     inside their slice, and a running total over the slices' counts says where each one starts.
-    Slice borders come from a sample, so the sorted rows are checkpointed before they are read twice.
+    Slice borders come from a sample, so the sorted rows are materialized before they are read twice.
     """
-    sliced = checkpoint(
+    sliced = materialize(
         derive(
             rows.orderBy(*by, *order),
             _slice="spark_partition_id()",

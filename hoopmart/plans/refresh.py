@@ -106,7 +106,7 @@ def _build_and_publish(
 ) -> Build:
     draft = tables.warehouse
 
-    def materialize(name: str) -> FactLoad | None:
+    def build_model(name: str) -> FactLoad | None:
         model, load = MODELS[name], None
         if name not in selected or not model.stored:
             return None
@@ -119,7 +119,7 @@ def _build_and_publish(
 
     # Views and unselected models take part too, so that waiting passes through them.
     inputs = {name: model.inputs for name, model in MODELS.items()}
-    loads = run_concurrently(draft.spark, materialize, MODELS, after=inputs)
+    loads = run_concurrently(draft.spark, build_model, MODELS, after=inputs)
     assertions = run_assertions(tables, draft, checked)
     draft.publish()
     log.info("Published release %d of %s", draft.release_number, draft.root.path)

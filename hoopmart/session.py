@@ -10,10 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, so a very wide stage runs faster in several pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Timestamps stored as microseconds get Parquet statistics, so filters on them skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Iterative jobs checkpoint every step; let Spark drop the steps nothing refers to any more.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,8 +10,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> str:
@@ -47,6 +46,13 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
+    def create_temporary(self, prefix: str) -> str:
+        """Make a uniquely named subfolder that is removed again when the application ends."""
+        path = self / f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._hadoop_path(path))
+        self._files.deleteOnExit(self._hadoop_path(path))
+        return path
+
     def _glob(self, pattern: str):
         return self._files.globStatus(self._hadoop_path(self / pattern)) or []
 

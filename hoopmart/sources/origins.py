@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoopmart.operators.sizing import spread_if_small
 from hoopmart.sources.filesystem import Folder
 from hoopmart.sources.schemas import LOOKUP_SCHEMAS, ORIGIN_COLUMN_NAMES, RAW_SCHEMAS
 
@@ -34,7 +35,8 @@ class FolderOrigin:
     def read(self, name: str) -> DataFrame:
         if name in LOOKUP_SCHEMAS and self._folder.exists(f"{name}.csv"):
             return self._read_csv(self._folder / f"{name}.csv", RAW_SCHEMAS[name])
-        return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self._folder / f"{name}.parquet")
+        reader = self.spark.read.schema(RAW_SCHEMAS[name])
+        return spread_if_small(reader.parquet(self._folder / f"{name}.parquet"))
 
     def _read_csv(self, path: str, schema: str) -> DataFrame:
         """Columns are found by their header, so editors may reorder them or add their own."""

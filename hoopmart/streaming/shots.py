@@ -8,7 +8,7 @@ from hoopmart.models.catalog import BY_SEASON
 from hoopmart.models.intermediate.shots import join_on_fixture
 from hoopmart.models.staging.shots import REQUIRED_COLUMNS, STAGED_SHOT_COLUMNS, describe_shots
 from hoopmart.operators.aggregation import summarize
-from hoopmart.operators.lineage import checkpoint
+from hoopmart.operators.lineage import materialize
 from hoopmart.operators.projection import derive
 from hoopmart.sources.store import Store
 from hoopmart.streaming.feeds import store_batches
@@ -32,7 +32,7 @@ def ingest_shots(
 
     A quarantined shot keeps its reason and its raw row, so that it can be repaired and sent again.
     """
-    fixtures = checkpoint(_one_row_per_fixture(games))
+    fixtures = materialize(_one_row_per_fixture(games))
 
     def sort_out(batch: DataFrame, store: Store) -> None:
         described = describe_shots(batch.selectExpr("*", "struct(*) AS raw"))
