@@ -37,7 +37,8 @@ def regulars(
     player_games: DataFrame, season: Seasons, min_games: int, /, **measures: Expression
 ) -> DataFrame:
     """One row per regular, season and team, with the number of games and the measures."""
-    totals = summarize(long_games(player_games, season), PLAYER_SEASON, games="count(*)", **measures)
+    counted = long_games(player_games, season)
+    totals = summarize(counted, PLAYER_SEASON, games="count(*)", **measures)
     return totals.where(totals.games >= min_games)
 
 

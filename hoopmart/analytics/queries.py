@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.analytics import (
     archetypes,
     baselines,
+    completeness,
     eras,
     matchups,
     players,
@@ -17,6 +18,7 @@ from hoopmart.analytics import (
     teams,
 )
 from hoopmart.models.tables import open_tables
+from hoopmart.sources.schemas import SOURCE_SCHEMAS
 
 
 def report_games(spark: SparkSession, location: str) -> DataFrame:
@@ -382,3 +384,15 @@ def approx_shot_heatmap(spark: SparkSession, location: str, **options) -> DataFr
     """Attempts, makes and estimated shooters per court cell. Options: `season`, `cell_size`."""
     tables = open_tables(spark, location)
     return sketches.approx_shot_heatmap(tables["stg_player_shot_charts"], **options)
+
+
+def excluded_games(spark: SparkSession, location: str) -> DataFrame:
+    """The listed games that the warehouse leaves out, each with the reason."""
+    tables = open_tables(spark, location)
+    return completeness.excluded_games(tables["games"], tables["resolved_games"])
+
+
+def late_arrivals(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Each source's rows that come too late for incremental loads. Option: `lookback_days`."""
+    tables = open_tables(spark, location)
+    return completeness.late_arrivals({name: tables[name] for name in SOURCE_SCHEMAS}, **options)

@@ -76,7 +76,7 @@ def report_game_drama(games: DataFrame) -> DataFrame:
 
 
 def report_team_ratings(team_games: DataFrame) -> DataFrame:
-    """Each team's record, ratings, pace and shooting in the latest season, best net rating first."""
+    """Each team's record, ratings, pace and shooting in the latest season, best net first."""
     teams = summarize(
         latest_period(team_games, SEASON),
         ["team"],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.analytics import queries as analytics_queries
 from hoopmart.learning import queries as learning_queries
 from hoopmart.models import queries as model_queries
-from hoopmart.models.catalog import LAYERS, MODELS
+from hoopmart.models.catalog import LAYERS, MODELS, select_models
 from hoopmart.models.tables import open_tables
 from hoopmart.plans import queries as job_queries
 from hoopmart.plans.incremental import AUDITED_FACTS, LOOKBACK_DAYS, audit_drift
@@ -128,6 +128,14 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     job(*inputs, *tables.pick(*static), arguments.destination, arguments.every).awaitTermination()
 
 
+def _compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite tables that many loads or batches have left in many small folders."""
+    store = Store(spark, arguments.warehouse)
+    for name in arguments.tables:
+        store.compact(name)
+    store.publish()
+
+
 def _folders(spark: SparkSession, arguments: Arguments) -> None:
     """List the Parquet folders of the newest release, or those that it no longer uses."""
     store = Store(spark, arguments.warehouse)
@@ -139,8 +147,10 @@ def _folders(spark: SparkSession, arguments: Arguments) -> None:
 def _origin(spark: SparkSession, arguments: Arguments) -> Origin:
     if not (arguments.origin or "").startswith("jdbc:"):
         return open_origin(spark, arguments.origin)
-    login = {key: os.environ[name] for key, name in CREDENTIAL_VARIABLES.items() if name in os.environ}
-    return DatabaseOrigin(spark, arguments.origin, login, arguments.namespace, arguments.connections)
+    login = {key: os.getenv(name) for key, name in CREDENTIAL_VARIABLES.items() if os.getenv(name)}
+    return DatabaseOrigin(
+        spark, arguments.origin, login, arguments.namespace, arguments.connections
+    )
 
 
 def _deliver(result: DataFrame, arguments: Arguments) -> None:
@@ -183,7 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser):
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        purpose = run.__doc__
+        added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
         added.add_argument("--warehouse", required=True, help="the warehouse's folder")
         added.set_defaults(run=run)
         return added
@@ -194,14 +205,15 @@ def _parser() -> argparse.ArgumentParser:
         "--lookups", help="the folder of lookup files (default: the origin)"
     )
     command("build", _build, loading).add_argument(
-        "--select", nargs="+", help=f"model names, or layers: {', '.join(LAYERS)}"
+        "--select", nargs="+", default=LAYERS, help=f"models, or layers: {', '.join(LAYERS)}"
     )
     command("check", _check, result)
     command("audit", _audit, result).add_argument(
-        "--facts", nargs="+", default=AUDITED_FACTS, choices=[fact.name for fact in LAYERS["fact"]]
+        "--facts", nargs="+", default=AUDITED_FACTS, choices=select_models("fact")
     )
     command("reports", _reports).add_argument("--destination", required=True)
     command("sql", _sql, result).add_argument("statement")
+    command("compact", _compact).add_argument("tables", nargs="+")
     command("folders", _folders).add_argument("--unused", action="store_true")
 
     query = command("query", _query, result)

@@ -1 +1,4 @@
-"""Column expressions shared by the models and analyses, all built from Spark's own functions."""
+"""Column expressions shared by the models and analyses, all built from Spark's own functions.
+
+Their arguments are column names or Spark SQL formulas, such as "points" or "fga - three_pa".
+"""

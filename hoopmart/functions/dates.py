@@ -3,28 +3,24 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hoopmart.functions.expressions import Expression, to_column
-
 SEASON_START_MONTH = 10
 
 
-def season_of(date: Expression) -> Column:
+def season_of(date: str) -> Column:
     """The year in which the date's season started; seasons start on 1 October."""
-    return F.year(F.add_months(to_column(date), 1 - SEASON_START_MONTH))
+    return F.expr(f"year(add_months({date}, {1 - SEASON_START_MONTH}))")
 
 
-def season_label(start_year: Expression) -> Column:
+def season_label(start_year: str) -> Column:
     """The display name of a season, such as `1999-00`."""
-    start_year = to_column(start_year)
-    return F.format_string("%d-%02d", start_year, (start_year + 1) % 100)
+    return F.expr(f"format_string('%d-%02d', {start_year}, ({start_year} + 1) % 100)")
 
 
-def date_key(date: Expression) -> Column:
+def date_key(date: str) -> Column:
     """The date as the number yyyymmdd."""
-    date = to_column(date)
-    return F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
+    return F.expr(f"year({date}) * 10000 + month({date}) * 100 + day({date})")
 
 
-def week_start(date: Expression) -> Column:
+def week_start(date: str) -> Column:
     """The Monday of the date's week, as `yyyy-MM-dd` text."""
-    return F.trunc(to_column(date), "week").cast("string")
+    return F.expr(f"string(trunc({date}, 'week'))")

@@ -1,4 +1,4 @@
-"""The argument type that the library's column functions and operators accept."""
+"""The argument type that the library's operators accept for formulas."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,10 @@ Expression = Column | str
 def to_column(expression: Expression) -> Column:
     """Parse SQL text into a column; a column passes unchanged."""
     return F.expr(expression) if isinstance(expression, str) else expression
+
+
+def named(expression: Expression, name: str) -> Column:
+    """The expression as a column with the given name."""
+    if isinstance(expression, str):
+        return F.expr(f"{expression} AS {name}")
+    return expression.alias(name)

@@ -5,18 +5,15 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hoopmart.functions.expressions import Expression, to_column
 
-
-def first_match(rules: Mapping[str, Expression], default: str | None = None) -> Column:
+def first_match(rules: Mapping[str, str], default: str | None = None) -> Column:
     """The label of the first rule whose condition is true. A null condition falls through."""
-    (label, condition), *others = rules.items()
-    chain = F.when(to_column(condition), label)
-    for label, condition in others:
-        chain = chain.when(to_column(condition), label)
-    return chain.otherwise(default)
+    cases = " ".join(f"WHEN {condition} THEN {label!r}" for label, condition in rules.items())
+    otherwise = "" if default is None else f"ELSE {default!r}"
+    return F.expr(f"CASE {cases} {otherwise} END")
 
 
-def count_reaching(columns: Iterable[str], threshold: int) -> Column:
-    """How many of the columns are at or above the threshold."""
-    return F.expr(" + ".join(f"IF({column} >= {threshold}, 1, 0)" for column in columns))
+def at_least(count: int, columns: Iterable[str], reach: int) -> Column:
+    """Whether at least `count` of the columns are at or above `reach`."""
+    reached = " + ".join(f"IF({column} >= {reach}, 1, 0)" for column in columns)
+    return F.expr(f"{reached} >= {count}")

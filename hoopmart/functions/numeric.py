@@ -3,48 +3,47 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hoopmart.functions.expressions import Expression, to_column
-
 # A value this close to a half counts as a half. A sum of doubles depends on the order in which
 # tasks finish, and without the tolerance a mean of exactly 10.25 could come out either way.
 HALF_TOLERANCE = 1e-9
 
-MAX_LOG_ODDS = 12.0
+MAX_LOG_ODDS = 12
 
 
-def ratio(numerator: Expression, denominator: Expression) -> Column:
+def ratio(numerator: str, denominator: str) -> Column:
     """The quotient, or 0 unless the denominator is positive."""
-    denominator = to_column(denominator)
-    return F.when(denominator > 0, to_column(numerator) / denominator).otherwise(0.0)
+    return F.expr(f"IF(({denominator}) > 0, double({numerator}) / double({denominator}), 0)")
 
 
-def rounded(value: Expression, digits: int = 1) -> Column:
+def rounded(value: str, digits: int = 1) -> Column:
     """The value at `digits` decimals, halves going away from zero."""
-    value = to_column(value)
-    return F.round(value + F.signum(value) * HALF_TOLERANCE, digits)
+    return F.expr(f"round({_nudged(value)}, {digits})")
 
 
-def in_millionths(formula: str) -> Column:
+def in_millionths(value: str) -> Column:
     """The value in whole millionths, so that a value and an equal cut point compare equal."""
-    return F.expr(f"rint((({formula}) + signum({formula}) * {HALF_TOLERANCE}) * 1e6)")
+    return F.expr(f"rint({_nudged(value)} * 1e6)")
+
 
+def probability(log_odds: str) -> Column:
+    """Log-odds as a probability that stays strictly between 0 and 1, however extreme they are."""
+    return F.expr(f"1 / (1 + exp(-least(greatest({log_odds}, -{MAX_LOG_ODDS}), {MAX_LOG_ODDS})))")
 
-def mean(value: Expression, digits: int = 1) -> Column:
+
+def mean(value: str, digits: int = 1) -> Column:
     """Aggregate: the rounded mean, skipping nulls."""
-    return rounded(F.avg(to_column(value)), digits)
+    return rounded(f"avg({value})", digits)
 
 
-def mean_percent(fraction: Expression) -> Column:
+def mean_percent(fraction: str) -> Column:
     """Aggregate: the mean of a fraction, as a rounded percentage."""
-    return rounded(F.avg(to_column(fraction)) * 100)
+    return rounded(f"100 * avg({fraction})")
 
 
-def share(condition: Expression) -> Column:
+def share(condition: str) -> Column:
     """Aggregate: the rounded percentage of rows that meet a condition; null counts as false."""
-    return rounded(F.try_divide(F.count_if(to_column(condition)) * 100, F.expr("count(*)")))
+    return mean(f"IF({condition}, 100, 0)")
 
 
-def probability(log_odds: Expression) -> Column:
-    """Log-odds as a probability that stays strictly between 0 and 1, however extreme they are."""
-    bounded = F.least(F.greatest(to_column(log_odds), F.lit(-MAX_LOG_ODDS)), F.lit(MAX_LOG_ODDS))
-    return 1 / (1 + F.exp(-bounded))
+def _nudged(value: str) -> str:
+    return f"(({value}) + signum({value}) * {HALF_TOLERANCE})"

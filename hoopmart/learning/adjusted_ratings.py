@@ -4,7 +4,7 @@ A season's ratings solve, for all its teams at once,
 
     (games + 1) * rating - (sum of the opponent's rating over the team's games) = total margin.
 
-The system is sparse, symmetric and positive definite, so conjugate gradients solve it in a few dozen
+The system is sparse, symmetric and positive definite, so conjugate gradients solve it in about 20
 passes over the schedule, where plain repeated averaging would need hundreds. The variant used is
 that of Chronopoulos and Gear (1989), which takes all of a step's dot products in one aggregation.
 """
@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Row
 
 from hoopmart.learning.schedule import pairings
 from hoopmart.operators.aggregation import summarize
-from hoopmart.operators.joins import lookup_join
 from hoopmart.operators.lineage import materialize
 from hoopmart.operators.projection import derive
+from hoopmart.operators.sizing import broadcast_if_small
 
 SEASON = "season_start_year"
 TEAM_SEASON = [SEASON, "team"]
@@ -32,7 +32,7 @@ class _Step(NamedTuple):
 
 
 def schedule_adjusted_ratings(
-    games: DataFrame, tolerance: float = 2e-4, max_steps: int = 1000
+    games: DataFrame, tolerance: float = 5e-4, max_steps: int = 1000
 ) -> DataFrame:
     """Each team's rating and its opponents' mean rating, in each season.
 
@@ -45,22 +45,26 @@ def schedule_adjusted_ratings(
     steps: dict[int, _Step] = {}
     for _ in range(max_steps):
         state = materialize(_with_opponent_sum(state, schedule, "residual / (games + 1)"))
-        unsolved = [season for season in _progress(state) if season.worst_error > tolerance]
+        unsolved = {row[SEASON]: row for row in _progress(state) if row.worst_error > tolerance}
         if not unsolved:
             solved = _with_opponent_sum(state.drop("opponent_sum"), schedule, "rating")
             strength = "opponent_sum / games AS schedule_strength"
             return solved.selectExpr(*TEAM_SEASON, "games", "total_margin", "rating", strength)
-        steps = {season[SEASON]: _next_step(season, steps.get(season[SEASON])) for season in unsolved}
+        steps = {year: _next_step(season, steps.get(year)) for year, season in unsolved.items()}
         state = _advance(state, steps)
     raise RuntimeError(f"The ratings are not within {tolerance} points after {max_steps} steps")
 
 
 def _with_opponent_sum(state: DataFrame, schedule: DataFrame, value: str) -> DataFrame:
     """Add the sum, over each team's games, of a formula on the opponent's row."""
-    values = state.selectExpr(*TEAM_SEASON, f"{value} AS value")
-    terms = lookup_join(schedule, values, {SEASON: SEASON, "opponent": "team"}, "inner")
-    sums = summarize(terms, TEAM_SEASON, opponent_sum="sum(games * value)")
-    return state.join(sums, TEAM_SEASON)
+    values = state.selectExpr(SEASON, "team AS opponent", f"{value} AS value")
+    terms = schedule.join(broadcast_if_small(values), [SEASON, "opponent"]).selectExpr(
+        *TEAM_SEASON, "games * value AS opponent_sum"
+    )
+    # The team's own row rides along through the aggregation, which saves joining it back.
+    stacked = state.unionByName(terms, allowMissingColumns=True)
+    totals = {name: f"sum({name})" for name in stacked.columns if name not in TEAM_SEASON}
+    return summarize(stacked, TEAM_SEASON, **totals)
 
 
 def _progress(state: DataFrame) -> list[Row]:
@@ -83,6 +87,7 @@ def _next_step(season: Row, last: _Step | None) -> _Step:
 
 
 def _advance(state: DataFrame, steps: dict[int, _Step]) -> DataFrame:
+    """Turn the search `direction` and its `image` under the matrix, then step along it."""
     entries = ", ".join(
         f"{season}, array({step.length!r}D, {step.momentum!r}D)" for season, step in steps.items()
     )
@@ -93,5 +98,6 @@ def _advance(state: DataFrame, steps: dict[int, _Step]) -> DataFrame:
         direction=f"residual / (games + 1) + {scalars}[1] * direction",
         image=f"residual - opponent_sum + {scalars}[1] * image",
     )
-    moved = derive(turned, rating="rating + length * direction", residual="residual - length * image")
-    return moved.drop("length", "opponent_sum")
+    return derive(
+        turned, rating="rating + length * direction", residual="residual - length * image"
+    ).drop("length", "opponent_sum")

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 
 from hoopmart.learning.schedule import pairings
 from hoopmart.operators.aggregation import summarize
-from hoopmart.operators.joins import lookup_join
 from hoopmart.operators.lineage import materialize
 from hoopmart.operators.projection import derive, matching
+from hoopmart.operators.sizing import broadcast_if_small
 
 INITIAL_RATING = 1500
 # A lead of this many points makes a win ten times as likely as a loss.
@@ -37,17 +37,18 @@ def team_elo_ratings(games: DataFrame) -> DataFrame:
 
 
 def _rate_month(ratings: DataFrame, month: DataFrame) -> DataFrame:
-    """One row per team after the month's pairings. An idle team has no games and keeps its rating."""
+    """One row per team after the month. An idle team has null games and keeps its rating."""
     held = ratings.selectExpr("team", "rating_after AS rating")
-    opponents = lookup_join(month, held.toDF("team", "opponent_rating"), {"opponent": "team"})
-    totals = summarize(
-        lookup_join(opponents, held, "team").unionByName(held, allowMissingColumns=True),
+    lookup = broadcast_if_small(held)
+    meetings = month.join(lookup.toDF("opponent", "other"), "opponent").join(lookup, "team")
+    change = f"{MONTHLY_STEP} * (sum(wins) - expected_wins) / sum(games)"
+    return summarize(
+        meetings.unionByName(held, allowMissingColumns=True),
         ["team"],
         month_start="max(month_start)",
         games="sum(games)",
         wins="sum(wins)",
-        expected_wins=f"sum(games / (1 + pow(10, (opponent_rating - rating) / {SCALE})))",
+        expected_wins=f"sum(games / (1 + pow(10, (other - rating) / {SCALE})))",
         rating_before="max(rating)",
+        rating_after=f"rating_before + coalesce({change}, 0)",
     )
-    change = f"{MONTHLY_STEP} * (wins - expected_wins) / games"
-    return derive(totals, rating_after=f"rating_before + coalesce({change}, 0)")

@@ -20,7 +20,8 @@ def four_factor_weights(games: DataFrame, box_scores: DataFrame, min_games: int
     A game counts once if both sides have a box score; repeated box scores are averaged.
     """
     factors = WEIGHTED_FACTORS.values()
-    sides = game_sides(games).join(box_scores.select("game_id", "team", *factors), ["game_id", "team"])
+    side = ["game_id", "team"]
+    sides = game_sides(games).join(box_scores.select(*side, *factors), side)
     edges = summarize(
         sides,
         ["season_start_year", "game_id"],

@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.numeric import probability
@@ -57,12 +57,14 @@ def with_form_edges(games: DataFrame) -> DataFrame:
     return derive(games, **edges).drop("home", "visitor")
 
 
-def _fit(training: DataFrame) -> Column:
-    """The fitted log-odds of a home win, as a plain expression that scoring can compile."""
+def _fit(training: DataFrame) -> str:
+    """The fitted log-odds of a home win, as a formula, so that scoring needs no model object."""
     if training.isEmpty():
-        return F.lit(0.0)
+        return "0D"
     assembler = VectorAssembler(inputCols=list(FORM_WINDOWS), outputCol="features")
     labelled = assembler.transform(derive(training, label="double(is_home_team_winner)"))
     model = LogisticRegression(family="binomial", regParam=RIDGE_PENALTY).fit(labelled)
     weights = zip(FORM_WINDOWS, model.coefficients.toArray().tolist(), strict=True)
-    return sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
+    # The intercept is infinite if one side won every game, and only a cast can spell that.
+    terms = [f"double('{model.intercept}')", *(f"{weight}D * {name}" for name, weight in weights)]
+    return " + ".join(terms)

@@ -1,6 +1,6 @@
 """The list of models: what each is built from, and how the warehouse keeps it."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,10 @@ from hoopmart.models.intermediate import shots as matched_shots
 from hoopmart.models.staging import games, player_seasons, players, shots, teams
 from hoopmart.sources.store import Partitioning
 
+# A model's layer follows from the start of its name. Other models are shared building blocks.
+LAYER_PREFIXES = {"stg": "staging", "int": "intermediate", "dim": "dimension", "fct": "fact"}
+SHARED_LAYER = "shared"
+
 # Analyses ask for one season at a time, and an incremental load touches the last few months.
 BY_SEASON = {"season_start_year": "season_start_year"}
 BY_MONTH = {"season_key": "season_key", "game_month": "trunc(game_date, 'month')"}
@@ -31,6 +35,10 @@ class Model:
     def name(self) -> str:
         return self.build.__name__
 
+    @property
+    def layer(self) -> str:
+        return LAYER_PREFIXES.get(self.name.partition("_")[0], SHARED_LAYER)
+
 
 def view(build: Callable[..., DataFrame], *inputs: str) -> Model:
     """A model that stores no rows and is computed whenever it is read."""
@@ -47,114 +55,105 @@ def fact(build: Callable[..., DataFrame], *inputs: str, key: str) -> Model:
     return Model(build, inputs, stored=True, partition_by=BY_MONTH, load_key=key)
 
 
-_PLAYER_SEASON_INPUTS = ("stg_player_game_adv_stats", "stg_games", "stg_season_thresholds")
-
 # Every model comes after its inputs.
-LAYERS: dict[str, list[Model]] = {
-    "staging": [
-        view(games.stg_line_scores, "line_scores"),
-        view(games.stg_games, "games", "stg_line_scores"),
-        view(players.stg_player_game_basic_stats, "player_game_basic_stats"),
-        view(players.stg_player_game_adv_stats, "player_game_adv_stats"),
-        table(player_seasons.stg_season_thresholds, "stg_player_game_adv_stats", "stg_games"),
-        table(player_seasons.stg_player_season_tiers, *_PLAYER_SEASON_INPUTS),
-        table(player_seasons.stg_player_season_flags, *_PLAYER_SEASON_INPUTS),
-        view(teams.stg_team_game_basic_stats, "team_game_basic_stats"),
-        table(teams.stg_team_season_thresholds, "team_game_adv_stats", "stg_games"),
-        table(
-            teams.stg_team_game_adv_stats,
-            "team_game_adv_stats",
-            "stg_games",
-            "stg_team_season_thresholds",
-        ),
-        view(shots.stg_player_shot_charts, "player_shot_charts"),
-    ],
-    "conformed": [
-        table(coded_games.resolved_games, "stg_games", "team_maps", by=BY_SEASON),
-        view(coded_games.conformed_games, "resolved_games"),
-        view(coded_games.located_games, "conformed_games", "arena_maps"),
-        view(matched_shots.match_shots_to_games, "stg_player_shot_charts", "conformed_games"),
-    ],
-    "intermediate": [
-        table(
-            performance.int_team_performance,
-            "stg_team_game_basic_stats",
-            "stg_team_game_adv_stats",
-            "resolved_games",
-            "team_maps",
-            by=BY_SEASON,
-        ),
-        table(
-            performance.int_player_performance,
-            "stg_player_game_basic_stats",
-            "stg_player_game_adv_stats",
-            "stg_season_thresholds",
-            "resolved_games",
-            "team_maps",
-            by=BY_SEASON,
-        ),
-        table(coded_games.int_games_enriched, "located_games", "int_team_performance", by=BY_SEASON),
-        table(
-            matched_shots.int_player_shots_enriched,
-            "stg_player_shot_charts",
-            "conformed_games",
-            "stg_player_game_basic_stats",
-            by=BY_SEASON,
-        ),
-    ],
-    "dimension": [
-        table(dimensions.dim_teams, "team_maps"),
-        table(dimensions.dim_players, "stg_player_game_basic_stats", "stg_games"),
-        table(dimensions.dim_seasons, "conformed_games"),
-        table(dimensions.dim_dates, "stg_games"),
-        table(dimensions.dim_arenas, "arena_mappings"),
-        table(dimensions.dim_shot_zones, "stg_player_shot_charts"),
-        table(dimensions.dim_player_game_archetypes, "int_player_performance"),
-    ],
-    "fact": [
-        fact(facts.fct_game_results, "int_games_enriched", "dim_arenas", key="game_key"),
-        fact(
-            facts.fct_team_game_stats,
-            "int_team_performance",
-            "located_games",
-            "dim_arenas",
-            key="team_game_key",
-        ),
-        fact(
-            facts.fct_player_game_stats,
-            "int_player_performance",
-            "located_games",
-            "dim_arenas",
-            "dim_seasons",
-            key="player_game_key",
-        ),
-        fact(
-            facts.fct_quarter_scoring,
-            "stg_line_scores",
-            "conformed_games",
-            "dim_teams",
-            key="quarter_scoring_key",
-        ),
-        fact(facts.fct_player_shots, "int_player_shots_enriched", "dim_players", key="shot_key"),
-        fact(
-            facts.fct_player_game_shooting,
-            "int_player_shots_enriched",
-            "dim_players",
-            key="player_game_shooting_key",
-        ),
-    ],
-}
-
-MODELS = {model.name: model for models in LAYERS.values() for model in models}
-
-
-def select_models(selection: Iterable[str] | None = None) -> list[str]:
-    """The models named by layer or by their own name, in build order; all of them by default."""
-    if selection is None:
-        return list(MODELS)
-    names = set()
+_BUILD_ORDER = [
+    view(games.stg_line_scores, "line_scores"),
+    view(games.stg_games, "games", "stg_line_scores"),
+    view(players.stg_player_game_basic_stats, "player_game_basic_stats"),
+    view(players.stg_player_game_adv_stats, "player_game_adv_stats"),
+    table(player_seasons.stg_season_thresholds, "stg_player_game_adv_stats", "stg_games"),
+    view(
+        player_seasons.player_season_metrics,
+        "stg_player_game_adv_stats",
+        "stg_games",
+        "stg_season_thresholds",
+    ),
+    table(player_seasons.stg_player_season_tiers, "player_season_metrics"),
+    table(player_seasons.stg_player_season_flags, "player_season_metrics"),
+    view(teams.stg_team_game_basic_stats, "team_game_basic_stats"),
+    table(teams.stg_team_season_thresholds, "team_game_adv_stats", "stg_games"),
+    table(
+        teams.stg_team_game_adv_stats,
+        "team_game_adv_stats",
+        "stg_games",
+        "stg_team_season_thresholds",
+    ),
+    view(shots.stg_player_shot_charts, "player_shot_charts"),
+    table(coded_games.resolved_games, "stg_games", "team_maps", by=BY_SEASON),
+    view(coded_games.conformed_games, "resolved_games"),
+    view(coded_games.located_games, "conformed_games", "arena_maps"),
+    view(matched_shots.match_shots_to_games, "stg_player_shot_charts", "conformed_games"),
+    table(
+        performance.int_team_performance,
+        "stg_team_game_basic_stats",
+        "stg_team_game_adv_stats",
+        "resolved_games",
+        "team_maps",
+        by=BY_SEASON,
+    ),
+    table(
+        performance.int_player_performance,
+        "stg_player_game_basic_stats",
+        "stg_player_game_adv_stats",
+        "stg_season_thresholds",
+        "resolved_games",
+        "team_maps",
+        by=BY_SEASON,
+    ),
+    table(coded_games.int_games_enriched, "located_games", "int_team_performance", by=BY_SEASON),
+    table(
+        matched_shots.int_player_shots_enriched,
+        "stg_player_shot_charts",
+        "conformed_games",
+        "stg_player_game_basic_stats",
+        by=BY_SEASON,
+    ),
+    table(dimensions.dim_teams, "team_maps"),
+    table(dimensions.dim_players, "stg_player_game_basic_stats", "stg_games"),
+    table(dimensions.dim_seasons, "conformed_games"),
+    table(dimensions.dim_dates, "stg_games"),
+    table(dimensions.dim_arenas, "arena_mappings"),
+    table(dimensions.dim_shot_zones, "stg_player_shot_charts"),
+    table(dimensions.dim_player_game_archetypes, "int_player_performance"),
+    fact(facts.fct_game_results, "int_games_enriched", "dim_arenas", key="game_key"),
+    fact(
+        facts.fct_team_game_stats,
+        "int_team_performance",
+        "located_games",
+        "dim_arenas",
+        key="team_game_key",
+    ),
+    fact(
+        facts.fct_player_game_stats,
+        "int_player_performance",
+        "located_games",
+        "dim_arenas",
+        "dim_seasons",
+        key="player_game_key",
+    ),
+    fact(
+        facts.fct_quarter_scoring,
+        "stg_line_scores",
+        "conformed_games",
+        "dim_teams",
+        key="quarter_scoring_key",
+    ),
+    fact(facts.fct_player_shots, "int_player_shots_enriched", "dim_players", key="shot_key"),
+    fact(
+        facts.fct_player_game_shooting,
+        "int_player_shots_enriched",
+        "dim_players",
+        key="player_game_shooting_key",
+    ),
+]
+
+MODELS = {model.name: model for model in _BUILD_ORDER}
+LAYERS = (*LAYER_PREFIXES.values(), SHARED_LAYER)
+
+
+def select_models(*selection: str) -> list[str]:
+    """The names of the models given by layer or by their own name, in build order."""
     for item in selection:
         if item not in LAYERS and item not in MODELS:
-            raise ValueError(f"{item!r} is neither a model nor one of the layers {list(LAYERS)}")
-        names.update(model.name for model in LAYERS.get(item) or [MODELS[item]])
-    return [name for name in MODELS if name in names]
+            raise ValueError(f"{item!r} is neither a model nor one of the layers {LAYERS}")
+    return [name for name, model in MODELS.items() if {name, model.layer} & set(selection)]

@@ -139,7 +139,8 @@ def fct_quarter_scoring(line_scores: DataFrame, games: DataFrame, teams: DataFra
     )
     cells = ", ".join(f"'{name}', {own}, opponent_{own}" for name, own in PERIOD_COLUMNS.items())
     periods = dated.selectExpr(
-        "*", f"stack({len(PERIOD_COLUMNS)}, {cells}) AS (period, points_scored, opponent_points_scored)"
+        "*",
+        f"stack({len(PERIOD_COLUMNS)}, {cells}) AS (period, points_scored, opponent_points_scored)",
     )
     return derive(
         periods,

@@ -11,7 +11,7 @@ from hoopmart.operators.projection import derive
 VALID_SEASONS = ("start_year", "end_year")
 
 # A game counts in the warehouse when it has a winner and both of its teams are known.
-IS_CONFORMED = "home_points <> visitor_points AND home_team IS NOT NULL AND visitor_team IS NOT NULL"
+IS_CONFORMED = "point_differential > 0 AND home_team IS NOT NULL AND visitor_team IS NOT NULL"
 
 # Competitiveness tiers by final margin; a wider margin is a blowout.
 COMPETITIVENESS = {
@@ -33,7 +33,7 @@ SIDE_TIERS = ("offensive_tier", "defensive_tier")
 
 
 def with_team_codes(games: DataFrame, team_maps: DataFrame) -> DataFrame:
-    """Replace team names by the codes valid in the game's season, or null. Works on a stream too."""
+    """Replace team names by the codes valid that season, or null. Works on a stream too."""
     coded = effective_translate(
         games,
         ["home_team", "visitor_team"],

@@ -40,7 +40,8 @@ def int_team_performance(
     The rows of a tied, unscored or half-unknown game stay, as losses without date or opponent.
     """
     rates = advanced.selectExpr("game_id", "team", *RATINGS, *STYLES)
-    combined = _of_valid_teams(box_scores, games, team_maps).join(rates, ["game_id", "team"], "left")
+    valid = _of_valid_teams(box_scores, games, team_maps)
+    combined = valid.join(rates, ["game_id", "team"], "left")
     context = {name: name for name in GAME_CONTEXT}
     context["opponent_team"] = "IF(team = home_team, visitor_team, home_team)"
     described = derive(

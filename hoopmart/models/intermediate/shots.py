@@ -79,7 +79,7 @@ def _with_games(shots: DataFrame, games: DataFrame, how: str) -> DataFrame:
 
 
 def _free_throws(shots: DataFrame, games: DataFrame, box_scores: DataFrame) -> DataFrame:
-    """The free throws of every player-game that has a charted shot, makes and misses numbered apart.
+    """The free throws of each player-game with a charted shot, makes and misses numbered apart.
 
     Games without a chart get none, so that the table never holds a game of free throws only.
     """

@@ -64,6 +64,16 @@ def stg_player_shot_charts(spark: SparkSession, location: str) -> DataFrame:
     return _model(spark, location, "stg_player_shot_charts")
 
 
+def player_season_metrics(spark: SparkSession, location: str) -> DataFrame:
+    """Advanced player metrics with all their season-relative labels and flags in one row."""
+    return _model(spark, location, "player_season_metrics")
+
+
+def resolved_games(spark: SparkSession, location: str) -> DataFrame:
+    """All staged games with their teams' codes, which are null where a name is unknown."""
+    return _model(spark, location, "resolved_games")
+
+
 def conformed_games(spark: SparkSession, location: str) -> DataFrame:
     """Decided games with the team codes that were valid in their season."""
     return _model(spark, location, "conformed_games")

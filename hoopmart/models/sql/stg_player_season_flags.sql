@@ -1,9 +1 @@
-SELECT game_id, player_id, team, minutes_played,
-    if(minutes_played < 5, 'Insufficient', 'Q' || greatest(least(m, 4), 1)) AS minutes_quartile,
-    'Q' || greatest(least(u, 4), 1) AS usage_quartile,
-    'Q' || greatest(least(b, 4), 1) AS bpm_quartile,
-    m >= 5 AS is_extreme_minutes, m >= 4 AS is_starter_minutes, m >= 2 AS is_meaningful_minutes,
-    u >= 5 AS is_extreme_usage, u >= 4 AS is_high_usage,
-    b >= 5 AS is_elite_impact, b >= 4 AS is_positive_impact,
-    is_versatile, is_defensive_specialist, is_three_and_d
-FROM player_season_labels
+SELECT game_id, player_id, team, minutes_played, COLUMNS('_quartile$|^is_') FROM player_season_metrics

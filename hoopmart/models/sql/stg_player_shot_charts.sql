@@ -1,6 +1,4 @@
-SELECT id AS shot_id, player_id, team, opponent, date_text,
-    if(regexp_full_match(date_text, ' *[A-Za-z]{3} \d\d?,\d{4} *') AND date_text NOT LIKE '%,0000%',
-        try_strptime(trim(date_text), '%b %d,%Y')::DATE, NULL) AS game_date,
+SELECT id AS shot_id, player_id, team, opponent, date_text, game_date,
     year(game_date - INTERVAL 9 MONTH)::INT AS season_start_year,
     coalesce(list_position(['1st', '2nd', '3rd', '4th'], qtr[:3]), if('ot' IN lower(qtr), 5, NULL))
         AS quarter_number,
@@ -23,6 +21,6 @@ SELECT id AS shot_id, player_id, team, opponent, date_text,
 FROM (
     SELECT *, ifnull(distance_ft, 0) AS feet,
         regexp_extract(time_remaining, '^(\d+):(\d+)$', ['minutes', 'seconds']) AS clock
-    FROM player_shot_charts
+    FROM player_shot_charts LEFT JOIN dates_by_text USING (date_text)
 )
 WHERE deleted_at IS NULL AND COLUMNS(['id', 'player_id', 'date_text', 'team']) IS NOT NULL

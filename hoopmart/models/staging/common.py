@@ -69,10 +69,13 @@ def two_point_splits() -> dict[str, Expression]:
 
 def with_season(rows: DataFrame, games: DataFrame, how: str) -> DataFrame:
     """Add the season of each row's game."""
-    return rows.join(broadcast_if_small(games.select("game_id", "season_start_year")), "game_id", how)
+    seasons = games.select("game_id", "season_start_year")
+    return rows.join(broadcast_if_small(seasons), "game_id", how)
 
 
-def with_cut_points(rows: DataFrame, thresholds: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
+def with_cut_points(
+    rows: DataFrame, thresholds: DataFrame, metrics: Mapping[str, str]
+) -> DataFrame:
     """Add each metric as `<metric>_value` beside its season's cut points, all at six decimals.
 
     A row without a season gets null cuts, and so reaches none of them.

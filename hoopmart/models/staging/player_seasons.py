@@ -7,15 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.functions.labels import first_match
-from hoopmart.models.staging.common import (
-    SOURCE_AUDIT_COLUMNS,
-    stamped,
-    with_cut_points,
-    with_season,
-)
+from hoopmart.models.staging.common import AUDIT_COLUMNS, with_cut_points, with_season
 from hoopmart.operators.percentiles import group_percentiles
 from hoopmart.operators.projection import derive
 
+PLAYER_GAME = ("game_id", "player_id", "team")
+
 # The metrics and percentiles behind the season cut points, by their part of the column name.
 METRICS = {
     "min": "minutes_played",
@@ -75,6 +72,26 @@ SEASON_TIERS = {
     ),
 }
 
+# Each quartile column's rules; a row that meets none is in `Q4`.
+QUARTILES = {
+    "minutes_quartile": {
+        "Insufficient": TOO_SHORT,
+        "Q1": "min_value < min_q1",
+        "Q2": "min_value < min_median",
+        "Q3": "min_value < min_q3",
+    },
+    "usage_quartile": {
+        "Q1": "usg_value < usg_q1",
+        "Q2": "usg_value < usg_median",
+        "Q3": "usg_value < usg_q3",
+    },
+    "bpm_quartile": {
+        "Q1": "bpm_value < bpm_q1",
+        "Q2": "bpm_value < bpm_median",
+        "Q3": "bpm_value < bpm_q3",
+    },
+}
+
 LEVEL_FLAGS = {
     "is_extreme_minutes": "min_value >= min_p90",
     "is_starter_minutes": "min_value >= min_q3",
@@ -99,33 +116,30 @@ def stg_season_thresholds(advanced: DataFrame, games: DataFrame) -> DataFrame:
     return group_percentiles(population, ["season_start_year"], METRICS, PERCENTILES)
 
 
-def stg_player_season_tiers(
+def player_season_metrics(
     advanced: DataFrame, games: DataFrame, thresholds: DataFrame
 ) -> DataFrame:
-    """Each player-game's role, usage, impact and efficiency against its season's cut points."""
+    """Each player-game's advanced metrics with all its season-relative labels and flags.
+
+    For a game without a season the labels fall through to the last one, and the flags that hang on
+    a cut point are null.
+    """
     compared = with_cut_points(with_season(advanced, games, "left"), thresholds, METRICS)
-    columns = ["game_id", "player_id", "team", *METRICS.values(), *SEASON_TIERS]
-    return stamped(derive(compared, **season_tiers()).selectExpr(*columns, *SOURCE_AUDIT_COLUMNS))
+    quartiles = {name: first_match(rules, "Q4") for name, rules in QUARTILES.items()}
+    labels = {**season_tiers(), **quartiles, **LEVEL_FLAGS, **specialist_flags()}
+    metrics = [name for name in advanced.columns if name not in (*labels, *AUDIT_COLUMNS)]
+    return derive(compared, **labels).selectExpr(*metrics, *labels, *AUDIT_COLUMNS)
 
 
-def stg_player_season_flags(
-    advanced: DataFrame, games: DataFrame, thresholds: DataFrame
-) -> DataFrame:
-    """Each player-game's quartiles, level flags and specialist flags within its season.
+def stg_player_season_tiers(metrics: DataFrame) -> DataFrame:
+    """Each player-game's role, usage, impact and efficiency against its season's cut points."""
+    return metrics.selectExpr(*PLAYER_GAME, *METRICS.values(), *SEASON_TIERS, *AUDIT_COLUMNS)
 
-    For a game without a season the quartiles fall through to `Q4`, and flags that hang on a cut
-    point are null.
-    """
-    compared = with_cut_points(with_season(advanced, games, "left"), thresholds, METRICS)
-    flags = {
-        "minutes_quartile": first_match({"Insufficient": TOO_SHORT, **_quartiles("min")}, "Q4"),
-        "usage_quartile": first_match(_quartiles("usg"), "Q4"),
-        "bpm_quartile": first_match(_quartiles("bpm"), "Q4"),
-        **LEVEL_FLAGS,
-        **specialist_flags(),
-    }
-    columns = ["game_id", "player_id", "team", "minutes_played", *flags]
-    return stamped(derive(compared, **flags).selectExpr(*columns, *SOURCE_AUDIT_COLUMNS))
+
+def stg_player_season_flags(metrics: DataFrame) -> DataFrame:
+    """Each player-game's quartiles, level flags and specialist flags within its season."""
+    flags = [*QUARTILES, *LEVEL_FLAGS, *SEASON_SPECIALISTS]
+    return metrics.selectExpr(*PLAYER_GAME, "minutes_played", *flags, *AUDIT_COLUMNS)
 
 
 def season_tiers() -> dict[str, Column]:
@@ -137,8 +151,3 @@ def specialist_flags() -> dict[str, Column]:
     """The three specialist columns, for rows that carry their season's cut points."""
     meaningful = LEVEL_FLAGS["is_meaningful_minutes"]
     return {name: F.expr(f"{meaningful} AND {test}") for name, test in SEASON_SPECIALISTS.items()}
-
-
-def _quartiles(metric: str) -> dict[str, str]:
-    upper_cuts = {"Q1": "q1", "Q2": "median", "Q3": "q3"}
-    return {label: f"{metric}_value < {metric}_{cut}" for label, cut in upper_cuts.items()}

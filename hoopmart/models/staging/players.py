@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.functions.labels import count_reaching, first_match
+from hoopmart.functions.labels import at_least, first_match
 from hoopmart.functions.numeric import ratio
 from hoopmart.functions.parsing import clock_whole_minutes, parse_minutes
 from hoopmart.models.staging.common import (
@@ -34,7 +34,10 @@ FIXED_TIERS = {
         {
             "Garbage Time": "minutes_played < 5",
             "Limited Minutes": "minutes_played < 15",
-            "Primary Option": "minutes_played >= 25 AND usage_pct >= IF(minutes_played < 30, 25, 22)",
+            "Primary Option": (
+                "minutes_played >= 30 AND usage_pct >= 22"
+                " OR minutes_played >= 25 AND usage_pct >= 25"
+            ),
             "Secondary Option": "minutes_played >= 20 AND usage_pct >= 20",
         },
         "Role Player",
@@ -84,13 +87,12 @@ def stg_player_game_basic_stats(box_scores: DataFrame) -> DataFrame:
         *renamed_and_filled({**BOX_SCORE_NAMES, "gm_sc": "game_score", "plus_minus": "plus_minus"}),
         *SOURCE_AUDIT_COLUMNS,
     )
-    double_figures = count_reaching(DOUBLE_FIGURE_STATISTICS, 10)
     derived = derive(
         filled,
         **two_point_splits(),
         points_per_shot=ratio("points", "field_goals_attempted"),
-        is_double_double=double_figures >= 2,
-        is_triple_double=double_figures >= 3,
+        is_double_double=at_least(2, DOUBLE_FIGURE_STATISTICS, reach=10),
+        is_triple_double=at_least(3, DOUBLE_FIGURE_STATISTICS, reach=10),
         likely_starter=F.coalesce(clock_whole_minutes("mp") >= STARTER_MINUTES, F.lit(False)),
     )
     return stamped(derived.drop("mp"))

@@ -61,4 +61,5 @@ def describe_shots(shots: DataFrame) -> DataFrame:
 
 def with_game_date(shots: DataFrame) -> DataFrame:
     """Add the date and the season that `date_text` names; null where it cannot be read."""
-    return derive(shots, game_date=parse_date("date_text"), season_start_year=season_of("game_date"))
+    dates = {"game_date": parse_date("date_text"), "season_start_year": season_of("game_date")}
+    return derive(shots, **dates)

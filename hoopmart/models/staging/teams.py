@@ -1,6 +1,6 @@
 """Staged team box scores, advanced team metrics and their season-relative labels."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from hoopmart.functions.labels import first_match
 from hoopmart.functions.numeric import ratio
@@ -33,32 +33,62 @@ METRICS = {
 }
 PERCENTILES = {"p10": 10, "q1": 25, "median": 50, "q3": 75, "p90": 90}
 
-# A comparison and the cuts it is tried against, in order.
-HIGH_FIRST = (">=", ("p90", "q3", "q1", "p10"))
-LOW_FIRST = ("<=", ("p10", "q1", "q3", "p90"))
-
-GRADES = ("Elite", "Above Average", "Average", "Below Average", "Poor")
-LEVELS = ("Elite", "High", "Average", "Low")
-
-# Each label column: its metric, its direction, and one label per cut plus one for the rest.
+# Each label column: its rules in the order they are tried, and the label when none holds.
+# `ortg_value` is the row's own offensive rating and `ortg_p90` its season's 90th percentile.
 STYLES = {
-    "offensive_tier": ("ortg", HIGH_FIRST, [f"{grade} Offense" for grade in GRADES]),
-    "defensive_tier": ("drtg", LOW_FIRST, [f"{grade} Defense" for grade in GRADES]),
+    "offensive_tier": (
+        {
+            "Elite Offense": "ortg_value >= ortg_p90",
+            "Above Average Offense": "ortg_value >= ortg_q3",
+            "Average Offense": "ortg_value >= ortg_q1",
+            "Below Average Offense": "ortg_value >= ortg_p10",
+        },
+        "Poor Offense",
+    ),
+    "defensive_tier": (
+        {
+            "Elite Defense": "drtg_value <= drtg_p10",
+            "Above Average Defense": "drtg_value <= drtg_q1",
+            "Average Defense": "drtg_value <= drtg_q3",
+            "Below Average Defense": "drtg_value <= drtg_p90",
+        },
+        "Poor Defense",
+    ),
     "shot_selection_style": (
-        "tpar",
-        HIGH_FIRST,
-        ["Three Point Heavy", "Three Point Leaning", "Balanced", "Inside Leaning", "Inside Focused"],
+        {
+            "Three Point Heavy": "tpar_value >= tpar_p90",
+            "Three Point Leaning": "tpar_value >= tpar_q3",
+            "Balanced": "tpar_value >= tpar_q1",
+            "Inside Leaning": "tpar_value >= tpar_p10",
+        },
+        "Inside Focused",
     ),
     "ball_movement_style": (
-        "ast",
-        HIGH_FIRST,
-        [*(f"{level} Ball Movement" for level in LEVELS), "Isolation Heavy"],
+        {
+            "Elite Ball Movement": "ast_value >= ast_p90",
+            "High Ball Movement": "ast_value >= ast_q3",
+            "Average Ball Movement": "ast_value >= ast_q1",
+            "Low Ball Movement": "ast_value >= ast_p10",
+        },
+        "Isolation Heavy",
+    ),
+    "ball_security_tier": (
+        {
+            "Elite Ball Security": "tov_value <= tov_p10",
+            "Above Average Ball Security": "tov_value <= tov_q1",
+            "Average Ball Security": "tov_value <= tov_q3",
+            "Below Average Ball Security": "tov_value <= tov_p90",
+        },
+        "Poor Ball Security",
     ),
-    "ball_security_tier": ("tov", LOW_FIRST, [f"{grade} Ball Security" for grade in GRADES]),
     "defensive_activity": (
-        "stl_blk",
-        HIGH_FIRST,
-        [*(f"{level} Defensive Activity" for level in LEVELS), "Passive Defense"],
+        {
+            "Elite Defensive Activity": "stl_blk_value >= stl_blk_p90",
+            "High Defensive Activity": "stl_blk_value >= stl_blk_q3",
+            "Average Defensive Activity": "stl_blk_value >= stl_blk_q1",
+            "Low Defensive Activity": "stl_blk_value >= stl_blk_p10",
+        },
+        "Passive Defense",
     ),
 }
 
@@ -81,9 +111,14 @@ def stg_team_game_basic_stats(box_scores: DataFrame) -> DataFrame:
         **two_point_splits(),
         possessions_estimate=f"double({plays} - offensive_rebounds)",
         pace=ratio(f"{REGULATION_PLAYER_MINUTES} * possessions_estimate", "minutes_played"),
-        effective_fg_pct=ratio("field_goals_made + three_pointers_made / 2", "field_goals_attempted"),
-        turnover_rate=ratio("turnovers", f"double({plays})"),
-        offensive_rebound_rate=ratio("offensive_rebounds", "offensive_rebounds + defensive_rebounds"),
+        effective_fg_pct=ratio(
+            "field_goals_made + three_pointers_made / 2", "field_goals_attempted"
+        ),
+        turnover_rate=ratio("turnovers", plays),
+        # Both counts are the team's own; the usual definition takes the opponent's defensive ones.
+        offensive_rebound_rate=ratio(
+            "offensive_rebounds", "offensive_rebounds + defensive_rebounds"
+        ),
         free_throw_rate=ratio("free_throws_attempted", "field_goals_attempted"),
         ast_to_tov_ratio=ratio("assists", "turnovers"),
         points_per_possession=ratio("points", "possessions_estimate"),
@@ -104,7 +139,7 @@ def stg_team_game_adv_stats(
     """Filled team metrics with six labels that rank the game within its own season."""
     rates = _clean_rates(advanced)
     compared = with_cut_points(with_season(rates, games, "left"), thresholds, METRICS)
-    labelled = derive(compared, **{name: _style(*rule) for name, rule in STYLES.items()})
+    labelled = derive(compared, **{name: first_match(*rules) for name, rules in STYLES.items()})
     return stamped(labelled.selectExpr(*rates.columns, *STYLES))
 
 
@@ -117,10 +152,3 @@ def _clean_rates(advanced: DataFrame) -> DataFrame:
         "offensive_rating - defensive_rating AS net_rating",
         *SOURCE_AUDIT_COLUMNS,
     )
-
-
-def _style(metric: str, direction: tuple[str, tuple[str, ...]], labels: list[str]) -> Column:
-    comparison, cuts = direction
-    *reached, rest = labels
-    conditions = [f"{metric}_value {comparison} {metric}_{cut}" for cut in cuts]
-    return first_match(dict(zip(reached, conditions, strict=True)), rest)

@@ -1,6 +1,7 @@
 """Access to every raw table and model by name."""
 
 from collections.abc import Iterable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +22,13 @@ class Tables:
         self.raw = raw
         self.warehouse = warehouse
         self._plans: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._plans:
-            self._plans[name] = self._resolve(name)
+        # Jobs read from several threads; the lock lets them share one plan for each table.
+        with self._locks.setdefault(name, Lock()):
+            if name not in self._plans:
+                self._plans[name] = self._resolve(name)
         return self._plans[name]
 
     def pick(self, *names: str) -> list[DataFrame]:

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.functions.expressions import Expression, to_column
+from hoopmart.functions.expressions import Expression, named
 
 
 def summarize(rows: DataFrame, by: Sequence[str], /, **measures: Expression) -> DataFrame:
     """One row per group, with one named column per aggregate."""
-    named = [to_column(measure).alias(name) for name, measure in measures.items()]
-    return rows.groupBy(*by).agg(*named)
+    return rows.groupBy(*by).agg(*(named(measure, name) for name, measure in measures.items()))
 
 
 def latest_period(rows: DataFrame, period: str) -> DataFrame:

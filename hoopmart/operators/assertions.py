@@ -53,6 +53,13 @@ def find_failures(rows: DataFrame, assertions: Sequence[Assertion]) -> DataFrame
     return reduce(DataFrame.unionByName, found)
 
 
+def count_failures(rows: DataFrame, assertions: Sequence[Assertion]) -> dict[Assertion, int]:
+    """The number of failures of each assertion. Only the checked columns are read."""
+    totals = find_failures(rows, assertions).groupBy("check_name", "column_name").count().collect()
+    counts = {(check_name, column_name): failures for check_name, column_name, failures in totals}
+    return {check: counts.get((check.check_name, check.column_name), 0) for check in assertions}
+
+
 def _rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     null_columns = ", ".join(f"IF({column} IS NULL, '{column}', NULL)" for column in columns)
     return rows.where(" OR ".join(f"{column} IS NULL" for column in columns)).selectExpr(

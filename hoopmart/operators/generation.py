@@ -15,7 +15,7 @@ def expand_counts(rows: DataFrame, count: str, name: str) -> DataFrame:
 def date_spine(rows: DataFrame, date: str, name: str) -> DataFrame:
     """One row per day from the earliest to the latest `date`, inclusive."""
     bounds = rows.selectExpr(f"min({date}) AS first_day", f"max({date}) AS last_day")
-    days = bounds.selectExpr("first_day", "explode(sequence(0, datediff(last_day, first_day))) AS n")
+    days = bounds.selectExpr("*", "explode(sequence(0, datediff(last_day, first_day))) AS n")
     return days.selectExpr(f"date_add(first_day, n) AS {name}")
 
 

@@ -19,7 +19,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows to few on keys that may be hot.
 
-    `on` is a shared column, or maps expressions over `rows` to columns of `lookup`. Null keys match
+    `on` is a shared column, or maps columns of `rows` to columns of `lookup`. Null keys match
     nothing, and the lookup's key columns are not part of the result.
 
     Adaptive execution only splits a join that reads both sides straight from a shuffle. A lookup
@@ -28,10 +28,9 @@ def lookup_join(
     """
     on = {on: on} if isinstance(on, str) else on
     keys = {column: f"_lookup_{column}" for column in on.values()}
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in keys)
-    condition = " AND ".join(f"({left}) <=> {keys[right]}" for left, right in on.items())
-    keyed = broadcast_if_small(lookup.where(complete).withColumnsRenamed(keys))
-    return rows.join(keyed, F.expr(condition), how).drop(*keys.values())
+    equal = (f"{left} <=> {keys[key]} AND {keys[key]} IS NOT NULL" for left, key in on.items())
+    keyed = broadcast_if_small(lookup.withColumnsRenamed(keys))
+    return rows.join(keyed, F.expr(" AND ".join(equal)), how).drop(*keys.values())
 
 
 def effective_join(

@@ -46,7 +46,7 @@ def number_rows(
 
     A range sort cuts the table into even slices wherever the groups begin and end. Rows are counted
     inside their slice, and a running total over the slices' counts says where each one starts.
-    Slice borders come from a sample, so the sorted rows are materialized before they are read twice.
+    Slice borders come from a sample, so the sorted rows are written before they are read twice.
     """
     sliced = materialize(
         derive(
@@ -81,7 +81,7 @@ def rolling_means(
     last_chunk_served = f"({number} - 1 + {size - 1}) DIV {chunk_rows}"
     chunked = derive(rows, _chunk=f"explode(sequence({own_chunk}, {last_chunk_served}))")
     frame = Window.partitionBy(*by, "_chunk").orderBy(number).rowsBetween(1 - size, 0)
-    averaged = chunked.withColumns({name: F.avg(value).over(frame) for name, value in means.items()})
+    averaged = derive(chunked, **{name: F.avg(value).over(frame) for name, value in means.items()})
     return averaged.where(f"_chunk = {own_chunk}").drop("_chunk")
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark reads a table of a few megabytes in one or two tasks, although so much Parquet can hold a
-# million rows. Below `SPREAD_BELOW_BYTES`, dealing the rows out costs less than the idle cores do.
-SPREAD_BELOW_BYTES = 16 * 2**20
-BYTES_PER_TASK = 512 * 2**10
+# Spark reads a table of this size in very few tasks, although so much Parquet can hold a million
+# rows. Dealing the rows out then costs less than the idle cores do.
+SPREAD_BYTES = range(2**20, 16 * 2**20)
+SPREAD_TASKS = 16
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -26,10 +26,9 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup
 
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Deal a small table out by its first column. A large one has enough splits and is untouched."""
-    size = input_bytes(rows)
-    tasks = min(size // BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    if tasks > 1 and size < SPREAD_BELOW_BYTES:
-        return rows.repartition(tasks, rows.columns[0])
-    return rows
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small table out by `keys`. A large one has enough splits and is left as it is."""
+    if input_bytes(rows) not in SPREAD_BYTES:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, SPREAD_TASKS), *keys)

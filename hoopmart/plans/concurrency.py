@@ -7,27 +7,25 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def run_concurrently[Result](
+def run_concurrently(
     spark: SparkSession,
-    work: Callable[[str], Result],
-    names: Iterable[str],
+    steps: Mapping[str, Callable[[], object]],
     after: Mapping[str, Iterable[str]] | None = None,
-) -> dict[str, Result]:
-    """Call `work` for every name, each once the earlier names in `after[name]` are done.
+) -> dict:
+    """Run every step once the earlier steps in `after[name]` are done, and give their results.
 
-    A failure skips everything that waits for it, and is raised when the other calls have ended.
+    A failure skips everything that waits for it, and is raised when the other steps have ended.
     """
-    names = list(names)
     started: dict[str, Future] = {}
 
-    def step(name: str, inputs: list[Future]) -> Result:
+    def run(step: Callable[[], object], inputs: list[Future]) -> object:
         for future in inputs:
             future.result()
-        return work(name)
+        return step()
 
-    with ThreadPoolExecutor(max(len(names), 1)) as pool:
-        for name in names:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        for name, step in steps.items():
             inputs = [started[other] for other in (after or {}).get(name, ()) if other in started]
-            # Wrapped for each call: threads must not share one set of Spark's job properties.
-            started[name] = pool.submit(inheritable_thread_target(spark)(step), name, inputs)
+            # Wrapped for each step: threads must not share one set of Spark's job properties.
+            started[name] = pool.submit(inheritable_thread_target(spark)(run), step, inputs)
     return {name: future.result() for name, future in started.items()}

@@ -1,5 +1,8 @@
 """Storing the standing reports as small Parquet extracts for reporting tools."""
 
+from collections.abc import Callable
+from functools import partial
+
 from hoopmart.analytics.reports import REPORTS, run_report
 from hoopmart.models.tables import Tables
 from hoopmart.plans.concurrency import run_concurrently
@@ -8,10 +11,10 @@ from hoopmart.sources.store import Store
 
 def publish_reports(tables: Tables, extracts: Store) -> None:
     """Replace all extracts at once, from one state of the warehouse, which is only read."""
-    reports = {report.__name__: report for report in REPORTS}
 
-    def store_report(name: str) -> None:
-        extracts.overwrite(name, run_report(reports[name], tables))
+    def store_report(report: Callable) -> None:
+        extracts.overwrite(report.__name__, run_report(report, tables))
 
-    run_concurrently(extracts.spark, store_report, reports)
+    steps = {report.__name__: partial(store_report, report) for report in REPORTS}
+    run_concurrently(extracts.spark, steps)
     extracts.publish()

@@ -1,27 +1,25 @@
-"""The warehouse's data assertions. A failure is stored and logged, but stops and changes nothing."""
+"""The warehouse's data assertions. A failure is stored and logged, but stops nothing."""
 
 import logging
-from collections.abc import Iterable
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from functools import partial
+from typing import NamedTuple
 
 from hoopmart.models.intermediate.shots import CHARTED, FREE_THROW
 from hoopmart.models.tables import Tables
 from hoopmart.operators.assertions import (
     accepted_values,
+    count_failures,
     find_failures,
     not_null,
     unique,
     unique_combination,
 )
-from hoopmart.operators.generation import inline_table
+from hoopmart.plans.concurrency import run_concurrently
 from hoopmart.sources.store import Store
 
 log = logging.getLogger(__name__)
 
-FAILURES_TABLE = "quality_failures"
-ASSERTION_KEY = ["table_name", "check_name", "column_name"]
+FAILURES_PREFIX = "failures_"
 
 _GAME = [not_null("game_id")]
 _ONE_PER_GAME = [*_GAME, unique("game_id")]
@@ -56,35 +54,35 @@ ASSERTIONS = {
 }
 
 
-def run_assertions(tables: Tables, store: Store, names: Iterable[str] = ASSERTIONS) -> DataFrame:
-    """Check the named tables, and give one row per assertion with its failures and status.
+class CheckResult(NamedTuple):
+    table_name: str
+    check_name: str
+    column_name: str
+    failures: int
+
 
-    The failing rows and values replace those of the same tables in the store's `quality_failures`.
-    Publishing the store is left to the caller.
+def check_table(tables: Tables, store: Store, name: str) -> list[CheckResult]:
+    """Run one table's assertions, and replace its `failures_<table>` in the store.
+
+    Failures are counted first, from the checked columns alone. Whole rows are only fetched for the
+    assertions that fail, and a table that passes has no failures table.
     """
-    checked = [name for name in names if name in ASSERTIONS]
-    counts = _store_failures(tables, store, checked) if checked else {}
-    results = []
-    for name in checked:
-        for check in ASSERTIONS[name]:
-            key = (name, check.check_name, check.column_name)
-            if key in counts:
-                log.warning("%s fails %s on %s: %d failures", *key, counts[key])
-            results.append(dict(zip(ASSERTION_KEY, key, strict=True), failures=counts.get(key, 0)))
-    schema = "table_name string, check_name string, column_name string, failures bigint"
-    status = "IF(failures > 0, 'warn', 'pass') AS status"
-    return inline_table(store.spark, results, schema).selectExpr("*", status)
+    counts = count_failures(tables[name], ASSERTIONS[name])
+    failed = [check for check, failures in counts.items() if failures]
+    store.forget(FAILURES_PREFIX + name)
+    if failed:
+        store.overwrite(FAILURES_PREFIX + name, find_failures(tables[name], failed))
+
+    results = [CheckResult(name, c.check_name, c.column_name, n) for c, n in counts.items()]
+    for result in results:
+        if result.failures:
+            log.warning("%s fails %s on %s: %d failures", *result)
+    return results
 
 
-def _store_failures(tables: Tables, store: Store, checked: list[str]) -> dict[tuple, int]:
-    """Store the failures, and count them for each assertion that has any."""
-    found = [
-        find_failures(tables[name], ASSERTIONS[name]).selectExpr(f"'{name}' AS table_name", "*")
-        for name in checked
-    ]
-    if FAILURES_TABLE in store:
-        earlier = store.read(FAILURES_TABLE)
-        found.append(earlier.where(~earlier.table_name.isin(checked)))
-    store.overwrite(FAILURES_TABLE, reduce(DataFrame.unionByName, found))
-    per_assertion = store.read(FAILURES_TABLE).groupBy(ASSERTION_KEY).count().collect()
-    return {tuple(key): failures for *key, failures in per_assertion}
+def run_assertions(tables: Tables, store: Store) -> list[CheckResult]:
+    """Check every table that has assertions, and publish the failures."""
+    steps = {name: partial(check_table, tables, store, name) for name in ASSERTIONS}
+    results = run_concurrently(store.spark, steps)
+    store.publish()
+    return [result for name in steps for result in results[name]]

@@ -9,9 +9,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.models.catalog import LAYERS, select_models
+from hoopmart.models.catalog import MODELS, select_models
 from hoopmart.models.tables import open_tables
 from hoopmart.operators.aggregation import summarize
+from hoopmart.operators.generation import inline_table
 from hoopmart.operators.lineage import scratch_folder
 from hoopmart.plans.extracts import publish_reports
 from hoopmart.plans.quality import run_assertions
@@ -47,18 +48,17 @@ def warehouse_full_refresh(
     warehouse = warehouse or scratch_folder(spark, "warehouse")
     refresh(spark, origin, warehouse, lookups=lookups, full=True)
     published = Store(spark, warehouse)
-    return _stacked(
-        _describe_table(model.name, layer, published.read(model.name))
-        for layer in ("intermediate", "dimension", "fact")
-        for model in LAYERS[layer]
-    )
+    star_schema = select_models("intermediate", "dimension", "fact")
+    return _stacked(_describe_table(name, published.read(name)) for name in star_schema)
 
 
-def build_staging_layer(spark: SparkSession, origin: str, warehouse: str | None = None) -> DataFrame:
+def build_staging_layer(
+    spark: SparkSession, origin: str, warehouse: str | None = None
+) -> DataFrame:
     """Build the staging layer alone, expose it to SQL, and count each model's rows through SQL."""
     warehouse = warehouse or scratch_folder(spark, "warehouse")
     tables = build(spark, warehouse, ["staging"], origin=origin).tables
-    models = select_models(["staging"])
+    models = select_models("staging")
     tables.create_views(models)
     return _stacked(
         spark.table(name).selectExpr(
@@ -77,9 +77,10 @@ def quality_assertions(spark: SparkSession, location: str) -> DataFrame:
     """
     tables = open_tables(spark, location)
     store = tables.warehouse or Store(spark, scratch_folder(spark, "quality"))
-    results = run_assertions(tables, store)
-    store.publish()
-    return results
+    results = (result._asdict() for result in run_assertions(tables, store))
+    schema = "table_name string, check_name string, column_name string, failures bigint"
+    status = "IF(failures > 0, 'warn', 'pass') AS status"
+    return inline_table(spark, results, schema).selectExpr("*", status)
 
 
 def publish_report_extracts(
@@ -110,11 +111,11 @@ def _describe_copy(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def _describe_table(name: str, layer: str, rows: DataFrame) -> DataFrame:
+def _describe_table(name: str, rows: DataFrame) -> DataFrame:
     game_date = "game_date" if "game_date" in rows.columns else "date(NULL)"
     return rows.selectExpr(
         f"'{name}' AS table_name",
-        f"'{layer}' AS layer",
+        f"'{MODELS[name].layer}' AS layer",
         "count(*) AS row_count",
         f"min({game_date}) AS first_game_date",
         f"max({game_date}) AS last_game_date",

@@ -7,14 +7,15 @@ fails or is stopped shows readers nothing, and running it again ends like an unb
 import logging
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from hoopmart.models.catalog import MODELS, select_models
+from hoopmart.models.catalog import LAYERS, MODELS, Model, select_models
 from hoopmart.models.tables import Tables
 from hoopmart.plans.concurrency import run_concurrently
 from hoopmart.plans.incremental import LOOKBACK_DAYS, FactLoad, load_fact
-from hoopmart.plans.quality import ASSERTIONS, run_assertions
+from hoopmart.plans.quality import ASSERTIONS, CheckResult, check_table
 from hoopmart.sources.origins import Origin, open_origin
 from hoopmart.sources.schemas import LOOKUP_SCHEMAS, SOURCE_SCHEMAS
 from hoopmart.sources.store import Store
@@ -24,11 +25,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Build:
-    """The outcome of a build: the published tables, each fact's load, and the assertions' results."""
+    """The outcome of a build: the published tables, each fact's load, and each check's result."""
 
     tables: Tables
     fact_loads: list[FactLoad]
-    assertions: DataFrame
+    checks: list[CheckResult]
 
 
 def extract_sources(spark: SparkSession, origin: Origin | str, warehouse: str) -> Store:
@@ -60,14 +61,13 @@ def refresh(
     draft = Store(spark, warehouse)
     if full:
         draft.forget(*draft)
-    _copy_raw_tables(draft, origins)
-    return _build_and_publish(Tables(draft, draft), MODELS, ASSERTIONS, lookback_days)
+    return _run_and_publish(Tables(draft, draft), origins, MODELS, lookback_days)
 
 
 def build(
     spark: SparkSession,
     warehouse: str,
-    select: Iterable[str] | None = None,
+    select: Iterable[str] = LAYERS,
     *,
     origin: Origin | str | None = None,
     full: bool = False,
@@ -78,49 +78,60 @@ def build(
     An input outside the selection is used as it is stored, or derived on the fly if it is not. Raw
     tables are the warehouse's own copies unless `origin` is given, which is then read in place.
     """
-    selected = select_models(select)
+    selected = select_models(*select)
     draft = Store(spark, warehouse)
     raw = draft if origin is None else open_origin(spark, origin)
     if full:
         draft.forget(*selected)
-    return _build_and_publish(Tables(raw, draft), selected, selected, lookback_days)
+    return _run_and_publish(Tables(raw, draft), {}, selected, lookback_days)
 
 
 def _publish_copies(spark: SparkSession, origin: Origin, names: Iterable[str], root: str) -> Store:
     draft = Store(spark, root)
-    _copy_raw_tables(draft, dict.fromkeys(names, origin))
+    run_concurrently(spark, {name: partial(_copy, origin, draft, name) for name in names})
     draft.publish()
     return draft
 
 
-def _copy_raw_tables(draft: Store, origins: Mapping[str, Origin]) -> None:
-    def copy(name: str) -> None:
-        draft.overwrite(name, origins[name].read(name))
-        log.info("Copied %s", name)
+def _copy(origin: Origin, draft: Store, name: str) -> None:
+    draft.overwrite(name, origin.read(name))
+    log.info("Copied %s", name)
 
-    run_concurrently(draft.spark, copy, origins)
+
+def _build_model(tables: Tables, model: Model, lookback_days: int) -> FactLoad | None:
+    if model.load_key:
+        load = load_fact(tables.warehouse, model, tables.derive(model.name), lookback_days)
+        log.info("Loaded %s", load)
+        return load
+    if model.stored:
+        tables.warehouse.overwrite(model.name, tables.derive(model.name), model.partition_by)
+        log.info("Built %s", model.name)
+    else:
+        tables.warehouse.forget(model.name)
+    return None
 
 
-def _build_and_publish(
-    tables: Tables, selected: Collection[str], checked: Iterable[str], lookback_days: int
+def _run_and_publish(
+    tables: Tables, copied: Mapping[str, Origin], selected: Collection[str], lookback_days: int
 ) -> Build:
+    """Copy, build and check each table as soon as its inputs are ready, then publish them all."""
     draft = tables.warehouse
-
-    def build_model(name: str) -> FactLoad | None:
-        model, load = MODELS[name], None
-        if name not in selected or not model.stored:
-            return None
-        if model.load_key:
-            load = load_fact(draft, model, tables.derive(name), lookback_days)
-        else:
-            draft.overwrite(name, tables.derive(name), model.partition_by)
-        log.info("Built %s", load or name)
-        return load
-
-    # Views and unselected models take part too, so that waiting passes through them.
-    inputs = {name: model.inputs for name, model in MODELS.items()}
-    loads = run_concurrently(draft.spark, build_model, MODELS, after=inputs)
-    assertions = run_assertions(tables, draft, checked)
+    steps = {name: partial(_copy, origin, draft, name) for name, origin in copied.items()}
+    after = {name: model.inputs for name, model in MODELS.items()}
+    for name, model in MODELS.items():
+        # An unselected model still is a step, so that waiting for inputs passes through it.
+        build_it = partial(_build_model, tables, model, lookback_days)
+        steps[name] = build_it if name in selected else lambda: None
+    checked = [name for name in ASSERTIONS if name in copied or name in selected]
+    for name in checked:
+        steps[f"check {name}"] = partial(check_table, tables, draft, name)
+        after[f"check {name}"] = [name]
+
+    results = run_concurrently(draft.spark, steps, after)
     draft.publish()
     log.info("Published release %d of %s", draft.release_number, draft.root.path)
-    return Build(tables, [load for load in loads.values() if load], assertions)
+    return Build(
+        tables,
+        fact_loads=[results[name] for name in selected if MODELS[name].load_key],
+        checks=[result for name in checked for result in results[f"check {name}"]],
+    )

@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Timestamps stored as microseconds get Parquet statistics, so filters on them skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streaming state grows with the number of teams, so it is kept on disk instead of the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a Python call site for every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

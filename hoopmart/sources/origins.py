@@ -15,6 +15,13 @@ from hoopmart.sources.schemas import LOOKUP_SCHEMAS, ORIGIN_COLUMN_NAMES, RAW_SC
 # and records ending in LF or CRLF. A malformed record fails the load instead of becoming nulls.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
 
+# The three tables with many rows per game, and the columns that keep a player-game's rows together.
+PLAYER_GAME_KEYS = {
+    "player_game_basic_stats": ("game_id", "player_id"),
+    "player_game_adv_stats": ("game_id", "player_id"),
+    "player_shot_charts": ("date_text", "player_id"),
+}
+
 # The column whose range is divided among parallel database connections.
 SPLIT_COLUMN = "created_at"
 
@@ -35,8 +42,8 @@ class FolderOrigin:
     def read(self, name: str) -> DataFrame:
         if name in LOOKUP_SCHEMAS and self._folder.exists(f"{name}.csv"):
             return self._read_csv(self._folder / f"{name}.csv", RAW_SCHEMAS[name])
-        reader = self.spark.read.schema(RAW_SCHEMAS[name])
-        return spread_if_small(reader.parquet(self._folder / f"{name}.parquet"))
+        rows = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self._folder / f"{name}.parquet")
+        return spread_if_small(rows, *PLAYER_GAME_KEYS[name]) if name in PLAYER_GAME_KEYS else rows
 
     def _read_csv(self, path: str, schema: str) -> DataFrame:
         """Columns are found by their header, so editors may reorder them or add their own."""

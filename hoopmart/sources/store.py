@@ -24,7 +24,9 @@ from pyspark.sql.types import StructType
 from hoopmart.operators.projection import derive
 from hoopmart.sources.filesystem import Folder
 
-# Folder names mapped to SQL expressions. A name that is not a column stays hidden from readers.
+# Folder levels mapped to SQL. A level is either a column with few values, mapped to itself, or a
+# finer formula such as a month. Rows are rebalanced for a formula, so that each folder gets a few
+# full-sized files instead of a sliver from every task. Readers see only the table's own columns.
 Partitioning = Mapping[str, str]
 
 
@@ -71,7 +73,7 @@ class Store:
         return self._scan(name, self._tables[name])
 
     def forget(self, *names: str) -> None:
-        """Leave tables out of the next release. Their files stay for the releases that list them."""
+        """Leave tables out of the next release. Their files stay for the earlier releases."""
         for name in names:
             self._tables.pop(name, None)
 
@@ -95,7 +97,7 @@ class Store:
         """Remove the stored rows whose key is in the batch, and add all rows of the batch.
 
         The batch is computed once. Of the stored rows only the key is scanned, and only the folders
-        that hold a replaced row are written again; the rest of the history is carried over as it is.
+        that hold a replaced row are written again; the rest of the history is carried over.
         """
         added = self._write(name, batch, self._layout(name, batch, partition_by))
         stored = self._tables.get(name, replace(added, folders=[]))
@@ -110,6 +112,10 @@ class Store:
         self._tables[name] = replace(added, folders=folders)
         return UpsertCounts(batch_keys.count(), sum(replaced.values()))
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table as a single load, with the same rows and partitioning."""
+        self.overwrite(name, self.read(name), self._tables[name].partition_by)
+
     def publish(self) -> None:
         """Show all changes to readers at once. Fails if another writer has published meanwhile."""
         number = self.release_number + 1
@@ -123,7 +129,7 @@ class Store:
         return [self.root / folder for folder in self._tables[name].folders]
 
     def unused_folders(self) -> list[str]:
-        """Load folders that this release does not use: replaced, abandoned, or still unpublished."""
+        """Load folders that this release does not use: replaced, abandoned or unpublished."""
         used = {
             "/".join(folder.split("/")[:3])
             for table in self._tables.values()
@@ -131,7 +137,9 @@ class Store:
         }
         return [self.root / load for load in self.root.find("tables/*/load=*") if load not in used]
 
-    def _layout(self, name: str, rows: DataFrame, partition_by: Partitioning | None) -> Partitioning:
+    def _layout(
+        self, name: str, rows: DataFrame, partition_by: Partitioning | None
+    ) -> Partitioning:
         """The partitioning for more rows of a table, which must have the table's columns."""
         if name not in self:
             return partition_by or {}
@@ -144,10 +152,8 @@ class Store:
 
     def _write(self, name: str, rows: DataFrame, partition_by: Partitioning) -> StoredTable:
         load = f"tables/{name}/load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        written = rows
-        if partition_by:
-            # Rebalancing gives each partition a few full-sized files and splits the large ones.
-            written = derive(rows, **partition_by).hint("rebalance", *partition_by)
+        formulas = {level: sql for level, sql in partition_by.items() if sql != level}
+        written = derive(rows, **formulas).hint("rebalance", *partition_by) if formulas else rows
         written.write.partitionBy(*partition_by).parquet(self.root / load)
         folders = self.root.find("/".join([load, *(f"{column}=*" for column in partition_by)]))
         return StoredTable(rows.columns, written.schema.jsonValue(), dict(partition_by), folders)

@@ -1,5 +1,5 @@
 """Keeping tables current between refreshes, from source rows that arrive as Parquet files.
 
-Every job here gives the same result whatever the order of arrival and the size of the batches, drops
+Every job here gives the same result whatever the order of arrival and the size of batches, drops
 no row for being late, and resumes after a stop without losing or doubling rows.
 """

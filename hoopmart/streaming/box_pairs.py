@@ -42,28 +42,28 @@ def pair_box_scores(
 
 
 def _pair_up(batch: DataFrame, store: Store) -> None:
-    halves = derive(batch, is_new="true")
-    if ARRIVALS_TABLE in store:
-        halves = halves.unionByName(derive(_waiting_for(batch, store), is_new="false"))
-    store.append(PAIRS_TABLE, _new_pairs(halves))
+    waiting = _waiting_near(batch, store)
+    with_new_basic = _pairs(basic=batch, advanced=batch.unionByName(waiting))
+    store.append(PAIRS_TABLE, with_new_basic.unionByName(_pairs(basic=waiting, advanced=batch)))
     store.append(ARRIVALS_TABLE, batch, BY_PERIOD)
 
 
-def _waiting_for(batch: DataFrame, store: Store) -> DataFrame:
-    """The earlier rows that could pair with the batch. The calendar bounds the list of periods."""
-    periods = [row.period for row in batch.select("period").distinct().collect()]
+def _waiting_near(batch: DataFrame, store: Store) -> DataFrame:
+    """The earlier rows of the periods around the batch's own, a list bounded by the calendar."""
+    if ARRIVALS_TABLE not in store:
+        return batch.limit(0)
+    periods = batch.selectExpr("collect_set(period)").first()[0]
     nearby = {period + step for period in periods for step in (-1, 0, 1)}
-    return matching(store.read(ARRIVALS_TABLE), period=nearby).join(batch, KEY, "left_semi")
+    return matching(store.read(ARRIVALS_TABLE), period=nearby)
 
 
-def _new_pairs(halves: DataFrame) -> DataFrame:
-    basic = halves.where("is_basic").selectExpr(
-        *KEY, "team", "points", "created_at AS basic_at", "is_new AS basic_is_new"
-    )
-    advanced = halves.where("NOT is_basic").selectExpr(
-        *KEY, "usage_pct", "box_plus_minus", "created_at AS advanced_at", "is_new AS advanced_is_new"
+def _pairs(basic: DataFrame, advanced: DataFrame) -> DataFrame:
+    """Pair the basic halves among `basic` with the advanced halves among `advanced`."""
+    left = basic.where("is_basic").selectExpr(*KEY, "team", "points", "created_at AS basic_at")
+    right = advanced.where("NOT is_basic").selectExpr(
+        *KEY, "usage_pct", "box_plus_minus", "created_at AS advanced_at"
     )
     close_enough = f"abs(unix_micros(basic_at) - unix_micros(advanced_at)) <= {MAX_GAP_MICROS}"
-    pairs = basic.join(advanced, KEY).where(f"(basic_is_new OR advanced_is_new) AND {close_enough}")
-    complete_at = "greatest(basic_at, advanced_at) AS complete_at"
-    return pairs.selectExpr(*KEY, "team", "points", "usage_pct", "box_plus_minus", complete_at)
+    pairs = left.join(right, KEY).where(close_enough)
+    completed = derive(pairs, complete_at="greatest(basic_at, advanced_at)")
+    return completed.drop("basic_at", "advanced_at")

@@ -9,7 +9,9 @@ from hoopmart.sources.schemas import SOURCE_SCHEMAS
 from hoopmart.sources.store import Store
 
 
-def read_feed(spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def read_feed(
+    spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000
+) -> DataFrame:
     """The files that arrive in a folder, as a stream in the declared schema of a source table."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
@@ -31,7 +33,10 @@ def store_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         store = Store(stream.sparkSession, destination)
-        if batch_id <= store.notes.get("batch_id", -1):
+        published = store.notes.get("batch_id", -1)
+        if batch_id not in (published, published + 1):
+            raise RuntimeError(f"The tables and the checkpoint at {destination} are out of step")
+        if batch_id == published:
             # The batch still has to be computed, for stateful steps to restore their state.
             batch.write.format("noop").mode("append").save()
             return

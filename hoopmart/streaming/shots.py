@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.functions.labels import first_match
-from hoopmart.models.catalog import BY_SEASON
 from hoopmart.models.intermediate.shots import join_on_fixture
 from hoopmart.models.staging.shots import REQUIRED_COLUMNS, STAGED_SHOT_COLUMNS, describe_shots
 from hoopmart.operators.aggregation import summarize
@@ -13,8 +12,8 @@ from hoopmart.operators.projection import derive
 from hoopmart.sources.store import Store
 from hoopmart.streaming.feeds import store_batches
 
-LOADED_TABLE = "loaded_shots"
-QUARANTINE_TABLE = "quarantined_shots"
+SHOTS_TABLE = "ingested_shots"
+IS_LOADED = "outcome = 'loaded'"
 
 # Why a shot is quarantined; the first reason that applies is given.
 REASONS = {
@@ -30,47 +29,44 @@ def ingest_shots(
 ) -> StreamingQuery:
     """Clean a stream of raw shots and match them to the conformed games known at the start.
 
-    A quarantined shot keeps its reason and its raw row, so that it can be repaired and sent again.
+    Each outcome has its own folders, so one pass fills both the loaded table and the quarantine.
     """
     fixtures = materialize(_one_row_per_fixture(games))
 
     def sort_out(batch: DataFrame, store: Store) -> None:
         described = describe_shots(batch.selectExpr("*", "struct(*) AS raw"))
         matched = join_on_fixture(described, fixtures, "left")
-        judged = derive(matched, reason=first_match(REASONS)).selectExpr(
+        judged = derive(matched, outcome=first_match(REASONS, "loaded")).selectExpr(
             *STAGED_SHOT_COLUMNS,
-            "matched_games",
-            "game_id",
-            "reason",
-            "IF(reason IS NULL, NULL, raw) AS raw",
+            f"IF({IS_LOADED}, matched_games, 0) AS matched_games",
+            f"IF({IS_LOADED}, game_id, NULL) AS game_id",
+            f"IF({IS_LOADED}, NULL, raw) AS raw",
+            "outcome",
         )
-        judged.persist()
-        try:
-            loaded = judged.where("reason IS NULL").drop("reason", "raw")
-            store.append(LOADED_TABLE, loaded, BY_SEASON)
-            rejected = judged.where("reason IS NOT NULL").drop("matched_games", "game_id")
-            store.append(QUARANTINE_TABLE, rejected)
-        finally:
-            judged.unpersist()
+        store.append(SHOTS_TABLE, judged, {"outcome": "outcome"})
 
     return store_batches(shots, destination, sort_out, every)
 
 
+def loaded_shots(store: Store) -> DataFrame:
+    """The clean shots, each with the least of its matching games and their number."""
+    return store.read(SHOTS_TABLE).where(IS_LOADED).drop("raw", "outcome")
+
+
+def quarantined_shots(store: Store) -> DataFrame:
+    """The other shots as they arrived, with their reason, to be repaired and sent again."""
+    rejected = store.read(SHOTS_TABLE).where(f"NOT {IS_LOADED}")
+    return rejected.selectExpr("outcome AS reason", "raw.*")
+
+
 def shot_outcomes(store: Store) -> DataFrame:
-    """What became of every shot that has arrived. Deleted and incomplete ones are not described."""
-    loaded = store.read(LOADED_TABLE)
-    arrived = loaded.unionByName(store.read(QUARANTINE_TABLE), allowMissingColumns=True)
+    """What became of every shot so far. Deleted and incomplete ones are not described."""
     described = [
-        f"IF(reason IN ('deleted', 'incomplete'), NULL, {name}) AS {name}"
+        f"IF(outcome IN ('deleted', 'incomplete'), NULL, {name}) AS {name}"
         for name in ("game_date", "shot_distance_zone", "points_generated")
     ]
-    return arrived.selectExpr(
-        "shot_id",
-        "coalesce(reason, 'loaded') AS outcome",
-        *described,
-        "coalesce(matched_games, 0) AS matched_games",
-        "game_id",
-    )
+    shots = store.read(SHOTS_TABLE)
+    return shots.selectExpr("shot_id", "outcome", *described, "matched_games", "game_id")
 
 
 def _one_row_per_fixture(games: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET timezone = 'UTC'")
     for name in RAW_SCHEMAS:
         path = Path(folder, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

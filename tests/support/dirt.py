@@ -1,4 +1,4 @@
-"""A deliberately corrupted copy of the sample tables. All the bad values are made up for the tests."""
+"""A deliberately corrupted copy of the sample tables. The bad values are made up for the tests."""
 
 import random
 from pathlib import Path
@@ -11,14 +11,18 @@ from tests.support.league import write_rows
 ODD_VALUES = {
     "mp": [
         *("25.", ".5", ".", "1.005", "1.2.3", "1e3", "-5", " 25", "25\n", "NaN", "٣٠:٠٠"),
-        *("5:75", "020:00", ":30", "12:", "1:2:3", "99999999.994", "99999999.995", "9" * 30 + ":00"),
+        *("5:75", "020:00", ":30", "12:", "1:2:3"),
+        *("99999999.994", "99999999.995", "9" * 30 + ":00"),
     ],
     "date_text": [
         *("MAR 4,2024", "mar 04,2024", "Feb 29,2024", "Feb 29,2023", "Feb 30,2024", "Mar 0,2024"),
         *("Mar 4, 2024", "March 4,2024", "Mar 004,2024", "Mar 4,24", "Foo 4,2024", "\tMar 4,2024"),
         *("Mar 4,2024\n", "Mar 4,0000", "  "),
     ],
-    "time_remaining": ["5:00", "05:01", "0:300", "4:59.5", "+4:00", " 4:00", "1:2:3", "99999999999:00"],
+    "time_remaining": [
+        *("5:00", "05:01", "0:300"),
+        *("4:59.5", "+4:00", " 4:00", "1:2:3", "99999999999:00"),
+    ],
     "qtr": ["4th", "4th OT", "ot", "Shot", "5th Qtr", " 4th Qtr", "1s"],
     "start_time_et": ["7:\np", "p7:", "17:00", "3:00P", "12:37:p"],
     "status": ["played", "Played ", ""],

@@ -24,7 +24,8 @@ ARROW_TYPES = {
 
 def arrow_table(schema: str, rows: list) -> pa.Table:
     """Rows are tuples, or dicts in which a missing column is null."""
-    fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in re.findall(r"(\w+) (\w+)", schema))
+    columns = re.findall(r"(\w+) (\w+)", schema)
+    fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in columns)
     records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
     assert all(set(record) <= set(fields.names) for record in records)
     return pa.Table.from_pylist(records, fields)
@@ -35,7 +36,7 @@ def frame(spark: SparkSession, schema: str, rows: list) -> DataFrame:
 
 
 def values(rows: DataFrame, *columns: str) -> list:
-    """The chosen columns as sorted tuples, or as sorted values if there is only one; nulls first."""
+    """The chosen columns as sorted tuples, or as sorted values if there is one; nulls first."""
     found = [tuple(row) for row in rows.selectExpr(*(columns or ["*"])).collect()]
     found.sort(key=lambda row: [(value is not None, value) for value in row])
     return [row[0] for row in found] if len(columns) == 1 else found
@@ -52,7 +53,9 @@ def team(code: str, name: str, start_year: int = 2000, end_year: int = 2030) ->
 TEAMS = [team("ANT", "Ants"), team("BEE", "Bees"), team("COD", "Cods")]
 
 
-def game(game_id: str, day="2024-03-04", home="Ants", visitor="Bees", score=(100, 90), **more) -> dict:
+def game(
+    game_id: str, day="2024-03-04", home="Ants", visitor="Bees", score=(100, 90), **more
+) -> dict:
     return {
         "game_id": game_id,
         "game_date": day and date.fromisoformat(day),

@@ -14,7 +14,7 @@ def test_a_warehouse_is_built_step_by_step_and_queried(spark, tmp_path, monkeypa
     monkeypatch.setenv(ORIGIN_VARIABLE, origin)
     main(["extract", *at])
     main(["load-lookups", *at, "--lookups", origin])
-    main(["build", *at, "--select", "conformed", "dim_seasons"])
+    main(["build", *at, "--select", "shared", "dim_seasons"])
     assert set(Store(spark, at[1])) == {*RAW_SCHEMAS, "resolved_games", "dim_seasons"}
 
     output = str(tmp_path / "result")
@@ -32,7 +32,9 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
     write_rows(tmp_path / "inbox/games/first.parquet", "games", [game("a")])
     folders = ["--inbox", str(tmp_path / "inbox"), "--destination", destination]
     main(["stream", "standings", "--warehouse", origin, *folders])
-    assert values(Store(spark, destination).read("standings"), "team", "wins") == [("ANT", 1), ("BEE", 0)]
+    main(["compact", "--warehouse", destination, "standings"])
+    standings = Store(spark, destination).read("standings")
+    assert values(standings, "team", "wins") == [("ANT", 1), ("BEE", 0)]
 
 
 def test_a_fresh_warehouse_has_no_drift(spark, warehouse, tmp_path):

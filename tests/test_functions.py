@@ -7,7 +7,7 @@ import pytest
 
 from hoopmart.functions.dates import date_key, season_label, season_of, week_start
 from hoopmart.functions.keys import null_safe_key, surrogate_key, synthetic_id
-from hoopmart.functions.labels import count_reaching, first_match
+from hoopmart.functions.labels import at_least, first_match
 from hoopmart.functions.numeric import in_millionths, probability, ratio, rounded
 from hoopmart.functions.parsing import parse_date, parse_minutes, parse_seconds
 from tests.support.league import frame
@@ -49,8 +49,8 @@ def test_dates(any_mode):
 
 
 def test_a_season_starts_on_the_first_of_october(spark):
-    cases = {date(1999, 9, 30): "1998-99", date(1999, 10, 1): "1999-00", date(2009, 1, 1): "2008-09"}
-    assert_maps(spark, season_label(season_of("d")), "d date", cases)
+    assert_maps(spark, season_of("d"), "d date", {date(1999, 9, 30): 1998, date(1999, 10, 1): 1999})
+    assert_maps(spark, season_label("year"), "year int", {1998: "1998-99", 1999: "1999-00"})
 
 
 def test_date_keys_and_weeks(spark):
@@ -71,7 +71,8 @@ def test_halves_go_away_from_zero_despite_float_error(spark):
 
 
 def test_float_error_does_not_separate_a_value_from_its_cut(spark):
-    noisy, clean, next_step = evaluate(spark, in_millionths("x"), "x double", [0.1 + 0.2, 0.3, 0.300001])
+    near_cut = [0.1 + 0.2, 0.3, 0.300001]
+    noisy, clean, next_step = evaluate(spark, in_millionths("x"), "x double", near_cut)
     assert noisy == clean < next_step
 
 
@@ -99,6 +100,6 @@ def test_the_first_true_rule_wins_and_null_falls_through(spark):
     assert_maps(spark, label, "x int", {10: "high", 1: "some", 0: "none", None: "none"})
 
 
-def test_count_reaching(spark):
-    cases = {(10, 11): 2, (10, 9): 1, (None, 3): 0}
-    assert_maps(spark, count_reaching(["a", "b"], 10), "a int, b int", cases)
+def test_at_least(spark):
+    cases = {(10, 11, 0): True, (10, 9, 9): False, (None, 10, 10): True}
+    assert_maps(spark, at_least(2, ["a", "b", "c"], reach=10), "a int, b int, c int", cases)

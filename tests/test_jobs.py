@@ -3,6 +3,7 @@
 import logging
 import threading
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -14,7 +15,7 @@ from hoopmart.models.tables import open_tables
 from hoopmart.plans import queries as jobs
 from hoopmart.plans.concurrency import run_concurrently
 from hoopmart.plans.incremental import FactLoad, audit_drift
-from hoopmart.plans.quality import FAILURES_TABLE, run_assertions
+from hoopmart.plans.quality import FAILURES_PREFIX, check_table
 from hoopmart.plans.refresh import build, refresh
 from hoopmart.sources.store import Store
 from tests.support.compare import assert_same_rows, duckdb_over
@@ -88,7 +89,7 @@ def test_a_full_refresh_forgets_the_past_and_an_incremental_one_then_changes_not
 
     before = Store(spark, root)
     loads = refresh(spark, folder, root).fact_loads
-    assert [load.table_name for load in loads] == select_models(["fact"])
+    assert [load.table_name for load in loads] == select_models("fact")
     for load in loads:
         assert 0 < load.batch_rows == load.rows_replaced < load.rows_after
         assert_same_rows(Store(spark, root).read(load.table_name), before.read(load.table_name))
@@ -99,17 +100,21 @@ def test_extraction_summary(spark, dirty_folder, dirty_sql):
     assert_same_rows(summary, dirty_sql(sql_specs.spec("extract_source_snapshot")))
 
 
-def test_the_staging_layer_is_built_alone_and_readable_in_sql(spark, dirty_folder, dirty_sql, tmp_path):
+def test_the_staging_layer_is_built_alone_and_readable_in_sql(
+    spark, dirty_folder, dirty_sql, tmp_path
+):
     summary = jobs.build_staging_layer(spark, dirty_folder, str(tmp_path))
     assert_same_rows(summary, dirty_sql(sql_specs.spec("build_staging_layer")))
     stored = values(summary.where("kind = 'table'"), "model_name")
-    assert list(Store(spark, tmp_path)) == [FAILURES_TABLE, *stored]
-    for name in select_models(["staging"]):
+    assert list(Store(spark, tmp_path)) == stored
+    for name in select_models("staging"):
         is_audited = tuple(spark.table(name).columns[-3:]) == AUDIT_COLUMNS
         assert is_audited != name.endswith("thresholds")
 
 
-def test_assertions_warn_store_their_failures_and_change_no_data(spark, warehouse, dirty_sql, caplog):
+def test_assertions_warn_store_their_failures_and_change_no_data(
+    spark, warehouse, dirty_sql, caplog
+):
     before = Store(spark, warehouse)
     with caplog.at_level(logging.WARNING, "hoopmart"):
         results = jobs.quality_assertions(spark, warehouse)
@@ -118,21 +123,23 @@ def test_assertions_warn_store_their_failures_and_change_no_data(spark, warehous
     assert len(caplog.records) == results.where("status = 'warn'").count() > 0
 
     after = Store(spark, warehouse)
-    assert after.read(FAILURES_TABLE).count() == sum(values(results, "failures"))
-    assert [name for name in after if after.locations(name) != before.locations(name)] == [
-        FAILURES_TABLE
-    ]
+    rewritten = [name for name in after if after.locations(name) != before.locations(name)]
+    assert rewritten == [name for name in after if name.startswith(FAILURES_PREFIX)]
+    assert sum(after.read(name).count() for name in rewritten) == sum(values(results, "failures"))
 
 
-def test_checking_one_table_keeps_the_failures_of_the_others(spark, tmp_path):
+def test_a_table_that_passes_again_loses_only_its_own_failures(spark, tmp_path):
     store, keyless = Store(spark, tmp_path), [team_row(None, "ANT")]
     dirty = tables_of(spark, line_scores=keyless, team_game_adv_stats=keyless)
-    run_assertions(dirty, store, ["line_scores", "team_game_adv_stats"])
-    run_assertions(tables_of(spark), store, ["line_scores"])
-    assert values(store.read(FAILURES_TABLE), "table_name") == ["team_game_adv_stats"]
+    check_table(dirty, store, "line_scores")
+    check_table(dirty, store, "team_game_adv_stats")
+    check_table(tables_of(spark), store, "line_scores")
+    assert list(store) == ["failures_team_game_adv_stats"]
 
 
-def test_extracts_hold_the_reports_and_leave_the_warehouse_alone(spark, warehouse, dirty_sql, tmp_path):
+def test_extracts_hold_the_reports_and_leave_the_warehouse_alone(
+    spark, warehouse, dirty_sql, tmp_path
+):
     release = Store(spark, warehouse).release_number
     for _ in range(2):
         summary = jobs.publish_report_extracts(spark, warehouse, str(tmp_path))
@@ -159,5 +166,5 @@ def test_independent_steps_overlap_and_a_failure_skips_what_waits_for_it(spark):
 
     after = {"after good": ["good"], "after bad": ["bad"]}
     with pytest.raises(ZeroDivisionError):
-        run_concurrently(spark, work, ["good", "bad", *after], after)
+        run_concurrently(spark, {n: partial(work, n) for n in ["good", "bad", *after]}, after)
     assert done == ["good", "after good"]

@@ -102,7 +102,7 @@ def test_similar_players_equal_brute_force(spark, warehouse, dirty_sql):
         varying = lines[:, np.ptp(lines, axis=0) > 0]
         scaled = dict(zip(zip(rows.player_name, rows.team), varying / varying.std(axis=0)))
         for who, line in scaled.items():
-            others = [(np.linalg.norm(line - x), other) for other, x in scaled.items() if other != who]
+            others = [(np.linalg.norm(line - x), key) for key, x in scaled.items() if key != who]
             for place, (distance, other) in enumerate(sorted(others)[:5], 1):
                 expected.append((season, *who, place, *other, pytest.approx(distance)))
     assert expected and values(queries.similar_players(spark, warehouse)) == sorted(expected)
@@ -123,7 +123,8 @@ def test_factor_weights_equal_numpys_fit(spark, warehouse, dirty_sql):
         y = (games.home_points - games.visitor_points).to_numpy(float)[known]
         weights, [residual], *_ = np.linalg.lstsq(x, y)
         if len(y) >= 20:
-            expected.append(pytest.approx((season, len(y), *weights, 1 - residual / y.var() / len(y))))
+            r_squared = 1 - residual / y.var() / len(y)
+            expected.append(pytest.approx((season, len(y), *weights, r_squared)))
     assert expected and values(queries.four_factor_weights(spark, warehouse)) == expected
 
 
@@ -134,7 +135,8 @@ def test_clusters_are_settled_and_tighter_than_the_fixed_profiles(spark, warehou
     centres = rows.groupby("cluster")[centre_columns].first()
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert rows.attempts.min() >= 50 and rows[SEASON].notna().all()
-    assert np.abs(rows.groupby("cluster")[rates].mean().to_numpy() - centres.to_numpy()).max() < 0.01
+    means = rows.groupby("cluster")[rates].mean()
+    assert np.abs(means.to_numpy() - centres.to_numpy()).max() < 0.01
 
     squared = ((rows[rates].to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert (squared.argmin(axis=1) == rows.cluster).all()

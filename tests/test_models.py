@@ -31,15 +31,15 @@ def test_every_model_comes_after_its_inputs():
 
 
 def test_no_model_reads_a_fact_whose_stored_rows_may_have_drifted():
-    facts = set(select_models(["fact"]))
+    facts = set(select_models("fact"))
     assert not [name for name, model in MODELS.items() if facts & set(model.inputs)]
 
 
 def test_models_are_selected_by_layer_or_name():
-    assert len(select_models(["staging"])) == 11
-    assert select_models(["fct_player_shots", "dim_teams"]) == ["dim_teams", "fct_player_shots"]
+    assert len(select_models("staging")) == 11
+    assert select_models("fct_player_shots", "dim_teams") == ["dim_teams", "fct_player_shots"]
     with pytest.raises(ValueError, match="neither a model nor"):
-        select_models(["stagign"])
+        select_models("stagign")
 
 
 def test_line_scores(spark):
@@ -99,8 +99,9 @@ def test_possessions_pace_and_four_factors(spark):
 def test_team_tiers_include_their_cut_and_unknown_games_get_the_last_label(spark):
     rows = [team_row("g", "ANT", o_rtg=float(n), d_rtg=float(n)) for n in range(11)]
     rows.append(team_row("unknown", "ANT", o_rtg=200.0, d_rtg=-1.0))
-    staged = tables_of(spark, games=[game("g")], team_game_adv_stats=rows)["stg_team_game_adv_stats"]
-    tiers = {r: t for r, *t in values(staged, "offensive_rating", "offensive_tier", "defensive_tier")}
+    tables = tables_of(spark, games=[game("g")], team_game_adv_stats=rows)
+    shown = ["offensive_rating", "offensive_tier", "defensive_tier"]
+    tiers = {rating: both for rating, *both in values(tables["stg_team_game_adv_stats"], *shown)}
     assert tiers[1] == ["Below Average Offense", "Elite Defense"]
     assert tiers[9] == ["Elite Offense", "Below Average Defense"]
     assert tiers[200] == ["Poor Offense", "Poor Defense"]
@@ -168,7 +169,8 @@ def test_a_player_game_survives_an_unknown_loser_and_a_missing_advanced_row(spar
         ("ann", 2023, "W", 30, "Insufficient Minutes"),
         ("bob", 2023, "W", 30, None),
     ]
-    keys = values(tables["fct_player_game_stats"], "archetype_key IS NULL", "season_key", "date_key")
+    fact = tables["fct_player_game_stats"]
+    keys = values(fact, "archetype_key IS NULL", "season_key", "date_key")
     assert keys == [(False, None, 20240304), (True, None, 20240304)]
 
 
@@ -210,7 +212,8 @@ def test_an_untried_kind_of_shot_has_zero_attempts_but_null_makes(spark):
 
 def test_a_regulation_game_has_seven_periods_for_each_side(spark):
     lines = [line_score("g", "ANT", 30, 20, 25, 25), line_score("g", "bee", 20, 25, 20, 25)]
-    periods = tables_of(spark, games=[game("g")], line_scores=lines)["fct_quarter_scoring"].collect()
+    tables = tables_of(spark, games=[game("g")], line_scores=lines)
+    periods = tables["fct_quarter_scoring"].collect()
     assert len({row.quarter_scoring_key for row in periods}) == len(periods) == 14
     assert sum(row.points_scored == 0 for row in periods) == 6
     assert sum(row.team_key is None for row in periods) == 7
@@ -229,4 +232,5 @@ def test_a_player_goes_by_the_name_on_their_latest_known_game(spark):
 
 def test_the_calendar_uses_iso_weeks(spark):
     [day] = tables_of(spark, games=[game("g", "2021-01-03")])["dim_dates"].collect()
-    assert (day.date_key, day.day_of_week, day.week_of_year, day.is_weekend) == (20210103, 7, 53, True)
+    assert (day.date_key, day.day_of_week, day.week_of_year) == (20210103, 7, 53)
+    assert day.is_weekend is True

@@ -61,7 +61,8 @@ def test_null_keys_match_nothing(spark):
 
 
 def test_a_span_includes_its_start_and_excludes_its_end(spark):
-    rows = frame(spark, "c string, year int", [("A", year) for year in (2003, 2004, 2013, 2014, None)])
+    years = [2003, 2004, 2013, 2014, None]
+    rows = frame(spark, "c string, year int", [("A", year) for year in years])
     eras = frame(spark, ERAS, [("Ants", "A", 2004, 2014)])
     kept = effective_join(rows, eras, on={"c": "code"}, at="year", span=SPAN)
     assert values(kept, "year") == [2004, 2013]
@@ -70,7 +71,9 @@ def test_a_span_includes_its_start_and_excludes_its_end(spark):
 def test_overlapping_spans_translate_to_the_least_value_once(spark):
     rows = frame(spark, "team string, year int", [("Ants", year) for year in range(5)] + [("?", 5)])
     eras = frame(spark, ERAS, [("Ants", "C", 1, 4), ("Ants", "B", 2, 3), ("Ants", "A", 2, 3)])
-    coded = effective_translate(rows, ["team"], eras, key="name", value="code", at="year", span=SPAN)
+    coded = effective_translate(
+        rows, ["team"], eras, key="name", value="code", at="year", span=SPAN
+    )
     assert values(coded, "year", "team") == list(enumerate([None, "C", "A", "C", None, None]))
 
 
@@ -124,7 +127,8 @@ def test_latest_period(spark):
 
 def test_the_least_of_the_most_frequent_combinations_is_the_mode(spark):
     seen = [(1, "b", "x")] * 2 + [(1, "a", "z")] * 2 + [(1, "a", "a"), (None, "c", "c")]
-    modes = modal_combination(frame(spark, "k int, p string, q string", seen), ["k"], ["p", "q"], "n")
+    rows = frame(spark, "k int, p string, q string", seen)
+    modes = modal_combination(rows, ["k"], ["p", "q"], "n")
     assert values(modes) == [(None, "c", "c", 1), (1, "a", "z", 2)]
 
 
@@ -254,7 +258,7 @@ def test_k_means(spark, xs, start, centres):
 
 
 def test_assertions_give_what_breaks_them(spark):
-    rows = frame(spark, "a string, b int", [("x", 1), ("x", 2), ("y", 3), (None, None), (None, None)])
+    rows = frame(spark, "a string, b int", [("x", 1), ("x", 2), ("y", 3)] + [(None, None)] * 2)
     checks = [
         assertions.not_null("a"),
         assertions.not_null("b"),

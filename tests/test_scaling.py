@@ -35,14 +35,15 @@ def test_a_club_in_a_third_of_all_games_is_split_across_tasks(spark):
     )
     codes = tables_of(spark, team_maps=[team(f"C{n}", f"Club {n}") for n in range(1000)])
     with settings(spark, NOTHING_IS_SMALL | EVERY_SKEW_COUNTS):
-        coded = with_team_codes(games, codes["team_maps"]).withColumn("task", F.spark_partition_id())
+        coded = with_team_codes(games, codes["team_maps"])
+        coded = coded.withColumn("task", F.spark_partition_id())
         rows = coded.toArrow().to_pandas()
     assert plan_of(coded).count("Join(skew=true)") == 2
     assert (rows.visitor_team == "C0").mean() > 1 / 3
     assert rows.task.value_counts().max() < len(rows) / 20
 
 
-@pytest.mark.parametrize("name", select_models(["fact"]))
+@pytest.mark.parametrize("name", select_models("fact"))
 def test_beyond_the_threshold_only_tables_of_seasons_are_broadcast(spark, dirty_folder, name):
     with settings(spark, NOTHING_IS_SMALL):
         plan = plan_of(open_tables(spark, dirty_folder)[name])
@@ -57,7 +58,8 @@ def test_small_lookups_are_broadcast_and_shots_are_not_shuffled(spark, dirty_fol
 
 def test_an_analysis_reads_only_the_tables_and_columns_it_needs(spark, dirty_folder):
     daily = queries.games_per_day(spark, dirty_folder)
-    assert {path.rsplit("/")[-1] for path in daily.inputFiles()} == {"games.parquet", "team_maps.parquet"}
+    files = {path.rsplit("/")[-1] for path in daily.inputFiles()}
+    assert files == {"games.parquet", "team_maps.parquet"}
     assert "box_score_url" not in plan_of(daily) and "IsNull(deleted_at)" in plan_of(daily)
 
 
@@ -73,13 +75,14 @@ def test_choosing_a_season_prunes_stored_partitions(spark, warehouse):
 
 
 def test_top_lists_are_trimmed_before_the_shuffle(spark, warehouse):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(queries.top_performances(spark, warehouse)))
+    plan = plan_of(queries.top_performances(spark, warehouse))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_only_small_tables_are_spread(spark):
     tiny, small, large = (spark.range(size // 8) for size in (1000, 4 * 2**20, 2**40))
-    assert spread_if_small(tiny) is tiny and spread_if_small(large) is large
-    assert "Exchange" in plan_of(spread_if_small(small))
+    assert spread_if_small(tiny, "id") is tiny and spread_if_small(large, "id") is large
+    assert "Exchange" in plan_of(spread_if_small(small, "id"))
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -10,7 +10,7 @@ from hoopmart.sources.store import Store
 from hoopmart.streaming.box_pairs import PAIRS_TABLE, pair_box_scores
 from hoopmart.streaming.feeds import read_feed
 from hoopmart.streaming.line_scores import KEYLESS_TABLE, current_line_scores, merge_line_scores
-from hoopmart.streaming.shots import LOADED_TABLE, QUARANTINE_TABLE, ingest_shots, shot_outcomes
+from hoopmart.streaming.shots import ingest_shots, loaded_shots, quarantined_shots, shot_outcomes
 from hoopmart.streaming.standings import STANDINGS_TABLE, track_standings
 from tests.support.league import (
     box_score,
@@ -89,8 +89,8 @@ def test_every_shot_is_loaded_or_quarantined_once(spark, stream):
         (5, "bad_date", 0, 0, None),
         (6, "unmatched", 0, 0, None),
     ]
-    assert values(store.read(LOADED_TABLE), "shot_id") == [1, 4]
-    assert ("bad_date", "2024-03-04") in values(store.read(QUARANTINE_TABLE), "reason", "raw.date_text")
+    assert values(loaded_shots(store), "shot_id") == [1, 4]
+    assert ("bad_date", "2024-03-04") in values(quarantined_shots(store), "reason", "date_text")
 
 
 def test_standings_count_each_game_once_however_late(spark, stream):
@@ -134,6 +134,16 @@ def test_the_latest_change_wins_and_an_older_row_does_not_undo_a_deletion(stream
     assert store.read(KEYLESS_TABLE).count() == 1
 
 
+def test_tables_that_are_ahead_of_their_checkpoint_are_refused(spark, tmp_path):
+    store = Store(spark, tmp_path / "out")
+    store.notes["batch_id"] = 5
+    store.publish()
+    write_rows(tmp_path / "in/first.parquet", "line_scores", [line_score("g", "ANT", 1)])
+    changes = read_feed(spark, "line_scores", str(tmp_path / "in"))
+    with pytest.raises(StreamingQueryException, match="out of step"):
+        merge_line_scores(changes, store.root.path).awaitTermination()
+
+
 def test_box_scores_pair_within_thirty_days_whichever_comes_first(stream):
     just_too_late = day(30) + timedelta(microseconds=1)
     deliveries = [
