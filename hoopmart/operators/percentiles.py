@@ -36,16 +36,19 @@ def group_percentiles(
 
     near_cuts = histogram.join(_bands_near_cuts(histogram, series, percentiles), [*series, "band"])
     within_band = f"PARTITION BY {', '.join(series)}, band, cut ORDER BY value"
-    weighted = derive(
-        near_cuts,
-        first_rank=f"band_first_rank + sum(size) OVER ({within_band}) - size",
-        weight=_interpolation_weight("first_rank", "size"),
-    ).where("weight > 0")
+    first_rank = f"band_first_rank + sum(size) OVER ({within_band}) - size"
+    neighbours = derive(near_cuts, first_rank=first_rank).where(_is_near("first_rank", "size"))
 
-    cuts = [f"{metric}_{percentile}" for metric in metrics for percentile in percentiles]
-    return weighted.groupBy(*by).agg(
-        *(F.expr(f"sum(IF(cut = '{cut}', weight * value, NULL)) AS {cut}") for cut in cuts)
+    # From here on there are at most two rows per cut.
+    between = "min(value) + (max(value) - min(value)) * (max(wanted_hundredths) % 100 / 100)"
+    cuts = summarize(
+        neighbours.repartition(*by),
+        [*by, "cut"],
+        value=f"IF(count(*) = 1, min(value), {between})",
     )
+    groups = summarize(cuts, by, cuts="map_from_entries(collect_list((cut, value)))")
+    names = [f"{metric}_{percentile}" for metric in metrics for percentile in percentiles]
+    return groups.selectExpr(*by, *(f"cuts['{name}'] AS {name}" for name in names))
 
 
 def _bands_near_cuts(
@@ -64,16 +67,15 @@ def _bands_near_cuts(
     )
     return (
         bands.selectExpr("*", f"inline(array({cuts}))")
-        .where(f"{_interpolation_weight('band_first_rank', 'band_size')} > 0")
+        .where(_is_near("band_first_rank", "band_size"))
         .drop("band_size", "last_rank")
     )
 
 
-def _interpolation_weight(first_rank: str, size: str) -> str:
-    """1 for a run of ranks that holds the wanted rank, falling to 0 one rank away from it.
+def _is_near(first_rank: str, size: str) -> str:
+    """Whether a run of ranks comes closer than one rank to the wanted one.
 
     Ranks are compared in whole hundredths, so that no float error can pick a wrong neighbour.
     """
-    above = f"100 * {first_rank} - wanted_hundredths"
-    below = f"wanted_hundredths - 100 * ({first_rank} + {size} - 1)"
-    return f"(100 - greatest({above}, {below}, 0)) / 100"
+    before, after = f"100 * ({first_rank} - 1)", f"100 * ({first_rank} + {size})"
+    return f"{before} < wanted_hundredths AND wanted_hundredths < {after}"

@@ -70,7 +70,7 @@ def rolling_means(
     number: str,
     means: Mapping[str, str],
     size: int,
-    chunk_rows: int = 100_000,
+    chunk_rows: int = 10_000,
 ) -> DataFrame:
     """Add the mean of each row and up to `size - 1` rows before it. `means` maps names to columns.
 

@@ -15,12 +15,8 @@ from hoopmart.sources.schemas import LOOKUP_SCHEMAS, ORIGIN_COLUMN_NAMES, RAW_SC
 # and records ending in LF or CRLF. A malformed record fails the load instead of becoming nulls.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
 
-# The three tables with many rows per game, and the columns that keep a player-game's rows together.
-PLAYER_GAME_KEYS = {
-    "player_game_basic_stats": ("game_id", "player_id"),
-    "player_game_adv_stats": ("game_id", "player_id"),
-    "player_shot_charts": ("date_text", "player_id"),
-}
+# Shots cost by far the most work per stored byte. These columns keep a player's game together.
+SPREAD_KEYS = {"player_shot_charts": ("date_text", "player_id")}
 
 # The column whose range is divided among parallel database connections.
 SPLIT_COLUMN = "created_at"
@@ -33,17 +29,30 @@ class Origin(Protocol):
 
 
 class FolderOrigin:
-    """A folder holding `<table>.parquet` for each table; a lookup may be `<table>.csv` instead."""
+    """A folder holding `<table>.parquet` for each table; a lookup may be `<table>.csv` instead.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Parquet reads a declared column that the files lack as null. With `verify` that is an error
+    instead, at the cost of reading one file's footer, so that no job publishes from such a table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, verify: bool = False):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._verify = verify
 
     def read(self, name: str) -> DataFrame:
         if name in LOOKUP_SCHEMAS and self._folder.exists(f"{name}.csv"):
             return self._read_csv(self._folder / f"{name}.csv", RAW_SCHEMAS[name])
-        rows = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self._folder / f"{name}.parquet")
-        return spread_if_small(rows, *PLAYER_GAME_KEYS[name]) if name in PLAYER_GAME_KEYS else rows
+        rows = self._read_parquet(self._folder / f"{name}.parquet", RAW_SCHEMAS[name])
+        return spread_if_small(rows, *SPREAD_KEYS[name]) if name in SPREAD_KEYS else rows
+
+    def _read_parquet(self, path: str, schema: str) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(path)
+        if self._verify:
+            present = {column.lower() for column in self.spark.read.parquet(path).columns}
+            if missing := [column for column in rows.columns if column not in present]:
+                raise ValueError(f"{path} lacks the columns {missing}")
+        return rows
 
     def _read_csv(self, path: str, schema: str) -> DataFrame:
         """Columns are found by their header, so editors may reorder them or add their own."""
@@ -105,7 +114,7 @@ def open_origin(spark: SparkSession, origin: Origin | str | None) -> Origin:
         return origin
     if str(origin).startswith("jdbc:"):
         return DatabaseOrigin(spark, origin)
-    return FolderOrigin(spark, origin)
+    return FolderOrigin(spark, origin, verify=True)
 
 
 def _conformed(rows: DataFrame, declared: StructType) -> DataFrame:
