@@ -17,12 +17,13 @@ def ratio(numerator: str, denominator: str) -> Column:
 
 def rounded(value: str, digits: int = 1) -> Column:
     """The value at `digits` decimals, halves going away from zero."""
-    return F.expr(f"round({_nudged(value)}, {digits})")
+    return F.expr(f"round(({value}) + signum({value}) * {HALF_TOLERANCE}, {digits})")
 
 
 def in_millionths(value: str) -> Column:
     """The value in whole millionths, so that a value and an equal cut point compare equal."""
-    return F.expr(f"rint({_nudged(value)} * 1e6)")
+    # The factor's tiny excess sends halves away from zero, where `rint` alone would go to even.
+    return F.expr(f"rint(({value}) * 1000000.000001D)")
 
 
 def probability(log_odds: str) -> Column:
@@ -43,7 +44,3 @@ def mean_percent(fraction: str) -> Column:
 def share(condition: str) -> Column:
     """Aggregate: the rounded percentage of rows that meet a condition; null counts as false."""
     return mean(f"IF({condition}, 100, 0)")
-
-
-def _nudged(value: str) -> str:
-    return f"(({value}) + signum({value}) * {HALF_TOLERANCE})"

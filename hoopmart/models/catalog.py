@@ -141,7 +141,9 @@ _BUILD_ORDER = [
     fact(facts.fct_player_shots, "int_player_shots_enriched", "dim_players", key="shot_key"),
     fact(
         facts.fct_player_game_shooting,
-        "int_player_shots_enriched",
+        "stg_player_shot_charts",
+        "conformed_games",
+        "stg_player_game_basic_stats",
         "dim_players",
         key="player_game_shooting_key",
     ),

@@ -13,8 +13,14 @@ from hoopmart.functions.keys import null_safe_key, surrogate_key
 from hoopmart.functions.numeric import ratio
 from hoopmart.models.intermediate.games import competitiveness_tier
 from hoopmart.models.intermediate.performance import ARCHETYPE_COLUMNS
+from hoopmart.models.intermediate.shots import (
+    CHART_COLUMNS,
+    MATCH_COLUMNS,
+    free_throw_counts,
+    with_games,
+)
 from hoopmart.models.staging.games import PERIOD_COLUMNS
-from hoopmart.models.staging.shots import SHOT_ATTRIBUTES
+from hoopmart.models.staging.shots import SHOT_ATTRIBUTES, with_game_date
 from hoopmart.models.zones import AT_RIM, MID_RANGE, shot_profile
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.joins import counterpart_join, lookup_join
@@ -59,13 +65,12 @@ SHOOTING_MEASURES = """
     three_point_rate at_rim_rate mid_range_rate avg_fg_distance_ft shot_profile_type
 """.split()
 
-# Subsets of a player's attempts, by column prefix: which attempts, and the accuracy column's name.
-SHOT_SUBSETS = {
-    "fg": ("NOT is_free_throw", "fg_pct"),
-    "ft": ("is_free_throw", "ft_pct"),
-    "two_point": ("NOT is_free_throw AND NOT is_three_pointer", "two_point_fg_pct"),
+# Kinds of charted shot, by column prefix: which shots, and the name of their accuracy column.
+SHOT_KINDS = {
+    "fg": ("true", "fg_pct"),
+    "two_point": ("NOT is_three_pointer", "two_point_fg_pct"),
     "three_point": ("is_three_pointer", "three_point_fg_pct"),
-    "at_rim": (f"NOT is_free_throw AND {AT_RIM}", "at_rim_fg_pct"),
+    "at_rim": (AT_RIM, "at_rim_fg_pct"),
     "clutch_fg": ("is_clutch_shot", "clutch_fg_pct"),
 }
 
@@ -170,39 +175,30 @@ def fct_player_shots(attempts: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def fct_player_game_shooting(attempts: DataFrame, players: DataFrame) -> DataFrame:
+def fct_player_game_shooting(
+    shots: DataFrame, games: DataFrame, box_scores: DataFrame, players: DataFrame
+) -> DataFrame:
     """One row per player, game and team: attempts and makes by kind, shot mix and profile.
 
     A kind of shot that the player did not try has 0 attempts and 0 accuracy, but null makes.
     """
-    counts = {}
-    for prefix, (subset, _) in SHOT_SUBSETS.items():
-        counts[f"{prefix}_attempts"] = f"count_if({subset})"
-        counts[f"{prefix}_makes"] = f"sum(int(is_made)) FILTER (WHERE {subset})"
-    grain = ["game_id", "player_id", "team", "opponent"]
-    totals = summarize(
-        attempts.where("has_game_match"),
-        [*grain, "game_date", "season_start_year", *SHOOTER_OUTCOME],
-        **counts,
-        total_points="sum(points_generated)",
-        total_shots_made="count_if(is_made)",
-        fg_points="sum(points_generated) FILTER (WHERE NOT is_free_throw)",
-        mid_range_attempts=f"count_if(NOT is_free_throw AND {MID_RANGE})",
-        avg_fg_distance_ft="avg(distance_ft) FILTER (WHERE NOT is_free_throw)",
-    )
     described = derive(
-        _with_shooter_keys(totals, players),
+        _with_shooter_keys(_shooting_totals(shots, games, box_scores), players),
         player_game_shooting_key=surrogate_key("game_id", "player_id"),
+        total_points="fg_points + coalesce(ft_makes, 0)",
         total_shot_attempts="fg_attempts + ft_attempts",
+        total_shots_made="fg_makes + coalesce(ft_makes, 0)",
         ft_points="ft_makes",
+        ft_pct=ratio("ft_makes", "ft_attempts"),
         **{
             accuracy: ratio(f"{prefix}_makes", f"{prefix}_attempts")
-            for prefix, (_, accuracy) in SHOT_SUBSETS.items()
+            for prefix, (_, accuracy) in SHOT_KINDS.items()
         },
         true_shooting_pct=ratio("total_points", "2 * fg_attempts + 0.88D * ft_attempts"),
         three_point_rate=ratio("three_point_attempts", "fg_attempts"),
         at_rim_rate=ratio("at_rim_attempts", "fg_attempts"),
         mid_range_rate=ratio("mid_range_attempts", "fg_attempts"),
+        avg_fg_distance_ft=ratio("total_distance_ft", "fg_attempts"),
         shot_profile_type=shot_profile("three_point_rate", "at_rim_rate", "mid_range_rate"),
     )
     return described.selectExpr(
@@ -210,6 +206,35 @@ def fct_player_game_shooting(attempts: DataFrame, players: DataFrame) -> DataFra
     )
 
 
+def _shooting_totals(shots: DataFrame, games: DataFrame, box_scores: DataFrame) -> DataFrame:
+    """The sums over each player-game's rows in `int_player_shots_enriched`, without making them.
+
+    Shots are summed per chart before dates are parsed and games matched, which leaves a tenth of
+    the rows for those steps, and free throws join as counts.
+    """
+    sums = {
+        "fg_points": "sum(points_generated)",
+        "total_distance_ft": "sum(distance_ft)",
+        "mid_range_attempts": f"count_if({MID_RANGE})",
+    }
+    for prefix, (kind, _) in SHOT_KINDS.items():
+        sums[f"{prefix}_attempts"] = f"count_if({kind})"
+        sums[f"{prefix}_makes"] = f"sum(IF({kind}, int(is_made), NULL))"
+    charts = with_games(with_game_date(summarize(shots, CHART_COLUMNS, **sums)), games, "inner")
+
+    player_game = ["game_id", "player_id"]
+    throws = summarize(
+        free_throw_counts(box_scores), player_game, made="sum(made)", missed="sum(missed)"
+    )
+    return summarize(
+        charts.join(throws, player_game, "left"),
+        MATCH_COLUMNS,
+        **{name: f"sum({name})" for name in sums},
+        ft_attempts="coalesce(sum(made + missed), 0)",
+        ft_makes="sum(made)",
+    )
+
+
 def _time_keys() -> dict[str, Column]:
     return {"date_key": date_key("game_date"), "season_key": surrogate_key("season_start_year")}
 

@@ -66,14 +66,14 @@ def int_player_performance(
     A game needs a known home team and a known winner to give its date and season. Otherwise its
     rows stay, as away losses.
     """
+    games = derive(games, has_outcome="home_team IS NOT NULL AND winning_team IS NOT NULL")
     played = _of_valid_teams(box_scores.where("did_play"), games, team_maps)
     rated = _with_advanced_metrics(played, advanced, thresholds, team_maps)
-    has_outcome = "home_team IS NOT NULL AND winning_team IS NOT NULL"
     described = derive(
         rated,
-        game_result=f"IF({has_outcome} AND team = winning_team, 'W', 'L')",
-        team_location=f"IF({has_outcome} AND team = home_team, 'HOME', 'AWAY')",
-        **_null_unless(has_outcome, {name: name for name in GAME_CONTEXT}),
+        game_result="IF(has_outcome AND team = winning_team, 'W', 'L')",
+        team_location="IF(has_outcome AND team = home_team, 'HOME', 'AWAY')",
+        **_null_unless("has_outcome", {name: name for name in GAME_CONTEXT}),
     )
     identity = ["game_id", "player_id", "player_name", "team"]
     outcome = [*GAME_CONTEXT, "game_result", "team_location"]

@@ -14,6 +14,9 @@ from hoopmart.operators.projection import derive
 CHARTED = "shot_chart"
 FREE_THROW = "box_score_ft"
 
+# One player's chart of one game, before that game is known.
+CHART_COLUMNS = ("player_id", "team", "opponent", "date_text")
+
 # Who took a shot, and in which game.
 MATCH_COLUMNS = """
     game_id player_id team opponent game_date season_start_year is_playoff game_had_overtime
@@ -37,7 +40,7 @@ FREE_THROW_ATTRIBUTES = {
 
 def match_shots_to_games(shots: DataFrame, games: DataFrame) -> DataFrame:
     """Each shot with every game of its date and team pair; a shot without one stays, once."""
-    return _with_games(shots, games, "left").selectExpr("shot_id", *MATCH_COLUMNS)
+    return with_games(shots, games, "left").selectExpr("shot_id", *MATCH_COLUMNS)
 
 
 def int_player_shots_enriched(
@@ -45,7 +48,7 @@ def int_player_shots_enriched(
 ) -> DataFrame:
     """All attempts in one table: the charted shots, and one generated row per free throw."""
     charted = derive(
-        _with_games(shots, games, "left"), shot_source=F.lit(CHARTED), is_free_throw=F.lit(False)
+        with_games(shots, games, "left"), shot_source=F.lit(CHARTED), is_free_throw=F.lit(False)
     )
     attempts = charted.unionByName(_free_throws(shots, games, box_scores), allowMissingColumns=True)
     return attempts.selectExpr(
@@ -65,7 +68,8 @@ def join_on_fixture(shots: DataFrame, games: DataFrame, how: str) -> DataFrame:
     )
 
 
-def _with_games(shots: DataFrame, games: DataFrame, how: str) -> DataFrame:
+def with_games(shots: DataFrame, games: DataFrame, how: str) -> DataFrame:
+    """Add the game, the shooter's side and the result to shots, or to totals of shots."""
     teams = ["home_team", "visitor_team", "winning_team"]
     fixtures = games.selectExpr(
         "game_id", "game_date", *teams, "is_playoff", "is_overtime AS game_had_overtime"
@@ -78,21 +82,25 @@ def _with_games(shots: DataFrame, games: DataFrame, how: str) -> DataFrame:
     )
 
 
+def free_throw_counts(box_scores: DataFrame) -> DataFrame:
+    """The free throws `made` and `missed` in each played box score that has attempts."""
+    return box_scores.where("did_play AND free_throws_attempted > 0").selectExpr(
+        "game_id",
+        "player_id",
+        "greatest(free_throws_made, 0) AS made",
+        "greatest(free_throws_attempted - free_throws_made, 0) AS missed",
+    )
+
+
 def _free_throws(shots: DataFrame, games: DataFrame, box_scores: DataFrame) -> DataFrame:
     """The free throws of each player-game with a charted shot, makes and misses numbered apart.
 
     Games without a chart get none, so that the table never holds a game of free throws only.
     """
-    appearances = shots.select("player_id", "team", "opponent", "date_text").distinct()
-    charted_games = _with_games(with_game_date(appearances), games, "inner")
-    trips = box_scores.where("did_play AND free_throws_attempted > 0").select(
-        "game_id", "player_id", "free_throws_made", "free_throws_attempted"
-    )
-    outcomes = charted_games.join(trips, ["game_id", "player_id"]).selectExpr(
-        *MATCH_COLUMNS,
-        """stack(2, true, free_throws_made, false, free_throws_attempted - free_throws_made)
-           AS (is_made, throws)""",
-    )
+    charts = shots.select(*CHART_COLUMNS).distinct()
+    charted_games = with_games(with_game_date(charts), games, "inner")
+    counted = charted_games.join(free_throw_counts(box_scores), ["game_id", "player_id"])
+    outcomes = counted.selectExpr("*", "stack(2, true, made, false, missed) AS (is_made, throws)")
     return derive(
         expand_counts(outcomes, "throws", "ft_number"),
         shot_id=synthetic_id("game_id", "player_id", "is_made", "ft_number"),

@@ -5,7 +5,7 @@ A point first searches its own cell, which bounds how far away its neighbours ca
 those other cells that come within that distance.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,8 @@ from hoopmart.operators.ranking import ascending, top_k
 # Distances are kept to this many decimals, so that float error cannot decide a tie.
 DISTANCE_DECIMALS = 12
 
+QUARTILES = "array(0.25, 0.5, 0.75)"
+
 
 def nearest_neighbours(
     rows: DataFrame,
@@ -33,14 +35,13 @@ def nearest_neighbours(
     """For every row, the k other rows of its group at the least Euclidean distance.
 
     `identity` names a row within its group and breaks ties. The result has `by`, `identity`,
-    `place` from 1, `neighbour` (a struct of its identity) and `distance`.
+    `place` from 1, `neighbour` (a struct of its identity) and `distance`. The rows are read twice,
+    so materialize them first if they are costly.
     """
-    points = materialize(
-        rows.selectExpr(
-            f"struct({', '.join(by)}) AS space",
-            f"struct({', '.join(identity)}) AS point",
-            f"array({', '.join(f'double({axis})' for axis in coordinates)}) AS position",
-        )
+    points = rows.selectExpr(
+        f"struct({', '.join(by)}) AS space",
+        f"struct({', '.join(identity)}) AS point",
+        f"{_array(f'double({axis})' for axis in coordinates)} AS position",
     )
     # Of any number of copies of one position, only the first k + 1 can be somebody's neighbour,
     # and a single search answers for all of them.
@@ -74,9 +75,8 @@ def _cut_into_cells(
             members,
             ["cell"],
             size="count(*)",
-            spreads=f"array({', '.join(f'stddev_pop({axis})' for axis in axes)})",
-            quartiles=f"""array({', '.join(
-                f'percentile_approx({axis}, array(0.25, 0.5, 0.75), 100)' for axis in axes)})""",
+            spreads=_array(f"stddev_pop({axis})" for axis in axes),
+            quartiles=_array(f"percentile_approx({axis}, {QUARTILES}, 100)" for axis in axes),
         )
         cuts = materialize(
             shapes.where(f"size > {cell_size}").selectExpr(
@@ -128,13 +128,12 @@ def _search(searchers: DataFrame, members: DataFrame, count: int) -> DataFrame:
 
     # A closure is shipped whole, so executors need numpy and Arrow but not this library.
     def search_cell(asking: pa.Table, present: pa.Table) -> pa.Table:
-        def matrix(table: pa.Table) -> np.ndarray:
-            flat = table["position"].combine_chunks().flatten()
-            return flat.to_numpy().reshape(table.num_rows, -1)
+        def matrix(positions: pa.ChunkedArray) -> np.ndarray:
+            return positions.combine_chunks().flatten().to_numpy().reshape(len(positions), -1)
 
         hits = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
         if asking.num_rows and present.num_rows:
-            origins, targets = matrix(asking), matrix(present)
+            origins, targets = matrix(asking["position"]), matrix(present["member_position"])
             last = min(count, len(targets)) - 1
             for start in range(0, len(origins), block_rows):
                 offsets = origins[start : start + block_rows, None, :] - targets
@@ -147,7 +146,15 @@ def _search(searchers: DataFrame, members: DataFrame, count: int) -> DataFrame:
         return paired.append_column("distance", pa.array(distances))
 
     asking = searchers.select("cell", "space", "position")
-    present = members.selectExpr("cell AS member_cell", "point", "position AS position")
+    present = members.selectExpr("cell AS member_cell", "point", "position AS member_position")
     schema = StructType([*asking.schema]).add("neighbour", members.schema["point"].dataType)
-    cells = asking.groupBy("cell").cogroup(present.groupBy("member_cell"))
+    # Cells are few bytes but much work, so adaptive execution must not merge their partitions.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asking_by_cell = asking.repartition(tasks, "cell").groupBy("cell")
+    present_by_cell = present.repartition(tasks, "member_cell").groupBy("member_cell")
+    cells = asking_by_cell.cogroup(present_by_cell)
     return cells.applyInArrow(search_cell, schema.add("distance", DoubleType()))
+
+
+def _array(elements: Iterable[str]) -> str:
+    return f"array({', '.join(elements)})"

@@ -10,8 +10,13 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Box scores meet their advanced rows one to one; where a partition fits, hashing beats sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # The JVM never compiles a longer method, so a very wide stage runs faster in several pieces.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A refresh generates several hundred classes, many of them alike; compile each only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Timestamps stored as microseconds get Parquet statistics, so filters on them skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streaming state grows with the number of teams, so it is kept on disk instead of the heap.

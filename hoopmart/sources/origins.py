@@ -86,7 +86,8 @@ class DatabaseOrigin:
 
     def read(self, name: str) -> DataFrame:
         table = self._prefix + name
-        rows = self._load(dbtable=table, **self._split_options(table))
+        splits = {} if name in LOOKUP_SCHEMAS else self._split_options(table)
+        rows = self._load(dbtable=table, **splits)
         return _conformed(rows, StructType.fromDDL(RAW_SCHEMAS[name]))
 
     def _split_options(self, table: str) -> dict[str, object]:
