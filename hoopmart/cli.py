@@ -16,6 +16,7 @@ from hoopmart.models import queries as model_queries
 from hoopmart.models.catalog import LAYERS, MODELS, select_models
 from hoopmart.models.tables import open_tables
 from hoopmart.plans import queries as job_queries
+from hoopmart.plans import summaries
 from hoopmart.plans.incremental import AUDITED_FACTS, LOOKBACK_DAYS, audit_drift
 from hoopmart.plans.refresh import build, extract_sources, load_lookups, refresh
 from hoopmart.session import session_builder
@@ -64,12 +65,13 @@ def _extract(spark: SparkSession, arguments: Arguments) -> None:
 
 def _load_lookups(spark: SparkSession, arguments: Arguments) -> None:
     """Replace the warehouse's four lookup tables with CSV or Parquet files."""
-    load_lookups(spark, arguments.lookups, arguments.warehouse)
+    warehouse = load_lookups(spark, arguments.lookups, arguments.warehouse)
+    _deliver(summaries.lookup_cells(warehouse), arguments)
 
 
 def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     """Extract, load the lookups, build every layer, check and publish."""
-    refresh(
+    outcome = refresh(
         spark,
         _origin(spark, arguments),
         arguments.warehouse,
@@ -77,6 +79,7 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
         full=arguments.full,
         lookback_days=arguments.lookback_days,
     )
+    summaries.fact_loads(spark, outcome.fact_loads).show(truncate=False)
 
 
 def _build(spark: SparkSession, arguments: Arguments) -> None:
@@ -102,9 +105,8 @@ def _audit(spark: SparkSession, arguments: Arguments) -> None:
 
 def _reports(spark: SparkSession, arguments: Arguments) -> None:
     """Store the standing reports as extracts."""
-    job_queries.publish_report_extracts(spark, arguments.warehouse, arguments.destination).show(
-        truncate=False
-    )
+    sizes = job_queries.publish_report_extracts(spark, arguments.warehouse, arguments.destination)
+    sizes.show(truncate=False)
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
@@ -200,7 +202,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("extract", _extract, origin)
-    command("load-lookups", _load_lookups).add_argument("--lookups", required=True)
+    command("load-lookups", _load_lookups, result).add_argument("--lookups", required=True)
     command("refresh", _refresh, origin, loading).add_argument(
         "--lookups", help="the folder of lookup files (default: the origin)"
     )

@@ -54,7 +54,7 @@ def shot_make_model(shots: DataFrame) -> DataFrame:
         .join(F.broadcast(situations), SITUATION, "left")
     )
     rated = derive(
-        lookup_join(scored, skills, {"player_id": "player_id"}),
+        lookup_join(scored, skills, "player_id"),
         base="coalesce(situation_rate, zone_rate, 0.5D)",
         make_probability=probability("ln(base / (1 - base)) + coalesce(skill, 0)"),
     )

@@ -246,7 +246,7 @@ def _with_arena_key(games: DataFrame, arenas: DataFrame) -> DataFrame:
 
 def _with_shooter_keys(shots: DataFrame, players: DataFrame) -> DataFrame:
     return derive(
-        lookup_join(shots, players.select("player_id", "player_key"), {"player_id": "player_id"}),
+        lookup_join(shots, players.select("player_id", "player_key"), "player_id"),
         team_key=surrogate_key("team"),
         opponent_key=surrogate_key("opponent"),
         **_time_keys(),

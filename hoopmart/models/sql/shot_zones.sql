@@ -1,3 +1,4 @@
+-- The seven fixed zones, from the basket outwards and then free throws.
 SELECT md5(shot_distance_zone) AS shot_zone_key, *
 FROM (VALUES
     ('At Rim (0-3 ft)', 0, 3, 1, 'Paint', 'Interior', 'Field Goal'),

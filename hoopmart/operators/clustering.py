@@ -11,6 +11,9 @@ from hoopmart.operators.projection import derive
 
 Centre = Sequence[float]
 
+# Copies of one point can lie this far from their own mean, through float error alone.
+SAME_POINT = 1e-9
+
 
 def group_means(points: DataFrame, group: str, coordinates: Sequence[str]) -> list[Centre]:
     """The mean point of each of a few groups, in the order of the groups."""
@@ -24,16 +27,17 @@ def k_means(
     k: int,
     start: Sequence[Centre],
     tolerance: float,
+    max_steps: int = 1000,
 ) -> DataFrame:
     """The points with their `cluster` from 0 and its `centre`. Pass them in materialized.
 
     Every point has its nearest centre, and every centre lies within `tolerance` of its members'
     mean. There are k clusters, or one per distinct point if there are fewer. Each step is one
     aggregation, and none increases the summed squared distance, so the result is at least as tight
-    as `start`, and the loop must end.
+    as `start`.
     """
     centres = list(start) or [[0.0] * len(coordinates)]
-    while True:
+    for _ in range(max_steps):
         assigned = _assign(points, coordinates, centres).drop("squared_distance")
         means = group_means(assigned, "cluster", coordinates)
         if not means:
@@ -43,6 +47,7 @@ def k_means(
         elif len(means) == len(centres) and max(map(math.dist, means, centres)) <= tolerance:
             return assigned
         centres = means
+    raise RuntimeError(f"The centres still move by over {tolerance} after {max_steps} steps")
 
 
 def _assign(points: DataFrame, coordinates: Sequence[str], centres: Sequence[Centre]) -> DataFrame:
@@ -64,4 +69,4 @@ def _farthest_point(
     """The point that the centres serve worst; None if every point lies on a centre."""
     worst = F.max(F.struct("squared_distance", *coordinates))
     squared_distance, *point = _assign(points, coordinates, centres).select(worst).first()[0]
-    return point if squared_distance > 1e-24 else None
+    return point if squared_distance > SAME_POINT**2 else None

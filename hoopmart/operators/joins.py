@@ -99,5 +99,5 @@ def counterpart_join(
     other_side = f"{prefix}{side}"
     others = rows.selectExpr(event, *(f"{name} AS {prefix}{name}" for name in (side, *values)))
     sides = others.select(event, other_side).distinct()
-    facing = lookup_join(rows, sides, {event: event}, "inner").where(f"{side} <> {other_side}")
+    facing = lookup_join(rows, sides, event, "inner").where(f"{side} <> {other_side}")
     return facing.join(others, [event, other_side])

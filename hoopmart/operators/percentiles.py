@@ -3,7 +3,6 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.projection import derive

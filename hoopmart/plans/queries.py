@@ -4,20 +4,15 @@ Where no destination is given, the job writes to a new folder under `spark.check
 makes it a rehearsal, which tries the job on real data without touching a live warehouse.
 """
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.models.catalog import MODELS, select_models
+from hoopmart.models.catalog import select_models
 from hoopmart.models.tables import open_tables
-from hoopmart.operators.aggregation import summarize
-from hoopmart.operators.generation import inline_table
 from hoopmart.operators.lineage import scratch_folder
+from hoopmart.plans import summaries
 from hoopmart.plans.extracts import publish_reports
 from hoopmart.plans.quality import run_assertions
 from hoopmart.plans.refresh import build, extract_sources, refresh
-from hoopmart.sources.schemas import SOURCE_SCHEMAS
 from hoopmart.sources.store import Store
 
 # The stored tables behind the standing reports.
@@ -37,8 +32,7 @@ def extract_source_snapshot(
         warehouse = scratch_folder(spark, "warehouse")
         extract_sources(spark, origin, warehouse)
     extract_sources(spark, origin, warehouse)
-    copies = Store(spark, warehouse)
-    return _stacked(_describe_copy(name, copies.read(name)) for name in SOURCE_SCHEMAS)
+    return summaries.source_copies(Store(spark, warehouse))
 
 
 def warehouse_full_refresh(
@@ -47,9 +41,7 @@ def warehouse_full_refresh(
     """Rebuild and publish the whole star schema, and give each table's size and range of dates."""
     warehouse = warehouse or scratch_folder(spark, "warehouse")
     refresh(spark, origin, warehouse, lookups=lookups, full=True)
-    published = Store(spark, warehouse)
-    star_schema = select_models("intermediate", "dimension", "fact")
-    return _stacked(_describe_table(name, published.read(name)) for name in star_schema)
+    return summaries.star_schema(Store(spark, warehouse))
 
 
 def build_staging_layer(
@@ -60,14 +52,7 @@ def build_staging_layer(
     tables = build(spark, warehouse, ["staging"], origin=origin).tables
     models = select_models("staging")
     tables.create_views(models)
-    return _stacked(
-        spark.table(name).selectExpr(
-            f"'{name}' AS model_name",
-            f"'{'table' if tables.is_stored(name) else 'view'}' AS kind",
-            "count(*) AS row_count",
-        )
-        for name in models
-    )
+    return summaries.sql_models(spark, models)
 
 
 def quality_assertions(spark: SparkSession, location: str) -> DataFrame:
@@ -77,10 +62,7 @@ def quality_assertions(spark: SparkSession, location: str) -> DataFrame:
     """
     tables = open_tables(spark, location)
     store = tables.warehouse or Store(spark, scratch_folder(spark, "quality"))
-    results = (result._asdict() for result in run_assertions(tables, store))
-    schema = "table_name string, check_name string, column_name string, failures bigint"
-    status = "IF(failures > 0, 'warn', 'pass') AS status"
-    return inline_table(spark, results, schema).selectExpr("*", status)
+    return summaries.check_results(spark, run_assertions(tables, store))
 
 
 def publish_report_extracts(
@@ -97,36 +79,4 @@ def publish_report_extracts(
         tables = open_tables(spark, warehouse)
     extracts = Store(spark, destination or scratch_folder(spark, "extracts"))
     publish_reports(tables, extracts)
-    return _stacked(_describe_extract(name, extracts.read(name)) for name in extracts)
-
-
-def _describe_copy(name: str, rows: DataFrame) -> DataFrame:
-    return summarize(rows, rows.columns, copies="count(*)").selectExpr(
-        f"'{name}' AS table_name",
-        "coalesce(sum(copies), 0) AS row_count",
-        "coalesce(sum(copies) FILTER (WHERE deleted_at IS NOT NULL), 0) AS deleted_rows",
-        "count(*) AS distinct_rows",
-        "min(created_at) AS first_created_at",
-        "max(updated_at) AS last_updated_at",
-    )
-
-
-def _describe_table(name: str, rows: DataFrame) -> DataFrame:
-    game_date = "game_date" if "game_date" in rows.columns else "date(NULL)"
-    return rows.selectExpr(
-        f"'{name}' AS table_name",
-        f"'{MODELS[name].layer}' AS layer",
-        "count(*) AS row_count",
-        f"min({game_date}) AS first_game_date",
-        f"max({game_date}) AS last_game_date",
-    )
-
-
-def _describe_extract(name: str, rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        f"'{name}' AS report_name", "count(*) AS row_count", f"{len(rows.columns)} AS column_count"
-    )
-
-
-def _stacked(summaries: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, summaries)
+    return summaries.report_extracts(extracts)

@@ -16,7 +16,7 @@ from hoopmart.models.tables import Tables
 from hoopmart.plans.concurrency import run_concurrently
 from hoopmart.plans.incremental import LOOKBACK_DAYS, FactLoad, load_fact
 from hoopmart.plans.quality import ASSERTIONS, CheckResult, check_table
-from hoopmart.sources.origins import Origin, open_origin
+from hoopmart.sources.origins import FolderOrigin, Origin, open_origin
 from hoopmart.sources.schemas import LOOKUP_SCHEMAS, SOURCE_SCHEMAS
 from hoopmart.sources.store import Store
 
@@ -58,7 +58,7 @@ def refresh(
     """
     origins = dict.fromkeys(SOURCE_SCHEMAS, open_origin(spark, origin))
     origins |= dict.fromkeys(LOOKUP_SCHEMAS, open_origin(spark, lookups or origin))
-    draft = Store(spark, warehouse)
+    draft = _open_draft(spark, warehouse, origins.values())
     if full:
         draft.forget(*draft)
     return _run_and_publish(Tables(draft, draft), origins, MODELS, lookback_days)
@@ -79,15 +79,23 @@ def build(
     tables are the warehouse's own copies unless `origin` is given, which is then read in place.
     """
     selected = select_models(*select)
-    draft = Store(spark, warehouse)
-    raw = draft if origin is None else open_origin(spark, origin)
+    raw = None if origin is None else open_origin(spark, origin)
+    draft = _open_draft(spark, warehouse, [raw])
     if full:
         draft.forget(*selected)
-    return _run_and_publish(Tables(raw, draft), {}, selected, lookback_days)
+    return _run_and_publish(Tables(raw or draft, draft), {}, selected, lookback_days)
+
+
+def _open_draft(spark: SparkSession, warehouse: str, origins: Iterable[Origin | None]) -> Store:
+    draft = Store(spark, warehouse)
+    folders = [origin.folder for origin in origins if isinstance(origin, FolderOrigin)]
+    if draft.root.uri() in {folder.uri() for folder in folders}:
+        raise ValueError("The origin is only read, so the warehouse needs a folder of its own")
+    return draft
 
 
 def _publish_copies(spark: SparkSession, origin: Origin, names: Iterable[str], root: str) -> Store:
-    draft = Store(spark, root)
+    draft = _open_draft(spark, root, [origin])
     run_concurrently(spark, {name: partial(_copy, origin, draft, name) for name in names})
     draft.publish()
     return draft

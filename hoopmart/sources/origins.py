@@ -37,13 +37,13 @@ class FolderOrigin:
 
     def __init__(self, spark: SparkSession, path: str, verify: bool = False):
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self.folder = Folder(spark, path)
         self._verify = verify
 
     def read(self, name: str) -> DataFrame:
-        if name in LOOKUP_SCHEMAS and self._folder.exists(f"{name}.csv"):
-            return self._read_csv(self._folder / f"{name}.csv", RAW_SCHEMAS[name])
-        rows = self._read_parquet(self._folder / f"{name}.parquet", RAW_SCHEMAS[name])
+        if name in LOOKUP_SCHEMAS and self.folder.exists(f"{name}.csv"):
+            return self._read_csv(self.folder / f"{name}.csv", RAW_SCHEMAS[name])
+        rows = self._read_parquet(self.folder / f"{name}.parquet", RAW_SCHEMAS[name])
         return spread_if_small(rows, *SPREAD_KEYS[name]) if name in SPREAD_KEYS else rows
 
     def _read_parquet(self, path: str, schema: str) -> DataFrame:

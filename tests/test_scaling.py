@@ -68,6 +68,14 @@ def test_percentiles_are_not_computed_for_analyses_without_tiers(spark, dirty_fo
     assert "Window" not in plan_of(query(spark, dirty_folder))
 
 
+def test_percentiles_scan_their_rows_once(spark, warehouse):
+    thresholds = open_tables(spark, warehouse).derive("stg_season_thresholds")
+    baselines = queries.league_baselines(spark, warehouse, season=2024)
+    for rows, telltale_column in [(thresholds, "usg_percent"), (baselines, "usage_pct")]:
+        rows.collect()
+        assert len(re.findall(f"FileScan[^\n]*{telltale_column}", plan_of(rows))) == 1
+
+
 def test_choosing_a_season_prunes_stored_partitions(spark, warehouse):
     plan = plan_of(queries.standings(spark, warehouse, season=2023))
     assert re.search(r"PartitionFilters: \[[^\]]*= 2023", plan)
