@@ -1,4 +1,9 @@
-"""Exact percentiles of groups that are too large for one task."""
+"""Exact percentiles of groups that are too large for one task.
+
+Spark's `percentile` holds all distinct values of a group in one task's memory. Here the rows are
+reduced to a histogram, a running count over narrow bands finds the one or two bands around each
+wanted rank, and only the distinct values inside those bands are ever sorted.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,11 +11,16 @@ from pyspark.sql import DataFrame
 
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.projection import derive
+from hoopmart.operators.sizing import is_small
 
 # An order-preserving coarsening of a value into bands about 0.1% wide. The whole range of doubles
 # makes fewer than two million bands, and figures like ratings or minutes make a few thousand.
 BAND = "coalesce(rint(signum(value) * log1p(abs(value) * 1e6) * 1024), 0)"
 
+# Whether the `size` ranks from `first_rank` on come closer than one rank to the wanted one. Ranks
+# are compared in whole hundredths, so that no float error can pick a wrong neighbour.
+IS_NEAR = "wanted_hundredths BETWEEN 100 * first_rank - 99 AND 100 * (first_rank + size) - 1"
+
 
 def group_percentiles(
     rows: DataFrame, by: Sequence[str], metrics: Mapping[str, str], percentiles: Mapping[str, int]
@@ -20,10 +30,6 @@ def group_percentiles(
     `metrics` maps names to SQL expressions and `percentiles` maps names to whole percents.
     Percentile p of n values lies at rank p/100 * (n - 1), counted from zero, and is interpolated
     linearly between its neighbours. Null values and rows with a null group are skipped.
-
-    Spark's `percentile` holds all distinct values of a group in one task's memory. Here the rows
-    are reduced to a histogram, a running count over coarse bands finds the one or two bands around
-    each wanted rank, and only the distinct values inside those bands are ever sorted.
     """
     series = [*by, "metric"]
     named = ", ".join(
@@ -31,50 +37,48 @@ def group_percentiles(
     )
     values = rows.selectExpr(*by, f"inline(array({named}))")
     present = values.where(" AND ".join(f"{column} IS NOT NULL" for column in (*by, "value")))
-    histogram = derive(summarize(present, [*series, "value"], size="count(*)"), band=BAND)
-
-    near_cuts = histogram.join(_bands_near_cuts(histogram, series, percentiles), [*series, "band"])
-    within_band = f"PARTITION BY {', '.join(series)}, band, cut ORDER BY value"
-    first_rank = f"band_first_rank + sum(size) OVER ({within_band}) - size"
-    neighbours = derive(near_cuts, first_rank=first_rank).where(_is_near("first_rank", "size"))
+    histogram = summarize(present, [*series, "value"], size="count(*)")
+    if is_small(rows):
+        # A small input has hardly more values than bands.
+        neighbours = _near_cuts(histogram, series, "value", percentiles)
+    else:
+        neighbours = _near_cuts_by_band(histogram, series, percentiles)
 
     # From here on there are at most two rows per cut.
     between = "min(value) + (max(value) - min(value)) * (max(wanted_hundredths) % 100 / 100)"
     cuts = summarize(
-        neighbours.repartition(*by),
-        [*by, "cut"],
-        value=f"IF(count(*) = 1, min(value), {between})",
+        neighbours.repartition(*by), [*by, "cut"], value=f"IF(count(*) = 1, min(value), {between})"
     )
     groups = summarize(cuts, by, cuts="map_from_entries(collect_list((cut, value)))")
     names = [f"{metric}_{percentile}" for metric in metrics for percentile in percentiles]
     return groups.selectExpr(*by, *(f"cuts['{name}'] AS {name}" for name in names))
 
 
-def _bands_near_cuts(
-    histogram: DataFrame, series: Sequence[str], percentiles: Mapping[str, int]
+def _near_cuts(
+    histogram: DataFrame, series: Sequence[str], order: str, percentiles: Mapping[str, int]
 ) -> DataFrame:
-    """For each cut, its wanted rank and the bands that hold that rank's neighbours."""
+    """For each cut, its wanted rank and the bars of the histogram that hold its neighbours."""
     within_series = f"PARTITION BY {', '.join(series)}"
-    bands = derive(
-        summarize(histogram, [*series, "band"], band_size="sum(size)"),
-        band_first_rank=f"sum(band_size) OVER ({within_series} ORDER BY band) - band_size",
-        last_rank=f"sum(band_size) OVER ({within_series}) - 1",
+    ranked = derive(
+        histogram,
+        first_rank=f"sum(size) OVER ({within_series} ORDER BY {order}) - size",
+        last_rank=f"sum(size) OVER ({within_series}) - 1",
     )
     cuts = ", ".join(
         f"(metric || '_{name}' AS cut, {percent} * last_rank AS wanted_hundredths)"
         for name, percent in percentiles.items()
     )
-    return (
-        bands.selectExpr("*", f"inline(array({cuts}))")
-        .where(_is_near("band_first_rank", "band_size"))
-        .drop("band_size", "last_rank")
-    )
-
+    return ranked.selectExpr("*", f"inline(array({cuts}))").where(IS_NEAR)
 
-def _is_near(first_rank: str, size: str) -> str:
-    """Whether a run of ranks comes closer than one rank to the wanted one.
 
-    Ranks are compared in whole hundredths, so that no float error can pick a wrong neighbour.
-    """
-    before, after = f"100 * ({first_rank} - 1)", f"100 * ({first_rank} + {size})"
-    return f"{before} < wanted_hundredths AND wanted_hundredths < {after}"
+def _near_cuts_by_band(
+    histogram: DataFrame, series: Sequence[str], percentiles: Mapping[str, int]
+) -> DataFrame:
+    """The same in two steps: first the bands near each cut, then the values within those bands."""
+    band = [*series, "band"]
+    banded = derive(histogram, band=BAND)
+    bands = _near_cuts(summarize(banded, band, size="sum(size)"), series, "band", percentiles)
+    wanted = bands.selectExpr(*band, "cut", "wanted_hundredths", "first_rank AS band_first_rank")
+    within_band = f"PARTITION BY {', '.join(band)}, cut ORDER BY value"
+    first_rank = f"band_first_rank + sum(size) OVER ({within_band}) - size"
+    return derive(banded.join(wanted, band), first_rank=first_rank).where(IS_NEAR)

@@ -47,6 +47,7 @@ def number_rows(
     A range sort cuts the table into even slices wherever the groups begin and end. Rows are counted
     inside their slice, and a running total over the slices' counts says where each one starts.
     Slice borders come from a sample, so the sorted rows are written before they are read twice.
+    Rows that tie on the whole of `order` stay in one slice, so it should tell all rows apart.
     """
     sliced = materialize(
         derive(

@@ -15,15 +15,19 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all inputs of a plan together fit `spark.sql.autoBroadcastJoinThreshold`."""
+    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if all its inputs fit `spark.sql.autoBroadcastJoinThreshold`.
+    """Mark a lookup for broadcast if its inputs are small, and leave it to Spark otherwise.
 
     Spark estimates a join's size as the product of its sides. It would thus take a lookup that was
     itself joined for huge, and broadcast or shuffle the large table instead. Only pass tables that
     are no larger than a small multiple of their inputs.
     """
-    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(lookup) if input_bytes(lookup) <= limit else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:

@@ -28,6 +28,10 @@ from hoopmart.sources.filesystem import Folder
 # finer formula such as a month. Rows are rebalanced for a formula, so that each folder gets a few
 # full-sized files instead of a sliver from every task. Readers see only the table's own columns.
 Partitioning = Mapping[str, str]
+FLAT: Partitioning = {}
+
+# How Spark spells null in a folder's name.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -68,6 +72,7 @@ class Store:
         return iter(self._tables)
 
     def read(self, name: str) -> DataFrame:
+        """A table as it is now; later changes do not affect the DataFrame."""
         if name not in self:
             raise LookupError(f"{self.root.path} holds no table {name!r}")
         return self._scan(name, self._tables[name])
@@ -77,22 +82,18 @@ class Store:
         for name in names:
             self._tables.pop(name, None)
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: Partitioning | None = None):
+    def overwrite(self, name: str, rows: DataFrame, partition_by: Partitioning = FLAT) -> None:
         """Make `rows` the whole content of a table."""
-        self._tables[name] = self._write(name, rows, partition_by or {})
+        self._tables[name] = self._write(name, rows, partition_by)
 
-    def append(self, name: str, rows: DataFrame, partition_by: Partitioning | None = None):
+    def append(self, name: str, rows: DataFrame, partition_by: Partitioning = FLAT) -> None:
         """Add rows to a table, creating it if it is missing."""
         added = self._write(name, rows, self._layout(name, rows, partition_by))
         kept = self._tables[name].folders if name in self else []
         self._tables[name] = replace(added, folders=kept + added.folders)
 
     def upsert(
-        self,
-        name: str,
-        batch: DataFrame,
-        key: Sequence[str],
-        partition_by: Partitioning | None = None,
+        self, name: str, batch: DataFrame, key: Sequence[str], partition_by: Partitioning = FLAT
     ) -> UpsertCounts:
         """Remove the stored rows whose key is in the batch, and add all rows of the batch.
 
@@ -137,12 +138,10 @@ class Store:
         }
         return [self.root / load for load in self.root.find("tables/*/load=*") if load not in used]
 
-    def _layout(
-        self, name: str, rows: DataFrame, partition_by: Partitioning | None
-    ) -> Partitioning:
+    def _layout(self, name: str, rows: DataFrame, partition_by: Partitioning) -> Partitioning:
         """The partitioning for more rows of a table, which must have the table's columns."""
         if name not in self:
-            return partition_by or {}
+            return partition_by
         table = self._tables[name]
         stored = StructType.fromJson(table.schema)
         expected = {column: stored[column].dataType.simpleString() for column in table.columns}
@@ -171,6 +170,14 @@ class Store:
         """How many rows with one of `keys` each folder holds; one small entry per folder."""
         if not table.folders:
             return {}
-        folder = "regexp_extract(_metadata.file_path, '.*/(tables/[^/]+/load=.*)/') AS _folder"
-        matches = self._scan(name, table, folder).join(keys, keys.columns, "left_semi")
-        return {unquote(path): rows for path, rows in matches.groupBy("_folder").count().collect()}
+        levels = ["load", *table.partition_by]
+        values = ", ".join(f"coalesce(string({level}), '{NULL_PARTITION}')" for level in levels)
+        placed = self._scan(name, table, f"struct({', '.join(levels)}) AS _levels")
+        matches = placed.join(keys, keys.columns, "left_semi").select("_levels.*")
+        found = matches.groupBy(levels).count().selectExpr(f"array({values})", "count").collect()
+        folders = {_level_values(folder): folder for folder in table.folders}
+        return {folders[tuple(place)]: rows for place, rows in found}
+
+
+def _level_values(folder: str) -> tuple[str, ...]:
+    return tuple(unquote(part.partition("=")[2]) for part in folder.split("/") if "=" in part)

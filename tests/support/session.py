@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.session import session_builder
 
+# Makes the library and Spark choose the plans that they would choose for large data.
+NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def local_session(scratch: Path) -> SparkSession:
     # The tests spend their time planning small queries, where the quick compiler alone is faster.

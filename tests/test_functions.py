@@ -1,7 +1,9 @@
 """Column functions on hand-computed cases."""
 
 import hashlib
-from datetime import date
+import random
+from contextlib import suppress
+from datetime import date, datetime
 
 import pytest
 
@@ -48,6 +50,42 @@ def test_dates(any_mode):
     assert_maps(any_mode, parse_date("t"), "t string", cases | {"Feb 29,2020": date(2020, 2, 29)})
 
 
+def mangled(originals: list[str], count: int = 3000) -> list[str]:
+    """Texts with random characters inserted, replaced or removed; made up for the test."""
+    chance, texts = random.Random(6), set()
+    while len(texts) < count:
+        text = chance.choice(originals)
+        for _ in range(chance.randint(1, 2)):
+            at, new = chance.randint(0, len(text)), chance.choice(["", *"0123456789:., -+eAYn\n٣"])
+            text = text[:at] + new + text[at + chance.randint(0, 1) :]
+        texts.add(text)
+    return sorted(texts)
+
+
+def test_mangled_minutes_are_read_as_in_plain_python(spark):
+    def minutes(text: str) -> float:
+        parts = text.split(":")
+        if text.isascii() and len(parts) == 2 and all(part.isdigit() for part in parts):
+            return int(parts[0]) + int(parts[1]) / 60
+        return float(text) if text.isascii() and text.replace(".", "", 1).isdigit() else 0
+
+    cases = {text: minutes(text) for text in mangled(["34:30", "7:05", "25.5", "8"])}
+    assert_maps(spark, parse_minutes("t"), "t string", cases)
+
+
+def test_mangled_dates_are_read_as_in_plain_python(spark):
+    def day(text: str) -> date | None:
+        text = text.strip(" ")
+        with suppress(ValueError):
+            if text.isascii() and text.count(" ") == 1 and "\n" not in text:
+                return datetime.strptime(text, "%b %d,%Y").date()
+        return None
+
+    cases = {text: day(text) for text in mangled(["Mar 4,2019", "Feb 29,2024", "Jul 31,1582"])}
+    assert len(set(cases.values())) > 100
+    assert_maps(spark, parse_date("t"), "t string", cases)
+
+
 def test_a_season_starts_on_the_first_of_october(spark):
     assert_maps(spark, season_of("d"), "d date", {date(1999, 9, 30): 1998, date(1999, 10, 1): 1999})
     assert_maps(spark, season_label("year"), "year int", {1998: "1998-99", 1999: "1999-00"})

@@ -31,7 +31,7 @@ from hoopmart.operators.ranking import (
 )
 from hoopmart.operators.regression import grouped_least_squares
 from tests.support.league import frame, values
-from tests.support.session import settings
+from tests.support.session import plan_of, settings
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 ERAS = "name string, code string, since int, until int"
@@ -132,12 +132,14 @@ def test_the_least_of_the_most_frequent_combinations_is_the_mode(spark):
     assert values(modes) == [(None, "c", "c", 1), (1, "a", "z", 2)]
 
 
-def test_percentiles_equal_numpys(spark):
+@pytest.mark.parametrize("small_bytes", ["10MB", "-1"], ids=["directly", "by band"])
+def test_percentiles_equal_numpys(spark, small_bytes):
     chance = np.random.default_rng(1)
     groups = {
         "by hand": [1, 2, 4, 9],
         "single": [-3.5],
         "ties": chance.integers(-2, 3, 500),
+        "float twins": [0.1 + 0.2, 0.3] * 2,
         "continuous": chance.normal(0, 100, 2000),
         "one band": 1000 + chance.random(300) / 1e4,
         "extremes": [-1e300, -1e-300, -0.0, 0.0, 1e-300, 1e300],
@@ -145,18 +147,21 @@ def test_percentiles_equal_numpys(spark):
     rows = [(name, float(x)) for name, xs in groups.items() for x in xs]
     rows += [("ties", None), ("only nulls", None), (None, 1.0)]
     percents = [0, 5, 25, 50, 90, 100]
-    result = group_percentiles(
-        frame(spark, "g string, x double", rows),
-        ["g"],
-        {"x": "x", "negated": "-x"},
-        {f"p{percent}": percent for percent in percents},
-    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": small_bytes}):
+        result = group_percentiles(
+            frame(spark, "g string, x double", rows),
+            ["g"],
+            {"x": "x", "negated": "-x"},
+            {f"p{percent}": percent for percent in percents},
+        )
+    assert ("band#" in plan_of(result)) == (small_bytes == "-1")
     cuts = {name: found for name, *found in result.collect()}
     assert cuts.keys() == groups.keys()
     assert cuts["by hand"][2:5] == pytest.approx([1.75, 3, 7.5])
     for name, xs in groups.items():
         expected = [*np.percentile(xs, percents), *np.percentile(np.negative(xs), percents)]
         assert cuts[name] == pytest.approx(expected, rel=1e-13), name
+        assert cuts[name][:6] == sorted(cuts[name][:6])
 
 
 @pytest.fixture(scope="module")

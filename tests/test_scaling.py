@@ -13,9 +13,8 @@ from hoopmart.models.tables import open_tables
 from hoopmart.operators.lineage import materialize, shared_folder
 from hoopmart.operators.sizing import spread_if_small
 from tests.support.league import tables_of, team
-from tests.support.session import plan_of, settings
+from tests.support.session import NOTHING_IS_SMALL, plan_of, settings
 
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": -1}
 EVERY_SKEW_COUNTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1024,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1024,
@@ -69,11 +68,12 @@ def test_percentiles_are_not_computed_for_analyses_without_tiers(spark, dirty_fo
 
 
 def test_percentiles_scan_their_rows_once(spark, warehouse):
-    thresholds = open_tables(spark, warehouse).derive("stg_season_thresholds")
-    baselines = queries.league_baselines(spark, warehouse, season=2024)
-    for rows, telltale_column in [(thresholds, "usg_percent"), (baselines, "usage_pct")]:
-        rows.collect()
-        assert len(re.findall(f"FileScan[^\n]*{telltale_column}", plan_of(rows))) == 1
+    with settings(spark, NOTHING_IS_SMALL):
+        thresholds = open_tables(spark, warehouse).derive("stg_season_thresholds")
+        baselines = queries.league_baselines(spark, warehouse, season=2024)
+        for rows, telltale_column in [(thresholds, "usg_percent"), (baselines, "usage_pct")]:
+            rows.collect()
+            assert len(re.findall(f"FileScan[^\n]*{telltale_column}", plan_of(rows))) == 1
 
 
 def test_choosing_a_season_prunes_stored_partitions(spark, warehouse):

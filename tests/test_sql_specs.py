@@ -6,6 +6,7 @@ from hoopmart import sql_specs
 from hoopmart.cli import QUERIES
 from hoopmart.models.catalog import MODELS
 from tests.support.compare import assert_same_rows, duckdb_over
+from tests.support.session import NOTHING_IS_SMALL, settings
 
 STATED = sorted(set(QUERIES) & set(sql_specs.statements()))
 
@@ -22,9 +23,11 @@ def test_query_on_a_published_warehouse(spark, warehouse, dirty_sql, name):
 
 
 @pytest.mark.parametrize("name", [name for name in STATED if name.startswith("fct_")])
-def test_fact_derived_straight_from_raw_tables(spark, samples, name):
+def test_fact_derived_from_raw_tables_by_the_plan_for_large_data(spark, samples, name):
     folder = str(samples / "sf0.01")
-    assert_same_rows(QUERIES[name](spark, folder), duckdb_over(folder).sql(sql_specs.spec(name)))
+    expected = duckdb_over(folder).sql(sql_specs.spec(name))
+    with settings(spark, NOTHING_IS_SMALL):
+        assert_same_rows(QUERIES[name](spark, folder), expected)
 
 
 def test_only_estimates_and_fitted_models_lack_a_statement():
