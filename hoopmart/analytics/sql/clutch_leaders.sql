@@ -7,7 +7,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT season_start_year,
-    (row_number() OVER (PARTITION BY season_start_year ORDER BY clutch_makes DESC, player_name NULLS LAST))::INT AS place,
+    (row_number() OVER (
+        PARTITION BY season_start_year ORDER BY clutch_makes DESC, player_name NULLS LAST))::INT AS place,
     * EXCLUDE (season_start_year)
 FROM totals
 WHERE clutch_attempts >= 15

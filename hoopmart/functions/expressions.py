@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A column, or Spark SQL text such as "points" or "home_points - visitor_points".
-# Text is for formulas written in code; values that come from a user go through `F.lit`.
+# Text is for formulas written in code; values from a user are passed as literals.
 Expression = Column | str
 
 

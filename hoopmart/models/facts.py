@@ -137,11 +137,7 @@ def fct_quarter_scoring(line_scores: DataFrame, games: DataFrame, teams: DataFra
         prefix="opponent_",
     )
     dates = broadcast_if_small(games.select("game_id", "game_date", "season_start_year"))
-    dated = derive(
-        paired.join(dates, "game_id"),
-        opponent_key="opponent_team_key",
-        **_time_keys(),
-    )
+    dated = derive(paired.join(dates, "game_id"), opponent_key="opponent_team_key", **_time_keys())
     cells = ", ".join(f"'{name}', {own}, opponent_{own}" for name, own in PERIOD_COLUMNS.items())
     periods = dated.selectExpr(
         "*",

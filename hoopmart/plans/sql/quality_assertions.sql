@@ -15,10 +15,13 @@ WITH null_counts(table_name, column_name, failures) AS (
     UNION ALL SELECT 'stg_team_game_basic_stats', 'team', count(*) - count(team) FROM stg_team_game_basic_stats
     UNION ALL SELECT 'stg_team_game_adv_stats', 'game_id', count(*) - count(game_id) FROM stg_team_game_adv_stats
     UNION ALL SELECT 'stg_team_game_adv_stats', 'team', count(*) - count(team) FROM stg_team_game_adv_stats
-    UNION ALL SELECT 'stg_player_game_basic_stats', 'game_id', count(*) - count(game_id) FROM stg_player_game_basic_stats
-    UNION ALL SELECT 'stg_player_game_basic_stats', 'player_id', count(*) - count(player_id) FROM stg_player_game_basic_stats
+    UNION ALL SELECT 'stg_player_game_basic_stats', 'game_id', count(*) - count(game_id)
+        FROM stg_player_game_basic_stats
+    UNION ALL SELECT 'stg_player_game_basic_stats', 'player_id', count(*) - count(player_id)
+        FROM stg_player_game_basic_stats
     UNION ALL SELECT 'stg_player_game_adv_stats', 'game_id', count(*) - count(game_id) FROM stg_player_game_adv_stats
-    UNION ALL SELECT 'stg_player_game_adv_stats', 'player_id', count(*) - count(player_id) FROM stg_player_game_adv_stats
+    UNION ALL SELECT 'stg_player_game_adv_stats', 'player_id', count(*) - count(player_id)
+        FROM stg_player_game_adv_stats
     UNION ALL SELECT 'stg_player_season_tiers', 'game_id', count(*) - count(game_id) FROM stg_player_season_tiers
     UNION ALL SELECT 'stg_player_season_tiers', 'player_id', count(*) - count(player_id) FROM stg_player_season_tiers
     UNION ALL SELECT 'int_player_performance', 'game_id', count(*) - count(game_id) FROM int_player_performance
@@ -28,8 +31,10 @@ WITH null_counts(table_name, column_name, failures) AS (
     UNION ALL SELECT 'int_games_enriched', 'game_id', count(*) - count(game_id) FROM int_games_enriched
     UNION ALL SELECT 'player_shot_charts', 'id', count(*) - count(id) FROM player_shot_charts
     UNION ALL SELECT 'int_player_shots_enriched', 'shot_id', count(*) - count(shot_id) FROM int_player_shots_enriched
-    UNION ALL SELECT 'int_player_shots_enriched', 'player_id', count(*) - count(player_id) FROM int_player_shots_enriched
-    UNION ALL SELECT 'int_player_shots_enriched', 'shot_source', count(*) - count(shot_source) FROM int_player_shots_enriched
+    UNION ALL SELECT 'int_player_shots_enriched', 'player_id', count(*) - count(player_id)
+        FROM int_player_shots_enriched
+    UNION ALL SELECT 'int_player_shots_enriched', 'shot_source', count(*) - count(shot_source)
+        FROM int_player_shots_enriched
 ), results AS (
     SELECT table_name, 'not_null' AS check_name, column_name, failures FROM null_counts
     UNION ALL SELECT 'games', 'unique', 'game_id', count(game_id)

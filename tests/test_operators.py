@@ -42,6 +42,7 @@ def test_optional_parameters_are_values_not_sql(spark):
     rows = frame(spark, "name string, n int", [("O'Neil", 1), ("x", 2), (None, 3)])
     assert values(matching(rows, name=None), "n") == [1, 2, 3]
     assert values(matching(rows, name="O'Neil"), "n") == [1]
+    # A made-up injection attempt.
     assert values(matching(rows, name="' OR true --"), "n") == []
     assert values(matching(rows, name=["x", "y"], n=2), "n") == [2]
     assert values(matching(rows, name=[]), "n") == []
