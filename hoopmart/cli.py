@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.analytics import queries as analytics_queries
 from hoopmart.learning import queries as learning_queries
 from hoopmart.models import queries as model_queries
-from hoopmart.models.catalog import LAYERS, MODELS, select_models
+from hoopmart.models.catalog import LAYERS, LOOKBACK_DAYS, MODELS, select_models
 from hoopmart.models.tables import open_tables
 from hoopmart.plans import queries as job_queries
 from hoopmart.plans import summaries
-from hoopmart.plans.incremental import AUDITED_FACTS, LOOKBACK_DAYS, audit_drift
+from hoopmart.plans.incremental import AUDITED_FACTS, audit_drift
 from hoopmart.plans.refresh import build, extract_sources, load_lookups, refresh
 from hoopmart.session import session_builder
 from hoopmart.sources.origins import DatabaseOrigin, Origin, open_origin

@@ -16,6 +16,9 @@ from hoopmart.sources.store import Partitioning
 LAYER_PREFIXES = {"stg": "staging", "int": "intermediate", "dim": "dimension", "fct": "fact"}
 SHARED_LAYER = "shared"
 
+# An incremental load reaches back this far from a fact's latest game.
+LOOKBACK_DAYS = 30
+
 # Analyses ask for one season at a time, and an incremental load touches the last few months.
 BY_SEASON = {"season_start_year": "season_start_year"}
 BY_MONTH = {"season_key": "season_key", "game_month": "trunc(game_date, 'month')"}

@@ -11,10 +11,10 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from hoopmart.models.catalog import LAYERS, MODELS, Model, select_models
+from hoopmart.models.catalog import LAYERS, LOOKBACK_DAYS, MODELS, Model, select_models
 from hoopmart.models.tables import Tables
 from hoopmart.plans.concurrency import run_concurrently
-from hoopmart.plans.incremental import LOOKBACK_DAYS, FactLoad, load_fact
+from hoopmart.plans.incremental import FactLoad, load_fact
 from hoopmart.plans.quality import ASSERTIONS, CheckResult, check_table
 from hoopmart.sources.origins import FolderOrigin, Origin, open_origin
 from hoopmart.sources.schemas import LOOKUP_SCHEMAS, SOURCE_SCHEMAS

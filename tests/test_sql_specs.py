@@ -1,5 +1,6 @@
 """Every query with a SQL statement gives that statement's rows, on deliberately dirty tables."""
 
+import pyarrow as pa
 import pytest
 
 from hoopmart import sql_specs
@@ -30,6 +31,24 @@ def test_fact_derived_from_raw_tables_by_the_plan_for_large_data(spark, samples,
         assert_same_rows(QUERIES[name](spark, folder), expected)
 
 
+@pytest.mark.parametrize(
+    "other",
+    [
+        {"k": ["a", "b", "b"], "x": [1.0, 2.0, 2.0]},
+        {"k": ["a", "a", "b"], "x": [1.0, 1.0, 2.000001]},
+        {"k": ["a", "a", "b"], "x": [1.0, 1.0, None]},
+        {"k": ["a", "a", None], "x": [1.0, 1.0, 2.0]},
+        {"k": ["a", "a", "b"], "x": [1, 1, 2]},
+    ],
+    ids=["repeats", "value", "null number", "null text", "type"],
+)
+def test_the_comparison_itself_notices_a_difference(other):
+    rows = pa.table({"k": ["a", "a", "b"], "x": [1.0, 1.0, 2.0]})
+    assert_same_rows(rows, rows.take([2, 1, 0]))
+    with pytest.raises(AssertionError):
+        assert_same_rows(rows, pa.table(other))
+
+
 def test_only_estimates_and_fitted_models_lack_a_statement():
     unstated = set(QUERIES) - set(STATED)
     assert all("approx" in name or "learning" in QUERIES[name].__module__ for name in unstated)
