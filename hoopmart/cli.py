@@ -105,7 +105,9 @@ def _audit(spark: SparkSession, arguments: Arguments) -> None:
 
 def _reports(spark: SparkSession, arguments: Arguments) -> None:
     """Store the standing reports as extracts."""
-    sizes = job_queries.publish_report_extracts(spark, arguments.warehouse, arguments.destination)
+    sizes = job_queries.publish_report_extracts(
+        spark, arguments.warehouse, arguments.destination, arguments.database
+    )
     sizes.show(truncate=False)
 
 
@@ -213,11 +215,14 @@ def _parser() -> argparse.ArgumentParser:
     command("audit", _audit, result).add_argument(
         "--facts", nargs="+", default=AUDITED_FACTS, choices=select_models("fact")
     )
-    command("reports", _reports).add_argument("--destination", required=True)
     command("sql", _sql, result).add_argument("statement")
     command("compact", _compact).add_argument("tables", nargs="+")
     command("folders", _folders).add_argument("--unused", action="store_true")
 
+    reports = command("reports", _reports)
+    reports.add_argument("--destination", required=True, help="the extracts' own folder")
+    reports.add_argument("--database", help="a catalog database to keep one view per report in")
+
     query = command("query", _query, result)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("--set", type=_option, action="append", default=[], metavar="OPTION=VALUE")

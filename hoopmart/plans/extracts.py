@@ -18,3 +18,21 @@ def publish_reports(tables: Tables, extracts: Store) -> None:
     steps = {report.__name__: partial(store_report, report) for report in REPORTS}
     run_concurrently(extracts.spark, steps)
     extracts.publish()
+
+
+def register_extracts(extracts: Store, database: str) -> None:
+    """Point one catalog view per report at its newest extract.
+
+    An extract's folder changes with every publication. With a shared metastore, these views give
+    reporting tools names that stay the same.
+    """
+    extracts.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    for report in REPORTS:
+        [folder] = extracts.locations(report.__name__)
+        view = f"{_quoted(database)}.{report.__name__}"
+        rows = f"SELECT * FROM parquet.{_quoted(folder)}"
+        extracts.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

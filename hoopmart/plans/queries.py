@@ -10,7 +10,7 @@ from hoopmart.models.catalog import select_models
 from hoopmart.models.tables import open_tables
 from hoopmart.operators.lineage import scratch_folder
 from hoopmart.plans import summaries
-from hoopmart.plans.extracts import publish_reports
+from hoopmart.plans.extracts import publish_reports, register_extracts
 from hoopmart.plans.quality import run_assertions
 from hoopmart.plans.refresh import build, extract_sources, refresh
 from hoopmart.sources.store import Store
@@ -66,12 +66,15 @@ def quality_assertions(spark: SparkSession, location: str) -> DataFrame:
 
 
 def publish_report_extracts(
-    spark: SparkSession, location: str, destination: str | None = None
+    spark: SparkSession, location: str, destination: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Store the eleven standing reports, and give the size of each extract as read back.
 
     For a folder of raw tables, the tables that the reports read are published as a rehearsal first.
+    With `database`, the extracts also get stable names in Spark's catalog.
     """
+    if database and not destination:
+        raise ValueError("Extracts that are registered in a database need a lasting destination")
     tables = open_tables(spark, location)
     if tables.warehouse is None:
         warehouse = scratch_folder(spark, "warehouse")
@@ -79,4 +82,6 @@ def publish_report_extracts(
         tables = open_tables(spark, warehouse)
     extracts = Store(spark, destination or scratch_folder(spark, "extracts"))
     publish_reports(tables, extracts)
+    if database:
+        register_extracts(extracts, database)
     return summaries.report_extracts(extracts)

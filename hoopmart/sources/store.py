@@ -127,7 +127,8 @@ class Store:
 
     def locations(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for tools that read files directly."""
-        return [self.root / folder for folder in self._tables[name].folders]
+        root = self.root.uri()
+        return [f"{root}/{folder}" for folder in self._tables[name].folders]
 
     def unused_folders(self) -> list[str]:
         """Load folders that this release does not use: replaced, abandoned or unpublished."""
@@ -136,7 +137,8 @@ class Store:
             for table in self._tables.values()
             for folder in table.folders
         }
-        return [self.root / load for load in self.root.find("tables/*/load=*") if load not in used]
+        root = self.root.uri()
+        return [f"{root}/{load}" for load in self.root.find("tables/*/load=*") if load not in used]
 
     def _layout(self, name: str, rows: DataFrame, partition_by: Partitioning) -> Partitioning:
         """The partitioning for more rows of a table, which must have the table's columns."""

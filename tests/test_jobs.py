@@ -142,12 +142,16 @@ def test_extracts_hold_the_reports_and_leave_the_warehouse_alone(
 ):
     release = Store(spark, warehouse).release_number
     for _ in range(2):
-        summary = jobs.publish_report_extracts(spark, warehouse, str(tmp_path))
+        summary = jobs.publish_report_extracts(spark, warehouse, str(tmp_path), "reporting")
     assert_same_rows(summary, dirty_sql(sql_specs.spec("publish_report_extracts")))
     extract = Store(spark, tmp_path).read("report_top_scorers")
     assert_same_rows(extract, report_top_scorers(spark, warehouse))
     assert Store(spark, warehouse).release_number == release
 
+    by_name = spark.newSession().table("reporting.report_top_scorers")
+    assert_same_rows(by_name, extract)
+    assert by_name.inputFiles() == extract.inputFiles()
+
 
 def test_a_warehouse_stores_its_tables_but_not_its_views(spark, warehouse):
     tables = open_tables(spark, warehouse)
