@@ -1,41 +1,96 @@
-"""Intermediate results in the cluster's shared checkpoint folder, which outlives any executor."""
+"""Intermediate results in the cluster's shared checkpoint folder, which outlives any executor.
 
-import tempfile
-from pathlib import Path
+Writing a table cuts lineage as `DataFrame.checkpoint` does, but the result is compressed, can be
+read by column, and has a true size. A checkpoint keeps the estimate of the plan that made it, which
+misleads broadcasts and grows without bound in a loop of joins.
+
+Every such table has an owner. A computation keeps its working tables in a `Scratch` of its own.
+The tables that a returned DataFrame still reads belong to the caller's `scratch_scope` or, outside
+any, to the application.
+"""
+
+import os
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.sources.filesystem import Folder
+from hoopmart.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_FOLDER_VARIABLE = "HOOPMART_LOCAL_SCRATCH"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by the session. Only a local session may fall back to a temporary one."""
+    """The folder named by the session, which a cluster must set.
+
+    A local session without one uses `HOOPMART_LOCAL_SCRATCH`, or else its SQL warehouse folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    return Path(tempfile.gettempdir()).as_uri()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder inside the shared one. It goes away when the application ends."""
-    return Folder(spark, shared_folder(spark)).create_temporary(f"hoopmart-{purpose}")
+    return TemporaryFolder(spark, shared_folder(spark), f"hoopmart-{purpose}").path
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-    """Compute `rows` now, once, and continue from a written table.
+class Scratch:
+    """Owns the tables written through it, and removes them when its `with` block ends."""
 
-    This cuts lineage as `DataFrame.checkpoint` does, but the result is compressed, can be read by
-    column, and has a true size. A checkpoint keeps the estimate of the plan that made it, which
-    misleads broadcasts and grows without bound in a loop of joins.
-    """
-    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    if partition_by is None:
-        rows.write.parquet(path)
-    else:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        for table in list(self._folders):
+            self.release(table)
+
+    def write(
+        self, rows: DataFrame, partition_by: str | None = None, replacing: DataFrame | None = None
+    ) -> DataFrame:
+        """Compute `rows` now, once, and continue from a table. Then release `replacing`."""
+        folder = TemporaryFolder(self._spark, shared_folder(self._spark), "hoopmart-table")
+        if partition_by is None:
+            rows.write.parquet(folder / "rows")
+        else:
+            balanced = rows.hint("rebalance", partition_by)
+            balanced.write.partitionBy(partition_by).parquet(folder / "rows")
+        table = rows.sparkSession.read.schema(rows.schema).parquet(folder / "rows")
+        self._folders[table] = folder
+        if replacing is not None:
+            self.release(replacing)
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Remove a table that `write` returned. Nothing may read it afterwards."""
+        self._folders.pop(table).remove()
+
+
+_scope: ContextVar[Scratch | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables behind all queries that were built in it."""
+    with Scratch(spark) as scratch:
+        token = _scope.set(scratch)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `rows` now, once, into a table that lasts as long as the caller's scope."""
+    owner = _scope.get() or Scratch(rows.sparkSession)
+    return owner.write(rows, partition_by)

@@ -39,24 +39,21 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears complete or not at all, and refuse to replace one."""
+    def create(self, name: str, content: bytes) -> None:
+        """Create a file that appears complete or not at all, and refuse to replace one.
+
+        Only where a rename refuses to overwrite, as on HDFS, does this also hold for two writers
+        that create the file in the same instant.
+        """
         draft = self._hadoop_path(self / f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._hadoop_path(self / name)):
             raise FileExistsError(self / name)
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a uniquely named subfolder that is removed again when the application ends."""
-        path = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._hadoop_path(path))
-        self._files.deleteOnExit(self._hadoop_path(path))
-        return path
-
     def _glob(self, pattern: str):
         return self._files.globStatus(self._hadoop_path(self / pattern)) or []
 
@@ -64,3 +61,16 @@ class Folder:
     def _name(status, pattern: str) -> str:
         depth = len(pattern.split("/"))
         return "/".join(status.getPath().toString().split("/")[-depth:])
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._hadoop_path(self.path))
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
+    def remove(self) -> None:
+        self._files.delete(self._hadoop_path(self.path), True)
+        self._files.cancelDeleteOnExit(self._hadoop_path(self.path))

@@ -122,7 +122,7 @@ class Store:
         number = self.release_number + 1
         tables = {name: asdict(table) for name, table in sorted(self._tables.items())}
         release = {"number": number, "notes": self.notes, "tables": tables}
-        self.root.create_text(f"releases/{number:010d}.json", json.dumps(release))
+        self.root.create(f"releases/{number:010d}.json", json.dumps(release).encode())
         self.release_number = number
 
     def locations(self, name: str) -> list[str]:
