@@ -2,28 +2,46 @@
 
 The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic),
 `benchmark` (item_id, text), `pages` (page_id, url) and `conversations` (conv_id, turn, role, text).
+The queries that learn keep a fold of the documents out of training and mark it `held_out`, so that
+their accuracy can be read off their results.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.llm import packing, simhash
+from hoopmart.llm import decontamination, packing, pii, quality, simhash
+from hoopmart.llm.boilerplate import remove_frequent_lines
+from hoopmart.llm.chat import rotate_perspectives
+from hoopmart.llm.language import fit_languages
+from hoopmart.llm.lattice import Vocabulary
+from hoopmart.llm.text_statistics import is_short_or_repetitive, text_statistics
 from hoopmart.llm.tokenizing import tokenizer_file
+from hoopmart.llm.toxicity import fit_toxicity
+from hoopmart.llm.url_filter import ALLOW, BLOCK, judge_urls
+from hoopmart.operators.generation import inline_table
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+LANGUAGE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+URL_RULES = (
+    {"host": "com", "path": "/", "verdict": ALLOW},
+    {"host": "example.com", "path": "/en/", "verdict": BLOCK},
+    {"host": "www.example.com", "path": "/en/", "verdict": ALLOW},
+    {"host": "net", "path": "/es/", "verdict": BLOCK},
+    {"host": "net", "path": "/fr/", "verdict": BLOCK},
+)
 
 
-def checksummed_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The documents' pieces before they are placed, with `ids` and their checksum `ids_crc32`."""
-    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_folder)
-    pieces = packing.cut_pieces(documents, tokenizer, END_OF_DOCUMENT_ID)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, the verdict at 0.5, and its toxic passages."""
+    documents = read_table(spark, folder, "documents")
+    held_out = _in_fold(0, of=5)
+    model = fit_toxicity(documents, _training_labels(spark, folder, "toxic", held_out))
+    assessed = documents.select("doc_id", held_out, model.assess(F.col("text")).alias("found"))
+    predicted = _reaches(F.col("found.score"), 0.5)
+    return assessed.select("doc_id", "held_out", "found.score", predicted, "found.passages")
 
 
 def packed_pieces(
@@ -34,7 +52,116 @@ def packed_pieces(
     return packing.place_pieces(pieces.drop("ids")).select(*PIECE_COLUMNS)
 
 
+def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation rendered once per participant, with the spans that carry the loss."""
+    return rotate_perspectives(read_table(spark, folder, "conversations"))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's counts, and whether it is long, varied and its own enough to be kept."""
+    documents = read_table(spark, folder, "documents")
+    counted = documents.select("doc_id", "text", "source", text_statistics(F.col("text")).alias("n"))
+    base_failed = is_short_or_repetitive(F.col("n"))
+    return remove_frequent_lines(counted).select(
+        "doc_id",
+        "n.*",
+        base_failed.alias("base_failed"),
+        (~base_failed & ~F.col("depleted")).alias("kept"),
+        "n_removed_lines",
+    )
+
+
+def language_predictions(
+    spark: SparkSession, folder: str, tokenizer_folder: str | None = None
+) -> DataFrame:
+    """Each document's likeliest language and its probability; `und` for texts without letters."""
+    documents = read_table(spark, folder, "documents")
+    held_out = _in_fold(0, of=5)
+    vocabulary = Vocabulary.from_rank_file(tokenizer_file(LANGUAGE_VOCABULARY, tokenizer_folder))
+    model = fit_languages(documents.where(~held_out), vocabulary)
+    identified = documents.select("doc_id", held_out, model.identify(F.col("text")).alias("found"))
+    return identified.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data as `kind:start:end`, with counts and a digest of the core kinds."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span.kind.isin(*kinds))
+
+    core = [recognizer.kind for recognizer in pii.CORE_RECOGNIZERS]
+    documents = read_table(spark, folder, "documents")
+    return documents.select("doc_id", pii.find_spans(F.col("text")).alias("found")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in core),
+        F.sha2(listed(of_kinds(*core)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's host and path, the longest of `URL_RULES` that fits, and the verdict."""
+    rules = inline_table(spark, URL_RULES, "host string, path string, verdict string")
+    judged = judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality from 0 to 1, and whether it reaches the pass mark of 0.7."""
+    score = quality_classifier(spark, folder).score(F.col("text")).alias("score")
+    scored = read_table(spark, folder, "documents").select("doc_id", _quality_fold(), score)
+    return scored.select("*", _reaches(F.col("score"), quality.PASS_MARK))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item with up to 10% edits, and the closest one."""
+    documents = read_table(spark, folder, "documents")
+    leaks = decontamination.find_leaks(documents, read_table(spark, folder, "benchmark"))
+    return decontamination.contamination(documents, leaks)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id within steps of four bits of it."""
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> quality.QualityClassifier:
+    """The classifier learned from a folder's quality labels and calibrated on all its documents."""
+    documents = read_table(spark, folder, "documents")
+    labels = _training_labels(spark, folder, "quality", _quality_fold())
+    present = labels.join(documents.select("doc_id"), "doc_id", "left_semi")
+    ranker = quality.fit_ranker(documents, quality.preferences_from_labels(present))
+    return quality.calibrate(ranker, documents)
+
+
+def checksummed_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The documents' pieces before they are placed, with `ids` and their checksum `ids_crc32`."""
+    tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_folder)
+    pieces = packing.cut_pieces(documents, tokenizer, END_OF_DOCUMENT_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
+
+
+def _quality_fold() -> Column:
+    return _in_fold(2, of=4)
+
+
+def _training_labels(spark: SparkSession, folder: str, label: str, held_out: Column) -> DataFrame:
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    return labels.select("doc_id", F.col(label).alias("label"))
+
+
+def _reaches(score: Column, mark: float) -> Column:
+    return (score >= mark).cast("int").alias("predicted")

@@ -49,10 +49,19 @@ class Tokens:
         distinct, counts = np.unique(pairs, return_counts=True)
         return distinct // width, distinct % width, counts
 
-    def distinct_sizes(self) -> np.ndarray:
-        """The number of different tokens of each text."""
-        texts, _, _ = self.counted_by(np.arange(len(self.sizes)))
-        return np.bincount(texts, minlength=len(self.sizes))
+    def in_repeated_window(self, width: int) -> np.ndarray:
+        """For each token, whether it lies in `width` consecutive ones that recur in its text."""
+        starts = np.flatnonzero(np.arange(len(self.ids)) + width <= self.offsets[1:][self.owners])
+        groups = self.owners[starts]
+        for position in range(width):
+            # Windows are told apart one token at a time, and those that are already unique leave.
+            keys = groups.astype(np.int64) * len(self.vocabulary) + self.ids[starts + position]
+            groups = pa.array(keys).dictionary_encode().indices.to_numpy()
+            recurs = np.bincount(groups)[groups] > 1
+            starts, groups = starts[recurs], groups[recurs]
+        covered = np.zeros(len(self.ids), bool)
+        covered[starts[:, None] + np.arange(width)] = True
+        return covered
 
 
 def words(texts: pa.Array) -> Tokens:

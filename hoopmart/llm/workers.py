@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from hoopmart.operators.lineage import scratch_folder
 from hoopmart.sources.filesystem import Folder
@@ -23,12 +25,14 @@ ARCHIVE = "hoopmart-modules.zip"
 def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """One value of the SQL type `returns` per text. `compute` sees null texts as empty ones."""
     _ship_library(SparkSession.active().sparkContext.applicationId)
+    result_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(result_type)
 
     def apply(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        return pa.concat_arrays([compute(texts[part]) for part in _slices(texts)])
+        return pa.concat_arrays([compute(texts[part]).cast(arrow_type) for part in _slices(texts)])
 
-    return F.arrow_udf(apply, returns)(text.cast("string"))
+    return F.arrow_udf(apply, result_type)(text.cast("string"))
 
 
 def map_batches(
