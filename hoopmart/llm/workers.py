@@ -30,7 +30,7 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], returns: st
 
     def apply(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        return pa.concat_arrays([compute(texts[part]).cast(arrow_type) for part in _slices(texts)])
+        return pa.concat_arrays([compute(texts[part]).cast(arrow_type) for part in slices(texts)])
 
     return F.arrow_udf(apply, result_type)(text.cast("string"))
 
@@ -50,13 +50,14 @@ def map_batches(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            for part in _slices(batch["text"]) if has_text else [slice(None)]:
+            for part in slices(batch["text"]) if has_text else [slice(None)]:
                 yield compute(batch[part])
 
     return rows.mapInArrow(apply, schema)
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive ranges of texts of at most `SLICE_BYTES` together, or of a single longer one."""
     before = np.cumulative_sum(
         pc.binary_length(texts).to_numpy(), dtype=np.int64, include_initial=True
     )
