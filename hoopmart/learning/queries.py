@@ -32,10 +32,10 @@ def team_elo_ratings(spark: SparkSession, location: str) -> DataFrame:
     return elo.team_elo_ratings(tables["conformed_games"])
 
 
-def shot_make_model(spark: SparkSession, location: str) -> DataFrame:
-    """The latest season's shots with their make probability and expected points."""
+def shot_make_model(spark: SparkSession, location: str, **options) -> DataFrame:
+    """The latest season's shots with make probability and expected points. Option: `heave_ft`."""
     tables = open_tables(spark, location)
-    return shot_quality.shot_make_model(tables["stg_player_shot_charts"])
+    return shot_quality.shot_make_model(tables["stg_player_shot_charts"], **options)
 
 
 def game_winner_model(spark: SparkSession, location: str) -> DataFrame:

@@ -15,14 +15,8 @@ from hoopmart.operators.lineage import materialize
 from hoopmart.operators.projection import derive
 
 ZONE = "shot_distance_zone"
-
-# What makes a situation, besides zone and value. Distances are capped, which keeps the number of
-# situations at a few hundred whatever the data holds.
-SITUATION_FEATURES = {
-    "feet": "least(greatest(distance_ft, 0), 40)",
-    "is_buzzer_beater": "(seconds_remaining_in_quarter <= 3) IS TRUE",
-}
-SITUATION = [ZONE, "shot_point_value", *SITUATION_FEATURES]
+SITUATION = [ZONE, "shot_point_value", "feet", "is_buzzer_beater"]
+BUZZER_SECONDS = 3
 
 # A situation starts from this many imaginary shots at its zone's accuracy.
 SITUATION_PRIOR_SHOTS = 200
@@ -30,13 +24,18 @@ SITUATION_PRIOR_SHOTS = 200
 SKILL_PRIOR_PRECISION = 40
 
 
-def shot_make_model(shots: DataFrame) -> DataFrame:
+def shot_make_model(shots: DataFrame, heave_ft: int = 40) -> DataFrame:
     """The latest season's shots with their make probability and expected points.
 
     An unseen situation falls back on its zone, an unseen zone on even odds, and an unseen shooter
-    counts as average. The latest season's outcomes are never used.
+    counts as average. The latest season's outcomes are never used. All shots from `heave_ft` or
+    beyond count as one distance, which bounds the broadcast table of situations.
     """
-    described = derive(shots.where("shot_point_value IS NOT NULL"), **SITUATION_FEATURES)
+    described = derive(
+        shots.where("shot_point_value IS NOT NULL"),
+        feet=F.least(F.greatest("distance_ft", F.lit(0)), F.lit(heave_ft)),
+        is_buzzer_beater=f"(seconds_remaining_in_quarter <= {BUZZER_SECONDS}) IS TRUE",
+    )
     counts = materialize(
         summarize(
             described,

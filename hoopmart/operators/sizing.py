@@ -1,13 +1,8 @@
-"""Choices that depend on how much data there is. Sizes come from file listings; no job is run."""
+"""The size check behind a broadcast. Sizes come from file listings; no job is run."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Spark reads a table of this size in very few tasks, although so much Parquet can hold a million
-# rows. Dealing the rows out then costs less than the idle cores do.
-SPREAD_BYTES = range(2**20, 16 * 2**20)
-SPREAD_TASKS = 16
-
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the files and other inputs that a plan reads."""
@@ -15,24 +10,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all inputs of a plan together fit `spark.sql.autoBroadcastJoinThreshold`."""
-    return input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if its inputs are small, and leave it to Spark otherwise.
+    """Mark a lookup for broadcast if its inputs together fit the session's broadcast threshold.
 
     Spark estimates a join's size as the product of its sides. It would thus take a lookup that was
     itself joined for huge, and broadcast or shuffle the large table instead. Only pass tables that
     are no larger than a small multiple of their inputs.
     """
-    return F.broadcast(lookup) if is_small(lookup) else lookup
-
-
-def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small table out by `keys`. A large one has enough splits and is left as it is."""
-    if input_bytes(rows) not in SPREAD_BYTES:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(min(cores, SPREAD_TASKS), *keys)
+    fits = input_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return F.broadcast(lookup) if fits else lookup

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hoopmart.operators.sizing import spread_if_small
 from hoopmart.sources.filesystem import Folder
 from hoopmart.sources.schemas import LOOKUP_SCHEMAS, ORIGIN_COLUMN_NAMES, RAW_SCHEMAS
 
@@ -15,9 +14,6 @@ from hoopmart.sources.schemas import LOOKUP_SCHEMAS, ORIGIN_COLUMN_NAMES, RAW_SC
 # and records ending in LF or CRLF. A malformed record fails the load instead of becoming nulls.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
 
-# Shots cost by far the most work per stored byte. These columns keep a player's game together.
-SPREAD_KEYS = {"player_shot_charts": ("date_text", "player_id")}
-
 # The column whose range is divided among parallel database connections.
 SPLIT_COLUMN = "created_at"
 
@@ -43,8 +39,7 @@ class FolderOrigin:
     def read(self, name: str) -> DataFrame:
         if name in LOOKUP_SCHEMAS and self.folder.exists(f"{name}.csv"):
             return self._read_csv(self.folder / f"{name}.csv", RAW_SCHEMAS[name])
-        rows = self._read_parquet(self.folder / f"{name}.parquet", RAW_SCHEMAS[name])
-        return spread_if_small(rows, *SPREAD_KEYS[name]) if name in SPREAD_KEYS else rows
+        return self._read_parquet(self.folder / f"{name}.parquet", RAW_SCHEMAS[name])
 
     def _read_parquet(self, path: str, schema: str) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(path)

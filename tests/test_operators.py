@@ -133,7 +133,7 @@ def test_the_least_of_the_most_frequent_combinations_is_the_mode(spark):
     assert values(modes) == [(None, "c", "c", 1), (1, "a", "z", 2)]
 
 
-@pytest.mark.parametrize("small_bytes", ["10MB", "-1"], ids=["directly", "by band"])
+@pytest.mark.parametrize("small_bytes", ["10MB", "-1"], ids=["broadcast", "shuffled"])
 def test_percentiles_equal_numpys(spark, small_bytes):
     chance = np.random.default_rng(1)
     groups = {
@@ -155,7 +155,7 @@ def test_percentiles_equal_numpys(spark, small_bytes):
             {"x": "x", "negated": "-x"},
             {f"p{percent}": percent for percent in percents},
         )
-    assert ("band#" in plan_of(result)) == (small_bytes == "-1")
+    assert "band#" in plan_of(result)
     cuts = {name: found for name, *found in result.collect()}
     assert cuts.keys() == groups.keys()
     assert cuts["by hand"][2:5] == pytest.approx([1.75, 3, 7.5])

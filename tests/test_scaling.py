@@ -11,7 +11,6 @@ from hoopmart.models.catalog import select_models
 from hoopmart.models.intermediate.games import with_team_codes
 from hoopmart.models.tables import open_tables
 from hoopmart.operators.lineage import materialize, shared_folder
-from hoopmart.operators.sizing import spread_if_small
 from tests.support.league import tables_of, team
 from tests.support.session import NOTHING_IS_SMALL, plan_of, settings
 
@@ -87,10 +86,9 @@ def test_top_lists_are_trimmed_before_the_shuffle(spark, warehouse):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_only_small_tables_are_spread(spark):
-    tiny, small, large = (spark.range(size // 8) for size in (1000, 4 * 2**20, 2**40))
-    assert spread_if_small(tiny, "id") is tiny and spread_if_small(large, "id") is large
-    assert "Exchange" in plan_of(spread_if_small(small, "id"))
+def test_staging_shots_takes_no_shuffle_at_any_size(spark, samples):
+    for scale in ("sf0.001", "sf0.1"):
+        assert "Exchange" not in plan_of(open_tables(spark, samples / scale)["stg_player_shot_charts"])
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
