@@ -12,5 +12,11 @@ WITH averaged AS (
         ROWS 9 PRECEDING)
 )
 SELECT season_start_year, team, game_number, game_id, game_date, opponent_team, game_result, points,
-    round(COLUMNS('_rating$|^pace$|^rolling_')::DECIMAL(30, 9), 1)::DOUBLE
+    round(offensive_rating::DECIMAL(30, 9), 1)::DOUBLE AS offensive_rating,
+    round(defensive_rating::DECIMAL(30, 9), 1)::DOUBLE AS defensive_rating,
+    round(net_rating::DECIMAL(30, 9), 1)::DOUBLE AS net_rating,
+    round(pace::DECIMAL(30, 9), 1)::DOUBLE AS pace,
+    round(rolling_net_rtg::DECIMAL(30, 9), 1)::DOUBLE AS rolling_net_rtg,
+    round(rolling_off::DECIMAL(30, 9), 1)::DOUBLE AS rolling_off,
+    round(rolling_def::DECIMAL(30, 9), 1)::DOUBLE AS rolling_def
 FROM averaged
