@@ -30,8 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds a benchmark item. Null and empty texts stay."""
-    leaks = decontamination.find_leaks(docs, queries.read_table(spark, sf_dir, "benchmark"))
-    return decontamination.drop_contaminated(docs, leaks)
+    return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

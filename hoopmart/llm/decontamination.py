@@ -11,7 +11,8 @@ import math
 import sys
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache, cached_property, partial
+from dataclasses import dataclass
+from functools import cache, cached_property, partial, reduce
 from itertools import pairwise
 
 import ahocorasick
@@ -29,44 +30,40 @@ from hoopmart.operators.lineage import Scratch, materialize
 GRAM_CHARS = 4
 
 
+@dataclass(frozen=True)
+class MatchRules:
+    """When an item counts as found, and how much of the benchmark is searched for at once.
+
+    An occurrence may differ from its item in `error_rate` of the item's letters and digits. An item
+    with fewer than `min_item_chars` of them, such as a null one, proves no leak. The benchmark is
+    broadcast in blocks of about `block_chars` characters, with one scan of the documents for each.
+    """
+
+    error_rate: float = 0.1
+    min_item_chars: int = 16
+    block_chars: int = 2_000_000
+
+    def __post_init__(self):
+        if not 0 <= self.error_rate < 1 or min(self.min_item_chars, self.block_chars) < 1:
+            raise ValueError(f"Invalid rules: {self}")
+
+
 def find_leaks(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    error_rate: float = 0.1,
-    min_item_chars: int = 16,
-    block_chars: int = 2_000_000,
+    documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
     """The items of `benchmark` (`item_id`, `text`) that occur in `documents` (`doc_id`, `text`).
 
     Returns per document row and item text: the document's `key`, the smallest `item_id` and the
-    number `n_items` of the items with that text, and the least `edit_distance`, which is at most
-    `error_rate` of the item's length. A null or empty document holds no item. An item of fewer than
-    `min_item_chars` letters and digits, such as a null one, proves no leak and is not searched.
-
-    The benchmark is broadcast in blocks of about `block_chars` characters, one scan for each.
+    number `n_items` of the items with that text, and the least `edit_distance`. A null or empty
+    document holds no item.
     """
-    if not 0 <= error_rate < 1 or min_item_chars < 1:
-        raise ValueError("The error rate must lie in [0, 1), and items need at least one character")
-    spark = documents.sparkSession
     texts = documents.select(document_key(documents).alias("key"), "text")
     schema = f"key {dict(texts.dtypes)['key']}, item_id long, n_items long, edit_distance long"
-    normal = map_texts(F.col("text"), lambda raw: pa.array(normalized(raw), pa.string()), "string")
-    distinct = (
-        benchmark.select(normal.alias("text"), F.col("item_id").cast("long"))
-        .groupBy("text")
-        .agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
-    )
-    leaks = None
-    with Scratch(spark) as scratch:
-        items = scratch.write(distinct).where(F.length("text") >= min_item_chars)
-        blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / block_chars)
-        for block in range(blocks):
-            chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-            matcher = spark.sparkContext.broadcast(Matcher(chosen, error_rate))
-            found = materialize(map_batches(texts, partial(_scan, matcher), schema))
-            matcher.unpersist()
-            leaks = found if leaks is None else leaks.unionByName(found)
-    return leaks
+    leaks = []
+    for matcher in _matchers(benchmark, rules):
+        leaks.append(materialize(map_batches(texts, partial(_scan, matcher), schema)))
+        matcher.destroy()
+    return reduce(DataFrame.unionByName, leaks)
 
 
 def contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -86,9 +83,17 @@ def contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     )
 
 
-def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows in which `find_leaks` found nothing, with all their columns."""
-    return documents.join(leaks, document_key(documents) == leaks["key"], "left_anti")
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
+    """The rows in which `find_leaks` finds nothing, with all their columns and without a shuffle.
+
+    What one block leaves is written before the next is applied, so that no worker holds two.
+    """
+    for number, matcher in enumerate(_matchers(benchmark, rules)):
+        remaining = materialize(documents) if number else documents
+        documents = remaining.where(map_texts(F.col("text"), partial(_are_clean, matcher), "boolean"))
+    return documents
 
 
 class Matcher:
@@ -164,6 +169,26 @@ def infix_distance(pattern: str, text: str) -> int:
     return best
 
 
+def _matchers(benchmark: DataFrame, rules: MatchRules) -> Iterator[Broadcast]:
+    """A broadcast `Matcher` for each block of the distinct items; one at least."""
+    normal = map_texts(F.col("text"), lambda raw: pa.array(normalized(raw)), "string")
+    distinct = (
+        benchmark.select(normal.alias("text"), F.col("item_id").cast("long"))
+        .groupBy("text")
+        .agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
+    )
+    with Scratch(benchmark.sparkSession) as scratch:
+        items = scratch.write(distinct).where(F.length("text") >= rules.min_item_chars)
+        blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / rules.block_chars)
+        for block in range(blocks):
+            chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
+            yield benchmark.sparkSession.sparkContext.broadcast(Matcher(chosen, rules.error_rate))
+
+
+def _are_clean(matcher: Broadcast, texts: pa.Array) -> pa.Array:
+    return pa.array([not any(matcher.value.matches(text)) for text in normalized(texts)])
+
+
 def _scan(matcher: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
     found = [
         (row, *match)
