@@ -39,21 +39,29 @@ def remove_frequent_lines(
     Repeated rows are one document, and null is a host of its own. A null or empty text stays as it
     is and is not depleted.
     """
-    identity = F.struct(document_key(documents).alias("key"), _host_hash(documents[host]).alias("host"))
-    name = unused_name(documents, "removal")
+    identity = F.struct(
+        document_key(documents).alias("key"), _host_hash(documents[host]).alias("host")
+    )
     removals = _removals(documents.select(identity.alias("document"), "text"), limits)
+    own, name = (unused_name(documents, wanted) for wanted in ("document", "removal"))
     removal = F.col(name)
-    joined = documents.join(removals.select(F.struct("*").alias(name)), identity == removal.document, "left")
-    lines = F.split("text", "\n")
-    kept_numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removal.numbers)
-    remaining = let(lines, lambda each: F.transform(kept_numbers, lambda number: each[number]))
+    # The key is made a column first. A join on its formula would drag every text along.
+    joined = documents.withColumn(own, identity).join(
+        removals.select(F.struct("*").alias(name)), F.col(own) == removal.document, "left"
+    )
+    remaining = let(F.split("text", "\n"), lambda lines: _joined_without(lines, removal.numbers))
     return joined.withColumns(
         {
-            "text": F.when(removal.isNull(), F.col("text")).otherwise(F.array_join(remaining, "\n")),
+            "text": F.when(removal.isNull(), F.col("text")).otherwise(remaining),
             "n_removed_lines": F.coalesce(F.array_size(removal.numbers), F.lit(0)).cast("long"),
             "depleted": F.coalesce(removal.depleted, F.lit(False)),
         }
-    ).drop(name)
+    ).drop(own, name)
+
+
+def _joined_without(lines: Column, numbers: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+    return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
 
 def _host_hash(host: Column) -> Column:

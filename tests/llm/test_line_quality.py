@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support.league import values
-from tests.support.session import NOTHING_IS_SMALL, settings
+from tests.support.session import NOTHING_IS_SMALL, plan_of, settings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 RESULT = ("doc_id", "text", "n_removed_lines", "depleted")
@@ -94,3 +94,10 @@ def test_the_sample_corpus_keeps_its_sound_documents(spark, samples):
     for row in found:
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         assert row.kept != row.base_failed
+
+
+def test_verdicts_alone_move_no_text_through_a_shuffle(spark, samples):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = plan_of(queries.line_quality(spark, samples / "sf0.001"))
+    above_the_shuffle, _, below = plan.partition("Exchange")
+    assert "Join" in above_the_shuffle and "text#" not in above_the_shuffle and "text#" in below
