@@ -3,101 +3,51 @@
 A season's ratings solve, for all its teams at once,
 
     (games + 1) * rating - (sum of the opponent's rating over the team's games) = total margin.
-
-The system is sparse, symmetric and positive definite, so conjugate gradients solve it in about 20
-passes over the schedule, where plain repeated averaging would need hundreds. The variant used is
-that of Chronopoulos and Gear (1989), which takes all of a step's dot products in one aggregation.
 """
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from hoopmart.learning.schedule import pairings
 from hoopmart.operators.aggregation import summarize
-from hoopmart.operators.lineage import materialize
-from hoopmart.operators.projection import derive
+from hoopmart.operators.lineage import Scratch, materialize
+from hoopmart.operators.linear_systems import solve
 from hoopmart.operators.sizing import broadcast_if_small
 
 SEASON = "season_start_year"
 TEAM_SEASON = [SEASON, "team"]
 
 
-class _Step(NamedTuple):
-    """One season's scalars: residual energy, step length, and the old direction's share."""
-
-    energy: float
-    length: float
-    momentum: float
-
-
 def schedule_adjusted_ratings(
     games: DataFrame, tolerance: float = 5e-4, max_steps: int = 1000
 ) -> DataFrame:
     """Each team's rating and its opponents' mean rating, in each season.
 
-    Every team's equation holds within `tolerance` points. A season stops changing as soon as it is
-    solved, so seasons do not affect each other.
+    Every team's equation holds within `tolerance` points. Seasons do not affect each other.
     """
-    schedule = materialize(pairings(games, SEASON))
-    teams = summarize(schedule, TEAM_SEASON, games="sum(games)", total_margin="sum(margin)")
-    state = derive(teams, rating="0D", residual="double(total_margin)", direction="0D", image="0D")
-    steps: dict[int, _Step] = {}
-    for _ in range(max_steps):
-        state = materialize(_with_opponent_sum(state, schedule, "residual / (games + 1)"))
-        unsolved = {row[SEASON]: row for row in _progress(state) if row.worst_error > tolerance}
-        if not unsolved:
-            solved = _with_opponent_sum(state.drop("opponent_sum"), schedule, "rating")
-            strength = "opponent_sum / games AS schedule_strength"
-            return solved.selectExpr(*TEAM_SEASON, "games", "total_margin", "rating", strength)
-        steps = {year: _next_step(season, steps.get(year)) for year, season in unsolved.items()}
-        state = _advance(state, steps)
-    raise RuntimeError(f"The ratings are not within {tolerance} points after {max_steps} steps")
-
-
-def _with_opponent_sum(state: DataFrame, schedule: DataFrame, value: str) -> DataFrame:
-    """Add the sum, over each team's games, of a formula on the opponent's row."""
-    values = state.selectExpr(SEASON, "team AS opponent", f"{value} AS value")
-    terms = schedule.join(broadcast_if_small(values), [SEASON, "opponent"]).selectExpr(
-        *TEAM_SEASON, "games * value AS opponent_sum"
-    )
-    # The team's own row rides along through the aggregation, which saves joining it back.
-    stacked = state.unionByName(terms, allowMissingColumns=True)
-    totals = {name: f"sum({name})" for name in stacked.columns if name not in TEAM_SEASON}
-    return summarize(stacked, TEAM_SEASON, **totals)
-
-
-def _progress(state: DataFrame) -> list[Row]:
-    """One row per season, with its largest error and the two dot products of the next step."""
-    return summarize(
-        derive(state, error="residual / (games + 1)"),
-        [SEASON],
-        worst_error="max(abs(error))",
-        energy="sum(error * residual)",
-        curvature="sum(error * (residual - opponent_sum))",
-    ).collect()
-
-
-def _next_step(season: Row, last: _Step | None) -> _Step:
-    if last is None:
-        return _Step(season.energy, season.energy / season.curvature, 0.0)
-    momentum = season.energy / last.energy
-    length = season.energy / (season.curvature - momentum * season.energy / last.length)
-    return _Step(season.energy, length, momentum)
-
-
-def _advance(state: DataFrame, steps: dict[int, _Step]) -> DataFrame:
-    """Turn the search `direction` and its `image` under the matrix, then step along it."""
-    entries = ", ".join(
-        f"{season}, array({step.length!r}D, {step.momentum!r}D)" for season, step in steps.items()
-    )
-    scalars = f"coalesce(try_element_at(map({entries}), {SEASON}), array(0D, 0D))"
-    turned = derive(
-        state,
-        length=f"{scalars}[0]",
-        direction=f"residual / (games + 1) + {scalars}[1] * direction",
-        image=f"residual - opponent_sum + {scalars}[1] * image",
-    )
-    return derive(
-        turned, rating="rating + length * direction", residual="residual - length * image"
-    ).drop("length", "opponent_sum")
+    with Scratch(games.sparkSession) as scratch:
+        schedule = scratch.write(pairings(games, SEASON))
+
+        def faced(teams: DataFrame, value: str) -> DataFrame:
+            """Each pairing's games times a column of the opponent's row."""
+            values = teams.selectExpr(SEASON, "team AS opponent", f"{value} AS value")
+            met = schedule.join(broadcast_if_small(values), [SEASON, "opponent"])
+            return met.selectExpr(*TEAM_SEASON, "games * value AS faced")
+
+        def multiply(teams: DataFrame) -> DataFrame:
+            own = teams.selectExpr(*TEAM_SEASON, "diagonal * value AS product")
+            return own.union(faced(teams, "value").selectExpr(*TEAM_SEASON, "-faced"))
+
+        totals = summarize(schedule, TEAM_SEASON, diagonal="sum(games) + 1", target="sum(margin)")
+        rated = solve(
+            totals, *TEAM_SEASON, multiply, scratch, tolerance=tolerance, max_steps=max_steps
+        )
+        opponents = summarize(faced(rated, "solution"), TEAM_SEASON, faced="sum(faced)")
+        return materialize(
+            rated.join(opponents, TEAM_SEASON).selectExpr(
+                *TEAM_SEASON,
+                "diagonal - 1 AS games",
+                "target AS total_margin",
+                "solution AS rating",
+                "faced / games AS schedule_strength",
+            )
+        )

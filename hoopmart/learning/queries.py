@@ -7,6 +7,7 @@ from hoopmart.learning import (
     elo,
     factor_weights,
     game_winner,
+    plus_minus,
     shot_clusters,
     shot_quality,
     similarity,
@@ -56,3 +57,11 @@ def shot_profile_clusters(spark: SparkSession, location: str, **options) -> Data
     """Five shooting styles found by clustering. Options: `min_attempts`, `tolerance`."""
     tables = open_tables(spark, location)
     return shot_clusters.shot_profile_clusters(tables["stg_player_shot_charts"], **options)
+
+
+def player_adjusted_plus_minus(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Each player's effect on the margin per 48 minutes. Options: `penalty`, `tolerance`."""
+    tables = open_tables(spark, location)
+    return plus_minus.player_adjusted_plus_minus(
+        tables["stg_player_game_basic_stats"], tables["conformed_games"], **options
+    )
