@@ -18,3 +18,8 @@ def named(expression: Expression, name: str) -> Column:
     if isinstance(expression, str):
         return F.expr(f"{expression} AS {name}")
     return expression.alias(name)
+
+
+def quoted(name: str) -> str:
+    """Any text as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"

@@ -32,6 +32,10 @@ class Folder:
         found = self._glob(pattern)
         return self._name(found[len(found) - 1], pattern) if found else None
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of everything in a folder."""
+        return self._files.getContentSummary(self._hadoop_path(self / name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self / name))
         try:

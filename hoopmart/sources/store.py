@@ -1,7 +1,7 @@
 """Parquet tables that are published together.
 
     <root>/tables/<table>/load=<id>/[<partition>=<value>/...]    written once, never changed
-    <root>/releases/<number>.json                                the folders that make each table
+    <root>/releases/<thousands>/<number>.json                    the folders that make each table
 
 Every write goes to a new folder, and readers only follow the newest release file. A job that stops
 half-way therefore leaves the last release intact and can simply be run again, and a reader that has
@@ -11,7 +11,8 @@ opened a release keeps a consistent view while the next one is built. Nothing is
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoopmart.functions.expressions import Expression, quoted, to_column
+from hoopmart.operators.membership import with_keys_in
 from hoopmart.operators.projection import derive
 from hoopmart.sources.filesystem import Folder
 
@@ -33,6 +36,9 @@ FLAT: Partitioning = {}
 # How Spark spells null in a folder's name.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Once a partition is spread over more folders than this, its smaller ones are merged.
+MAX_FOLDERS = 8
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -57,7 +63,8 @@ class Store:
             raise ValueError("The storage location is not set")
         self.spark = spark
         self.root = Folder(spark, root)
-        newest = self.root.find_last("releases/*.json")
+        shelves = reversed(self.root.find("releases/*"))
+        newest = next(filter(None, (self.root.find_last(f"{s}/*.json") for s in shelves)), None)
         release = json.loads(self.root.read_text(newest)) if newest else {}
         self.release_number: int = release.get("number", 0)
         self.notes: dict = release.get("notes", {})
@@ -90,39 +97,56 @@ class Store:
         """Add rows to a table, creating it if it is missing."""
         added = self._write(name, rows, self._layout(name, rows, partition_by))
         kept = self._tables[name].folders if name in self else []
-        self._tables[name] = replace(added, folders=kept + added.folders)
+        self._tables[name] = self._tidied(name, replace(added, folders=kept + added.folders))
 
     def upsert(
-        self, name: str, batch: DataFrame, key: Sequence[str], partition_by: Partitioning = FLAT
+        self,
+        name: str,
+        batch: DataFrame,
+        key: Sequence[str],
+        partition_by: Partitioning = FLAT,
+        *,
+        within: Expression = "true",
+        clearing: Expression = "false",
     ) -> UpsertCounts:
-        """Remove the stored rows whose key is in the batch, and add all rows of the batch.
+        """Remove the stored rows whose key is in the batch or that meet `clearing`; add the batch.
 
-        The batch is computed once. Of the stored rows only the key is scanned, and only the folders
-        that hold a replaced row are written again; the rest of the history is carried over.
+        The batch is computed once. Of the stored rows only the key is scanned, and few of those are
+        shuffled. Only the folders that lose a row are written again. If the caller knows where the
+        keys can be, `within` is that condition on the folder levels, and no other folder is opened.
         """
         added = self._write(name, batch, self._layout(name, batch, partition_by))
         stored = self._tables.get(name, replace(added, folders=[]))
-        batch_keys = self._scan(name, added).select(*key)
-
-        replaced = self._count_by_folder(name, stored, batch_keys.distinct())
-        folders = [folder for folder in stored.folders if folder not in replaced] + added.folders
-        if replaced:
-            touched = self._scan(name, replace(stored, folders=list(replaced)))
-            survivors = touched.join(batch_keys.distinct(), list(key), "left_anti")
+        keys = self._scan(name, added).select(*key)
+        batch_rows = keys.count()
+        is_cleared = to_column(clearing).eqNullSafe(True)
+
+        removed = {}
+        if stored.folders:
+            candidates = self._scan_with_levels(name, stored).where(within)
+            matched = with_keys_in(candidates.where(~is_cleared), keys, batch_rows)
+            removed = _count_by_folder(stored, matched.unionByName(candidates.where(is_cleared)))
+        folders = [folder for folder in stored.folders if folder not in removed] + added.folders
+        if removed:
+            touched = self._scan(name, replace(stored, folders=list(removed))).where(~is_cleared)
+            survivors = touched.join(keys.distinct(), list(key), "left_anti")
             folders += self._write(name, survivors, stored.partition_by).folders
-        self._tables[name] = replace(added, folders=folders)
-        return UpsertCounts(batch_keys.count(), sum(replaced.values()))
+        self._tables[name] = self._tidied(name, replace(added, folders=folders))
+        return UpsertCounts(batch_rows, sum(removed.values()))
 
     def compact(self, name: str) -> None:
         """Rewrite a table as a single load, with the same rows and partitioning."""
         self.overwrite(name, self.read(name), self._tables[name].partition_by)
 
     def publish(self) -> None:
-        """Show all changes to readers at once. Fails if another writer has published meanwhile."""
+        """Show all changes to readers at once. Fails if another writer has published meanwhile.
+
+        That check is no lock: only HDFS also refuses one of two writers in the very same instant.
+        """
         number = self.release_number + 1
         tables = {name: asdict(table) for name, table in sorted(self._tables.items())}
-        release = {"number": number, "notes": self.notes, "tables": tables}
-        self.root.create(f"releases/{number:010d}.json", json.dumps(release).encode())
+        release = json.dumps({"number": number, "notes": self.notes, "tables": tables})
+        self.root.create(f"releases/{number // 1000:07d}/{number:010d}.json", release.encode())
         self.release_number = number
 
     def locations(self, name: str) -> list[str]:
@@ -130,15 +154,59 @@ class Store:
         root = self.root.uri()
         return [f"{root}/{folder}" for folder in self._tables[name].folders]
 
+    def statement(self, name: str) -> str:
+        """Spark SQL that reads the table as it is now, without this library.
+
+        There is one branch per value of the columns that name folders, so that a filter on them
+        leaves the other branches unread.
+        """
+        table = self._tables[name]
+        types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
+
+        def select(constants: Mapping[str, str]) -> str:
+            texts = {c: "NULL" if v == NULL_PARTITION else repr(v) for c, v in constants.items()}
+            casts = {c: f"CAST({text} AS {types[c]}) AS " for c, text in texts.items()}
+            return "SELECT " + ", ".join(casts.get(c, "") + quoted(c) for c in table.columns)
+
+        root = self.root.uri()
+        branches = [
+            f"{select(dict(place))} FROM parquet.{quoted(root + '/{' + ','.join(folders) + '}')}"
+            for place, folders in _grouped_by(table.columns, table.folders).items()
+        ]
+        empty = f"{select(dict.fromkeys(table.columns, NULL_PARTITION))} WHERE false"
+        return " UNION ALL ".join(branches) or empty
+
     def unused_folders(self) -> list[str]:
-        """Load folders that this release does not use: replaced, abandoned or unpublished."""
-        used = {
-            "/".join(folder.split("/")[:3])
-            for table in self._tables.values()
-            for folder in table.folders
-        }
+        """The loads, and the partitions of other loads, that this release does not use.
+
+        They have been replaced, abandoned, or not published yet.
+        """
+        used = {folder for table in self._tables.values() for folder in table.folders}
+        depths = {"/".join(folder.split("/")[:3]): folder.count("/") - 2 for folder in used}
+        present = []
+        for load in self.root.find("tables/*/load=*"):
+            present += self.root.find(load + "/*=*" * depths[load]) if depths.get(load) else [load]
         root = self.root.uri()
-        return [f"{root}/{load}" for load in self.root.find("tables/*/load=*") if load not in used]
+        return [f"{root}/{folder}" for folder in present if folder not in used]
+
+    def _tidied(self, name: str, table: StoredTable) -> StoredTable:
+        """Merge the smaller folders of each partition that has more than `MAX_FOLDERS`.
+
+        A folder that outweighs all smaller ones together is left alone. So a row is rewritten only
+        when its folder doubles, and a partition keeps about log2 of its size in folders at most.
+        """
+        small = []
+        for folders in _grouped_by(table.partition_by, table.folders).values():
+            if len(folders) > MAX_FOLDERS:
+                sized = sorted((self.root.size(folder), folder) for folder in folders)
+                while sized and 2 * sized[-1][0] > sum(size for size, _ in sized):
+                    sized.pop()
+                small += [folder for _, folder in sized]
+        if not small:
+            return table
+        rows = self._scan(name, replace(table, folders=small))
+        merged = self._write(name, rows, table.partition_by)
+        return replace(table, folders=sorted(set(table.folders) - set(small)) + merged.folders)
 
     def _layout(self, name: str, rows: DataFrame, partition_by: Partitioning) -> Partitioning:
         """The partitioning for more rows of a table, which must have the table's columns."""
@@ -159,27 +227,36 @@ class Store:
         folders = self.root.find("/".join([load, *(f"{column}=*" for column in partition_by)]))
         return StoredTable(rows.columns, written.schema.jsonValue(), dict(partition_by), folders)
 
-    def _scan(self, name: str, table: StoredTable, *extra_columns: str) -> DataFrame:
+    def _scan(self, name: str, table: StoredTable) -> DataFrame:
+        if table.folders:
+            return self._scan_with_levels(name, table).selectExpr(*map(quoted, table.columns))
         schema = StructType.fromJson(table.schema)
-        if not table.folders:
-            nulls = (F.lit(None).cast(schema[c].dataType).alias(c) for c in table.columns)
-            return self.spark.range(0).select(*nulls)
-        reader = self.spark.read.schema(schema).option("basePath", self.root / f"tables/{name}")
-        rows = reader.parquet(*(self.root / folder for folder in table.folders))
-        return rows.selectExpr(*(f"`{column}`" for column in table.columns), *extra_columns)
-
-    def _count_by_folder(self, name: str, table: StoredTable, keys: DataFrame) -> dict[str, int]:
-        """How many rows with one of `keys` each folder holds; one small entry per folder."""
-        if not table.folders:
-            return {}
-        levels = ["load", *table.partition_by]
-        values = ", ".join(f"coalesce(string({level}), '{NULL_PARTITION}')" for level in levels)
-        placed = self._scan(name, table, f"struct({', '.join(levels)}) AS _levels")
-        matches = placed.join(keys, keys.columns, "left_semi").select("_levels.*")
-        found = matches.groupBy(levels).count().selectExpr(f"array({values})", "count").collect()
-        folders = {_level_values(folder): folder for folder in table.folders}
-        return {folders[tuple(place)]: rows for place, rows in found}
-
-
-def _level_values(folder: str) -> tuple[str, ...]:
-    return tuple(unquote(part.partition("=")[2]) for part in folder.split("/") if "=" in part)
+        nulls = (F.lit(None).cast(schema[c].dataType).alias(c) for c in table.columns)
+        return self.spark.range(0).select(*nulls)
+
+    def _scan_with_levels(self, name: str, table: StoredTable) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(table.schema))
+        reader = reader.option("basePath", self.root / f"tables/{name}")
+        return reader.parquet(*(self.root / folder for folder in table.folders))
+
+
+def _count_by_folder(table: StoredTable, rows: DataFrame) -> dict[str, int]:
+    """How many of some rows, which have their folder levels, each folder holds."""
+    levels = ["load", *table.partition_by]
+    values = ", ".join(f"coalesce(string({level}), '{NULL_PARTITION}')" for level in levels)
+    found = rows.groupBy(levels).count().selectExpr(f"array({values})", "count").collect()
+    folders = {tuple(_levels(folder).values()): folder for folder in table.folders}
+    return {folders[tuple(place)]: count for place, count in found}
+
+
+def _grouped_by(levels: Collection[str], folders: list[str]) -> dict[tuple, list[str]]:
+    """Folders by the names and values of those of their levels that are among `levels`."""
+    groups = defaultdict(list)
+    for folder in folders:
+        groups[tuple(item for item in _levels(folder).items() if item[0] in levels)].append(folder)
+    return groups
+
+
+def _levels(folder: str) -> dict[str, str]:
+    parts = (part.partition("=") for part in folder.split("/") if "=" in part)
+    return {level: unquote(value) for level, _, value in parts}
