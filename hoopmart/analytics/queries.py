@@ -7,11 +7,13 @@ from hoopmart.analytics import (
     baselines,
     completeness,
     eras,
+    flow,
     matchups,
     players,
     quarters,
     reconciliation,
     reports,
+    rosters,
     seasons,
     shooting,
     sketches,
@@ -389,10 +391,25 @@ def approx_shot_heatmap(spark: SparkSession, location: str, **options) -> DataFr
 def excluded_games(spark: SparkSession, location: str) -> DataFrame:
     """The listed games that the warehouse leaves out, each with the reason."""
     tables = open_tables(spark, location)
-    return completeness.excluded_games(tables["games"], tables["resolved_games"])
+    return completeness.excluded_games(*tables.pick("games", "team_maps", "conformed_games"))
 
 
 def late_arrivals(spark: SparkSession, location: str, **options) -> DataFrame:
     """Each source's rows that come too late for incremental loads. Option: `lookback_days`."""
     tables = open_tables(spark, location)
-    return completeness.late_arrivals({name: tables[name] for name in SOURCE_SCHEMAS}, **options)
+    sources = {name: tables[name] for name in SOURCE_SCHEMAS}
+    return completeness.late_arrivals(sources, tables["conformed_games"], **options)
+
+
+def player_team_stints(spark: SparkSession, location: str) -> DataFrame:
+    """Each player's unbroken spells with one team, in order and effective-dated."""
+    tables = open_tables(spark, location)
+    return rosters.player_team_stints(
+        tables["stg_player_game_basic_stats"], tables["conformed_games"]
+    )
+
+
+def game_flow(spark: SparkSession, location: str) -> DataFrame:
+    """Each charted game's ties, lead changes, largest leads and the deficit its winner overcame."""
+    tables = open_tables(spark, location)
+    return flow.game_flow(tables["player_shot_charts"], tables["conformed_games"])

@@ -7,6 +7,8 @@ import logging
 import os
 import re
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +17,12 @@ from hoopmart.learning import queries as learning_queries
 from hoopmart.models import queries as model_queries
 from hoopmart.models.catalog import LAYERS, LOOKBACK_DAYS, MODELS, select_models
 from hoopmart.models.tables import open_tables
+from hoopmart.operators.lineage import scratch_scope
 from hoopmart.plans import queries as job_queries
 from hoopmart.plans import summaries
 from hoopmart.plans.incremental import AUDITED_FACTS, audit_drift
-from hoopmart.plans.refresh import build, extract_sources, load_lookups, refresh
+from hoopmart.plans.refresh import backfill, build, extract_sources, load_lookups, refresh
+from hoopmart.plans.sql_catalog import DEFAULT_PREFIX, publish, register_warehouse
 from hoopmart.session import session_builder
 from hoopmart.sources.origins import DatabaseOrigin, Origin, open_origin
 from hoopmart.sources.schemas import RAW_SCHEMAS
@@ -26,7 +30,7 @@ from hoopmart.sources.store import Store
 from hoopmart.streaming.box_pairs import pair_box_scores
 from hoopmart.streaming.feeds import read_feed
 from hoopmart.streaming.line_scores import merge_line_scores
-from hoopmart.streaming.shots import ingest_shots
+from hoopmart.streaming.shots import ingest_shots, retry_unmatched
 from hoopmart.streaming.standings import track_standings
 
 # Settings read from the environment, which keeps credentials out of process lists and histories.
@@ -40,7 +44,7 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-# Each streaming job, the source tables that it reads as feeds, and its static inputs.
+# Each streaming job, the source tables that it reads as feeds, and the tables it looks up.
 STREAMS = {
     "shots": (ingest_shots, ["player_shot_charts"], ["conformed_games"]),
     "standings": (track_standings, ["games"], ["team_maps"]),
@@ -55,7 +59,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hoopmart").setLevel(logging.INFO)
-    arguments.run(session_builder(f"hoopmart {arguments.command}").getOrCreate(), arguments)
+    spark = session_builder(f"hoopmart {arguments.command}").getOrCreate()
+    with scratch_scope(spark):
+        arguments.run(spark, arguments)
 
 
 def _extract(spark: SparkSession, arguments: Arguments) -> None:
@@ -93,6 +99,37 @@ def _build(spark: SparkSession, arguments: Arguments) -> None:
     )
 
 
+def _backfill(spark: SparkSession, arguments: Arguments) -> None:
+    """Repair a range of game dates in all six facts."""
+    days = arguments.first_day, arguments.last_day
+    outcome = backfill(spark, arguments.warehouse, *days, facts_only=arguments.facts_only)
+    summaries.fact_repairs(spark, outcome.fact_loads).show(truncate=False)
+
+
+def _register(spark: SparkSession, arguments: Arguments) -> None:
+    """Give every table a lasting, described name in the SQL catalog."""
+    names = register_warehouse(spark, arguments.warehouse, arguments.prefix)
+    _deliver(summaries.catalog_entries(spark, names), arguments)
+
+
+def _document(spark: SparkSession, arguments: Arguments) -> None:
+    """Store a data dictionary of the star schema."""
+    folders = arguments.warehouse, arguments.destination
+    _deliver(job_queries.warehouse_data_dictionary(spark, *folders), arguments)
+
+
+def _verify(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the rows in which the warehouse's raw copies differ from the origin."""
+    origin, folders = _origin(spark, arguments), (arguments.warehouse, arguments.destination)
+    _deliver(job_queries.verify_source_snapshot(spark, origin, *folders), arguments)
+
+
+def _resolve(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the sources with one row per key, as an origin for refreshes; quarantine the rest."""
+    origin = _origin(spark, arguments)
+    _deliver(job_queries.resolve_source_repeats(spark, origin, arguments.destination), arguments)
+
+
 def _check(spark: SparkSession, arguments: Arguments) -> None:
     """Run the data assertions and store what fails."""
     _deliver(job_queries.quality_assertions(spark, arguments.warehouse), arguments)
@@ -126,10 +163,16 @@ def _sql(spark: SparkSession, arguments: Arguments) -> None:
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a table current from the Parquet files that arrive in INBOX/<source table>/."""
-    tables = open_tables(spark, arguments.warehouse)
-    job, feeds, static = STREAMS[arguments.job]
+    job, feeds, lookups = STREAMS[arguments.job]
     inputs = [read_feed(spark, name, f"{arguments.inbox}/{name}") for name in feeds]
-    job(*inputs, *tables.pick(*static), arguments.destination, arguments.every).awaitTermination()
+    inputs += [partial(_newest, spark, arguments.warehouse, name) for name in lookups]
+    job(*inputs, arguments.destination, arguments.every).awaitTermination()
+
+
+def _retry_shots(spark: SparkSession, arguments: Arguments) -> None:
+    """Load the shots that the shot stream has quarantined and whose game has arrived since."""
+    games = _newest(spark, arguments.warehouse, "conformed_games")
+    _deliver(retry_unmatched(games, arguments.destination), arguments)
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
@@ -137,7 +180,7 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     store = Store(spark, arguments.warehouse)
     for name in arguments.tables:
         store.compact(name)
-    store.publish()
+    publish(store)
 
 
 def _folders(spark: SparkSession, arguments: Arguments) -> None:
@@ -148,6 +191,10 @@ def _folders(spark: SparkSession, arguments: Arguments) -> None:
         print(folder)
 
 
+def _newest(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    return open_tables(spark, warehouse)[name]
+
+
 def _origin(spark: SparkSession, arguments: Arguments) -> Origin:
     if not (arguments.origin or "").startswith("jdbc:"):
         return open_origin(spark, arguments.origin)
@@ -182,7 +229,7 @@ def _parser() -> argparse.ArgumentParser:
         help=f"a folder of <table>.parquet or a jdbc: URL (default: ${ORIGIN_VARIABLE})",
     )
     origin.add_argument("--namespace", help="the database schema that holds the source tables")
-    origin.add_argument("--connections", type=int, default=16, help="database reads per table")
+    origin.add_argument("--connections", type=int, default=16, help="database connections at once")
 
     loading = argparse.ArgumentParser(add_help=False)
     loading.add_argument("--full", action="store_true", help="rebuild facts instead of upserting")
@@ -193,43 +240,60 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--format", default="parquet", choices=["parquet", "csv", "json", "orc"])
     result.add_argument("--show", type=int, default=50, help="rows to print without --output")
 
+    warehouse = argparse.ArgumentParser(add_help=False)
+    warehouse.add_argument("--warehouse", required=True, help="the warehouse's folder")
+
+    destination = argparse.ArgumentParser(add_help=False)
+    destination.add_argument("--destination", required=True, help="the folder of the job's tables")
+
     parser = argparse.ArgumentParser("hoopmart", description="A basketball warehouse on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser):
         purpose = run.__doc__
         added = commands.add_parser(name, parents=parents, help=purpose, description=purpose)
-        added.add_argument("--warehouse", required=True, help="the warehouse's folder")
         added.set_defaults(run=run)
         return added
 
-    command("extract", _extract, origin)
-    command("load-lookups", _load_lookups, result).add_argument("--lookups", required=True)
-    command("refresh", _refresh, origin, loading).add_argument(
+    command("extract", _extract, warehouse, origin)
+    command("verify", _verify, warehouse, origin, destination, result)
+    command("resolve", _resolve, origin, destination, result)
+    command("load-lookups", _load_lookups, warehouse, result).add_argument(
+        "--lookups", required=True, help="the folder of lookup files"
+    )
+    command("refresh", _refresh, warehouse, origin, loading).add_argument(
         "--lookups", help="the folder of lookup files (default: the origin)"
     )
-    command("build", _build, loading).add_argument(
+    command("build", _build, warehouse, loading).add_argument(
         "--select", nargs="+", default=LAYERS, help=f"models, or layers: {', '.join(LAYERS)}"
     )
-    command("check", _check, result)
-    command("audit", _audit, result).add_argument(
+    command("check", _check, warehouse, result)
+    command("audit", _audit, warehouse, result).add_argument(
         "--facts", nargs="+", default=AUDITED_FACTS, choices=select_models("fact")
     )
-    command("sql", _sql, result).add_argument("statement")
-    command("compact", _compact).add_argument("tables", nargs="+")
-    command("folders", _folders).add_argument("--unused", action="store_true")
+    command("register", _register, warehouse, result).add_argument(
+        "--prefix", help=f"how the schemas' names start (default: as before, or {DEFAULT_PREFIX})"
+    )
+    command("document", _document, warehouse, destination, result)
+    command("reports", _reports, warehouse, destination).add_argument(
+        "--database", help="a catalog database to keep one view per report in"
+    )
+    command("sql", _sql, warehouse, result).add_argument("statement")
+    command("retry-shots", _retry_shots, warehouse, destination, result)
+    command("compact", _compact, warehouse).add_argument("tables", nargs="+")
+    command("folders", _folders, warehouse).add_argument("--unused", action="store_true")
 
-    reports = command("reports", _reports)
-    reports.add_argument("--destination", required=True, help="the extracts' own folder")
-    reports.add_argument("--database", help="a catalog database to keep one view per report in")
+    repair = command("backfill", _backfill, warehouse)
+    repair.add_argument("first_day", type=date.fromisoformat)
+    repair.add_argument("last_day", type=date.fromisoformat)
+    repair.add_argument("--facts-only", action="store_true", help="use the other layers as stored")
 
-    query = command("query", _query, result)
+    query = command("query", _query, warehouse, result)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("--set", type=_option, action="append", default=[], metavar="OPTION=VALUE")
 
-    stream = command("stream", _stream)
+    stream = command("stream", _stream, warehouse, destination)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True)
-    stream.add_argument("--destination", required=True)
     stream.add_argument("--every", help="such as '5 minutes'; without it, stop once caught up")
     return parser

@@ -1,4 +1,5 @@
 """Column expressions shared by the models and analyses, all built from Spark's own functions.
 
 Their arguments are column names or Spark SQL formulas, such as "points" or "fga - three_pa".
+Those that staging uses return SQL text, so that the same formula can also define a catalog view.
 """

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 SEASON_START_MONTH = 10
 
 
-def season_of(date: str) -> Column:
+def season_of(date: str) -> str:
     """The year in which the date's season started; seasons start on 1 October."""
-    return F.expr(f"year(add_months({date}, {1 - SEASON_START_MONTH}))")
+    return f"year(add_months({date}, {1 - SEASON_START_MONTH}))"
 
 
 def season_label(start_year: str) -> Column:

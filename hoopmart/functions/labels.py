@@ -2,18 +2,15 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def first_match(rules: Mapping[str, str], default: str | None = None) -> Column:
+def first_match(rules: Mapping[str, str], default: str | None = None) -> str:
     """The label of the first rule whose condition is true. A null condition falls through."""
     cases = " ".join(f"WHEN {condition} THEN {label!r}" for label, condition in rules.items())
     otherwise = "" if default is None else f"ELSE {default!r}"
-    return F.expr(f"CASE {cases} {otherwise} END")
+    return f"CASE {cases} {otherwise} END"
 
 
-def at_least(count: int, columns: Iterable[str], reach: int) -> Column:
+def at_least(count: int, columns: Iterable[str], reach: int) -> str:
     """Whether at least `count` of the columns are at or above `reach`."""
     reached = " + ".join(f"IF({column} >= {reach}, 1, 0)" for column in columns)
-    return F.expr(f"{reached} >= {count}")
+    return f"{reached} >= {count}"

@@ -10,9 +10,9 @@ HALF_TOLERANCE = 1e-9
 MAX_LOG_ODDS = 12
 
 
-def ratio(numerator: str, denominator: str) -> Column:
+def ratio(numerator: str, denominator: str) -> str:
     """The quotient, or 0 unless the denominator is positive."""
-    return F.expr(f"IF(({denominator}) > 0, double({numerator}) / double({denominator}), 0)")
+    return f"IF(({denominator}) > 0, double({numerator}) / double({denominator}), 0)"
 
 
 def rounded(value: str, digits: int = 1) -> Column:

@@ -1,8 +1,5 @@
 """Readers for the text fields of box scores and shot charts. Bad text never raises an error."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Accepted shapes: "34:30"; "25", "25.5" or ".5"; "Mar 4,2019" or "Mar 04,2019".
 CLOCK_SHAPE = r"\A[0-9]+:[0-9]+\z"
 NUMBER_SHAPE = r"\A([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
@@ -13,18 +10,18 @@ MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 MINUTES_OVERFLOW = "99999999.995D"
 
 
-def clock_whole_minutes(column: str) -> Column:
+def clock_whole_minutes(column: str) -> str:
     """The number before the colon of a `MM:SS` text; null for any other text."""
-    return F.expr(f"IF({_is_clock(column)}, {_clock_part(column, 1, 'DOUBLE')}, NULL)")
+    return f"IF({_is_clock(column)}, {_clock_part(column, 1, 'DOUBLE')}, NULL)"
 
 
-def parse_seconds(column: str) -> Column:
+def parse_seconds(column: str) -> str:
     """A `MM:SS` text as whole seconds; null for any other text."""
     seconds = f"{_clock_part(column, 1, 'INT')} * 60L + {_clock_part(column, -1, 'INT')}"
-    return F.expr(f"IF({_is_clock(column)}, try_cast({seconds} AS INT), NULL)")
+    return f"IF({_is_clock(column)}, try_cast({seconds} AS INT), NULL)"
 
 
-def parse_minutes(column: str) -> Column:
+def parse_minutes(column: str) -> str:
     """A `MM:SS` text or a plain number as fractional minutes; 0 for anything else."""
     on_clock = f"{_clock_part(column, 1, 'BIGINT')} + {_clock_part(column, -1, 'BIGINT')} / 60"
     minutes = f"""CASE
@@ -32,10 +29,10 @@ def parse_minutes(column: str) -> Column:
         WHEN {column} RLIKE r'{NUMBER_SHAPE}' THEN try_cast({column} AS DOUBLE) END"""
     # `least` turns both null and overflow into the limit, and the remainder turns that into 0.
     # Another CASE would say the same but parse each text twice.
-    return F.expr(f"least({minutes}, {MINUTES_OVERFLOW}) % {MINUTES_OVERFLOW}")
+    return f"least({minutes}, {MINUTES_OVERFLOW}) % {MINUTES_OVERFLOW}"
 
 
-def parse_date(column: str) -> Column:
+def parse_date(column: str) -> str:
     """A text like `Mar 4,2019`, in any case, as a date; null if misshapen or impossible.
 
     Rearranging the parts and casting them takes half the time of `try_to_date` with a pattern, and
@@ -46,7 +43,7 @@ def parse_date(column: str) -> Column:
     month = f"string(find_in_set(lower(left({text}, 3)), '{MONTHS}'))"
     day = f"substr(substring_index({text}, ',', 1), 5)"
     date = f"try_cast(concat({year}, '-', {month}, '-', {day}) AS DATE)"
-    return F.expr(f"IF({text} RLIKE r'{DATE_SHAPE}', {date}, NULL)")
+    return f"IF({text} RLIKE r'{DATE_SHAPE}', {date}, NULL)"
 
 
 def _is_clock(column: str) -> str:

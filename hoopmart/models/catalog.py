@@ -26,13 +26,19 @@ BY_MONTH = {"season_key": "season_key", "game_month": "trunc(game_date, 'month')
 
 @dataclass(frozen=True)
 class Model:
-    """A table or view, named after the function that builds it from `inputs`."""
+    """A table or view, named and described by the function that builds it from `inputs`.
+
+    A view's `statement` gives it as SQL on its inputs' names. A fact's `fused` form gives the same
+    rows from earlier models, for when its own first input is not stored and so need not be made.
+    """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     stored: bool
     partition_by: Partitioning = field(default_factory=dict)
     load_key: str | None = None
+    statement: Callable[..., str] | None = None
+    fused: "Model | None" = None
 
     @property
     def name(self) -> str:
@@ -42,10 +48,14 @@ class Model:
     def layer(self) -> str:
         return LAYER_PREFIXES.get(self.name.partition("_")[0], SHARED_LAYER)
 
+    @property
+    def description(self) -> str:
+        return self.build.__doc__.partition("\n")[0]
+
 
-def view(build: Callable[..., DataFrame], *inputs: str) -> Model:
+def view(build: Callable[..., DataFrame], *inputs: str, sql: Callable | None = None) -> Model:
     """A model that stores no rows and is computed whenever it is read."""
-    return Model(build, inputs, stored=False)
+    return Model(build, inputs, stored=False, statement=sql)
 
 
 def table(build: Callable[..., DataFrame], *inputs: str, by: Partitioning | None = None) -> Model:
@@ -53,17 +63,25 @@ def table(build: Callable[..., DataFrame], *inputs: str, by: Partitioning | None
     return Model(build, inputs, stored=True, partition_by=by or {})
 
 
-def fact(build: Callable[..., DataFrame], *inputs: str, key: str) -> Model:
+def fact(
+    build: Callable[..., DataFrame], *inputs: str, key: str, fused: Model | None = None
+) -> Model:
     """A model that an incremental refresh updates by `key`."""
-    return Model(build, inputs, stored=True, partition_by=BY_MONTH, load_key=key)
+    return Model(build, inputs, stored=True, partition_by=BY_MONTH, load_key=key, fused=fused)
+
 
+_SHOT_SOURCES = ("stg_player_shot_charts", "conformed_games", "stg_player_game_basic_stats")
 
 # Every model comes after its inputs.
 _BUILD_ORDER = [
-    view(games.stg_line_scores, "line_scores"),
-    view(games.stg_games, "games", "stg_line_scores"),
-    view(players.stg_player_game_basic_stats, "player_game_basic_stats"),
-    view(players.stg_player_game_adv_stats, "player_game_adv_stats"),
+    view(games.stg_line_scores, "line_scores", sql=games.LINE_SCORES.statement),
+    view(games.stg_games, "games", "stg_line_scores", sql=games.stg_games_statement),
+    view(
+        players.stg_player_game_basic_stats,
+        "player_game_basic_stats",
+        sql=players.BOX_SCORES.statement,
+    ),
+    view(players.stg_player_game_adv_stats, "player_game_adv_stats", sql=players.RATES.statement),
     table(player_seasons.stg_season_thresholds, "stg_player_game_adv_stats", "stg_games"),
     view(
         player_seasons.player_season_metrics,
@@ -73,7 +91,7 @@ _BUILD_ORDER = [
     ),
     table(player_seasons.stg_player_season_tiers, "player_season_metrics"),
     table(player_seasons.stg_player_season_flags, "player_season_metrics"),
-    view(teams.stg_team_game_basic_stats, "team_game_basic_stats"),
+    view(teams.stg_team_game_basic_stats, "team_game_basic_stats", sql=teams.BOX_SCORES.statement),
     table(teams.stg_team_season_thresholds, "team_game_adv_stats", "stg_games"),
     table(
         teams.stg_team_game_adv_stats,
@@ -81,7 +99,7 @@ _BUILD_ORDER = [
         "stg_games",
         "stg_team_season_thresholds",
     ),
-    view(shots.stg_player_shot_charts, "player_shot_charts"),
+    view(shots.stg_player_shot_charts, "player_shot_charts", sql=shots.SHOTS.statement),
     table(coded_games.resolved_games, "stg_games", "team_maps", by=BY_SEASON),
     view(coded_games.conformed_games, "resolved_games"),
     view(coded_games.located_games, "conformed_games", "arena_maps"),
@@ -104,13 +122,7 @@ _BUILD_ORDER = [
         by=BY_SEASON,
     ),
     table(coded_games.int_games_enriched, "located_games", "int_team_performance", by=BY_SEASON),
-    table(
-        matched_shots.int_player_shots_enriched,
-        "stg_player_shot_charts",
-        "conformed_games",
-        "stg_player_game_basic_stats",
-        by=BY_SEASON,
-    ),
+    table(matched_shots.int_player_shots_enriched, *_SHOT_SOURCES, by=BY_SEASON),
     table(dimensions.dim_teams, "team_maps"),
     table(dimensions.dim_players, "stg_player_game_basic_stats", "stg_games"),
     table(dimensions.dim_seasons, "conformed_games"),
@@ -141,19 +153,25 @@ _BUILD_ORDER = [
         "dim_teams",
         key="quarter_scoring_key",
     ),
-    fact(facts.fct_player_shots, "int_player_shots_enriched", "dim_players", key="shot_key"),
+    fact(
+        facts.fct_player_shots,
+        "int_player_shots_enriched",
+        "dim_players",
+        key="shot_key",
+        fused=view(facts.player_shots_from_staging, *_SHOT_SOURCES, "dim_players"),
+    ),
     fact(
         facts.fct_player_game_shooting,
-        "stg_player_shot_charts",
-        "conformed_games",
-        "stg_player_game_basic_stats",
+        "int_player_shots_enriched",
         "dim_players",
         key="player_game_shooting_key",
+        fused=view(facts.player_game_shooting_from_staging, *_SHOT_SOURCES, "dim_players"),
     ),
 ]
 
 MODELS = {model.name: model for model in _BUILD_ORDER}
 LAYERS = (*LAYER_PREFIXES.values(), SHARED_LAYER)
+STAR_SCHEMA_LAYERS = ("intermediate", "dimension", "fact")
 
 
 def select_models(*selection: str) -> list[str]:

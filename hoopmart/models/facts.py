@@ -17,14 +17,16 @@ from hoopmart.models.intermediate.shots import (
     CHART_COLUMNS,
     MATCH_COLUMNS,
     free_throw_counts,
+    matched_charts,
+    with_free_throws,
     with_games,
 )
 from hoopmart.models.staging.games import PERIOD_COLUMNS
-from hoopmart.models.staging.shots import SHOT_ATTRIBUTES, with_game_date
+from hoopmart.models.staging.shots import SHOT_ATTRIBUTES, SHOT_DATES, with_game_date
 from hoopmart.models.zones import AT_RIM, MID_RANGE, shot_profile
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.joins import counterpart_join, lookup_join
-from hoopmart.operators.projection import derive
+from hoopmart.operators.projection import derive, unchanged
 from hoopmart.operators.sizing import broadcast_if_small
 
 GAME_RESULT_COLUMNS = """
@@ -152,11 +154,61 @@ def fct_quarter_scoring(line_scores: DataFrame, games: DataFrame, teams: DataFra
 
 def fct_player_shots(attempts: DataFrame, players: DataFrame) -> DataFrame:
     """One row per field-goal attempt or free throw of a known game."""
-    keyed = derive(
-        _with_shooter_keys(attempts.where("has_game_match"), players),
-        shot_key=surrogate_key("shot_id", "shot_source"),
+    return _shot_fact(_with_shooter_keys(attempts.where("has_game_match"), players))
+
+
+def player_shots_from_staging(
+    shots: DataFrame, games: DataFrame, box_scores: DataFrame, players: DataFrame
+) -> DataFrame:
+    """`fct_player_shots` without the table of all attempts in between.
+
+    Dates, games and keys are resolved once per chart, so the shots themselves move only once.
+    """
+    charts = _with_shooter_keys(matched_charts(shots, games), players)
+    charted = lookup_join(shots.drop(*SHOT_DATES), charts, unchanged(*CHART_COLUMNS), "inner")
+    return _shot_fact(with_free_throws(charted, charts, box_scores))
+
+
+def fct_player_game_shooting(attempts: DataFrame, players: DataFrame) -> DataFrame:
+    """One row per player, game and team: attempts and makes by kind, shot mix and profile.
+
+    A kind of shot that the player did not try has 0 attempts and 0 accuracy, but null makes.
+    """
+    totals = summarize(
+        attempts.where("has_game_match"),
+        MATCH_COLUMNS,
+        **{name: f"{total} FILTER (WHERE NOT is_free_throw)" for name, total in _sums().items()},
+        ft_attempts="count_if(is_free_throw)",
+        ft_makes="sum(int(is_made)) FILTER (WHERE is_free_throw)",
     )
-    return keyed.selectExpr(
+    return _shooting_fact(totals, players)
+
+
+def player_game_shooting_from_staging(
+    shots: DataFrame, games: DataFrame, box_scores: DataFrame, players: DataFrame
+) -> DataFrame:
+    """`fct_player_game_shooting` without the table of all attempts in between.
+
+    Shots are summed per chart before dates are parsed and games matched, which leaves a tenth of
+    the rows for those steps, and free throws join as counts.
+    """
+    charts = with_games(with_game_date(summarize(shots, CHART_COLUMNS, **_sums())), games, "inner")
+    player_game = ["game_id", "player_id"]
+    throws = summarize(
+        free_throw_counts(box_scores), player_game, made="sum(made)", missed="sum(missed)"
+    )
+    totals = summarize(
+        charts.join(throws, player_game, "left"),
+        MATCH_COLUMNS,
+        **{name: f"sum({name})" for name in _sums()},
+        ft_attempts="coalesce(sum(made + missed), 0)",
+        ft_makes="sum(made)",
+    )
+    return _shooting_fact(totals, players)
+
+
+def _shot_fact(keyed_attempts: DataFrame) -> DataFrame:
+    return derive(keyed_attempts, shot_key=surrogate_key("shot_id", "shot_source")).selectExpr(
         "shot_key",
         *SHOOTER_KEYS,
         "shot_id",
@@ -171,15 +223,9 @@ def fct_player_shots(attempts: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def fct_player_game_shooting(
-    shots: DataFrame, games: DataFrame, box_scores: DataFrame, players: DataFrame
-) -> DataFrame:
-    """One row per player, game and team: attempts and makes by kind, shot mix and profile.
-
-    A kind of shot that the player did not try has 0 attempts and 0 accuracy, but null makes.
-    """
+def _shooting_fact(totals: DataFrame, players: DataFrame) -> DataFrame:
     described = derive(
-        _with_shooter_keys(_shooting_totals(shots, games, box_scores), players),
+        _with_shooter_keys(totals, players),
         player_game_shooting_key=surrogate_key("game_id", "player_id"),
         total_points="fg_points + coalesce(ft_makes, 0)",
         total_shot_attempts="fg_attempts + ft_attempts",
@@ -202,12 +248,8 @@ def fct_player_game_shooting(
     )
 
 
-def _shooting_totals(shots: DataFrame, games: DataFrame, box_scores: DataFrame) -> DataFrame:
-    """The sums over each player-game's rows in `int_player_shots_enriched`, without making them.
-
-    Shots are summed per chart before dates are parsed and games matched, which leaves a tenth of
-    the rows for those steps, and free throws join as counts.
-    """
+def _sums() -> dict[str, str]:
+    """Aggregates of charted shots that can be added up further."""
     sums = {
         "fg_points": "sum(points_generated)",
         "total_distance_ft": "sum(distance_ft)",
@@ -216,19 +258,7 @@ def _shooting_totals(shots: DataFrame, games: DataFrame, box_scores: DataFrame)
     for prefix, (kind, _) in SHOT_KINDS.items():
         sums[f"{prefix}_attempts"] = f"count_if({kind})"
         sums[f"{prefix}_makes"] = f"sum(IF({kind}, int(is_made), NULL))"
-    charts = with_games(with_game_date(summarize(shots, CHART_COLUMNS, **sums)), games, "inner")
-
-    player_game = ["game_id", "player_id"]
-    throws = summarize(
-        free_throw_counts(box_scores), player_game, made="sum(made)", missed="sum(missed)"
-    )
-    return summarize(
-        charts.join(throws, player_game, "left"),
-        MATCH_COLUMNS,
-        **{name: f"sum({name})" for name in sums},
-        ft_attempts="coalesce(sum(made + missed), 0)",
-        ft_makes="sum(made)",
-    )
+    return sums
 
 
 def _time_keys() -> dict[str, Column]:

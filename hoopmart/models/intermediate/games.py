@@ -1,8 +1,9 @@
 """Games with team codes, arena cities and both sides' figures."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from hoopmart.functions.labels import first_match
+from hoopmart.models.staging.games import GAMES
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.joins import effective_translate, lookup_join
 from hoopmart.operators.projection import derive
@@ -33,8 +34,8 @@ SIDE_TIERS = ("offensive_tier", "defensive_tier")
 
 
 def with_team_codes(games: DataFrame, team_maps: DataFrame) -> DataFrame:
-    """Replace team names by the codes valid that season, or null. Works on a stream too."""
-    coded = effective_translate(
+    """Replace team names by the codes valid that season, or null."""
+    return effective_translate(
         games,
         ["home_team", "visitor_team"],
         team_maps,
@@ -43,15 +44,12 @@ def with_team_codes(games: DataFrame, team_maps: DataFrame) -> DataFrame:
         at="season_start_year",
         span=VALID_SEASONS,
     )
-    winner = "decode(winner_location, 'HOME', home_team, 'AWAY', visitor_team)"
-    return derive(coded, winning_team=winner)
 
 
 def resolved_games(games: DataFrame, team_maps: DataFrame) -> DataFrame:
     """Every staged game with team codes, including tied games and games of unknown teams."""
-    return with_team_codes(games, team_maps).selectExpr(
-        *SETTING_COLUMNS, *RESULT_COLUMNS, "is_overtime"
-    )
+    coded = derive(with_team_codes(games, team_maps), winning_team=GAMES.columns["winning_team"])
+    return coded.selectExpr(*SETTING_COLUMNS, *RESULT_COLUMNS, "is_overtime")
 
 
 def conformed_games(games: DataFrame) -> DataFrame:
@@ -65,7 +63,7 @@ def conformed_games(games: DataFrame) -> DataFrame:
     return derive(decided, game_competitiveness_tier=competitiveness_tier())
 
 
-def competitiveness_tier() -> Column:
+def competitiveness_tier() -> str:
     """How close a game was, by its `point_differential`."""
     return first_match(COMPETITIVENESS, "Blowout")
 

@@ -47,15 +47,23 @@ def int_player_shots_enriched(
     shots: DataFrame, games: DataFrame, box_scores: DataFrame
 ) -> DataFrame:
     """All attempts in one table: the charted shots, and one generated row per free throw."""
-    charted = derive(
-        with_games(shots, games, "left"), shot_source=F.lit(CHARTED), is_free_throw=F.lit(False)
-    )
-    attempts = charted.unionByName(_free_throws(shots, games, box_scores), allowMissingColumns=True)
-    return attempts.selectExpr(
+    charted = with_games(shots, games, "left")
+    return with_free_throws(charted, matched_charts(shots, games), box_scores).selectExpr(
         "shot_id", "shot_source", "ft_number", *MATCH_COLUMNS, *SHOT_ATTRIBUTES, "is_free_throw"
     )
 
 
+def matched_charts(shots: DataFrame, games: DataFrame) -> DataFrame:
+    """Each distinct chart with each of its games: about a tenth as many rows as there are shots."""
+    return with_games(with_game_date(shots.select(*CHART_COLUMNS).distinct()), games, "inner")
+
+
+def with_free_throws(charted: DataFrame, charts: DataFrame, box_scores: DataFrame) -> DataFrame:
+    """Charted shots, and the free throws that go with `charts`, which pass on their columns."""
+    tagged = derive(charted, shot_source=F.lit(CHARTED), is_free_throw=F.lit(False))
+    return tagged.unionByName(_free_throws(charts, box_scores), allowMissingColumns=True)
+
+
 def join_on_fixture(shots: DataFrame, games: DataFrame, how: str) -> DataFrame:
     """Shot charts carry no game id: a game is known by its date and its two teams."""
     return unordered_pair_join(
@@ -92,14 +100,12 @@ def free_throw_counts(box_scores: DataFrame) -> DataFrame:
     )
 
 
-def _free_throws(shots: DataFrame, games: DataFrame, box_scores: DataFrame) -> DataFrame:
+def _free_throws(charts: DataFrame, box_scores: DataFrame) -> DataFrame:
     """The free throws of each player-game with a charted shot, makes and misses numbered apart.
 
     Games without a chart get none, so that the table never holds a game of free throws only.
     """
-    charts = shots.select(*CHART_COLUMNS).distinct()
-    charted_games = with_games(with_game_date(charts), games, "inner")
-    counted = charted_games.join(free_throw_counts(box_scores), ["game_id", "player_id"])
+    counted = charts.join(free_throw_counts(box_scores), ["game_id", "player_id"])
     outcomes = counted.selectExpr("*", "stack(2, true, made, false, missed) AS (is_made, throws)")
     return derive(
         expand_counts(outcomes, "throws", "ft_number"),

@@ -5,13 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.functions.expressions import Expression
 from hoopmart.functions.numeric import in_millionths, ratio
 from hoopmart.operators.projection import derive
 from hoopmart.operators.sizing import broadcast_if_small
 
-SOURCE_AUDIT_COLUMNS = ("created_at", "updated_at")
-AUDIT_COLUMNS = (*SOURCE_AUDIT_COLUMNS, "loaded_at")
+# A staged table ends with its source's audit columns and the time of its own load.
+AUDIT_COLUMNS = ("created_at", "updated_at", "loaded_at")
+AUDIT_ITEMS = ("created_at", "updated_at", "current_timestamp() AS loaded_at")
 
 # Source abbreviations and their warehouse names, for teams and players alike.
 BOX_SCORE_NAMES = {
@@ -52,13 +52,7 @@ RATE_NAMES = {
 }
 
 
-def stamped(rows: DataFrame) -> DataFrame:
-    """End the table with its source's audit columns and the time of this load."""
-    others = f"* EXCEPT ({', '.join(SOURCE_AUDIT_COLUMNS)})"
-    return rows.selectExpr(others, *SOURCE_AUDIT_COLUMNS, "current_timestamp() AS loaded_at")
-
-
-def two_point_splits() -> dict[str, Expression]:
+def two_point_splits() -> dict[str, str]:
     """Two-point makes, attempts and accuracy, which box scores only give mixed with threes."""
     return {
         "two_pointers_made": "field_goals_made - three_pointers_made",

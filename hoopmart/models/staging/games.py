@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from hoopmart.functions.dates import season_of
 from hoopmart.functions.labels import first_match
-from hoopmart.models.staging.common import SOURCE_AUDIT_COLUMNS, stamped
-from hoopmart.operators.projection import derive, live_rows, renamed_and_filled
+from hoopmart.models.staging.views import StagingView
+from hoopmart.operators.projection import derive, renamed_and_filled, unchanged
 
 QUARTERS = ("Q1", "Q2", "Q3", "Q4")
 OVERTIMES = ("OT1", "OT2", "OT3")
@@ -18,68 +18,77 @@ TIME_SLOTS = {
     "Afternoon": "start_time_et RLIKE '(?s)[123]:.*p'",
 }
 
-STAGED_GAME_COLUMNS = """
-    game_id home_team visitor_team game_date season_year season_start_year game_month game_day
-    game_day_of_week is_playoff start_time_et game_time_slot arena home_points visitor_points
-    winning_team losing_team winner_location point_differential total_points game_duration
-    is_overtime box_score_url
-""".split()
-
-
-def stg_line_scores(line_scores: DataFrame) -> DataFrame:
-    """Period scores with null as 0, and their halves, overtime, momentum and best quarter."""
-    periods = {period.lower(): column for period, column in PERIOD_COLUMNS.items()}
-    scores = live_rows(line_scores, "game_id", "team").selectExpr(
-        "game_id",
-        "team",
-        *renamed_and_filled(periods),
-        "total AS total_points",
-        *SOURCE_AUDIT_COLUMNS,
-    )
-    quarters = ", ".join(PERIOD_COLUMNS[quarter] for quarter in QUARTERS)
-    derived = derive(
-        scores,
-        first_half_points="q1_points + q2_points",
-        second_half_points="q3_points + q4_points",
-        regulation_points="first_half_points + second_half_points",
-        overtime_points="ot1_points + ot2_points + ot3_points",
+LINE_SCORES = StagingView(
+    required=("game_id", "team"),
+    columns={
+        **unchanged("game_id", "team"),
+        **renamed_and_filled({period.lower(): name for period, name in PERIOD_COLUMNS.items()}),
+        "total_points": "total",
+        "first_half_points": "q1_points + q2_points",
+        "second_half_points": "q3_points + q4_points",
+        "regulation_points": "first_half_points + second_half_points",
+        "overtime_points": "ot1_points + ot2_points + ot3_points",
         **{f"had_ot{n}": f"ot{n}_points > 0" for n in (1, 2, 3)},
         **{f"q{n}_momentum": f"q{n}_points - q{n - 1}_points" for n in (2, 3, 4)},
-        max_quarter_score=f"greatest({quarters})",
-        min_quarter_score=f"least({quarters})",
-        best_quarter=first_match({q: f"{PERIOD_COLUMNS[q]} = max_quarter_score" for q in QUARTERS}),
-    )
-    return stamped(derived)
+        "max_quarter_score": "greatest(q1_points, q2_points, q3_points, q4_points)",
+        "min_quarter_score": "least(q1_points, q2_points, q3_points, q4_points)",
+        "best_quarter": first_match(
+            {quarter: f"{PERIOD_COLUMNS[quarter]} = max_quarter_score" for quarter in QUARTERS}
+        ),
+    },
+)
 
+# The first of two values if the home team won, the second if the visitor did, and otherwise null.
+BY_WINNER = """CASE
+    WHEN home_points > visitor_points THEN {} WHEN home_points < visitor_points THEN {} END"""
+SCORED_IN_OVERTIME = "overtime_points > 0"
 
-def clean_games(games: DataFrame) -> DataFrame:
-    """Dated games between two named teams, with season and outcome. Works on a stream too."""
-    return derive(
-        live_rows(games, "game_id", "game_date", "home_team", "visitor_team"),
-        season_start_year=season_of("game_date"),
-        home_points="home_pts",
-        visitor_points="visitor_pts",
-        winner_location=first_match(
-            {"HOME": "home_pts > visitor_pts", "AWAY": "home_pts < visitor_pts"}
-        ),
-        point_differential="abs(home_pts - visitor_pts)",
-        total_points="home_pts + visitor_pts",
-    )
+# Its source is the games, joined to `went_to_overtime` from their line scores.
+GAMES = StagingView(
+    required=("game_id", "game_date", "home_team", "visitor_team"),
+    columns={
+        **unchanged("game_id", "home_team", "visitor_team", "game_date"),
+        "season_year": "year(game_date)",
+        "season_start_year": season_of("game_date"),
+        "game_month": "month(game_date)",
+        "game_day": "day(game_date)",
+        "game_day_of_week": "date_format(game_date, 'EEEE')",
+        **unchanged("is_playoff", "start_time_et"),
+        "game_time_slot": first_match(TIME_SLOTS, "Late Night"),
+        "arena": "arena",
+        "home_points": "home_pts",
+        "visitor_points": "visitor_pts",
+        "winning_team": BY_WINNER.format("home_team", "visitor_team"),
+        "losing_team": BY_WINNER.format("visitor_team", "home_team"),
+        "winner_location": BY_WINNER.format("'HOME'", "'AWAY'"),
+        "point_differential": "abs(home_points - visitor_points)",
+        "total_points": "home_points + visitor_points",
+        "game_duration": "game_duration",
+        "is_overtime": "went_to_overtime IS NOT NULL",
+        "box_score_url": "box_score_url",
+    },
+)
+
+
+def stg_line_scores(line_scores: DataFrame) -> DataFrame:
+    """Period scores with null as 0, and their halves, overtime, momentum and best quarter."""
+    return LINE_SCORES.of(line_scores)
 
 
 def stg_games(games: DataFrame, line_scores: DataFrame) -> DataFrame:
     """Clean games with calendar parts, time slot, winner and loser, and an overtime flag."""
-    overtime_games = line_scores.where("overtime_points > 0").select("game_id").distinct()
-    flagged = overtime_games.selectExpr("game_id", "true AS has_overtime_points")
-    derived = derive(
-        clean_games(games).join(flagged, "game_id", "left"),
-        season_year="year(game_date)",
-        game_month="month(game_date)",
-        game_day="day(game_date)",
-        game_day_of_week="date_format(game_date, 'EEEE')",
-        game_time_slot=first_match(TIME_SLOTS, "Late Night"),
-        winning_team="decode(winner_location, 'HOME', home_team, 'AWAY', visitor_team)",
-        losing_team="decode(winner_location, 'HOME', visitor_team, 'AWAY', home_team)",
-        is_overtime="has_overtime_points IS NOT NULL",
+    overtime_games = line_scores.where(SCORED_IN_OVERTIME).select("game_id").distinct()
+    return GAMES.of(games.join(derive(overtime_games, went_to_overtime="true"), "game_id", "left"))
+
+
+def stg_games_statement(games: str, line_scores: str) -> str:
+    """`stg_games` as a query on two SQL names."""
+    flags = f"DISTINCT game_id, true AS went_to_overtime FROM {line_scores}"
+    return GAMES.statement(
+        f"{games} LEFT JOIN (SELECT {flags} WHERE {SCORED_IN_OVERTIME}) USING (game_id)"
     )
-    return stamped(derived.selectExpr(*STAGED_GAME_COLUMNS, *SOURCE_AUDIT_COLUMNS))
+
+
+def clean_games(games: DataFrame) -> DataFrame:
+    """`stg_games` for games whose line scores are not at hand, and so without the overtime flag."""
+    return GAMES.of(derive(games, went_to_overtime="NULL")).drop("is_overtime")

@@ -3,8 +3,7 @@
 In the rules, `usg_value` is the row's own usage and `usg_p90` its season's 90th percentile.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from hoopmart.functions.labels import first_match
 from hoopmart.models.staging.common import AUDIT_COLUMNS, with_cut_points, with_season
@@ -142,12 +141,12 @@ def stg_player_season_flags(metrics: DataFrame) -> DataFrame:
     return metrics.selectExpr(*PLAYER_GAME, "minutes_played", *flags, *AUDIT_COLUMNS)
 
 
-def season_tiers() -> dict[str, Column]:
+def season_tiers() -> dict[str, str]:
     """The four label columns, for rows that carry their season's cut points."""
     return {name: first_match(*rules) for name, rules in SEASON_TIERS.items()}
 
 
-def specialist_flags() -> dict[str, Column]:
+def specialist_flags() -> dict[str, str]:
     """The three specialist columns, for rows that carry their season's cut points."""
     meaningful = LEVEL_FLAGS["is_meaningful_minutes"]
-    return {name: F.expr(f"{meaningful} AND {test}") for name, test in SEASON_SPECIALISTS.items()}
+    return {name: f"{meaningful} AND {test}" for name, test in SEASON_SPECIALISTS.items()}

@@ -1,19 +1,13 @@
 """Staged player box scores and advanced metrics, with labels whose cuts are the same every year."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hoopmart.functions.labels import at_least, first_match
 from hoopmart.functions.numeric import ratio
 from hoopmart.functions.parsing import clock_whole_minutes, parse_minutes
-from hoopmart.models.staging.common import (
-    BOX_SCORE_NAMES,
-    RATE_NAMES,
-    SOURCE_AUDIT_COLUMNS,
-    stamped,
-    two_point_splits,
-)
-from hoopmart.operators.projection import derive, live_rows, renamed_and_filled
+from hoopmart.models.staging.common import BOX_SCORE_NAMES, RATE_NAMES, two_point_splits
+from hoopmart.models.staging.views import StagingView
+from hoopmart.operators.projection import renamed_and_filled, unchanged
 
 IDENTITY_COLUMNS = ("game_id", "player_id", "team", "player_name")
 DOUBLE_FIGURE_STATISTICS = ("points", "total_rebounds", "assists", "steals", "blocks")
@@ -71,46 +65,44 @@ FIXED_SPECIALISTS = {
 }
 SPECIALIST_MINUTES = 15
 
+BOX_SCORES = StagingView(
+    required=("game_id", "player_id"),
+    columns={
+        **unchanged(*IDENTITY_COLUMNS),
+        "player_status": "coalesce(status, 'Unknown')",
+        "did_play": "status <=> 'Played'",
+        "minutes_played": f"CAST({parse_minutes('mp')} AS DECIMAL(10, 2))",
+        **renamed_and_filled(BOX_SCORE_NAMES),
+        **renamed_and_filled({"gm_sc": "game_score", "plus_minus": "plus_minus"}),
+        **two_point_splits(),
+        "points_per_shot": ratio("points", "field_goals_attempted"),
+        "is_double_double": at_least(2, DOUBLE_FIGURE_STATISTICS, reach=10),
+        "is_triple_double": at_least(3, DOUBLE_FIGURE_STATISTICS, reach=10),
+        "likely_starter": f"({clock_whole_minutes('mp')} >= {STARTER_MINUTES}) IS TRUE",
+    },
+)
+
+RATES = StagingView(
+    required=("game_id", "player_id"),
+    columns={
+        **unchanged(*IDENTITY_COLUMNS),
+        "minutes_played": parse_minutes("mp"),
+        **renamed_and_filled({**RATE_NAMES, "bpm": "box_plus_minus"}),
+        "net_rating": "offensive_rating - defensive_rating",
+        **{name: first_match(*rules) for name, rules in FIXED_TIERS.items()},
+        **{
+            name: f"minutes_played >= {SPECIALIST_MINUTES} AND {test}"
+            for name, test in FIXED_SPECIALISTS.items()
+        },
+    },
+)
+
 
 def stg_player_game_basic_stats(box_scores: DataFrame) -> DataFrame:
     """Filled player box scores with parsed minutes, two-point splits and double-doubles."""
-    parsed = derive(
-        live_rows(box_scores, "game_id", "player_id"),
-        minutes_played=parse_minutes("mp").cast("decimal(10,2)"),
-    )
-    filled = parsed.selectExpr(
-        *IDENTITY_COLUMNS,
-        "coalesce(status, 'Unknown') AS player_status",
-        "status <=> 'Played' AS did_play",
-        "mp",
-        "minutes_played",
-        *renamed_and_filled({**BOX_SCORE_NAMES, "gm_sc": "game_score", "plus_minus": "plus_minus"}),
-        *SOURCE_AUDIT_COLUMNS,
-    )
-    derived = derive(
-        filled,
-        **two_point_splits(),
-        points_per_shot=ratio("points", "field_goals_attempted"),
-        is_double_double=at_least(2, DOUBLE_FIGURE_STATISTICS, reach=10),
-        is_triple_double=at_least(3, DOUBLE_FIGURE_STATISTICS, reach=10),
-        likely_starter=F.coalesce(clock_whole_minutes("mp") >= STARTER_MINUTES, F.lit(False)),
-    )
-    return stamped(derived.drop("mp"))
+    return BOX_SCORES.of(box_scores)
 
 
 def stg_player_game_adv_stats(advanced: DataFrame) -> DataFrame:
     """Filled player metrics with efficiency, usage, impact and role labels and specialist flags."""
-    parsed = derive(live_rows(advanced, "game_id", "player_id"), minutes_played=parse_minutes("mp"))
-    filled = parsed.selectExpr(
-        *IDENTITY_COLUMNS,
-        "minutes_played",
-        *renamed_and_filled({**RATE_NAMES, "bpm": "box_plus_minus"}),
-        "offensive_rating - defensive_rating AS net_rating",
-        *SOURCE_AUDIT_COLUMNS,
-    )
-    tiers = {name: first_match(*rules) for name, rules in FIXED_TIERS.items()}
-    flags = {
-        name: f"minutes_played >= {SPECIALIST_MINUTES} AND {test}"
-        for name, test in FIXED_SPECIALISTS.items()
-    }
-    return stamped(derive(filled, **tiers, **flags))
+    return RATES.of(advanced)

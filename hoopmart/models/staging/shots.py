@@ -4,62 +4,63 @@ from pyspark.sql import DataFrame
 
 from hoopmart.functions.dates import season_of
 from hoopmart.functions.parsing import parse_date, parse_seconds
-from hoopmart.models.staging.common import SOURCE_AUDIT_COLUMNS, stamped
+from hoopmart.models.staging.views import StagingView
 from hoopmart.models.zones import zone_of
-from hoopmart.operators.projection import derive, live_rows
-
-REQUIRED_COLUMNS = ("id", "player_id", "date_text", "team")
+from hoopmart.operators.projection import derive, unchanged
 
 # A clutch shot is taken in the last five minutes of the fourth quarter, within five points.
 CLUTCH_SECONDS = 300
 CLUTCH_MARGIN = 5
 
+SHOT_DATES = {"game_date": parse_date("date_text"), "season_start_year": season_of("game_date")}
+
 # What is known about the attempt itself, as opposed to who took it and in which game.
-SHOT_ATTRIBUTES = """
-    quarter_number is_overtime_shot seconds_remaining_in_quarter shot_x_coordinate shot_y_coordinate
-    is_made shot_type shot_point_value is_three_pointer distance_ft shot_distance_zone
-    points_generated team_had_lead team_score_at_shot opponent_score_at_shot score_margin_at_shot
-    is_clutch_shot
-""".split()
-SHOT_IDENTITY = "shot_id player_id team opponent date_text game_date season_start_year".split()
-STAGED_SHOT_COLUMNS = SHOT_IDENTITY + SHOT_ATTRIBUTES
+SHOT_ATTRIBUTES = {
+    # The ordinal is read first, so "1st OT" is period 1 with the overtime flag set.
+    "quarter_number": """decode(
+        left(qtr, 3), '1st', 1, '2nd', 2, '3rd', 3, '4th', 4, IF(qtr ILIKE '%ot%', 5, NULL))""",
+    "is_overtime_shot": "coalesce(qtr ILIKE '%ot%', false)",
+    "seconds_remaining_in_quarter": parse_seconds("time_remaining"),
+    "shot_x_coordinate": "left_px",
+    "shot_y_coordinate": "top_px",
+    "is_made": "shot_result IS TRUE",
+    "shot_type": "shot_type",
+    "shot_point_value": "CASE shot_type WHEN '2-pointer' THEN 2 WHEN '3-pointer' THEN 3 END",
+    "is_three_pointer": "shot_point_value <=> 3",
+    "distance_ft": "coalesce(distance_ft, 0)",
+    "shot_distance_zone": zone_of("coalesce(distance_ft, 0)"),
+    "points_generated": "IF(is_made, coalesce(shot_point_value, 0), 0)",
+    "team_had_lead": "has_lead IS TRUE",
+    "team_score_at_shot": "coalesce(team_score, 0)",
+    "opponent_score_at_shot": "coalesce(opponent_team_score, 0)",
+    "score_margin_at_shot": "team_score_at_shot - opponent_score_at_shot",
+    "is_clutch_shot": f"""(
+        quarter_number = 4
+        AND abs(score_margin_at_shot) <= {CLUTCH_MARGIN}
+        AND seconds_remaining_in_quarter <= {CLUTCH_SECONDS}) IS TRUE""",
+}
+
+SHOTS = StagingView(
+    required=("id", "player_id", "date_text", "team"),
+    columns={
+        "shot_id": "id",
+        **unchanged("player_id", "team", "opponent", "date_text"),
+        **SHOT_DATES,
+        **SHOT_ATTRIBUTES,
+    },
+)
 
 
 def stg_player_shot_charts(shots: DataFrame) -> DataFrame:
     """Complete, undeleted shots with parsed date, period and clock, and zone, value and margin."""
-    described = describe_shots(live_rows(shots, *REQUIRED_COLUMNS))
-    return stamped(described.selectExpr(*STAGED_SHOT_COLUMNS, *SOURCE_AUDIT_COLUMNS))
+    return SHOTS.of(shots)
 
 
 def describe_shots(shots: DataFrame) -> DataFrame:
-    """Add the staged columns to raw shots without dropping any row. Works on a stream too."""
-    return derive(
-        with_game_date(shots).fillna(0, ["distance_ft"]),
-        shot_id="id",
-        is_overtime_shot="coalesce(qtr ILIKE '%ot%', false)",
-        # The ordinal is read first, so "1st OT" is period 1 with the overtime flag set.
-        quarter_number="""decode(
-            left(qtr, 3), '1st', 1, '2nd', 2, '3rd', 3, '4th', 4, IF(is_overtime_shot, 5, NULL))""",
-        seconds_remaining_in_quarter=parse_seconds("time_remaining"),
-        shot_x_coordinate="left_px",
-        shot_y_coordinate="top_px",
-        is_made="shot_result IS TRUE",
-        shot_point_value="CASE shot_type WHEN '2-pointer' THEN 2 WHEN '3-pointer' THEN 3 END",
-        is_three_pointer="shot_point_value <=> 3",
-        shot_distance_zone=zone_of("distance_ft"),
-        points_generated="IF(is_made, coalesce(shot_point_value, 0), 0)",
-        team_had_lead="has_lead IS TRUE",
-        team_score_at_shot="coalesce(team_score, 0)",
-        opponent_score_at_shot="coalesce(opponent_team_score, 0)",
-        score_margin_at_shot="team_score_at_shot - opponent_score_at_shot",
-        is_clutch_shot=f"""(
-            quarter_number = 4
-            AND abs(score_margin_at_shot) <= {CLUTCH_MARGIN}
-            AND seconds_remaining_in_quarter <= {CLUTCH_SECONDS}) IS TRUE""",
-    )
+    """Add the staged columns to raw shots without dropping any row."""
+    return derive(shots, **SHOTS.columns)
 
 
 def with_game_date(shots: DataFrame) -> DataFrame:
     """Add the date and the season that `date_text` names; null where it cannot be read."""
-    dates = {"game_date": parse_date("date_text"), "season_start_year": season_of("game_date")}
-    return derive(shots, **dates)
+    return derive(shots, **SHOT_DATES)

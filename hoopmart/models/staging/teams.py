@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame
 from hoopmart.functions.labels import first_match
 from hoopmart.functions.numeric import ratio
 from hoopmart.models.staging.common import (
+    AUDIT_COLUMNS,
     BOX_SCORE_NAMES,
     RATE_NAMES,
-    SOURCE_AUDIT_COLUMNS,
-    stamped,
     two_point_splits,
     with_cut_points,
     with_season,
 )
+from hoopmart.models.staging.views import StagingView
 from hoopmart.operators.percentiles import group_percentiles
-from hoopmart.operators.projection import derive, live_rows, renamed_and_filled
+from hoopmart.operators.projection import derive, renamed_and_filled, unchanged
 
 REGULATION_PLAYER_MINUTES = 240
 
@@ -92,44 +92,53 @@ STYLES = {
     ),
 }
 
+# A play ends in a shot, a trip to the line (0.44 per free throw) or a turnover. The sum is exact
+# decimal arithmetic, so a total of zero is never mistaken for a tiny positive number.
+PLAYS = "field_goals_attempted + 0.44 * free_throws_attempted + turnovers"
 
-def stg_team_game_basic_stats(box_scores: DataFrame) -> DataFrame:
-    """Filled team box scores with possessions, pace and the four factors."""
-    filled = live_rows(box_scores, "game_id", "team").selectExpr(
-        "game_id",
-        "team",
-        *renamed_and_filled(
-            {"mp": "minutes_played", **BOX_SCORE_NAMES}, mp=REGULATION_PLAYER_MINUTES
-        ),
-        *SOURCE_AUDIT_COLUMNS,
-    )
-    # A play ends in a shot, a trip to the line (0.44 per free throw) or a turnover. The sum is
-    # exact decimal arithmetic, so a total of zero is never mistaken for a tiny positive number.
-    plays = "field_goals_attempted + 0.44 * free_throws_attempted + turnovers"
-    derived = derive(
-        filled,
+BOX_SCORES = StagingView(
+    required=("game_id", "team"),
+    columns={
+        **unchanged("game_id", "team"),
+        "minutes_played": f"coalesce(mp, {REGULATION_PLAYER_MINUTES})",
+        **renamed_and_filled(BOX_SCORE_NAMES),
         **two_point_splits(),
-        possessions_estimate=f"double({plays} - offensive_rebounds)",
-        pace=ratio(f"{REGULATION_PLAYER_MINUTES} * possessions_estimate", "minutes_played"),
-        effective_fg_pct=ratio(
+        "possessions_estimate": f"double({PLAYS} - offensive_rebounds)",
+        "pace": ratio(f"{REGULATION_PLAYER_MINUTES} * possessions_estimate", "minutes_played"),
+        "effective_fg_pct": ratio(
             "field_goals_made + three_pointers_made / 2", "field_goals_attempted"
         ),
-        turnover_rate=ratio("turnovers", plays),
+        "turnover_rate": ratio("turnovers", PLAYS),
         # Both counts are the team's own; the usual definition takes the opponent's defensive ones.
-        offensive_rebound_rate=ratio(
+        "offensive_rebound_rate": ratio(
             "offensive_rebounds", "offensive_rebounds + defensive_rebounds"
         ),
-        free_throw_rate=ratio("free_throws_attempted", "field_goals_attempted"),
-        ast_to_tov_ratio=ratio("assists", "turnovers"),
-        points_per_possession=ratio("points", "possessions_estimate"),
-        three_point_rate=ratio("three_pointers_attempted", "field_goals_attempted"),
-    )
-    return stamped(derived)
+        "free_throw_rate": ratio("free_throws_attempted", "field_goals_attempted"),
+        "ast_to_tov_ratio": ratio("assists", "turnovers"),
+        "points_per_possession": ratio("points", "possessions_estimate"),
+        "three_point_rate": ratio("three_pointers_attempted", "field_goals_attempted"),
+    },
+)
+
+RATES = StagingView(
+    required=("game_id", "team"),
+    columns={
+        **unchanged("game_id", "team"),
+        "minutes_played": f"coalesce(mp, {REGULATION_PLAYER_MINUTES})",
+        **renamed_and_filled(RATE_NAMES, usg_percent=100),
+        "net_rating": "offensive_rating - defensive_rating",
+    },
+)
+
+
+def stg_team_game_basic_stats(box_scores: DataFrame) -> DataFrame:
+    """Filled team box scores with possessions, pace and the four factors."""
+    return BOX_SCORES.of(box_scores)
 
 
 def stg_team_season_thresholds(advanced: DataFrame, games: DataFrame) -> DataFrame:
     """Each season's exact cut points of ten team metrics. Repeats and filled nulls count."""
-    population = with_season(_clean_rates(advanced), games, "inner")
+    population = with_season(RATES.of(advanced), games, "inner")
     return group_percentiles(population, ["season_start_year"], METRICS, PERCENTILES)
 
 
@@ -137,18 +146,7 @@ def stg_team_game_adv_stats(
     advanced: DataFrame, games: DataFrame, thresholds: DataFrame
 ) -> DataFrame:
     """Filled team metrics with six labels that rank the game within its own season."""
-    rates = _clean_rates(advanced)
+    rates = RATES.of(advanced)
     compared = with_cut_points(with_season(rates, games, "left"), thresholds, METRICS)
     labelled = derive(compared, **{name: first_match(*rules) for name, rules in STYLES.items()})
-    return stamped(labelled.selectExpr(*rates.columns, *STYLES))
-
-
-def _clean_rates(advanced: DataFrame) -> DataFrame:
-    names = {"mp": "minutes_played", **RATE_NAMES}
-    return live_rows(advanced, "game_id", "team").selectExpr(
-        "game_id",
-        "team",
-        *renamed_and_filled(names, mp=REGULATION_PLAYER_MINUTES, usg_percent=100),
-        "offensive_rating - defensive_rating AS net_rating",
-        *SOURCE_AUDIT_COLUMNS,
-    )
+    return labelled.selectExpr(*RATES.columns, *STYLES, *AUDIT_COLUMNS)

@@ -1,16 +1,36 @@
 """Access to every raw table and model by name."""
 
 from collections.abc import Iterable
+from datetime import date
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopmart.functions.dates import season_of
 from hoopmart.models.catalog import MODELS
 from hoopmart.sources.origins import FolderOrigin, Origin
 from hoopmart.sources.schemas import RAW_SCHEMAS
 from hoopmart.sources.store import Store
 
 
+class Days(NamedTuple):
+    """The game dates from `first` to `last`, both included."""
+
+    first: date
+    last: date = date.max
+
+    def condition(self) -> str:
+        return f"game_date BETWEEN DATE '{self.first}' AND DATE '{self.last}'"
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The rows of these days, read from their seasons' folders; all of an undated table."""
+        if not {"game_date", "season_start_year"} <= set(rows.columns):
+            return rows
+        first, last = (season_of(f"DATE '{day}'") for day in self)
+        return rows.where(f"season_start_year BETWEEN {first} AND {last} AND {self.condition()}")
+
+
 class Tables:
     """Lazy DataFrames by name.
 
@@ -38,11 +58,21 @@ class Tables:
     def is_stored(self, name: str) -> bool:
         return self.warehouse is not None and name in self.warehouse
 
-    def derive(self, name: str) -> DataFrame:
-        """The model as computed from its inputs, even if a stored copy exists."""
+    def derive(self, name: str, days: Days | None = None) -> DataFrame:
+        """The model as computed from its inputs, even if a stored copy exists.
+
+        `days` gives a fact's rows of those days. Each comes from input rows of its own date, so the
+        inputs are cut down first.
+        """
         if name not in MODELS:
             raise LookupError(f"There is no model named {name!r}")
-        return MODELS[name].build(*self.pick(*MODELS[name].inputs))
+        model = MODELS[name]
+        if days and not model.load_key:
+            raise ValueError(f"Only facts can be derived for some days, and {name} is none")
+        if model.fused and not self.is_stored(model.inputs[0]):
+            model = model.fused
+        inputs = self.pick(*model.inputs)
+        return model.build(*(map(days.of, inputs) if days else inputs))
 
     def create_views(self, names: Iterable[str] = MODELS) -> None:
         """Make tables readable in this session's SQL under their own names."""

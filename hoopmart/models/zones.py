@@ -2,8 +2,6 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
-
 from hoopmart.functions.labels import first_match
 
 
@@ -38,14 +36,14 @@ AT_RIM = "distance_ft <= 3"
 MID_RANGE = "distance_ft BETWEEN 11 AND 23"
 
 
-def zone_of(distance: str) -> Column:
+def zone_of(distance: str) -> str:
     """The zone of a field-goal attempt. The nearest and the farthest zone are open-ended."""
     *nearer, farthest = FIELD_GOAL_ZONES
     rules = {zone.shot_distance_zone: f"{distance} <= {zone.max_distance_ft}" for zone in nearer}
     return first_match(rules, farthest.shot_distance_zone)
 
 
-def shot_profile(three_rate: str, rim_rate: str, mid_rate: str) -> Column:
+def shot_profile(three_rate: str, rim_rate: str, mid_rate: str) -> str:
     """The name of a shot mix, from its shares of threes, shots at the rim and mid-range shots."""
     rules = {
         "Perimeter Heavy": f"{three_rate} >= 0.5",

@@ -55,8 +55,7 @@ def effective_translate(
     """Replace each of `columns` by the `value` that its `key` had at `at`; null if it had none.
 
     Where spans overlap the least value wins, so no row is ever repeated. Each key's history is
-    first reduced to one entry per distinct span, a list bounded by the calendar. `rows` is not
-    aggregated and may be a stream.
+    first reduced to one entry per distinct span, a list bounded by the calendar.
     """
     start, end = span
     spans = summarize(lookup, [key, start, end], value=f"min({value})")
@@ -93,11 +92,8 @@ def counterpart_join(
 ) -> DataFrame:
     """Set beside each row the `side` and `values` of each row of its event's other sides.
 
-    Rows first meet the event's distinct sides and only then the rows of those sides, so repeats of
-    one side are never compared with each other and the work stays proportional to the result.
+    Both sides of the join are partitioned by `event` alone, so one shuffle serves them both, and
+    also any other join on the event. Repeated rows multiply.
     """
-    other_side = f"{prefix}{side}"
     others = rows.selectExpr(event, *(f"{name} AS {prefix}{name}" for name in (side, *values)))
-    sides = others.select(event, other_side).distinct()
-    facing = lookup_join(rows, sides, event, "inner").where(f"{side} <> {other_side}")
-    return facing.join(others, [event, other_side])
+    return rows.join(others, event).where(f"{side} <> {prefix}{side}")

@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 from hoopmart.functions.expressions import Expression, to_column
 
 
+def is_live(*required: str) -> str:
+    """The condition that a row is not soft-deleted and that no required column is null."""
+    return " AND ".join(["deleted_at IS NULL", *(f"{column} IS NOT NULL" for column in required)])
+
+
 def live_rows(rows: DataFrame, *required: str) -> DataFrame:
     """Drop soft-deleted rows and rows in which a required column is null."""
-    conditions = ["deleted_at IS NULL", *(f"{column} IS NOT NULL" for column in required)]
-    return rows.where(" AND ".join(conditions))
+    return rows.where(is_live(*required))
+
+
+def unchanged(*names: str) -> dict[str, str]:
+    """Formulas that pass columns through."""
+    return {name: name for name in names}
 
 
-def renamed_and_filled(names: Mapping[str, str], **defaults: float) -> list[str]:
-    """`selectExpr` items that rename columns and fill nulls with 0 or the column's own default."""
-    return [f"coalesce({old}, {defaults.get(old, 0)}) AS {new}" for old, new in names.items()]
+def renamed_and_filled(names: Mapping[str, str], **defaults: float) -> dict[str, str]:
+    """Formulas that rename columns and fill nulls with 0 or the column's own default."""
+    return {new: f"coalesce({old}, {defaults.get(old, 0)})" for old, new in names.items()}
 
 
 def derive(rows: DataFrame, /, **columns: Expression) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,5 +28,6 @@ def run_concurrently(
         for name, step in steps.items():
             inputs = [started[other] for other in (after or {}).get(name, ()) if other in started]
             # Wrapped for each step: threads must not share one set of Spark's job properties.
-            started[name] = pool.submit(inheritable_thread_target(spark)(run), step, inputs)
+            target = inheritable_thread_target(spark)(run)
+            started[name] = pool.submit(copy_context().run, target, step, inputs)
     return {name: future.result() for name, future in started.items()}

@@ -4,8 +4,10 @@ from collections.abc import Callable
 from functools import partial
 
 from hoopmart.analytics.reports import REPORTS, run_report
+from hoopmart.functions.expressions import quoted
 from hoopmart.models.tables import Tables
 from hoopmart.plans.concurrency import run_concurrently
+from hoopmart.plans.sql_catalog import create_schema, replace_view
 from hoopmart.sources.store import Store
 
 
@@ -26,13 +28,8 @@ def register_extracts(extracts: Store, database: str) -> None:
     An extract's folder changes with every publication. With a shared metastore, these views give
     reporting tools names that stay the same.
     """
-    extracts.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    create_schema(extracts, database)
     for report in REPORTS:
-        [folder] = extracts.locations(report.__name__)
-        view = f"{_quoted(database)}.{report.__name__}"
-        rows = f"SELECT * FROM parquet.{_quoted(folder)}"
-        extracts.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+        name, description = report.__name__, report.__doc__.partition("\n")[0]
+        view = f"{quoted(database)}.{name}"
+        replace_view(extracts.spark, view, description, extracts.statement(name))

@@ -10,9 +10,14 @@ from hoopmart.models.catalog import select_models
 from hoopmart.models.tables import open_tables
 from hoopmart.operators.lineage import scratch_folder
 from hoopmart.plans import summaries
+from hoopmart.plans.documentation import DICTIONARY_TABLE, document_warehouse
 from hoopmart.plans.extracts import publish_reports, register_extracts
 from hoopmart.plans.quality import run_assertions
 from hoopmart.plans.refresh import build, extract_sources, refresh
+from hoopmart.plans.repeats import resolve_repeats
+from hoopmart.plans.sql_catalog import DEFAULT_PREFIX, register_warehouse
+from hoopmart.plans.verification import VERIFICATION_TABLE, verify_copies
+from hoopmart.sources.origins import Origin
 from hoopmart.sources.store import Store
 
 # The stored tables behind the standing reports.
@@ -45,14 +50,59 @@ def warehouse_full_refresh(
 
 
 def build_staging_layer(
-    spark: SparkSession, origin: str, warehouse: str | None = None
+    spark: SparkSession, origin: str, warehouse: str | None = None, prefix: str | None = None
 ) -> DataFrame:
-    """Build the staging layer alone, expose it to SQL, and count each model's rows through SQL."""
-    warehouse = warehouse or scratch_folder(spark, "warehouse")
-    tables = build(spark, warehouse, ["staging"], origin=origin).tables
+    """Extract the sources, build the staging layer alone, and count its rows through SQL.
+
+    The models get lasting names in the schema `<prefix>_staging`, and plain ones in this session.
+    A rehearsal's prefix is `rehearsal`, so that it leaves a live warehouse's names alone.
+    """
+    if warehouse is None:
+        warehouse, prefix = scratch_folder(spark, "warehouse"), prefix or "rehearsal"
+    extract_sources(spark, origin, warehouse)
     models = select_models("staging")
-    tables.create_views(models)
-    return summaries.sql_models(spark, models)
+    build(spark, warehouse, ["staging"]).tables.create_views(models)
+    names = register_warehouse(spark, warehouse, prefix)
+    return summaries.sql_models(spark, (name for name in names if name.table in models))
+
+
+def publish_warehouse_catalog(
+    spark: SparkSession, location: str, prefix: str = DEFAULT_PREFIX
+) -> DataFrame:
+    """Give every table a lasting, described SQL name, and count its rows through that name.
+
+    A folder of raw tables is refreshed as a rehearsal first, whose files go with the application.
+    """
+    names = register_warehouse(spark, _published(spark, location), prefix)
+    return summaries.catalog_entries(spark, names)
+
+
+def warehouse_data_dictionary(
+    spark: SparkSession, location: str, destination: str | None = None
+) -> DataFrame:
+    """Store and give every star-schema column's type, completeness, range and number of values.
+
+    A folder of raw tables is refreshed as a rehearsal first.
+    """
+    destination = destination or scratch_folder(spark, "documentation")
+    documentation = document_warehouse(spark, _published(spark, location), destination)
+    return documentation.read(DICTIONARY_TABLE)
+
+
+def verify_source_snapshot(
+    spark: SparkSession, origin: Origin | str, warehouse: str, destination: str | None = None
+) -> DataFrame:
+    """Store the rows in which the raw copies differ from the origin, and count them by table."""
+    destination = destination or scratch_folder(spark, "verification")
+    return verify_copies(spark, origin, warehouse, destination).read(VERIFICATION_TABLE)
+
+
+def resolve_source_repeats(
+    spark: SparkSession, origin: Origin | str, destination: str | None = None
+) -> DataFrame:
+    """Store the seven sources with one row per key, and list the rows that were quarantined."""
+    output = resolve_repeats(spark, origin, destination or scratch_folder(spark, "sources"))
+    return summaries.quarantined_rows(output)
 
 
 def quality_assertions(spark: SparkSession, location: str) -> DataFrame:
@@ -85,3 +135,12 @@ def publish_report_extracts(
     if database:
         register_extracts(extracts, database)
     return summaries.report_extracts(extracts)
+
+
+def _published(spark: SparkSession, location: str) -> str:
+    """The location itself if it is a warehouse, or else a rehearsal's refresh of its raw tables."""
+    if Store(spark, location).release_number:
+        return location
+    warehouse = scratch_folder(spark, "warehouse")
+    refresh(spark, location, warehouse, full=True)
+    return warehouse

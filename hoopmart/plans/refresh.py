@@ -5,30 +5,34 @@ fails or is stopped shows readers nothing, and running it again ends like an unb
 """
 
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from hoopmart.models.catalog import LAYERS, LOOKBACK_DAYS, MODELS, Model, select_models
-from hoopmart.models.tables import Tables
+from hoopmart.models.tables import Days, Tables
 from hoopmart.plans.concurrency import run_concurrently
-from hoopmart.plans.incremental import FactLoad, load_fact
+from hoopmart.plans.incremental import FactLoad, FactRepair, load_fact, repair_fact
 from hoopmart.plans.quality import ASSERTIONS, CheckResult, check_table
-from hoopmart.sources.origins import FolderOrigin, Origin, open_origin
+from hoopmart.plans.sql_catalog import publish
+from hoopmart.sources.origins import Origin, open_destination, open_origin, reading_order
 from hoopmart.sources.schemas import LOOKUP_SCHEMAS, SOURCE_SCHEMAS
 from hoopmart.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+FactLoader = Callable[[Tables, Model], FactLoad | FactRepair]
+
 
 @dataclass(frozen=True)
 class Build:
     """The outcome of a build: the published tables, each fact's load, and each check's result."""
 
     tables: Tables
-    fact_loads: list[FactLoad]
+    fact_loads: list[FactLoad | FactRepair]
     checks: list[CheckResult]
 
 
@@ -58,10 +62,11 @@ def refresh(
     """
     origins = dict.fromkeys(SOURCE_SCHEMAS, open_origin(spark, origin))
     origins |= dict.fromkeys(LOOKUP_SCHEMAS, open_origin(spark, lookups or origin))
-    draft = _open_draft(spark, warehouse, origins.values())
+    draft = open_destination(spark, warehouse, origins.values())
     if full:
         draft.forget(*draft)
-    return _run_and_publish(Tables(draft, draft), origins, MODELS, lookback_days)
+    load = partial(load_fact, lookback_days=lookback_days)
+    return _run_and_publish(Tables(draft, draft), origins, MODELS, load)
 
 
 def build(
@@ -76,28 +81,41 @@ def build(
     """Build, check and publish only the selected layers or models; all of them by default.
 
     An input outside the selection is used as it is stored, or derived on the fly if it is not. Raw
-    tables are the warehouse's own copies unless `origin` is given, which is then read in place.
+    tables are the warehouse's own copies. A given `origin` is read in place instead; that serves
+    stored models only, since readers of the warehouse derive its views from its own copies.
     """
     selected = select_models(*select)
     raw = None if origin is None else open_origin(spark, origin)
-    draft = _open_draft(spark, warehouse, [raw])
+    draft = open_destination(spark, warehouse, [raw])
     if full:
         draft.forget(*selected)
-    return _run_and_publish(Tables(raw or draft, draft), {}, selected, lookback_days)
+    load = partial(load_fact, lookback_days=lookback_days)
+    return _run_and_publish(Tables(raw or draft, draft), {}, selected, load)
+
 
+def backfill(
+    spark: SparkSession, warehouse: str, first: date, last: date, *, facts_only: bool = False
+) -> Build:
+    """Make all six facts equal their full build for the games of a range of days, both included.
 
-def _open_draft(spark: SparkSession, warehouse: str, origins: Iterable[Origin | None]) -> Store:
+    This takes in the late rows, corrections and deletions that the lookback has missed. The other
+    layers are rebuilt from the raw copies first, which `facts_only` skips if they are up to date.
+    """
+    if first > last:
+        raise ValueError(f"The range from {first} to {last} holds no day")
     draft = Store(spark, warehouse)
-    folders = [origin.folder for origin in origins if isinstance(origin, FolderOrigin)]
-    if draft.root.uri() in {folder.uri() for folder in folders}:
-        raise ValueError("The origin is only read, so the warehouse needs a folder of its own")
-    return draft
+    if missing := [name for name in select_models("fact") if name not in draft]:
+        raise LookupError(f"{draft.root.path} needs a refresh first; it lacks {missing}")
+    repair = partial(repair_fact, days=Days(first, last))
+    selected = select_models("fact") if facts_only else MODELS
+    return _run_and_publish(Tables(draft, draft), {}, selected, repair)
 
 
 def _publish_copies(spark: SparkSession, origin: Origin, names: Iterable[str], root: str) -> Store:
-    draft = _open_draft(spark, root, [origin])
-    run_concurrently(spark, {name: partial(_copy, origin, draft, name) for name in names})
-    draft.publish()
+    draft = open_destination(spark, root, [origin])
+    steps = {name: partial(_copy, origin, draft, name) for name in names}
+    run_concurrently(spark, steps, reading_order(dict.fromkeys(steps, origin)))
+    publish(draft)
     return draft
 
 
@@ -106,11 +124,11 @@ def _copy(origin: Origin, draft: Store, name: str) -> None:
     log.info("Copied %s", name)
 
 
-def _build_model(tables: Tables, model: Model, lookback_days: int) -> FactLoad | None:
+def _build_model(tables: Tables, model: Model, load: FactLoader) -> FactLoad | FactRepair | None:
     if model.load_key:
-        load = load_fact(tables.warehouse, model, tables.derive(model.name), lookback_days)
-        log.info("Loaded %s", load)
-        return load
+        outcome = load(tables, model)
+        log.info("Loaded %s", outcome)
+        return outcome
     if model.stored:
         tables.warehouse.overwrite(model.name, tables.derive(model.name), model.partition_by)
         log.info("Built %s", model.name)
@@ -120,15 +138,15 @@ def _build_model(tables: Tables, model: Model, lookback_days: int) -> FactLoad |
 
 
 def _run_and_publish(
-    tables: Tables, copied: Mapping[str, Origin], selected: Collection[str], lookback_days: int
+    tables: Tables, copied: Mapping[str, Origin], selected: Collection[str], load: FactLoader
 ) -> Build:
     """Copy, build and check each table as soon as its inputs are ready, then publish them all."""
     draft = tables.warehouse
     steps = {name: partial(_copy, origin, draft, name) for name, origin in copied.items()}
-    after = {name: model.inputs for name, model in MODELS.items()}
+    after = reading_order(copied) | {name: model.inputs for name, model in MODELS.items()}
     for name, model in MODELS.items():
         # An unselected model still is a step, so that waiting for inputs passes through it.
-        build_it = partial(_build_model, tables, model, lookback_days)
+        build_it = partial(_build_model, tables, model, load)
         steps[name] = build_it if name in selected else lambda: None
     checked = [name for name in ASSERTIONS if name in copied or name in selected]
     for name in checked:
@@ -136,7 +154,7 @@ def _run_and_publish(
         after[f"check {name}"] = [name]
 
     results = run_concurrently(draft.spark, steps, after)
-    draft.publish()
+    publish(draft)
     log.info("Published release %d of %s", draft.release_number, draft.root.path)
     return Build(
         tables,

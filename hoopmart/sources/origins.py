@@ -1,6 +1,7 @@
 """Where raw tables come from: a folder of files or a relational database. Both are only read."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +10,23 @@ from pyspark.sql.types import StructType
 
 from hoopmart.sources.filesystem import Folder
 from hoopmart.sources.schemas import LOOKUP_SCHEMAS, ORIGIN_COLUMN_NAMES, RAW_SCHEMAS
+from hoopmart.sources.store import Store
 
 # RFC 4180 as spreadsheets write it: a header, doubled quotes, line breaks inside quoted values,
 # and records ending in LF or CRLF. A malformed record fails the load instead of becoming nulls.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
 
-# The column whose range is divided among parallel database connections.
-SPLIT_COLUMN = "created_at"
+# The column whose range is divided among parallel database connections. Serial ids give even
+# slices; the other tables have none.
+SPLIT_COLUMNS = {"player_shot_charts": "id"}
+DEFAULT_SPLIT_COLUMN = "created_at"
+
+# How to open a read-only session, by the name of the database in its URL.
+READ_ONLY_OPTIONS = {
+    "postgresql": {"readOnly": "true", "readOnlyMode": "always"},
+    "mysql": {"sessionInitStatement": "SET SESSION TRANSACTION READ ONLY"},
+    "mariadb": {"sessionInitStatement": "SET SESSION TRANSACTION READ ONLY"},
+}
 
 
 class Origin(Protocol):
@@ -33,13 +44,13 @@ class FolderOrigin:
 
     def __init__(self, spark: SparkSession, path: str, verify: bool = False):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.root = Folder(spark, path)
         self._verify = verify
 
     def read(self, name: str) -> DataFrame:
-        if name in LOOKUP_SCHEMAS and self.folder.exists(f"{name}.csv"):
-            return self._read_csv(self.folder / f"{name}.csv", RAW_SCHEMAS[name])
-        return self._read_parquet(self.folder / f"{name}.parquet", RAW_SCHEMAS[name])
+        if name in LOOKUP_SCHEMAS and self.root.exists(f"{name}.csv"):
+            return self._read_csv(self.root / f"{name}.csv", RAW_SCHEMAS[name])
+        return self._read_parquet(self.root / f"{name}.parquet", RAW_SCHEMAS[name])
 
     def _read_parquet(self, path: str, schema: str) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(path)
@@ -61,9 +72,11 @@ class FolderOrigin:
 
 
 class DatabaseOrigin:
-    """A database reached through JDBC, read over `connections` parallel connections per table.
+    """A database reached through JDBC, in read-only sessions where the database has them.
 
-    `properties` are passed to Spark's JDBC source, for instance `user` and `password`.
+    A table is read over up to `connections` parallel connections, which share no snapshot. Jobs
+    read one table at a time, so that is also their whole budget. `properties` are passed to Spark's
+    JDBC source, for instance `user` and `password`.
     """
 
     def __init__(
@@ -75,24 +88,26 @@ class DatabaseOrigin:
         connections: int = 16,
     ):
         self.spark = spark
-        self._options = {"url": url, "fetchsize": "10000", **(properties or {})}
+        read_only = READ_ONLY_OPTIONS.get(url.split(":")[1], {})
+        self._options = {"url": url, "fetchsize": "10000", **read_only, **(properties or {})}
         self._prefix = f"{namespace}." if namespace else ""
         self._connections = connections
 
     def read(self, name: str) -> DataFrame:
         table = self._prefix + name
-        splits = {} if name in LOOKUP_SCHEMAS else self._split_options(table)
+        splits = {} if name in LOOKUP_SCHEMAS else self._split_options(name)
         rows = self._load(dbtable=table, **splits)
         return _conformed(rows, StructType.fromDDL(RAW_SCHEMAS[name]))
 
-    def _split_options(self, table: str) -> dict[str, object]:
+    def _split_options(self, name: str) -> dict[str, object]:
         """Bounds only place the splits: Spark also reads null values and values beyond them."""
-        extremes = f"SELECT min({SPLIT_COLUMN}) AS low, max({SPLIT_COLUMN}) AS high FROM {table}"
+        column = SPLIT_COLUMNS.get(name, DEFAULT_SPLIT_COLUMN)
+        extremes = f"SELECT min({column}) AS low, max({column}) AS high FROM {self._prefix}{name}"
         low, high = self._load(query=extremes).selectExpr("string(low)", "string(high)").first()
         if low is None:
             return {}
         return {
-            "partitionColumn": SPLIT_COLUMN,
+            "partitionColumn": column,
             "lowerBound": low,
             "upperBound": high,
             "numPartitions": self._connections,
@@ -103,14 +118,33 @@ class DatabaseOrigin:
 
 
 def open_origin(spark: SparkSession, origin: Origin | str | None) -> Origin:
-    """The origin named by a `jdbc:` URL or a folder path. Fails at once if none is given."""
+    """The origin named by a `jdbc:` URL, or by a folder of files or of published tables.
+
+    Fails at once if none is given.
+    """
     if origin is None or not str(origin).strip():
         raise ValueError("The origin is not set: give a folder or a jdbc: URL")
     if hasattr(origin, "read"):
         return origin
     if str(origin).startswith("jdbc:"):
         return DatabaseOrigin(spark, origin)
-    return FolderOrigin(spark, origin, verify=True)
+    published = Store(spark, origin)
+    return published if published.release_number else FolderOrigin(spark, origin, verify=True)
+
+
+def open_destination(spark: SparkSession, root: str, origins: Iterable[Origin | None]) -> Store:
+    """The store that a job writes to, which must be none of those it only reads."""
+    destination = Store(spark, root)
+    folders = [origin.root for origin in origins if isinstance(origin, FolderOrigin | Store)]
+    if destination.root.uri() in {folder.uri() for folder in folders}:
+        raise ValueError("The origin is only read, so the job's output needs a folder of its own")
+    return destination
+
+
+def reading_order(origins: Mapping[str, Origin]) -> dict[str, list[str]]:
+    """For each table from a database, the table to wait for, so that one is read at a time."""
+    queued = [name for name, origin in origins.items() if isinstance(origin, DatabaseOrigin)]
+    return {later: [earlier] for earlier, later in pairwise(queued)}
 
 
 def _conformed(rows: DataFrame, declared: StructType) -> DataFrame:

@@ -55,6 +55,20 @@ LOOKUP_SCHEMAS = {
 
 RAW_SCHEMAS = SOURCE_SCHEMAS | LOOKUP_SCHEMAS
 
+RAW_DESCRIPTIONS = {
+    "games": "Every listed game as extracted: date, full team names, final score and arena.",
+    "line_scores": "A team's points in each period of a game, as extracted.",
+    "team_game_basic_stats": "A team's counting statistics in a game, as extracted.",
+    "team_game_adv_stats": "The provider's rates and ratings of a team in a game, as extracted.",
+    "player_game_basic_stats": "A listed player's status and counting statistics, as extracted.",
+    "player_game_adv_stats": "The provider's rates and ratings of a player, as extracted.",
+    "player_shot_charts": "Each charted field-goal attempt with its position, as extracted.",
+    "team_maps": "Hand-kept: each team code, its full name and the seasons in which it is valid.",
+    "arena_maps": "Hand-kept: where an arena is, and when its name was in use.",
+    "arena_mappings": "Hand-kept: the list of arenas, one row for each name.",
+    "team_abbreviation_mappings": "Hand-kept: the present franchise code of each team code.",
+}
+
 # Columns that the live database or a lookup file may name with a SQL keyword instead.
 ORIGIN_COLUMN_NAMES = {
     "game_date": "date",

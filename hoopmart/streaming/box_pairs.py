@@ -8,7 +8,7 @@ created, and each batch reads only the folders within reach of its own rows.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hoopmart.operators.projection import derive, live_rows, matching, renamed_and_filled
+from hoopmart.operators.projection import derive, live_rows, matching
 from hoopmart.sources.store import Store
 from hoopmart.streaming.feeds import store_batches
 
@@ -29,13 +29,14 @@ def pair_box_scores(
     """Append each pair in the batch that brings its second half, whichever feed runs ahead."""
     played = live_rows(basic, *KEY, "created_at").where("status = 'Played'")
     basic_halves = played.selectExpr(
-        *KEY, "created_at", "true AS is_basic", "team", *renamed_and_filled({"pts": "points"})
+        *KEY, "created_at", "true AS is_basic", "team", "coalesce(pts, 0) AS points"
     )
     advanced_halves = live_rows(advanced, *KEY, "created_at").selectExpr(
         *KEY,
         "created_at",
         "false AS is_basic",
-        *renamed_and_filled({"usg_percent": "usage_pct", "bpm": "box_plus_minus"}),
+        "coalesce(usg_percent, 0) AS usage_pct",
+        "coalesce(bpm, 0) AS box_plus_minus",
     )
     halves = basic_halves.unionByName(advanced_halves, allowMissingColumns=True)
     return store_batches(derive(halves, **BY_PERIOD), destination, _pair_up, every)

@@ -8,6 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 from hoopmart.sources.schemas import SOURCE_SCHEMAS
 from hoopmart.sources.store import Store
 
+# A table that a stream looks things up in, or a function that opens its newest state.
+Lookup = DataFrame | Callable[[], DataFrame]
+
+
+def current(lookup: Lookup) -> DataFrame:
+    """The state of a lookup to use for one batch."""
+    return lookup if isinstance(lookup, DataFrame) else lookup()
+
 
 def read_feed(
     spark: SparkSession, name: str, folder: str, files_per_batch: int = 1000
@@ -40,7 +48,12 @@ def store_batches(
             # The batch still has to be computed, for stateful steps to restore their state.
             batch.write.format("noop").mode("append").save()
             return
-        apply_batch(batch, store)
+        # Jobs read a batch several times. A lost executor's share is read again from the files.
+        batch.persist()
+        try:
+            apply_batch(batch, store)
+        finally:
+            batch.unpersist()
         store.notes["batch_id"] = batch_id
         store.publish()
 

@@ -1,9 +1,11 @@
 """One current line score per game and team, merged from inserts, corrections and soft deletes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.operators.aggregation import summarize
+from hoopmart.operators.projection import derive
 from hoopmart.sources.store import Store
 from hoopmart.streaming.feeds import store_batches
 
@@ -18,7 +20,7 @@ PERIODS = ("q1", "q2", "q3", "q4", "ot1", "ot2", "ot3")
 PRECEDENCE = ("changed_at", "is_live", "total", *PERIODS)
 
 # Changes mostly concern recent rows, so a merge rewrites only the last few quarters' folders.
-BY_QUARTER = {"changed_quarter": "trunc(changed_at, 'quarter')"}
+BY_QUARTER = {"changed_quarter": "coalesce(floor(unix_seconds(changed_at) / (91 * 86400)), 0)"}
 
 
 def merge_line_scores(
@@ -27,8 +29,25 @@ def merge_line_scores(
     """Merge a stream of raw line scores by game and team, and set rows without a key aside.
 
     A deletion is stored like any other winner, so that an older row that arrives after it loses.
+    The stream's state holds each key's winner and the quarters of all its changes. The stored row
+    can only lie in one of those, so a batch opens no other folder. A row without a key is its own
+    key, and is stored as `raw` with its number of `copies`.
     """
-    return store_batches(changes, destination, _merge, every)
+    versions = derive(
+        changes,
+        raw=F.when(F.expr(f"NOT ({HAS_KEY})"), F.struct(*changes.columns)),
+        changed_at="coalesce(deleted_at, updated_at, created_at)",
+        is_live="deleted_at IS NULL",
+        **BY_QUARTER,
+    )
+    states = summarize(
+        versions,
+        [*KEY, "raw"],
+        winner=f"max(struct({', '.join(PRECEDENCE)}))",
+        quarters="collect_set(changed_quarter)",
+        copies="count(*)",
+    )
+    return store_batches(states, destination, _merge, every)
 
 
 def current_line_scores(store: Store) -> DataFrame:
@@ -36,17 +55,10 @@ def current_line_scores(store: Store) -> DataFrame:
     return store.read(MERGED_TABLE).where("is_live").select(*KEY, *PERIODS, "total", "changed_at")
 
 
-def _merge(batch: DataFrame, store: Store) -> None:
-    store.append(KEYLESS_TABLE, batch.where(f"NOT ({HAS_KEY})"))
-    contenders = batch.where(HAS_KEY).selectExpr(
-        *KEY,
-        "coalesce(deleted_at, updated_at, created_at) AS changed_at",
-        "deleted_at IS NULL AS is_live",
-        "total",
-        *PERIODS,
-    )
-    if MERGED_TABLE in store:
-        incumbents = store.read(MERGED_TABLE).join(contenders, KEY, "left_semi")
-        contenders = contenders.unionByName(incumbents)
-    winners = summarize(contenders, KEY, winner=f"max(struct({', '.join(PRECEDENCE)}))")
-    store.upsert(MERGED_TABLE, winners.select(*KEY, "winner.*"), KEY, BY_QUARTER)
+def _merge(changed: DataFrame, store: Store) -> None:
+    quarters = changed.selectExpr("explode(quarters) AS quarter").agg(F.collect_set("quarter"))
+    within = F.col("changed_quarter").isin(quarters.first()[0])
+    winners = changed.where(HAS_KEY).select(*KEY, "winner.*")
+    store.upsert(MERGED_TABLE, winners, KEY, BY_QUARTER, within=within)
+    keyless = changed.where(f"NOT ({HAS_KEY})").select("raw", "copies", "winner.changed_at")
+    store.upsert(KEYLESS_TABLE, keyless, ["raw"], BY_QUARTER, within=within)

@@ -5,49 +5,59 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.functions.labels import first_match
 from hoopmart.models.intermediate.shots import join_on_fixture
-from hoopmart.models.staging.shots import REQUIRED_COLUMNS, STAGED_SHOT_COLUMNS, describe_shots
+from hoopmart.models.staging.shots import SHOTS, describe_shots, with_game_date
 from hoopmart.operators.aggregation import summarize
-from hoopmart.operators.lineage import materialize
-from hoopmart.operators.projection import derive
+from hoopmart.operators.membership import with_keys_in
+from hoopmart.operators.projection import derive, matching
 from hoopmart.sources.store import Store
-from hoopmart.streaming.feeds import store_batches
+from hoopmart.streaming.feeds import Lookup, current, store_batches
 
 SHOTS_TABLE = "ingested_shots"
 IS_LOADED = "outcome = 'loaded'"
+IS_UNMATCHED = "outcome = 'unmatched'"
+BY_OUTCOME = {"outcome": "outcome"}
 
 # Why a shot is quarantined; the first reason that applies is given.
 REASONS = {
     "deleted": "deleted_at IS NOT NULL",
-    "incomplete": " OR ".join(f"{column} IS NULL" for column in REQUIRED_COLUMNS),
+    "incomplete": " OR ".join(f"{column} IS NULL" for column in SHOTS.required),
     "bad_date": "game_date IS NULL",
     "unmatched": "game_id IS NULL",
 }
 
 
 def ingest_shots(
-    shots: DataFrame, games: DataFrame, destination: str, every: str | None = None
+    shots: DataFrame, games: Lookup, destination: str, every: str | None = None
 ) -> StreamingQuery:
-    """Clean a stream of raw shots and match them to the conformed games known at the start.
-
-    Each outcome has its own folders, so one pass fills both the loaded table and the quarantine.
-    """
-    fixtures = materialize(_one_row_per_fixture(games))
+    """Clean a stream of raw shots and match each batch to the conformed games known by then."""
 
     def sort_out(batch: DataFrame, store: Store) -> None:
-        described = describe_shots(batch.selectExpr("*", "struct(*) AS raw"))
-        matched = join_on_fixture(described, fixtures, "left")
-        judged = derive(matched, outcome=first_match(REASONS, "loaded")).selectExpr(
-            *STAGED_SHOT_COLUMNS,
-            f"IF({IS_LOADED}, matched_games, 0) AS matched_games",
-            f"IF({IS_LOADED}, game_id, NULL) AS game_id",
-            f"IF({IS_LOADED}, NULL, raw) AS raw",
-            "outcome",
-        )
-        store.append(SHOTS_TABLE, judged, {"outcome": "outcome"})
+        add_shots(batch, current(games), store)
 
     return store_batches(shots, destination, sort_out, every)
 
 
+def add_shots(raw_shots: DataFrame, games: DataFrame, store: Store) -> None:
+    """Each outcome has its own folders, so one write fills the loaded table and the quarantine."""
+    store.append(SHOTS_TABLE, _judged(raw_shots, games), BY_OUTCOME)
+
+
+def retry_unmatched(games: DataFrame, destination: str) -> DataFrame:
+    """Load the quarantined shots whose game has arrived since, and tell what became of each one.
+
+    The shots leave the quarantine and enter the loaded table in one release, and no other stored
+    shot is touched. Run it while the stream is stopped, as a destination has one writer at a time.
+    """
+    store = Store(games.sparkSession, destination)
+    waiting = store.read(SHOTS_TABLE).where(IS_UNMATCHED)
+    judged = _judged(waiting.select("raw.*"), games)
+    retried, _ = store.upsert(SHOTS_TABLE, judged, ["shot_id"], within=IS_UNMATCHED)
+    store.publish()
+    stored = store.read(SHOTS_TABLE).where(f"{IS_LOADED} OR {IS_UNMATCHED}")
+    outcomes = with_keys_in(stored, waiting.select("shot_id"), retried)
+    return outcomes.select("shot_id", "game_date", "outcome", "matched_games", "game_id")
+
+
 def loaded_shots(store: Store) -> DataFrame:
     """The clean shots, each with the least of its matching games and their number."""
     return store.read(SHOTS_TABLE).where(IS_LOADED).drop("raw", "outcome")
@@ -69,6 +79,22 @@ def shot_outcomes(store: Store) -> DataFrame:
     return shots.selectExpr("shot_id", "outcome", *described, "matched_games", "game_id")
 
 
+def _judged(raw_shots: DataFrame, games: DataFrame) -> DataFrame:
+    """The staged shots with their outcome. Only the games of the shots' own seasons are read."""
+    dates = with_game_date(raw_shots.select("date_text").distinct())
+    seasons = dates.selectExpr("collect_set(season_start_year)").first()[0]
+    fixtures = _one_row_per_fixture(matching(games, season_start_year=seasons))
+    described = describe_shots(raw_shots.selectExpr("*", "struct(*) AS raw"))
+    matched = join_on_fixture(described, fixtures, "left")
+    return derive(matched, outcome=first_match(REASONS, "loaded")).selectExpr(
+        *SHOTS.columns,
+        f"IF({IS_LOADED}, matched_games, 0) AS matched_games",
+        f"IF({IS_LOADED}, game_id, NULL) AS game_id",
+        f"IF({IS_LOADED}, NULL, raw) AS raw",
+        "outcome",
+    )
+
+
 def _one_row_per_fixture(games: DataFrame) -> DataFrame:
     """A game listed under several ids is one fixture here, so that no shot is stored twice."""
     sorted_pairs = games.selectExpr(

@@ -1,40 +1,62 @@
 """Every team's season record, kept current as results arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.models.catalog import BY_SEASON
-from hoopmart.models.intermediate.games import IS_CONFORMED, game_sides, with_team_codes
+from hoopmart.models.intermediate.games import with_team_codes
 from hoopmart.models.staging.games import clean_games
 from hoopmart.operators.aggregation import summarize
 from hoopmart.sources.store import Store
-from hoopmart.streaming.feeds import store_batches
+from hoopmart.streaming.feeds import Lookup, current, store_batches
 
 STANDINGS_TABLE = "standings"
-TEAM_SEASON = ("season_start_year", "team")
+SEASON = "season_start_year"
+TEAM_SEASON = [SEASON, "team"]
+TOTALS = ("games", "wins", "losses", "points_for", "points_against")
 
 
 def track_standings(
-    games: DataFrame, team_maps: DataFrame, destination: str, every: str | None = None
+    games: DataFrame, team_maps: Lookup, destination: str, every: str | None = None
 ) -> StreamingQuery:
-    """Add a stream of raw games to the running records, and upsert those that each batch changes.
+    """Add each batch of raw games to the stored records of its teams, however late it comes.
 
-    The state is one small row per team and season, however many games there are. It has no
-    watermark on purpose: a result counts however late it comes.
+    The stored table is the only state, which is safe because every batch is applied exactly once.
+    A batch reads and rewrites only the seasons that it has games in.
     """
-    decided = with_team_codes(clean_games(games), team_maps).where(IS_CONFORMED)
-    records = summarize(
-        game_sides(decided),
-        TEAM_SEASON,
+
+    def update(batch: DataFrame, store: Store) -> None:
+        cleaned = clean_games(batch)
+        in_its_seasons = F.col(SEASON).isin(cleaned.agg(F.collect_set(SEASON)).first()[0])
+        records = records_by_matchup(cleaned, current(team_maps))
+        if STANDINGS_TABLE in store:
+            records = records.unionByName(store.read(STANDINGS_TABLE).where(in_its_seasons))
+        totals = {name: f"sum({name})" for name in TOTALS}
+        updated = summarize(records, TEAM_SEASON, **totals, last_game="max(last_game)")
+        store.upsert(STANDINGS_TABLE, updated, TEAM_SEASON, BY_SEASON, within=in_its_seasons)
+
+    return store_batches(games, destination, update, every)
+
+
+def records_by_matchup(games: DataFrame, team_maps: DataFrame) -> DataFrame:
+    """Both sides' records in the decided games of each season and pair of known teams.
+
+    Games are added up by their teams' names before the names are looked up, so a club that is in a
+    third of all games reaches the joins with one row per opponent.
+    """
+    matchups = summarize(
+        games.where("point_differential > 0"),
+        [SEASON, "home_team", "visitor_team"],
         games="count(*)",
-        wins="count_if(points_for > points_against)",
-        losses="count_if(points_for < points_against)",
-        points_for="sum(points_for)",
-        points_against="sum(points_against)",
+        home_wins="count_if(home_points > visitor_points)",
+        home_points="sum(home_points)",
+        visitor_points="sum(visitor_points)",
         last_game="max(game_date)",
     )
-
-    def update(changed_records: DataFrame, store: Store) -> None:
-        store.upsert(STANDINGS_TABLE, changed_records, TEAM_SEASON, BY_SEASON)
-
-    return store_batches(records, destination, update, every)
+    sides = """stack(2,
+        home_team, home_wins, games - home_wins, home_points, visitor_points,
+        visitor_team, games - home_wins, home_wins, visitor_points, home_points
+    ) AS (team, wins, losses, points_for, points_against)"""
+    known = with_team_codes(matchups, team_maps).dropna(subset=["home_team", "visitor_team"])
+    return known.selectExpr(SEASON, "games", "last_game", sides)

@@ -1,5 +1,6 @@
 """The tests' Spark session, and ways to look at and change how it runs."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -20,6 +21,7 @@ def local_session(scratch: Path) -> SparkSession:
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
+        .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
         .config(
@@ -47,3 +49,11 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
 def plan_of(rows: DataFrame) -> str:
     """The physical plan; after an action on `rows`, as adaptive execution finally ran it."""
     return rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """For each shuffle of the physical plan, the names of the columns that it moves."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput.*", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

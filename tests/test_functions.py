@@ -8,6 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from hoopmart.functions.dates import date_key, season_label, season_of, week_start
+from hoopmart.functions.expressions import to_column
 from hoopmart.functions.keys import null_safe_key, surrogate_key, synthetic_id
 from hoopmart.functions.labels import at_least, first_match
 from hoopmart.functions.numeric import in_millionths, probability, ratio, rounded
@@ -18,7 +19,7 @@ from tests.support.session import settings
 
 def evaluate(spark, column, schema: str, rows) -> list:
     rows = [row if isinstance(row, tuple) else (row,) for row in rows]
-    return [row[0] for row in frame(spark, schema, rows).select(column).collect()]
+    return [row[0] for row in frame(spark, schema, rows).select(to_column(column)).collect()]
 
 
 def assert_maps(spark, column, schema: str, cases: dict) -> None:

@@ -17,9 +17,10 @@ from hoopmart.plans.concurrency import run_concurrently
 from hoopmart.plans.incremental import FactLoad, audit_drift
 from hoopmart.plans.quality import FAILURES_PREFIX, check_table
 from hoopmart.plans.refresh import build, refresh
+from hoopmart.sources.schemas import SOURCE_SCHEMAS
 from hoopmart.sources.store import Store
 from tests.support.compare import assert_same_rows, duckdb_over
-from tests.support.league import League, game, moment, tables_of, team_row, values
+from tests.support.league import League, box_score, game, moment, shot, tables_of, team_row, values
 
 FACT = "fct_game_results"
 
@@ -62,6 +63,23 @@ def test_an_incremental_load_reaches_back_thirty_days_and_the_audit_finds_the_re
     assert audit_drift(repaired.tables, [FACT]).isEmpty()
 
 
+def test_a_late_free_throw_is_added_and_the_loaded_ones_are_not_doubled(spark, tmp_path):
+    def load(made: int):
+        league = League(
+            spark,
+            games=[game("g")],
+            player_shot_charts=[shot(1)],
+            player_game_basic_stats=[box_score("g", "ann", ft=made, fta=made + 1)],
+        )
+        [outcome] = build(spark, str(tmp_path), ["fct_player_shots"], origin=league).fact_loads
+        return outcome.batch_rows, outcome.rows_replaced
+
+    assert [load(made=1), load(made=2)] == [(3, 0), (4, 3)]
+    stored = Store(spark, tmp_path).read("fct_player_shots")
+    expected = [(None, False), (1, False), (1, True), (2, True)]
+    assert values(stored, "ft_number", "is_made") == expected
+
+
 def test_a_stopped_run_shows_nothing_and_its_rerun_ends_like_an_unbroken_one(
     spark, tmp_path, monkeypatch
 ):
@@ -106,8 +124,10 @@ def test_the_staging_layer_is_built_alone_and_readable_in_sql(
     summary = jobs.build_staging_layer(spark, dirty_folder, str(tmp_path))
     assert_same_rows(summary, dirty_sql(sql_specs.spec("build_staging_layer")))
     stored = values(summary.where("kind = 'table'"), "model_name")
-    assert list(Store(spark, tmp_path)) == stored
-    for name in select_models("staging"):
+    assert list(Store(spark, tmp_path)) == sorted([*stored, *SOURCE_SCHEMAS])
+    reopened, client = open_tables(spark, tmp_path), spark.newSession()
+    for name, _, row_count in summary.collect():
+        assert reopened[name].count() == client.table(f"main_staging.{name}").count() == row_count
         is_audited = tuple(spark.table(name).columns[-3:]) == AUDIT_COLUMNS
         assert is_audited != name.endswith("thresholds")
 

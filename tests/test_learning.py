@@ -13,11 +13,12 @@ from hoopmart.learning.adjusted_ratings import schedule_adjusted_ratings
 from hoopmart.learning.elo import team_elo_ratings
 from hoopmart.learning.factor_weights import WEIGHTED_FACTORS
 from hoopmart.learning.game_winner import game_winner_model
+from hoopmart.learning.plus_minus import player_adjusted_plus_minus
 from hoopmart.learning.shot_clusters import RATES
 from hoopmart.learning.shot_quality import shot_make_model
 from hoopmart.models.zones import shot_profile
 from tests.support.compare import duckdb_over
-from tests.support.league import game, shot, tables_of, team, values
+from tests.support.league import box_score, game, shot, tables_of, team, values
 
 SEASON = "season_start_year"
 CODES = ("A", "B", "C", "D", "X", "Y")
@@ -74,6 +75,32 @@ def test_unsolved_ratings_are_an_error(spark):
         schedule_adjusted_ratings(conformed(spark, made_up_games()), max_steps=1)
 
 
+def test_plus_minus_equals_a_direct_ridge_regression(spark):
+    chance, games = random.Random(8), conformed(spark, made_up_games())
+    rows, shares, margins = [box_score("self", "ann", "A")], defaultdict(dict), {}
+    for row, code, _, _ in sides_of(games):
+        sign = 1 if code == row.home_team else -1
+        for player in chance.sample(["ann", "bob", "cy", "di", "ed", "flo"], 3):
+            minutes, key = chance.randint(2, 48), (row[SEASON], player)
+            if row.game_id != "0" or sign == 1:
+                rows += [box_score(row.game_id, player, code, str(m)) for m in (minutes, 1)]
+            if row.game_id != "0":
+                shares[row.game_id][key] = shares[row.game_id].get(key, 0) + sign * minutes / 48
+                margins[row.game_id] = row.home_points - row.visitor_points
+        rows += [box_score(row.game_id, "idle", code, "0"), box_score(row.game_id, "lost", "ZZZ")]
+        rows.append(box_score(row.game_id, "hurt", code, status="Injured"))
+
+    box_scores = tables_of(spark, player_game_basic_stats=rows)["stg_player_game_basic_stats"]
+    found = values(player_adjusted_plus_minus(box_scores, games, tolerance=1e-8))
+    players = sorted({key for game_shares in shares.values() for key in game_shares})
+    design = np.array([[shares[name].get(key, 0) for key in players] for name in margins])
+    normal = design.T @ design + 10 * np.eye(len(players))
+    ratings = np.linalg.solve(normal, design.T @ list(margins.values()))
+    played = [sum(key in game_shares for game_shares in shares.values()) for key in players]
+    assert [row[:3] for row in found] == [(*key, n) for key, n in zip(players, played)]
+    assert [row[3] for row in found] == pytest.approx(ratings, abs=1e-6)
+
+
 def test_elo_equals_a_month_by_month_replay(spark):
     games = conformed(spark, made_up_games())
     months = defaultdict(lambda: defaultdict(list))
@@ -130,7 +157,7 @@ def test_factor_weights_equal_numpys_fit(spark, warehouse, dirty_sql):
 
 def test_clusters_are_settled_and_tighter_than_the_fixed_profiles(spark, warehouse):
     clustered = queries.shot_profile_clusters(spark, warehouse)
-    rows = clustered.withColumn("profile", shot_profile(*RATES)).toPandas()
+    rows = clustered.selectExpr("*", f"{shot_profile(*RATES)} AS profile").toPandas()
     rates, centre_columns = list(RATES), ["centre_three", "centre_rim", "centre_mid"]
     centres = rows.groupby("cluster")[centre_columns].first()
     assert list(centres.index) == [0, 1, 2, 3, 4]

@@ -1,6 +1,8 @@
 """Properties of the plans that decide whether the jobs still work on a large cluster."""
 
 import re
+from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,10 +11,13 @@ from pyspark.sql import functions as F
 from hoopmart.analytics import queries
 from hoopmart.models.catalog import select_models
 from hoopmart.models.intermediate.games import with_team_codes
-from hoopmart.models.tables import open_tables
-from hoopmart.operators.lineage import materialize, shared_folder
-from tests.support.league import tables_of, team
-from tests.support.session import NOTHING_IS_SMALL, plan_of, settings
+from hoopmart.models.tables import Days, open_tables
+from hoopmart.operators.lineage import Scratch, materialize, scratch_scope, shared_folder
+from hoopmart.operators.membership import probably_in, with_keys_in
+from hoopmart.streaming.standings import records_by_matchup
+from tests.support.compare import assert_same_rows
+from tests.support.league import tables_of, team, values
+from tests.support.session import NOTHING_IS_SMALL, plan_of, settings, shuffled_columns
 
 EVERY_SKEW_COUNTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1024,
@@ -29,7 +34,6 @@ def test_a_club_in_a_third_of_all_games_is_split_across_tasks(spark):
         f"{club.format(0)} AS home_team",
         f"{club.format(1)} AS visitor_team",
         "2024 AS season_start_year",
-        "'HOME' AS winner_location",
     )
     codes = tables_of(spark, team_maps=[team(f"C{n}", f"Club {n}") for n in range(1000)])
     with settings(spark, NOTHING_IS_SMALL | EVERY_SKEW_COUNTS):
@@ -49,6 +53,62 @@ def test_beyond_the_threshold_only_tables_of_seasons_are_broadcast(spark, dirty_
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
 
 
+@pytest.mark.parametrize("name", select_models("fact"))
+def test_a_facts_batch_opens_only_its_own_seasons(spark, warehouse, name):
+    tables, days = open_tables(spark, warehouse), Days(date(2025, 3, 1))
+    with settings(spark, NOTHING_IS_SMALL | {"spark.sql.maxMetadataStringLength": 1000}):
+        batch = tables.derive(name, days)
+        scans = re.findall(r"FileScan.*?/tables/(\w+).*?PartitionFilters: \[(.*?)]", plan_of(batch))
+    dated = [filters for table, filters in scans if table.startswith(("int_", "resolved_"))]
+    assert dated and all(">= 2024" in filters for filters in dated)
+    assert not any(table.startswith("player_") for table, _ in scans)
+    assert_same_rows(batch, tables[name].where(days.condition()))
+
+
+def test_a_bloom_filter_spares_nearly_all_stored_keys_the_shuffle(spark):
+    stored = spark.range(200_000).selectExpr("md5(string(id)) AS key", "id")
+    batch = stored.where("id % 100 = 0").select("key")
+    with settings(spark, NOTHING_IS_SMALL):
+        assert 2000 <= probably_in(stored, batch, 2000).count() < 4000
+        found = with_keys_in(stored, batch, 2000)
+        assert values(found, "id") == list(range(0, 200_000, 100))
+        assert re.search(r"(?s)Exchange hashpartitioning\(key.*BroadcastHashJoin", plan_of(found))
+
+
+def test_shots_are_shuffled_at_full_width_only_once(spark, dirty_folder):
+    with settings(spark, NOTHING_IS_SMALL):
+        shuffles = shuffled_columns(open_tables(spark, dirty_folder)["fct_player_shots"])
+    assert sum("shot_x_coordinate" in columns for columns in shuffles) == 1
+
+
+def test_line_scores_are_read_once_and_move_once_by_team_and_once_by_game(spark, dirty_folder):
+    with settings(spark, NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false"}):
+        periods = open_tables(spark, dirty_folder)["fct_quarter_scoring"]
+        assert sum("q1_points" in columns for columns in shuffled_columns(periods)) == 2
+        assert len(re.findall("FileScan.*q1", plan_of(periods))) == 1
+
+
+def test_the_heat_map_uses_only_aggregates_that_never_sort(spark, dirty_folder):
+    plan = plan_of(queries.approx_shot_heatmap(spark, dirty_folder))
+    assert not re.search("Sort|ObjectHashAggregate", plan)
+
+
+def test_a_streamed_club_in_every_game_reaches_the_lookup_once_per_opponent(spark):
+    games = spark.range(60_000).selectExpr(
+        "'Ants' AS home_team",
+        "IF(id % 2 = 0, 'Bees', 'Cods') AS visitor_team",
+        "2024 AS season_start_year",
+        "DATE '2025-01-01' AS game_date",
+        "2 AS home_points",
+        "1 AS visitor_points",
+        "1 AS point_differential",
+    )
+    with settings(spark, NOTHING_IS_SMALL):
+        records = records_by_matchup(games, tables_of(spark)["team_maps"])
+        assert values(records.where("team = 'ANT'"), "wins") == [30_000, 30_000]
+        assert not any("game_date" in columns for columns in shuffled_columns(records))
+
+
 def test_small_lookups_are_broadcast_and_shots_are_not_shuffled(spark, dirty_folder):
     plan = plan_of(open_tables(spark, dirty_folder)["match_shots_to_games"])
     assert re.search(r"Join.*", plan).group().endswith("LeftOuter, BuildRight, false")
@@ -96,6 +156,21 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark) in path
 
 
+def test_scratch_tables_go_when_they_are_replaced_or_their_owner_ends(spark, warehouse):
+    def tables() -> int:
+        return len(list(Path(shared_folder(spark)).glob("hoopmart-table-*")))
+
+    before = tables()
+    with Scratch(spark) as scratch:
+        first = scratch.write(spark.range(3))
+        assert scratch.write(first.where("id > 0"), replacing=first).count() == 2
+        assert tables() == before + 1
+    with scratch_scope(spark):
+        queries.team_rolling_ratings(spark, warehouse)
+        assert tables() == before + 1
+    assert tables() == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -6,11 +6,19 @@ from datetime import date, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hoopmart.sources.store import Store
+from hoopmart.sources.store import MAX_FOLDERS, Store
 from hoopmart.streaming.box_pairs import PAIRS_TABLE, pair_box_scores
 from hoopmart.streaming.feeds import read_feed
 from hoopmart.streaming.line_scores import KEYLESS_TABLE, current_line_scores, merge_line_scores
-from hoopmart.streaming.shots import ingest_shots, loaded_shots, quarantined_shots, shot_outcomes
+from hoopmart.streaming.shots import (
+    SHOTS_TABLE,
+    add_shots,
+    ingest_shots,
+    loaded_shots,
+    quarantined_shots,
+    retry_unmatched,
+    shot_outcomes,
+)
 from hoopmart.streaming.standings import STANDINGS_TABLE, track_standings
 from tests.support.league import (
     box_score,
@@ -93,6 +101,38 @@ def test_every_shot_is_loaded_or_quarantined_once(spark, stream):
     assert ("bad_date", "2024-03-04") in values(quarantined_shots(store), "reason", "date_text")
 
 
+def test_each_of_many_batches_sees_the_newest_games_and_folders_stay_few(spark, tmp_path):
+    batches = MAX_FOLDERS + 3
+    for n in range(batches):
+        write_rows(tmp_path / f"in/{n}.parquet", "player_shot_charts", [shot(n)])
+    known = [tables_of(spark, games=games)["conformed_games"] for games in ([], [game("g")])]
+    releases = iter([known[0], *[known[1]] * batches])
+    feed = read_feed(spark, "player_shot_charts", str(tmp_path / "in"), files_per_batch=1)
+    ingest_shots(feed, lambda: next(releases), str(tmp_path / "out")).awaitTermination()
+
+    store = Store(spark, tmp_path / "out")
+    assert values(shot_outcomes(store), "shot_id") == list(range(batches))
+    assert loaded_shots(store).count() == batches - 1
+    assert store.release_number == batches and len(store.locations(SHOTS_TABLE)) <= MAX_FOLDERS
+
+
+def test_a_retry_loads_the_shots_whose_game_has_come_and_touches_no_other(spark, tmp_path):
+    shots = [shot(n, date_text=f"Mar {n},2024") for n in (4, 5, 6, 99)]
+    store = Store(spark, tmp_path)
+    early = tables_of(spark, games=[game("since deleted")], player_shot_charts=shots)
+    add_shots(*early.pick("player_shot_charts", "conformed_games"), store)
+    store.publish()
+
+    games = tables_of(spark, games=[game(name, "2024-03-05") for name in "ba"])["conformed_games"]
+    still_unmatched = (6, date(2024, 3, 6), "unmatched", 0, None)
+    loaded = (5, date(2024, 3, 5), "loaded", 2, "a")
+    assert values(retry_unmatched(games, tmp_path)) == [loaded, still_unmatched]
+    assert values(retry_unmatched(games, tmp_path)) == [still_unmatched]
+    after = Store(spark, tmp_path)
+    assert values(loaded_shots(after), "shot_id", "game_id") == [(4, "since deleted"), (5, "a")]
+    assert values(quarantined_shots(after), "id", "reason") == [(6, "unmatched"), (99, "bad_date")]
+
+
 def test_standings_count_each_game_once_however_late(spark, stream):
     batches = [
         [game("a", "2024-04-01")],
