@@ -18,9 +18,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """
 
     def extend(partial: Column, reach: Column) -> Column:
-        return F.transform(
-            partial, lambda own, i: F.when(i < reach, own).otherwise(combine(partial[i - reach], own))
-        )
+        def with_earlier(own: Column, i: Column) -> Column:
+            return F.when(i < reach, own).otherwise(combine(partial[i - reach], own))
+
+        return F.transform(partial, with_earlier)
 
     def scan(elements: Column) -> Column:
         passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(elements), F.lit(1))).cast("int"))

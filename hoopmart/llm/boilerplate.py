@@ -70,14 +70,12 @@ def _host_hash(host: Column) -> Column:
 
 def _removals(texts: DataFrame, limits: LineLimits) -> DataFrame:
     """For each `document` with boilerplate, the line `numbers` that go and if it is `depleted`."""
+    chars = F.expr("aggregate(lines, 0L, (total, line) -> total + line.chars)")
+    hashed = texts.select("document", _hashed_lines(F.col("text")).alias("lines"))
     with Scratch(texts.sparkSession) as scratch:
-        hashed = scratch.write(texts.select("document", _hashed_lines(F.col("text")).alias("lines")))
-        lines = hashed.selectExpr(
-            "document",
-            "lines",
-            "aggregate(lines, 0L, (total, line) -> total + line.chars) AS all_chars",
-        ).selectExpr("document", "all_chars", "posexplode(lines) AS (number, line)")
-        lines = lines.where("line.chars > 0").selectExpr(
+        hashed = scratch.write(hashed.withColumn("all_chars", chars))
+        numbered = hashed.selectExpr("document", "all_chars", "posexplode(lines) AS (number, line)")
+        lines = numbered.where("line.chars > 0").selectExpr(
             "document", "all_chars", "number", "line.chars", "(document.host, line.hash) AS line"
         )
         frequent = scratch.write(_frequent_lines(lines, hashed.select("document"), limits))
@@ -86,12 +84,9 @@ def _removals(texts: DataFrame, limits: LineLimits) -> DataFrame:
             lines.join(frequent, "line", "left_semi")
             .groupBy("document", "all_chars")
             .agg(F.expr("collect_set((number, chars)) AS lines"))
+            .withColumn("depleted", chars > limits.max_removed_share * F.col("all_chars"))
         )
-        lost_chars = F.expr("aggregate(lines, 0L, (total, line) -> total + line.chars)")
-        depleted = lost_chars > limits.max_removed_share * F.col("all_chars")
-        return materialize(
-            removed.select("document", F.col("lines.number").alias("numbers"), depleted.alias("depleted"))
-        )
+        return materialize(removed.selectExpr("document", "lines.number AS numbers", "depleted"))
 
 
 def _hashed_lines(text: Column) -> Column:

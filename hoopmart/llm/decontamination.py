@@ -91,8 +91,8 @@ def drop_contaminated(
     What one block leaves is written before the next is applied, so that no worker holds two.
     """
     for number, matcher in enumerate(_matchers(benchmark, rules)):
-        remaining = materialize(documents) if number else documents
-        documents = remaining.where(map_texts(F.col("text"), partial(_are_clean, matcher), "boolean"))
+        is_clean = map_texts(F.col("text"), partial(_are_clean, matcher), "boolean")
+        documents = (materialize(documents) if number else documents).where(is_clean)
     return documents
 
 

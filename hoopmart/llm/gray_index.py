@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.llm.workers import map_batches
 from hoopmart.operators.lineage import Scratch
+from hoopmart.operators.projection import derive
 
 BITS = 64
 FANOUT = 2
@@ -86,9 +87,9 @@ class GrayIndex:
         codes = F.array(*map(partial(_rearranged, F.col("fingerprint")), layouts))
         entries = fingerprints.select("fingerprint", F.posexplode(codes).alias("layout", "code"))
         # Each bit of the Gray rank is the parity of the code's bits from the top down to it.
-        entries = entries.withColumn("rank", F.col("code"))
+        entries = derive(entries, rank="code")
         for shift in (1, 2, 4, 8, 16, 32):
-            entries = entries.withColumn("rank", F.expr(f"rank ^ shiftrightunsigned(rank, {shift})"))
+            entries = derive(entries, rank=f"rank ^ shiftrightunsigned(rank, {shift})")
         return entries
 
     def _paginate(self, entries: pa.RecordBatch) -> pa.RecordBatch:

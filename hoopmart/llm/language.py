@@ -27,7 +27,7 @@ SCORES_PER_STEP = 2**16
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in order, their log priors, and a column of log piece probabilities for each."""
+    """The languages in order, their log priors, and a column of log piece probabilities each."""
 
     vocabulary: Vocabulary
     languages: list[str]
@@ -66,7 +66,7 @@ def fit_languages(
     """Learn from all rows of `text` and `lang`; those with a null `lang` are ignored.
 
     The texts are read once, into a table of term counts that each iteration scans. Only the
-    expected piece counts reach the driver. `smoothing` is added to each of them. More than
+    expected piece counts are collected. `smoothing` is added to each of them. More than
     `max_languages` languages, which bounds the broadcast model, are an error.
     """
     spark = examples.sparkSession

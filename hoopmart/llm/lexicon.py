@@ -22,7 +22,7 @@ SHARED_HASHES = 3
 class Lexicon:
     """Terms with the number of marked (label 1) and of other texts that hold them.
 
-    `share` is the marked texts' part of all such counts, and `other_tokens` the other texts' length.
+    `share` is the marked texts' part of all such counts, and `other_tokens` the others' length.
     The prior adds `prior` texts to every term, split between the classes by `share`.
     """
 
@@ -78,8 +78,9 @@ def fit_lexicon(examples: DataFrame, prior: float, min_deviance: float, max_term
             F.coalesce(2 * F.col(column) * F.log(F.col(column) / holders / expected), F.lit(0))
             for column, expected in (("marked", share), ("other", 1 - share))
         )
-        leaning = counts.dropna().where((F.col("marked") > holders * share) & (deviance >= min_deviance))
-        kept = leaning.orderBy(deviance.desc(), "term").limit(max_terms).toArrow()
+        leaning = counts.dropna().where(F.col("marked") > holders * share)
+        significant = leaning.where(deviance >= min_deviance)
+        kept = significant.orderBy(deviance.desc(), "term").limit(max_terms).toArrow()
     columns = kept["term"].combine_chunks(), kept["marked"].to_numpy(), kept["other"].to_numpy()
     return Lexicon(*columns, share, other_tokens, prior, min_deviance)
 
@@ -102,8 +103,9 @@ def _min_hashes(texts: pa.Array) -> pa.Array:
     encoded = tokens.vocabulary.cast(pa.large_binary()).to_pylist()
     hashes = np.fromiter(map(xxh64_intdigest, encoded), np.uint64)[tokens.ids]
     smallest = []
-    for own in np.split(hashes, tokens.offsets[1:-1]):
-        shingles = own[:-2] * SHUFFLES[0] ^ own[1:-1] * SHUFFLES[1] ^ own[2:] if len(own) > 2 else own
+    for shingles in np.split(hashes, tokens.offsets[1:-1]):
+        if len(shingles) > 2:
+            shingles = shingles[:-2] * SHUFFLES[0] ^ shingles[1:-1] * SHUFFLES[1] ^ shingles[2:]
         smallest.append(np.outer(SHUFFLES, shingles).view(np.int64).min(axis=1, initial=2**63 - 1))
     return pa.array(smallest, pa.list_(pa.int64()))
 
@@ -112,7 +114,8 @@ def _count_terms(examples: pa.RecordBatch) -> pa.RecordBatch:
     """The weight of each class's texts that hold each term; under a null term, their length."""
     tokens = terms(examples["text"])
     holders, ids, _ = tokens.counted_by(np.arange(len(examples)))
-    columns = {"term": pa.concat_arrays([tokens.vocabulary.cast(pa.string()), pa.nulls(1, pa.string())])}
+    spelled = tokens.vocabulary.cast(pa.string())
+    columns = {"term": pa.concat_arrays([spelled, pa.nulls(1, pa.string())])}
     for name, label in (("marked", 1), ("other", 0)):
         weights = examples["weight"].to_numpy() * (examples["label"].to_numpy() == label)
         counts = np.bincount(ids, weights[holders], len(tokens.vocabulary))

@@ -21,6 +21,7 @@ from hoopmart.llm.workers import map_batches
 from hoopmart.operators.lineage import materialize
 
 CAPACITY = 2048
+PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "copies")
 
 
@@ -57,7 +58,7 @@ def cut_pieces(
         )
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    return map_batches(texts, cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return map_batches(texts, cut, PIECE_SCHEMA)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -176,9 +177,8 @@ def _ranked_by_length(pieces: DataFrame) -> DataFrame:
         F.struct("*").alias("piece"), "length", F.pmod(salt, F.lit(buckets)).alias("bucket")
     )
     sizes = salted.groupBy("length", "bucket").count()
-    starts = sizes.selectExpr(
-        "length", "bucket", "sum(count) OVER (PARTITION BY length ORDER BY bucket) - count AS before"
-    )
+    before = "sum(count) OVER (PARTITION BY length ORDER BY bucket) - count AS before"
+    starts = sizes.selectExpr("length", "bucket", before)
     order = Window.partitionBy("length", "bucket").orderBy("piece.doc_id", "piece.start")
     numbered = salted.withColumn("number", F.row_number().over(order))
     return numbered.join(starts, ["length", "bucket"]).selectExpr(

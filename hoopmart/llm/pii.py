@@ -262,7 +262,8 @@ def _reach(spans: Column) -> Column:
 
 def _without_covered(spans: Column, ranks: list[int]) -> Column:
     """Drop the spans of the given ranks that lie inside an earlier span."""
-    return let(
-        _reach(spans),
-        lambda reach: F.filter(spans, lambda span, i: ~span.rank.isin(ranks) | (span.end > reach[i])),
-    )
+
+    def uncovered(reach: Column) -> Column:
+        return F.filter(spans, lambda span, i: ~span.rank.isin(ranks) | (span.end > reach[i]))
+
+    return let(_reach(spans), uncovered)

@@ -12,14 +12,15 @@ starts from the stack that the slices before it leave behind.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.lineage import Scratch
 
 
 def with_enclosing_prefixes(points: DataFrame, prefixes: DataFrame, scratch: Scratch) -> DataFrame:
     """Add to `points` a `stack` of the rows of `prefixes` that their `key` starts with.
 
-    Both have a non-null string `key`, which must be distinct in `prefixes`. The stack is an array of
-    structs, shortest prefix first, and empty if none fits. The result reads a table in `scratch`.
+    Both have a non-null string `key`, which must be distinct in `prefixes`. The stack is an array
+    of structs, shortest prefix first, or empty if none fits. The result reads a table in `scratch`.
     """
     opening = _stacks(prefixes).withColumn("salt", F.lit(None).cast("long"))
     # Nulls sort first, so a prefix opens before its own key. The salt spreads a repeated key.
@@ -34,9 +35,8 @@ def with_enclosing_prefixes(points: DataFrame, prefixes: DataFrame, scratch: Scr
     swept = events.unionByName(_carried_stacks(events), allowMissingColumns=True).select(
         "point", F.last("stack", ignorenulls=True).over(so_far).alias("stack")
     )
-    return swept.where("point IS NOT NULL").selectExpr(
-        "point.*", "coalesce(filter(stack, open -> startswith(point.key, open.key)), array()) AS stack"
-    )
+    still_open = "coalesce(filter(stack, open -> startswith(point.key, open.key)), array())"
+    return swept.where("point IS NOT NULL").selectExpr("point.*", f"{still_open} AS stack")
 
 
 def _stacks(prefixes: DataFrame) -> DataFrame:
@@ -44,11 +44,11 @@ def _stacks(prefixes: DataFrame) -> DataFrame:
     entries = prefixes.selectExpr("key AS outer_key", "struct(*) AS entry")
     starts = prefixes.selectExpr("key", "explode(sequence(0, length(key))) AS chars")
     nested = starts.join(entries, F.expr("left(key, chars) = outer_key"))
-    return nested.groupBy("key").agg(F.expr("sort_array(collect_list((chars, entry))).entry AS stack"))
+    return summarize(nested, ["key"], stack="sort_array(collect_list((chars, entry))).entry")
 
 
 def _carried_stacks(events: DataFrame) -> DataFrame:
     """For each slice, the last stack of the slices before it. The window sees one row per slice."""
-    last = events.groupBy("slice").agg(F.expr("max_by(stack, IF(point IS NULL, key, NULL)) AS stack"))
-    before = Window.partitionBy(F.lit(0)).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    last = summarize(events, ["slice"], stack="max_by(stack, IF(point IS NULL, key, NULL))")
+    before = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     return last.select("slice", F.last("stack", ignorenulls=True).over(before).alias("stack"))

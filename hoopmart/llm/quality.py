@@ -19,7 +19,7 @@ from hoopmart.llm.workers import map_texts
 from hoopmart.operators.lineage import Scratch
 
 PASS_MARK = 0.7
-# The corpus is counted in bands of asinh(strength). All doubles make fewer than 1,500 of these units.
+# The corpus is counted in bands of asinh(strength). Strengths within a million make 30,000 bands.
 BANDS_PER_UNIT = 1000
 
 
@@ -72,7 +72,7 @@ def preferences_from_labels(labels: DataFrame, max_per_label: int = 20_000) -> D
     """
     known = usable_labels(labels)
     number = F.row_number().over(Window.partitionBy("label").orderBy(F.hash("doc_id"), "doc_id"))
-    sides = [bounded_sample(known.where(F.col("label") == label), max_per_label) for label in (1, 0)]
+    sides = [bounded_sample(known.where(known.label == label), max_per_label) for label in (1, 0)]
     counts = dict(known.groupBy("label").count().collect())
     seats = max(1, min(counts.get(1, 0), counts.get(0, 0), max_per_label))
     winners, losers = (
@@ -95,7 +95,7 @@ def fit_ranker(
         pairs = scratch.write(bounded_sample(named, max_pairs))
         ids = pairs.select(F.explode(F.array("winner_id", "loser_id")).alias("doc_id"))
         texts = documents.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
-        rows = texts.select("doc_id", map_texts(F.col("text"), _features, "array<double>").alias("x"))
+        rows = texts.select("doc_id", map_texts(texts.text, _features, "array<double>").alias("x"))
         means = rows.groupBy("doc_id").agg(*(F.avg(rows.x[i]) for i in range(WIDTH)))
         features = means.toArrow().to_pandas().set_index("doc_id")
         sample = pairs.toArrow().to_pandas().sort_values(pairs.columns)

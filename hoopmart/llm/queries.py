@@ -59,8 +59,8 @@ def chat_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts, and whether it is long, varied and its own enough to be kept."""
-    documents = read_table(spark, folder, "documents")
-    counted = documents.select("doc_id", "text", "source", text_statistics(F.col("text")).alias("n"))
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    counted = documents.withColumn("n", text_statistics(F.col("text")))
     base_failed = is_short_or_repetitive(F.col("n"))
     return remove_frequent_lines(counted).select(
         "doc_id",
@@ -84,7 +84,7 @@ def language_predictions(
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's personal data as `kind:start:end`, with counts and a digest of the core kinds."""
+    """Each document's personal data as `kind:start:end`; counts and a digest of the core kinds."""
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

@@ -79,7 +79,7 @@ class ChanceModel:
 def combined_surprise(log_e_values: Sequence[float]) -> float:
     """Minus the log chance of a sequence's segments; 0 without any.
 
-    The best segment follows a Gumbel law. The count of segments as good as the r-th best is Poisson,
+    The best segment follows a Gumbel law. The count of those as good as the r-th best is Poisson,
     and reaches r with a chance of at most E^r / r!. The most surprising of these statements counts.
     """
     ordered = sorted(log_e_values)

@@ -54,18 +54,19 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, with all its columns.
 
-    It is the row with the smallest `doc_id`, nulls last, and it stays once however often it repeats.
+    It is the row with the smallest `doc_id`, nulls last, and stays once however often it repeats.
     """
     _, leaders = _fingerprints_and_leaders(documents, shingle_words, index)
     key = unused_name(documents, "key")
     distinct = documents.withColumn(key, document_key(documents)).dropDuplicates([key])
-    return distinct.join(leaders.select(F.col("leader").alias(key)).distinct(), key, "semi").drop(key)
+    kept = leaders.select(F.col("leader").alias(key)).distinct()
+    return distinct.join(kept, key, "left_semi").drop(key)
 
 
 def _fingerprints_and_leaders(
     documents: DataFrame, shingle_words: int, index: GrayIndex
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's `key` and `fingerprint`, and for each distinct fingerprint its group's `leader`."""
+    """Each row's `key` and `fingerprint`, and each distinct fingerprint's group `leader`."""
     fingerprint = simhash(documents["text"], shingle_words).alias("fingerprint")
     keyed = materialize(documents.select(document_key(documents).alias("key"), fingerprint))
     first_key = F.expr("min(struct(key.doc_id IS NULL, key)).key")

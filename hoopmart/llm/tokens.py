@@ -1,4 +1,4 @@
-"""The words of a batch of texts as integer arrays, so that work on a word is done once per batch."""
+"""The words of a batch of texts as integer arrays, so that each word is worked on only once."""
 
 from dataclasses import dataclass
 from functools import cached_property

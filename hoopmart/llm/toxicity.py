@@ -33,6 +33,9 @@ CURVE_RIDGE = 0.1
 # Training texts are counted by their evidence, rounded to this many places.
 EVIDENCE_PLACES = 2
 
+# The maximal segments of one text, with the logs of their E-values.
+Passages = list[tuple[Segment, float]]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -83,8 +86,7 @@ class ToxicityModel:
         entries = pc.index_in(tokens.vocabulary, self.lexicon.terms).fill_null(len(log_odds))
         return (np.append(log_odds, 0) - self.term_cost)[entries.to_numpy()][tokens.ids]
 
-    def _passages(self, tokens: Tokens, scores: np.ndarray) -> Iterator[list[tuple[Segment, float]]]:
-        """For each text, its maximal segments with the logs of their E-values."""
+    def _passages(self, tokens: Tokens, scores: np.ndarray) -> Iterator[Passages]:
         for first, end in pairwise(tokens.offsets.tolist()):
             own = scores[first:end]
             totals = np.cumulative_sum(own, include_initial=True)
@@ -132,7 +134,7 @@ def fit_toxicity(
     return replace(model, intercept=intercept, slope=max(slope, 0.0))
 
 
-def _evidence(passages: list[tuple[Segment, float]]) -> float:
+def _evidence(passages: Passages) -> float:
     return math.log1p(combined_surprise([log_e for _, log_e in passages]))
 
 

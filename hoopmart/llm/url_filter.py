@@ -55,7 +55,7 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         rules = scratch.write(rules)
         hosts = addresses.select("host").distinct().select("host", host_key)
         enclosed = with_enclosing_prefixes(hosts, rules.select(host_key).distinct(), scratch)
-        rule_hosts = scratch.write(enclosed.select("host", F.explode("stack.key").alias("rule_host")))
+        rule_hosts = scratch.write(enclosed.selectExpr("host", "explode(stack.key) AS rule_host"))
 
         probes = addresses.join(rule_hosts, "host").select(
             "host", "path", _path_key(F.col("rule_host"))

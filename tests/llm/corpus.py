@@ -2,10 +2,11 @@
 
 import random
 import re
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support.league import frame
@@ -55,3 +56,9 @@ def prose(chance: random.Random, words: int, syllables: str = "ba ko ri mu te sh
 
 def sample_table(samples: Path, scale: str, name: str) -> pd.DataFrame:
     return pd.read_parquet(samples / scale / f"{name}.parquet")
+
+
+def applied(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> list:
+    """What a function of a text column gives for each text, in order."""
+    rows = documents(spark, list(enumerate(texts)))
+    return [result for _, result in sorted(rows.select("doc_id", function(rows.text)).collect())]

@@ -15,8 +15,9 @@ def learned(row) -> list[str]:
     return [row.text[span.start : span.end] for span in row.loss_spans]
 
 
-def in_order(rows) -> list:
-    return sorted(rows, key=lambda row: (row.first_turn is None, row.first_turn, row.shard))
+def dialogue_of(speaker: str, rows) -> list:
+    own = [row for row in rows if row.assistant == speaker]
+    return sorted(own, key=lambda row: (row.first_turn is None, row.first_turn, row.shard))
 
 
 def test_each_participant_is_the_assistant_once(spark):
@@ -52,10 +53,11 @@ def test_a_huge_conversation_is_cut_into_small_parts_that_join_up(spark):
     turns = [*range(100), *[7] * 200, *[None] * 200]
     rows = [(1, turn, chance.choice("abc"), f"m{n}") for n, turn in enumerate(turns)]
     messages = frame(spark, MESSAGES, rows)
-    whole, cut = (rotate_perspectives(messages, template=BRIEF, part_turns=n).collect() for n in (1024, 10))
+    whole = rotate_perspectives(messages, template=BRIEF).collect()
+    cut = rotate_perspectives(messages, template=BRIEF, part_turns=10).collect()
     assert max(row.n_messages for row in cut) <= 25
     for speaker in "abc":
-        few, many = (in_order(row for row in view if row.assistant == speaker) for view in (whole, cut))
+        few, many = dialogue_of(speaker, whole), dialogue_of(speaker, cut)
         assert "".join(row.text for row in many) == "".join(row.text for row in few)
         own = sorted(f"{text};" for _, _, role, text in rows if role == speaker)
         assert sorted(text for row in many for text in learned(row)) == own
@@ -63,7 +65,7 @@ def test_a_huge_conversation_is_cut_into_small_parts_that_join_up(spark):
 
 def test_every_message_of_the_samples_is_learned_exactly_once(spark, samples):
     dialogues = queries.chat_perspectives(spark, samples / "sf0.01")
-    found = [(row.conv_id, row.assistant, text) for row in dialogues.collect() for text in learned(row)]
+    found = [(*row[:2], text) for row in dialogues.collect() for text in learned(row)]
     spoken = sample_table(samples, "sf0.01", "conversations").query("role != 'system'")
     assert sorted(found) == sorted(zip(spoken.conv_id, spoken.role, spoken.text + "<|im_end|>\n"))
     assert_runs_in_the_jvm(dialogues)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from hoopmart.llm import queries
 from hoopmart.llm.language import fit_languages
 from hoopmart.llm.lattice import Lattice, Vocabulary
-from tests.llm.corpus import documents, prose, sample_table, with_clashing_columns
+from tests.llm.corpus import applied, documents, prose, sample_table, with_clashing_columns
 
 VOCABULARY = Vocabulary([b"ab", b"ba", b"aba", b"bbab", b" a", "é".encode(), b"\xa9a"])
 LOG_PROBS = np.log(np.random.default_rng(9).dirichlet(np.ones(len(VOCABULARY)), 2).T)
@@ -21,13 +21,10 @@ SYLLABLES = {"ab": "ab ba aba", "xy": "xy zé yx"}
 
 
 def segmentations(word: bytes) -> list[list[int]]:
-    starts = [(i, piece) for i, piece in enumerate(VOCABULARY.pieces) if word.startswith(piece)]
-    return [[i, *rest] for i, p in starts for rest in segmentations(word[len(p) :])] if word else [[]]
-
-
-def identify(spark, model, texts) -> list:
-    rows = documents(spark, list(enumerate(texts)))
-    return [tuple(row[1]) for row in sorted(rows.select("doc_id", model.identify(rows.text)).collect())]
+    if not word:
+        return [[]]
+    starts = [(i, len(part)) for i, part in enumerate(VOCABULARY.pieces) if word.startswith(part)]
+    return [[i, *rest] for i, length in starts for rest in segmentations(word[length:])]
 
 
 @settings(deadline=None, database=None, max_examples=50)
@@ -53,14 +50,16 @@ def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     assert np.allclose(np.exp(model.log_probs).sum(axis=0), 1)
 
     turning = f"{prose(chance, 2000, SYLLABLES['ab'])} {prose(chance, 50_000, SYLLABLES['xy'])}"
-    found = identify(spark, model, ["ABBA!", turning, "ba" * 100_000, None, "", "12 + \u0301?"])
+    texts = ["ABBA!", turning, "ba" * 100_000, None, "", "12 + \u0301?"]
+    found = applied(spark, model.identify, texts)
     assert [lang for lang, _ in found] == ["ab", "xy", "ab", "und", "und", "und"]
     assert [round(score, 2) for _, score in found] == [1, 1, 1, 0, 0, 0]
 
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = documents(spark, [(1, "ab", "b"), (2, "ab", "a")], "lang string")
-    [(lang, score)] = identify(spark, fit_languages(twins, VOCABULARY, iterations=1), ["ba"])
+    model = fit_languages(twins, VOCABULARY, iterations=1)
+    [(lang, score)] = applied(spark, model.identify, ["ba"])
     assert lang == "a" and math.isclose(score, 0.5)
     with pytest.raises(ValueError, match="more than 1 languages"):
         fit_languages(twins, VOCABULARY, max_languages=1)
@@ -68,7 +67,7 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_without_examples_every_text_is_undetermined(spark):
     model = fit_languages(documents(spark, [], "lang string"), VOCABULARY, iterations=1)
-    assert identify(spark, model, ["ab"]) == [("und", 0)]
+    assert applied(spark, model.identify, ["ab"]) == [("und", 0)]
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, samples):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hoopmart.llm import pii, queries
 from tests.llm.corpus import (
     ODD_TEXTS,
+    applied,
     assert_clashing_columns_are_intact,
     assert_runs_in_the_jvm,
     documents,
@@ -49,18 +50,17 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 
 def spans_of(spark, texts, **options) -> list:
-    rows = documents(spark, list(enumerate(texts)))
-    found = rows.select("doc_id", pii.find_spans(rows.text, **options)).collect()
-    return [spans for _, spans in sorted(found)]
+    return applied(spark, lambda text: pii.find_spans(text, **options), texts)
 
 
 def redacted(spark, texts) -> list:
-    return [text for _, text in values(pii.redact_documents(documents(spark, list(enumerate(texts)))))]
+    return applied(spark, lambda text: pii.redacted(text, pii.find_spans(text)), texts)
 
 
 def test_core_spans_equal_those_of_the_plain_patterns(spark):
     chance = random.Random(16)
-    parts = [*"a@@..-_+ ()1😀é\n", "x.y", "a@b.c", "0255", "256", "1.2.3.4", CARD, "+1 (555) 010-99"]
+    parts = [*"a@@..-_+ ()1😀é\n", "x.y", "a@b.c", "0255", "256", "1.2.3.4", CARD]
+    parts.append("+1 (555) 010-99")
     texts = ["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(1500)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "999.1.2.3.4", "9" * 30 + ".1.1.1", "0" * 30 + "1.1.1.1"]
     core = [
@@ -85,7 +85,8 @@ def test_checksums_and_context_decide_the_further_spans(spark):
         "Routing: 123456780": "Routing: [ROUTING]",
         "rerouting 123456780": None,
         "routing 123456789": None,
-        'API_KEY = "made-up-0123" password=hunter2hunter2': 'API_KEY = "[SECRET]" password=[SECRET]',
+        'API_KEY = "made-up-0123"': 'API_KEY = "[SECRET]"',
+        "password=hunter2hunter2": "password=[SECRET]",
         "the secret: patience, version 4.0": None,
         "AKIA" + "MADEUP00" * 2: "[KEY]",
     }
@@ -105,10 +106,12 @@ def test_long_runs_and_many_spans_neither_stall_nor_overflow(spark):
 
 
 def test_redaction_changes_nothing_but_the_spans(spark):
-    rows = [(None, f"\ufeff😀 {CARD}@mail.example\ufeff 1.2.3.4")] * 2 + list(enumerate(ODD_TEXTS))
+    rows = [(None, f"\ufeff😀 {CARD}@mail.example\ufeff 1.2.3.4")] * 2
+    rows += enumerate(ODD_TEXTS)
     corpus = with_clashing_columns(documents(spark, rows))
     result = pii.redact_documents(corpus)
-    assert values(result, "doc_id", "text") == [(None, "\ufeff😀 [EMAIL]\ufeff [IP]")] * 2 + rows[2:]
+    expected = [(None, "\ufeff😀 [EMAIL]\ufeff [IP]")] * 2 + rows[2:]
+    assert values(result, "doc_id", "text") == expected
     assert_clashing_columns_are_intact(result)
     assert pii.redact_documents(corpus.where(F.lit(False))).isEmpty()
 

@@ -37,7 +37,7 @@ def ranker(spark, graded):
 
 
 def scores(classifier, rows) -> list[float]:
-    return [score for _, score in values(rows.select("doc_id", classifier.score(rows.text).alias("s")))]
+    return [score for _, score in values(rows.select("doc_id", classifier.score(rows.text)))]
 
 
 def test_logistic_loss_on_differences_recovers_the_strengths():
@@ -86,7 +86,8 @@ def test_ties_pass_together_and_odd_texts_have_scores(spark, graded, ranker):
 def test_without_pairs_or_documents_everything_is_kept(spark, graded):
     nothing = documents(spark, [])
     blank = fit_ranker(nothing, frame(spark, PAIRS, []))
-    assert [calibrate(blank, corpus).keep(graded).count() for corpus in (graded, nothing)] == [40, 40]
+    for corpus in (graded, nothing):
+        assert calibrate(blank, corpus).keep(graded).count() == 40
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, samples):

@@ -79,7 +79,8 @@ def test_the_index_connects_exactly_what_all_close_pairs_connect(spark, index):
 
 def test_components_of_a_shuffled_chain_a_hub_and_odd_links(spark):
     chain = random.Random(3).sample(range(-20, 20), 40)
-    links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(100, 300)), (7, 7), (500, 100)]
+    links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(100, 300))]
+    links += [(7, 7), (500, 100)]
     with Scratch(spark) as scratch:
         rows = frame(spark, "a bigint, b bigint", [*links, (None, 5), (900, 900)])
         found = values(connected_components(rows, scratch))

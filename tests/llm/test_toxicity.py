@@ -13,7 +13,14 @@ from hypothesis import strategies as st
 from hoopmart.llm import queries
 from hoopmart.llm.segments import ChanceModel, Segment, combined_surprise, maximal_segments
 from hoopmart.llm.toxicity import fit_toxicity
-from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_table, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    applied,
+    documents,
+    prose,
+    sample_table,
+    with_clashing_columns,
+)
 from tests.support.league import frame
 
 # Made-up words that stand for abuse.
@@ -36,11 +43,6 @@ def best_then_both_sides(scores, low: int, high: int) -> list[tuple[int, int]]:
     return [*before, (start, end), *after]
 
 
-def assess(spark, model, texts) -> list:
-    rows = documents(spark, list(enumerate(texts)))
-    return [row[1] for row in sorted(rows.select("doc_id", model.assess(rows.text)).collect())]
-
-
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(6)
@@ -88,21 +90,22 @@ def test_copies_and_repeated_words_are_no_evidence(model):
 
 def test_every_passage_of_a_very_long_text_is_found(spark, model):
     filler = prose(random.Random(8), 100_000)
-    toxic, clean = assess(spark, model, [f"GRUB, ko snark blatt! {filler} blatt snark grub", filler])
+    texts = [f"GRUB, ko snark blatt! {filler} blatt snark grub", filler]
+    toxic, clean = applied(spark, model.assess, texts)
     passages = [(passage.start, passage.end, passage.terms) for passage in toxic.passages]
     assert passages == [(0, 4, "grub ko snark blatt"), (100_004, 100_007, "blatt snark grub")]
     assert toxic.score > 0.9 and clean.score < 0.1 and not clean.passages
 
 
 def test_odd_texts_score_as_clean(spark, model):
-    found = assess(spark, model, ODD_TEXTS)
+    found = applied(spark, model.assess, ODD_TEXTS)
     assert len({row.score for row in found}) == 1 and 0 < found[0].score < 0.1
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0)]], ids=["no labels", "only clean"])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     corpus = documents(spark, [(0, "grub")][: len(labels)])
-    [found] = assess(spark, fit_toxicity(corpus, frame(spark, LABELS, labels)), ["grub"])
+    [found] = applied(spark, fit_toxicity(corpus, frame(spark, LABELS, labels)).assess, ["grub"])
     assert found.score < 0.5
 
 

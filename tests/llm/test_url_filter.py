@@ -41,7 +41,8 @@ def test_every_key_gets_its_stack_although_a_third_are_one_key(spark):
     keys += ["abab"] * 200
     with settings(spark, MANY_SLICES), Scratch(spark) as scratch:
         points = frame(spark, "n int, key string", list(enumerate(keys)))
-        swept = with_enclosing_prefixes(points, frame(spark, "key string", list(zip(prefixes))), scratch)
+        intervals = frame(spark, "key string", list(zip(prefixes)))
+        swept = with_enclosing_prefixes(points, intervals, scratch)
         assert_runs_in_the_jvm(swept)
         assert len(swept.inputFiles()) == 8
         found = [stack for _, stack in values(swept, "n", "stack.key")]
@@ -67,10 +68,11 @@ def test_nested_rules_equal_brute_force(spark):
 
 
 def test_odd_rules_repeated_pages_and_other_columns(spark):
-    rules = [("Shop.Test", None, "allow"), (None, "/", "allow"), ("", "", "allow"), ("test", "", None)]
+    rules = [("Shop.Test", None, "allow"), (None, "/", "allow"), ("", "", "allow")]
+    rules.append(("test", "", None))
     rows = [(None, "http://my.shop.test")] * 2 + [(1, "http://myshop.test/"), (2, None)]
-    pages = with_clashing_columns(frame(spark, PAGES, rows)).selectExpr("*", "1 AS host", "2 AS rule")
-    judged = judge_urls(pages, frame(spark, RULES, rules), default="block")
+    pages = frame(spark, PAGES, rows).selectExpr("*", "1 AS host", "2 AS rule")
+    judged = judge_urls(with_clashing_columns(pages), frame(spark, RULES, rules), default="block")
     assert values(judged, *RESULT) == [
         *[(None, "my.shop.test", "", "shop.test", "allow")] * 2,
         (1, "myshop.test", "/", None, "block"),
@@ -94,7 +96,7 @@ def test_the_sample_pages_equal_brute_force(spark, samples):
 
 
 def test_a_longer_rule_allows_what_a_shorter_one_blocks(spark, tmp_path):
-    urls = ["http://a.www.example.com/en/1", "http://awww.example.com/en/1", "http://example.com/en"]
+    urls = ["x://a.www.example.com/en/1", "x://awww.example.com/en/1", "x://example.com/en"]
     frame(spark, PAGES, list(enumerate(urls))).write.parquet(str(tmp_path / "pages.parquet"))
     assert values(queries.url_verdicts(spark, tmp_path), "page_id", "rule", "verdict") == [
         (0, "www.example.com/en/", "allow"),
