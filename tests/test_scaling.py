@@ -148,7 +148,8 @@ def test_top_lists_are_trimmed_before_the_shuffle(spark, warehouse):
 
 def test_staging_shots_takes_no_shuffle_at_any_size(spark, samples):
     for scale in ("sf0.001", "sf0.1"):
-        assert "Exchange" not in plan_of(open_tables(spark, samples / scale)["stg_player_shot_charts"])
+        shots = open_tables(spark, samples / scale)["stg_player_shot_charts"]
+        assert "Exchange" not in plan_of(shots)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

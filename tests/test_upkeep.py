@@ -95,8 +95,8 @@ def test_copies_are_compared_as_multisets_until_they_are_extracted_again(spark,
     root, findings = str(tmp_path / "warehouse"), str(tmp_path / "findings")
     repeated, blank = line_score("g", "ANT", 1), line_score(None, None)
     stored = [repeated, blank, line_score("g", "BEE", updated_at=moment("2024-01-01"))]
-    current = [*[repeated] * 3, blank, stored[2] | {"updated_at": moment("2024-01-01 00:00:00.000001")}]
-    origin = League(spark, line_scores=current)
+    touched = stored[2] | {"updated_at": moment("2024-01-01 00:00:00.000001")}
+    origin = League(spark, line_scores=[*[repeated] * 3, blank, touched])
     extract_sources(spark, League(spark, line_scores=stored), root)
 
     counts = jobs.verify_source_snapshot(spark, origin, root, findings)
@@ -164,7 +164,8 @@ def test_the_dictionary_describes_every_column_of_the_star_schema(spark, warehou
             extremes = tuple(map(float, pc.min_max(column).as_py().values()))
         assert (entry.min_value, entry.max_value) == extremes
 
-    lineage = dict(values(Store(spark, tmp_path).read(DESCRIPTIONS_TABLE), "table_name", "built_from"))
+    described = Store(spark, tmp_path).read(DESCRIPTIONS_TABLE)
+    lineage = dict(values(described, "table_name", "built_from"))
     assert lineage == {name: list(MODELS[name].inputs) for name in tables}
     assert Store(spark, warehouse).release_number == published.release_number
 

@@ -74,7 +74,7 @@ RIM = {"distance_ft": 2}
 THREE = {"distance_ft": 25, "shot_type": "3-pointer"}
 CLUTCH = {"qtr": "4th Qtr", "time_remaining": "5:00", "team_score": 90, "opponent_team_score": 95}
 FOR_BEES = {"team": "BEE", "opponent": "ANT"}
-# Shooter, attempts, makes and kind. Ann has exactly 50 shots and 15 clutch ones, Bob one fewer each.
+# Shooter, attempts, makes and kind. Ann has exactly 50 shots and 15 clutch ones, Bob 49 and 14.
 CHARTS = [
     ("ann", 20, 15, RIM),
     ("ann", 15, 5, THREE),
