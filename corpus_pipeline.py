@@ -2,14 +2,18 @@
 
 A stage takes `(spark, docs, sf_dir)`: the documents that the stage before it kept, and the folder
 of tables that holds `documents`, `labels` and `benchmark`. All but the last return the columns that
-they were given, extra ones included, and an empty table gives an empty table.
+they were given, extra ones included, and an empty table gives an empty table. Texts are
+processed whole, however long they are.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.llm import decontamination, packing, pii, queries, simhash
 from hoopmart.operators.lineage import Scratch, scratch_scope
+from hoopmart.session import session_builder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,3 +77,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 docs = written = scratch.write(stage(spark, docs, sf_dir), replacing=written)
         # Packing writes its pieces before it places them, so its result outlives its input.
         return last_stage(spark, docs, sf_dir)
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Write a folder's documents as padded training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="holds documents, labels and benchmark as <table>.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=queries.END_OF_DOCUMENT_ID)
+    arguments = parser.parse_args(argv)
+    spark = session_builder("corpus pipeline").getOrCreate()
+    with scratch_scope(spark):
+        pieces = run(spark, arguments.folder)
+        packing.assemble_sequences(pieces, arguments.pad_id).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,15 @@
 """Operators that prepare a text corpus for training a language model.
 
 Nothing else in the library imports this package. `queries` applies each operator to a folder of
-tables; the other modules are functions of DataFrames. Unless a docstring says otherwise, an
-operator reads only the columns it names, so other columns may have any name.
+tables; the other modules are functions of DataFrames or of text columns.
+
+These rules hold for every operator, and its docstring adds what is particular to it:
+
+- A text is processed whole, however long it is.
+- An empty table gives an empty result with the usual columns.
+- A function of a text column sees each row alone, so repeated rows get equal results and a null in
+  any other column has no effect.
+- Only the named columns are read. Other columns may have any name: they are ignored, or carried
+  along unchanged where the operator returns its input's columns. Only a column that the operator
+  is documented to set is replaced.
 """

@@ -80,4 +80,6 @@ def test_packing_gives_every_odd_row_a_piece(spark, folder):
 
 
 def test_empty_tables_give_no_sequences(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_folder(tmp_path, {})).isEmpty()
+    corpus_pipeline.main([write_folder(tmp_path, {}), str(tmp_path / "sequences")])
+    sequences = spark.read.parquet(str(tmp_path / "sequences"))
+    assert sequences.isEmpty() and sequences.columns == ["sequence_id", "ids", "n_tokens", "pieces"]
