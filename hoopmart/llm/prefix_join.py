@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmart.operators.aggregation import summarize
+from hoopmart.operators.joins import lookup_join
 from hoopmart.operators.lineage import Scratch
 
 
@@ -43,7 +44,8 @@ def _stacks(prefixes: DataFrame) -> DataFrame:
     """For each prefix, the stack once it has opened: no deeper than the prefix is long."""
     entries = prefixes.selectExpr("key AS outer_key", "struct(*) AS entry")
     starts = prefixes.selectExpr("key", "explode(sequence(0, length(key))) AS chars")
-    nested = starts.join(entries, F.expr("left(key, chars) = outer_key"))
+    # Most prefixes share their first characters, which makes those hot keys.
+    nested = lookup_join(starts, entries, {"left(key, chars)": "outer_key"}, "inner")
     return summarize(nested, ["key"], stack="sort_array(collect_list((chars, entry))).entry")
 
 
