@@ -2,6 +2,7 @@
 
 import json
 import os
+import string
 from functools import cached_property
 from itertools import batched, pairwise
 from pathlib import Path
@@ -22,6 +23,7 @@ WORDS_PER_CALL = 4096
 
 # The bytes that can begin a white-space character in UTF-8.
 MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -55,10 +57,9 @@ class Encoder:
         """The ids of all texts end to end, and the offsets of the texts in them."""
         data, text_offsets = raw_bytes(texts)
         is_border = np.zeros(len(data) + 1, bool)
-        if self._words_are_independent:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_border[spaces[~MAY_START_SPACE[data[spaces + 1]]]] = True
         is_border[text_offsets] = True
+        if self._words_are_independent:
+            is_border[_certain_token_starts(data, starts_text=is_border)] = True
         borders = np.flatnonzero(is_border)
         words = pa.LargeStringArray.from_buffers(
             len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data)
@@ -86,8 +87,21 @@ class Encoder:
         return [ids[start:end] for start, end in pairwise(borders.tolist())]
 
 
+def _certain_token_starts(data: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
+    """Places at which the byte-level pattern always cuts, whatever else the text holds.
+
+    They are the last space or line break before a visible character, that character after a line
+    break, and a full stop or comma after a letter.
+    """
+    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    gaps = gaps[~(MAY_START_SPACE[data[gaps + 1]] | starts_text[gaps + 1])]
+    before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    line_starts = gaps[data[gaps] == ord("\n")] + 1
+    return np.concatenate([gaps, line_starts, before_marks[IS_LETTER[data[before_marks]]] + 1])
+
+
 def _splits_before_words(definition: dict) -> bool:
-    """Whether a space before a visible character always starts a token, whatever precedes it."""
+    """Whether texts are cut by the byte-level pattern alone before their parts are encoded."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None

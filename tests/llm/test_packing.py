@@ -34,11 +34,6 @@ def path():
     return tokenizer_file(queries.PACKING_TOKENIZER)
 
 
-@pytest.fixture(scope="module")
-def encoder(path):
-    return Encoder(path)
-
-
 @pytest.fixture(scope="module")
 def plain_ids(path):
     return plain_encoding(path)
@@ -55,10 +50,11 @@ def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
     return [part.tolist() for part in np.split(ids, offsets[1:-1])]
 
 
-@settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.text("   \n\t\x1c\x85\xa0\u2003\u3000ab's1.é東😀"), min_size=1))
-def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, plain_ids, texts):
-    assert encoded(encoder, texts) == [plain_ids(text) for text in texts]
+def test_encoding_word_by_word_equals_encoding_whole_texts(path, plain_ids):
+    chance = random.Random(23)
+    alphabet = "    \n\n\n\r\t\x1c\x7f\x85\xa0\u2003\u3000\ufeffabrelv'''s1..,,é東😀"
+    texts = ["".join(chance.choices(alphabet, k=chance.randint(0, 14))) for _ in range(20_000)]
+    assert encoded(Encoder(path), texts) == [plain_ids(text) for text in texts]
 
 
 def test_a_tokenizer_that_merges_across_words_gets_whole_texts(path, tmp_path):
