@@ -10,7 +10,9 @@ from xxhash import xxh64_intdigest
 
 from hoopmart.llm.tokens import terms
 from hoopmart.llm.workers import map_batches, map_texts
+from hoopmart.operators.joins import lookup_join
 from hoopmart.operators.lineage import Scratch
+from hoopmart.operators.projection import unchanged
 
 # Odd multipliers, each of which shuffles the 64-bit numbers, for the min-hashes of a text.
 SHUFFLES = np.array([xxh64_intdigest(bytes([seed])) | 1 for seed in range(8)], np.uint64)
@@ -56,7 +58,7 @@ class Lexicon:
 
 
 def fit_lexicon(examples: DataFrame, prior: float, min_deviance: float, max_terms: int) -> Lexicon:
-    """Count the terms of a bounded sample of `text` and `label`.
+    """Count the terms of rows of `doc_id`, `text` and `label`, with a bounded number of ids.
 
     A term counts once per text, and a group of near copies once in all, so that neither a repeated
     word nor a much-copied text passes for evidence. The lexicon holds the terms that lean to label
@@ -87,14 +89,19 @@ def fit_lexicon(examples: DataFrame, prior: float, min_deviance: float, max_term
 
 def _weighted_by_copies(examples: DataFrame, scratch: Scratch) -> DataFrame:
     """Add `weight`: one over the estimated number of the text's near copies, itself included."""
-    hashes = map_texts(F.col("text"), _min_hashes, "array<long>")
-    identified = examples.withColumn("text_hash", F.xxhash64("text"))
-    signatures = scratch.write(identified.select("text_hash", F.explode(hashes).alias("hash")))
-    # Both broadcasts hold a few numbers for each row of the bounded sample.
-    sharing = signatures.distinct().join(F.broadcast(signatures.groupBy("hash").count()), "hash")
-    copies = F.get(F.sort_array(F.collect_list("count"), asc=False), SHARED_HASHES - 1)
-    weights = sharing.groupBy("text_hash").agg((1 / F.coalesce(copies, F.lit(1))).alias("weight"))
-    return identified.join(F.broadcast(weights), "text_hash")
+    hashes = F.posexplode(map_texts(F.col("text"), _min_hashes, "array<long>"))
+    signatures = scratch.write(
+        examples.select("doc_id", hashes.alias("shuffle", "hash"))
+        .groupBy("doc_id", "shuffle")
+        .agg(F.min("hash").alias("hash"), F.count("*").alias("texts"))
+    )
+    sharers = signatures.groupBy("shuffle", "hash").agg(F.sum("texts").alias("sharers"))
+    shared = lookup_join(signatures, sharers.where("sharers > 1"), unchanged("shuffle", "hash"))
+    copies = F.get(F.sort_array(F.collect_list("sharers"), asc=False), SHARED_HASHES - 1)
+    copied = shared.dropna().groupBy("doc_id").agg(copies.alias("copies"))
+    # At most one row for each id of the bounded sample.
+    counted = examples.join(F.broadcast(copied), "doc_id", "left")
+    return counted.selectExpr("text", "label", "1 / coalesce(copies, 1) AS weight")
 
 
 def _min_hashes(texts: pa.Array) -> pa.Array:

@@ -119,8 +119,7 @@ def fit_toxicity(
         raise ValueError("The prior and the cost of a term must be positive")
     sample = F.broadcast(bounded_sample(usable_labels(labels), max_examples))
     with Scratch(documents.sparkSession) as scratch:
-        labelled = documents.select("doc_id", "text").join(sample, "doc_id")
-        examples = scratch.write(labelled.select("text", "label"))
+        examples = scratch.write(documents.select("doc_id", "text").join(sample, "doc_id"))
         lexicon = fit_lexicon(examples, prior, min_deviance, max_terms)
         chance = ChanceModel.fit(lexicon.log_odds() - term_cost, lexicon.chances(), term_cost)
         model = ToxicityModel(lexicon, term_cost, chance)
