@@ -2,13 +2,15 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def document_key(documents: DataFrame) -> Column:
     """A join key that is never null and is shared only by rows of the same `doc_id` and `text`."""
-    return F.struct(
-        documents["doc_id"].alias("doc_id"), F.xxhash64(documents["text"]).alias("text_hash")
-    )
+    id_type = documents.schema["doc_id"].dataType
+    fields = StructType().add("doc_id", id_type).add("text_hash", "long")
+    # Nullable fields, as in a written table. A cast inside a join would cost a second shuffle.
+    return F.struct(documents["doc_id"], F.xxhash64(documents["text"])).cast(fields)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

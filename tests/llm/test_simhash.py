@@ -21,6 +21,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support.league import frame, values
+from tests.support.session import NOTHING_IS_SMALL, settings, shuffled_columns
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -106,7 +107,9 @@ def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     groups = values(near_duplicate_groups(corpus), "doc_id", "component_id")
     assert groups == [(None, None), (None, 5), (1, 1), (2, 1), (3, 3), (3, 3), (5, 5), (9, 5)]
 
-    kept = drop_near_duplicates(corpus)
+    with settings(spark, NOTHING_IS_SMALL):
+        kept = drop_near_duplicates(corpus)
+        assert sum(len(columns) > 1 for columns in shuffled_columns(kept)) == 1
     assert values(kept, "doc_id", "text") == [(None, anonymous), (1, ""), (3, other), rows[1]]
     assert kept.columns == corpus.columns
     assert_clashing_columns_are_intact(kept)
