@@ -12,7 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopmart.llm.tokenizing import ID_TYPE, Encoder
@@ -21,6 +21,8 @@ from hoopmart.llm.workers import map_batches
 from hoopmart.operators.lineage import materialize
 
 CAPACITY = 2048
+# Buckets reach their tasks by hash, so it takes several each to even out.
+BUCKETS_PER_TASK = 16
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, ids binary"
 SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "copies")
 
@@ -79,7 +81,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # there are fewer than 4 * capacity patterns, each of at most sqrt(2 * capacity) lengths.
     table = np.array(list(_slots(histogram, capacity)), np.int64).reshape(-1, len(SLOT_COLUMNS))
     slots = F.broadcast(spark.createDataFrame(pa.table(list(table.T), names=SLOT_COLUMNS)))
-    placed = _ranked_by_length(pieces).join(slots, "length")
+    placed = _ranked_by_length(pieces, histogram).join(slots, "length")
     return placed.where("rank >= first_rank AND rank < end_rank").selectExpr(
         "piece.*",
         "first_sequence + (rank - first_rank) DIV copies AS sequence_id",
@@ -164,23 +166,33 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
         sequence += uses
 
 
-def _ranked_by_length(pieces: DataFrame) -> DataFrame:
+def _ranked_by_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Each row as `piece`, with its `length` and a `rank` from 0 among the rows of that length.
 
     A length may be that of most pieces, so its rows are numbered in salted buckets, and a running
     total over the buckets' sizes says where each bucket starts.
     """
-    buckets = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _buckets_of_length(histogram, BUCKETS_PER_TASK * tasks)
     # The position in the written table spreads even identical rows, and survives a task's retry.
     salt = F.xxhash64("doc_id", "start", pieces.metadataColumn("_metadata")["row_index"])
     salted = pieces.select(
-        F.struct("*").alias("piece"), "length", F.pmod(salt, F.lit(buckets)).alias("bucket")
+        F.struct("*").alias("piece"), "length", F.pmod(salt, buckets).alias("bucket")
     )
     sizes = salted.groupBy("length", "bucket").count()
     before = "sum(count) OVER (PARTITION BY length ORDER BY bucket) - count AS before"
-    starts = sizes.selectExpr("length", "bucket", before)
+    # One row per bucket, so the number of tasks and the capacity bound this broadcast.
+    starts = F.broadcast(sizes.selectExpr("length", "bucket", before))
     order = Window.partitionBy("length", "bucket").orderBy("piece.doc_id", "piece.start")
     numbered = salted.withColumn("number", F.row_number().over(order))
     return numbered.join(starts, ["length", "bucket"]).selectExpr(
         "piece", "length", "before + number - 1 AS rank"
     )
+
+
+def _buckets_of_length(histogram: Mapping[int, int], total: int) -> Column:
+    """A length's part of `total` buckets: its share of the pieces or of the ids, if greater."""
+    counts = np.bincount([0, *histogram], [0, *histogram.values()])
+    amounts = (counts, counts * np.arange(len(counts)))
+    shares = np.maximum(*(amount / max(amount.sum(), 1) for amount in amounts))
+    return F.expr(f"array({', '.join(map(str, np.ceil(total * shares).astype(int)))})[length]")
