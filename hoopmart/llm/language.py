@@ -21,6 +21,9 @@ from hoopmart.llm.workers import map_batches, map_texts
 from hoopmart.operators.lineage import Scratch
 
 UNDETERMINED = "und"
+RESULT_TYPE = "struct<lang: string, score: double>"
+# A term's lattice is built once per slice of texts, so larger slices than usual pay off.
+SLICE_BYTES = 4 * 2**20
 # Terms times languages that are scored at once, which bounds the size of a lattice.
 SCORES_PER_STEP = 2**16
 
@@ -41,7 +44,7 @@ class LanguageModel:
         the text is null or has no letter, or if no language was learned.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
-        return map_texts(text, partial(_identify, shared), "struct<lang: string, score: double>")
+        return map_texts(text, partial(_identify, shared), RESULT_TYPE, SLICE_BYTES)
 
     def log_likelihoods(self, distinct_terms: pa.Array) -> np.ndarray:
         """One row per term and one column per language."""

@@ -16,8 +16,8 @@ from hoopmart.llm.tokens import raw_bytes
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
 
-# Bounds on what one Python worker remembers, which come to about 100 MB.
-REMEMBERED_WORDS = 500_000
+# Bounds on what one Python worker remembers, which come to about 50 MB.
+REMEMBERED_WORDS = 300_000
 REMEMBERED_WORD_CHARS = 32
 WORDS_PER_CALL = 4096
 

@@ -18,11 +18,16 @@ from hoopmart.operators.lineage import scratch_folder
 from hoopmart.sources.filesystem import Folder
 
 # Working arrays take some thirty times the bytes of their texts.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2**20
 ARCHIVE = "hoopmart-modules.zip"
 
 
-def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def map_texts(
+    text: Column,
+    compute: Callable[[pa.Array], pa.Array],
+    returns: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """One value of the SQL type `returns` per text. `compute` sees null texts as empty ones."""
     _ship_library(SparkSession.active().sparkContext.applicationId)
     result_type = DataType.fromDDL(returns)
@@ -30,7 +35,8 @@ def map_texts(text: Column, compute: Callable[[pa.Array], pa.Array], returns: st
 
     def apply(texts: pa.Array) -> pa.Array:
         texts = texts.fill_null("")
-        return pa.concat_arrays([compute(texts[part]).cast(arrow_type) for part in slices(texts)])
+        results = (compute(texts[part]) for part in slices(texts, slice_bytes))
+        return pa.concat_arrays([result.cast(arrow_type) for result in results])
 
     return F.arrow_udf(apply, result_type)(text.cast("string"))
 
@@ -56,14 +62,14 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of texts of at most `SLICE_BYTES` together, or of a single longer one."""
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of texts of at most `max_bytes` together, or of a single longer one."""
     before = np.cumulative_sum(
         pc.binary_length(texts).to_numpy(), dtype=np.int64, include_initial=True
     )
     start = 0
     while start < len(texts):
-        fitting = int(np.searchsorted(before, before[start] + SLICE_BYTES, side="right")) - 1
+        fitting = int(np.searchsorted(before, before[start] + max_bytes, side="right")) - 1
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop

@@ -32,10 +32,9 @@ def test_terms_are_lower_case_letters_and_a_long_run_loses_none():
     assert spelled(terms(pa.array([""]))) == [[]]
 
 
-def test_slices_cover_a_batch_and_give_a_long_text_its_own(monkeypatch):
-    monkeypatch.setattr(workers, "SLICE_BYTES", 5)
+def test_slices_cover_a_batch_and_give_a_long_text_its_own():
     texts = pa.array(["ab", "cde", "", "a long one", "f"])
-    found = [texts[part].to_pylist() for part in workers.slices(texts)]
+    found = [texts[part].to_pylist() for part in workers.slices(texts, max_bytes=5)]
     assert found == [["ab", "cde", ""], ["a long one"], ["f"]]
 
 
