@@ -21,6 +21,10 @@ from hoopmart.sources.filesystem import Folder
 SLICE_BYTES = 2**20
 ARCHIVE = "hoopmart-modules.zip"
 
+# A task holds several copies of its Arrow batch outside the JVM's heap, and Spark allows 64 MB.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
+
 
 def map_texts(
     text: Column,
@@ -29,7 +33,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """One value of the SQL type `returns` per text. `compute` sees null texts as empty ones."""
-    _ship_library(SparkSession.active().sparkContext.applicationId)
+    _prepare(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
@@ -49,7 +53,7 @@ def map_batches(
     If there is a column `text`, batches are cut down to about `SLICE_BYTES` of it, or to a single
     longer text, and null texts arrive as empty ones.
     """
-    _ship_library(rows.sparkSession.sparkContext.applicationId)
+    _prepare(rows.sparkSession)
     has_text = "text" in rows.columns
     if has_text:
         rows = rows.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
@@ -75,6 +79,13 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and bound the Arrow batches unless the session has a bound of its own."""
+    _ship_library(spark.sparkContext.applicationId)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 @cache
 def _ship_library(application_id: str) -> None:
     """Once per application, let its Python workers import the library wherever they run."""
