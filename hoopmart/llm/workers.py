@@ -38,11 +38,10 @@ def map_texts(
     arrow_type = to_arrow_type(result_type)
 
     def apply(texts: pa.Array) -> pa.Array:
-        texts = texts.fill_null("")
         results = (compute(texts[part]) for part in slices(texts, slice_bytes))
         return pa.concat_arrays([result.cast(arrow_type) for result in results])
 
-    return F.arrow_udf(apply, result_type)(text.cast("string"))
+    return F.arrow_udf(apply, result_type)(_readable(text))
 
 
 def map_batches(
@@ -56,7 +55,7 @@ def map_batches(
     _prepare(rows.sparkSession)
     has_text = "text" in rows.columns
     if has_text:
-        rows = rows.withColumn("text", F.coalesce(F.col("text").cast("string"), F.lit("")))
+        rows = rows.withColumn("text", _readable(F.col("text")))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -79,6 +78,11 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def _readable(text: Column) -> Column:
+    """Null as empty, and with bytes that are not UTF-8 as replacement characters."""
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def _prepare(spark: SparkSession) -> None:
     """Ship the library, and bound the Arrow batches unless the session has a bound of its own."""
     _ship_library(spark.sparkContext.applicationId)

@@ -38,6 +38,17 @@ def test_slices_cover_a_batch_and_give_a_long_text_its_own():
     assert found == [["ab", "cde", ""], ["a long one"], ["f"]]
 
 
+def test_workers_get_small_batches_of_readable_text(spark):
+    # The last byte is deliberately not UTF-8.
+    rows = spark.range(3000, numPartitions=1).selectExpr("repeat('a', 5000) || X'FF' AS text")
+    ending = workers.map_texts(rows.text, lambda t: pa.array([x[-1] for x in t.tolist()]), "string")
+    assert rows.select(ending).distinct().collect() == [("\ufffd",)]
+    sizes = workers.map_batches(
+        rows.toDF("unsliced"), lambda batch: pa.record_batch({"n": [batch.nbytes]}), "n long"
+    )
+    assert max(values(sizes, "n")) < 1.1 * workers.BATCH_BYTES
+
+
 def test_running_totals_and_maxima(spark):
     arrays = [[(7 * i) % 11 - 3 for i in range(size)] for size in (0, 1, 2, 3, 8, 9, 100)]
     rows = spark.range(1).select(F.explode(F.lit(arrays)).alias("x"))
