@@ -15,6 +15,8 @@ from hoopmart.operators.lineage import Scratch, materialize
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+# Credentials, a port and a closing dot, none of which changes the site that a URL names.
+HOST_TRIMMINGS = r"(?s)^.*@|\.?:[0-9]*+\z|\.\z"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -26,8 +28,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     `rules` has `host`, `path` and `verdict`. A rule fits its host and all subdomains, wherever the
     path starts with its own; a null path fits all. The longest rule, written as host and path,
     wins; of equally long ones that with the longer host, and of equal ones `block`. Rules with a
-    null or empty host, or another verdict, are ignored. If no rule fits, `rule` is null and the
-    verdict is `default`.
+    null or empty host, or another verdict, are ignored.
+
+    If no rule fits the host as written, `rule` is null. The verdict is then that of the bare host,
+    without credentials, port and closing dot, or `default` if no rule fits that either.
 
     Other columns are carried along, through a shuffle unless few addresses fit a rule, so leave
     out large ones such as the page itself.
@@ -50,23 +54,35 @@ def _usable(rules: DataFrame) -> DataFrame:
 
 def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """`rule` and `verdict` for each distinct `host` and `path` that some rule fits."""
-    host_key = _reversed(F.col("host")).alias("key")
     with Scratch(addresses.sparkSession) as scratch:
         rules = scratch.write(rules)
-        hosts = addresses.select("host").distinct().select("host", host_key)
-        enclosed = with_enclosing_prefixes(hosts, rules.select(host_key).distinct(), scratch)
-        rule_hosts = scratch.write(enclosed.selectExpr("host", "explode(stack.key) AS rule_host"))
+        ruled = rules.select(_reversed(F.col("host")).alias("key")).distinct()
+        enclosed = with_enclosing_prefixes(_spellings(addresses), ruled, scratch)
+        rule_hosts = scratch.write(
+            enclosed.selectExpr("host", "as_written", "explode(stack.key) AS rule_host")
+        )
 
         probes = addresses.join(rule_hosts, "host").select(
-            "host", "path", _path_key(F.col("rule_host"))
+            "host", "path", "as_written", _path_key(F.col("rule_host"))
         )
         prefixes = rules.select(
             _path_key(_reversed(F.col("host"))),
             F.expr("(length(host || path), length(host), host || path AS rule, verdict) AS claim"),
         )
         fitting = with_enclosing_prefixes(probes, prefixes, scratch).where("size(stack) > 0")
-        best = fitting.groupBy("host", "path").agg(F.max(F.array_max("stack.claim")).alias("claim"))
-        return materialize(best.select("host", "path", "claim.rule", "claim.verdict"))
+        strongest = F.expr("max((as_written, array_max(stack.claim) AS claim)) AS best")
+        best = fitting.groupBy("host", "path").agg(strongest)
+        rule = "IF(best.as_written, best.claim.rule, NULL) AS rule"
+        return materialize(best.selectExpr("host", "path", rule, "best.claim.verdict"))
+
+
+def _spellings(addresses: DataFrame) -> DataFrame:
+    """For each distinct `host`, its `key` `as_written` and, if that differs, its bare one."""
+    host, spelling = F.col("host"), F.col("spelling")
+    both = F.array_distinct(F.array(host, F.regexp_replace(host, HOST_TRIMMINGS, "")))
+    spelled = addresses.select(host).distinct().select(host, F.explode(both).alias("spelling"))
+    as_written = (spelling == host).alias("as_written")
+    return spelled.select(host, as_written, _reversed(spelling).alias("key"))
 
 
 def _lowered(host: Column) -> Column:

@@ -23,15 +23,23 @@ RESULT = ("page_id", "host", "path", "rule", "verdict")
 MANY_SLICES = NOTHING_IS_SMALL | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def plain_verdict(url: str | None, rules: list[tuple]) -> tuple:
-    host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
-    host = host.encode().lower().decode()
+def longest_rule(host: str, path: str, rules: list[tuple]) -> tuple:
     fitting = [
         (len(own + start), len(own), own + start, verdict)
         for own, start, verdict in rules
         if f".{host}".endswith(f".{own}") and path.startswith(start)
     ]
-    return host, path, *max(fitting, default=(0, 0, None, "allow"))[2:]
+    return max(fitting, default=(0, 0, None, "allow"))[2:]
+
+
+def plain_verdict(url: str | None, rules: list[tuple]) -> tuple:
+    host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = host.encode().lower().decode()
+    rule, verdict = longest_rule(host, path, rules)
+    if rule is None:
+        bare = host.rpartition("@")[2].partition(":")[0].removesuffix(".")
+        _, verdict = longest_rule(bare, path, rules)
+    return host, path, rule, verdict
 
 
 def test_every_key_gets_its_stack_although_a_third_are_one_key(spark):
@@ -81,6 +89,24 @@ def test_odd_rules_repeated_pages_and_other_columns(spark):
     assert_clashing_columns_are_intact(judged)
 
 
+def test_a_port_credentials_or_a_closing_dot_do_not_evade_a_block(spark):
+    rules = [("spam.test", "/", "block"), ("good.spam.test", "/", "allow")]
+    rules.append(("spam.test:81", "/", "allow"))
+    # The credentials are made up for the test.
+    hosts = ["spam.test:8080", "www.spam.test.", "me:p@ss@spam.test.:", "good.spam.test:80"]
+    hosts += ["spam.test:81", "spam.test@other.test", "." * 50_000]
+    pages = frame(spark, PAGES, [(n, f"http://{host}/x") for n, host in enumerate(hosts)])
+    assert values(judge_urls(pages, frame(spark, RULES, rules)), "page_id", "rule", "verdict") == [
+        (0, None, "block"),
+        (1, None, "block"),
+        (2, None, "block"),
+        (3, None, "allow"),
+        (4, "spam.test:81/", "allow"),
+        (5, None, "allow"),
+        (6, None, "allow"),
+    ]
+
+
 @pytest.mark.parametrize("pages", [[], [(1, "x://a/")]])
 def test_without_rules_every_page_is_allowed(spark, pages):
     judged = judge_urls(frame(spark, PAGES, pages), frame(spark, RULES, []))
