@@ -1,16 +1,18 @@
 """Monthly Elo ratings.
 
 All games of a month use the ratings held at its start, so a month is one distributed step however
-many games it has, and the number of steps is bounded by the calendar.
+many games it has, and the number of steps is bounded by the calendar. A rating is written once and
+handed to the team's next month of play, so a team costs nothing while it is idle.
 """
 
+from collections import defaultdict
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from hoopmart.learning.schedule import pairings
 from hoopmart.operators.aggregation import summarize
-from hoopmart.operators.lineage import materialize
+from hoopmart.operators.lineage import Scratch, materialize
 from hoopmart.operators.projection import derive, matching
 from hoopmart.operators.sizing import broadcast_if_small
 
@@ -24,31 +26,46 @@ MONTHLY_STEP = 100
 def team_elo_ratings(games: DataFrame) -> DataFrame:
     """Each team's results, expected wins and rating for every month in which it played."""
     monthly = derive(games, month_start="trunc(game_date, 'month')")
-    schedule = materialize(pairings(monthly, "month_start"), partition_by="month_start")
-    months = schedule.selectExpr("sort_array(collect_set(month_start))").first()[0]
+    with Scratch(games.sparkSession) as scratch:
+        schedule = scratch.write(pairings(monthly, "month_start"), partition_by="month_start")
+        turns = scratch.write(_turns(schedule), partition_by="month_start")
+        calendar = summarize(turns, ["month_start"], next_months="collect_set(next_month)")
 
-    unrated = schedule.selectExpr("team", f"{INITIAL_RATING}D AS rating_after")
-    ratings = materialize(_rate_month(unrated, schedule.limit(0)))
-    history = [ratings]
-    for month in months:
-        ratings = materialize(_rate_month(ratings, matching(schedule, month_start=month)))
-        history.append(ratings)
-    return reduce(DataFrame.union, history).where("games > 0")
+        nobody = schedule.selectExpr("team", f"{INITIAL_RATING}D AS rating").limit(0)
+        history = [_rate_month(nobody, schedule.limit(0), turns.limit(0))]
+        handed_to = defaultdict(list)
+        for month, next_months in sorted(calendar.collect()):
+            held = reduce(DataFrame.union, handed_to[month], nobody)
+            due = (matching(table, month_start=month) for table in (schedule, turns))
+            rated = scratch.write(_rate_month(held, *due))
+            history.append(rated)
+            for later in next_months:
+                handed = matching(rated, next_month=later)
+                handed_to[later].append(handed.select("team", "rating_after"))
+        return materialize(reduce(DataFrame.union, history).drop("next_month"))
 
 
-def _rate_month(ratings: DataFrame, month: DataFrame) -> DataFrame:
-    """One row per team after the month. An idle team has null games and keeps its rating."""
-    held = ratings.selectExpr("team", "rating_after AS rating")
+def _turns(schedule: DataFrame) -> DataFrame:
+    """One row per team and month in which it plays, with its `next_month` if it plays again."""
+    following = "lead(month_start) OVER (PARTITION BY team ORDER BY month_start)"
+    return derive(schedule.select("team", "month_start").distinct(), next_month=following)
+
+
+def _rate_month(held: DataFrame, month: DataFrame, turns: DataFrame) -> DataFrame:
+    """One row per team that plays in the month. A team without a `held` rating is new."""
     lookup = broadcast_if_small(held)
-    meetings = month.join(lookup.toDF("opponent", "other"), "opponent").join(lookup, "team")
-    change = f"{MONTHLY_STEP} * (sum(wins) - expected_wins) / sum(games)"
+    meetings = (
+        month.join(lookup.toDF("opponent", "other"), "opponent", "left")
+        .join(lookup, "team", "left")
+        .fillna(INITIAL_RATING, ["rating", "other"])
+    )
     return summarize(
-        meetings.unionByName(held, allowMissingColumns=True),
-        ["team"],
-        month_start="max(month_start)",
+        meetings.unionByName(turns, allowMissingColumns=True),
+        ["team", "month_start"],
         games="sum(games)",
         wins="sum(wins)",
         expected_wins=f"sum(games / (1 + pow(10, (other - rating) / {SCALE})))",
         rating_before="max(rating)",
-        rating_after=f"rating_before + coalesce({change}, 0)",
+        rating_after=f"rating_before + {MONTHLY_STEP} * (sum(wins) - expected_wins) / sum(games)",
+        next_month="max(next_month)",
     )

@@ -101,8 +101,13 @@ def test_plus_minus_equals_a_direct_ridge_regression(spark):
     assert [row[3] for row in found] == pytest.approx(ratings, abs=1e-6)
 
 
-def test_elo_equals_a_month_by_month_replay(spark):
-    games = conformed(spark, made_up_games())
+@pytest.mark.parametrize(
+    "played",
+    ["true", "pmod(hash(home_team, visitor_team, month(game_date)), 12) = 0", "false"],
+    ids=["all games", "idle months", "no games"],
+)
+def test_elo_equals_a_month_by_month_replay(spark, played):
+    games = conformed(spark, made_up_games()).where(played)
     months = defaultdict(lambda: defaultdict(list))
     for row, code, opponent, margin in sides_of(games):
         months[row.game_date.replace(day=1)][code].append((opponent, margin > 0))
