@@ -44,12 +44,14 @@ class GrayIndex:
     """The index's shape. Only `max_distance` changes which fingerprints end up connected.
 
     Each step up in `key_blocks` files more copies of a fingerprint under longer keys: at distance
-    4 these are 5 copies with 12 bits, 15 with 20, or 35 with 27. More pays off from about a
-    billion fingerprints. A page holds at most `page_size` entries.
+    4 these are 5 copies with 12 bits, 15 with 20, or 35 with 27. A page holds at most `page_size`
+    entries, and the pages of one key are compared in pairs, so a usual key should fit one page.
+    With the defaults it does up to ten billion distinct fingerprints, and with three blocks up to
+    a trillion.
     """
 
     max_distance: int = 4
-    key_blocks: int = 1
+    key_blocks: int = 2
     page_size: int = 10_000
 
     def __post_init__(self):

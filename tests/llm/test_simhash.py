@@ -56,7 +56,14 @@ def test_fingerprints_follow_their_definition(spark):
 
 @pytest.mark.parametrize(
     "index",
-    [GrayIndex(), GrayIndex(page_size=7), GrayIndex(3, key_blocks=2, page_size=40), GrayIndex(0)],
+    [
+        GrayIndex(),
+        GrayIndex(key_blocks=1),
+        GrayIndex(key_blocks=1, page_size=7),
+        GrayIndex(key_blocks=3, page_size=100),
+        GrayIndex(3, page_size=40),
+        GrayIndex(0),
+    ],
     ids=str,
 )
 def test_the_index_connects_exactly_what_all_close_pairs_connect(spark, index):
@@ -78,6 +85,12 @@ def test_the_index_connects_exactly_what_all_close_pairs_connect(spark, index):
     assert len(set(expected.values())) > 100
 
 
+def test_a_default_key_fits_one_page_at_ten_billion_fingerprints():
+    index = GrayIndex()
+    keys = 2 ** (index.key_mask % 2**64).bit_count()
+    assert 10**10 / keys <= index.page_size
+
+
 def test_components_of_a_shuffled_chain_a_hub_and_odd_links(spark):
     chain = random.Random(3).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(100, 300))]
