@@ -90,7 +90,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def callers_scratch(spark: SparkSession) -> Scratch:
+    """The owner of tables that a returned DataFrame reads. Only the caller's scope may end it."""
+    return _scope.get() or Scratch(spark)
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `rows` now, once, into a table that lasts as long as the caller's scope."""
-    owner = _scope.get() or Scratch(rows.sparkSession)
-    return owner.write(rows, partition_by)
+    return callers_scratch(rows.sparkSession).write(rows, partition_by)
