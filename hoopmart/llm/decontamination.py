@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.llm.rows import document_key
 from hoopmart.llm.workers import map_batches, map_texts
-from hoopmart.operators.lineage import Scratch, materialize
+from hoopmart.operators.lineage import Scratch, callers_scratch, materialize
 
 GRAM_CHARS = 4
 
@@ -88,11 +88,16 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns and without a shuffle.
 
-    What one block leaves is written before the next is applied, so that no worker holds two.
+    What one block leaves is written before the next is applied, so that no worker holds two. Each
+    such table replaces the one before it.
     """
-    for number, matcher in enumerate(_matchers(benchmark, rules)):
+    scratch, written, applied = callers_scratch(documents.sparkSession), None, None
+    for matcher in _matchers(benchmark, rules):
+        if applied is not None:
+            documents = written = scratch.write(documents, replacing=written)
+            applied.destroy()
         is_clean = map_texts(F.col("text"), partial(_are_clean, matcher), "boolean")
-        documents = (materialize(documents) if number else documents).where(is_clean)
+        documents, applied = documents.where(is_clean), matcher
     return documents
 
 
