@@ -11,17 +11,17 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.llm import decontamination, packing, pii, queries, simhash
+from hoopmart.llm import decontamination, packing, pii, quality, queries, simhash
 from hoopmart.operators.lineage import Scratch, scratch_scope
 from hoopmart.session import session_builder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the folder's quality classifier rejects.
+    """Rank the documents by the folder's quality labels, and drop the share that ranks as junk.
 
     A row is judged by its text alone, null as empty, so repeated rows stay or go together.
     """
-    return queries.quality_classifier(spark, sf_dir).keep(docs)
+    return quality.calibrate(queries.quality_ranker(spark, sf_dir), docs).keep(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

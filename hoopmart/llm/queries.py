@@ -112,8 +112,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality from 0 to 1, and whether it reaches the pass mark of 0.7."""
-    score = quality_classifier(spark, folder).score(F.col("text")).alias("score")
-    scored = read_table(spark, folder, "documents").select("doc_id", _quality_fold(), score)
+    documents = read_table(spark, folder, "documents")
+    score = quality.calibrate(quality_ranker(spark, folder), documents).score(F.col("text"))
+    scored = documents.select("doc_id", _quality_fold(), score.alias("score"))
     return scored.select("*", _reaches(F.col("score"), quality.PASS_MARK))
 
 
@@ -134,13 +135,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 
 
-def quality_classifier(spark: SparkSession, folder: str) -> quality.QualityClassifier:
-    """The classifier learned from a folder's quality labels and calibrated on all its documents."""
+def quality_ranker(spark: SparkSession, folder: str) -> quality.Ranker:
+    """The ranker learned from a folder's quality labels, without those of the held-out fold."""
     documents = read_table(spark, folder, "documents")
     labels = _training_labels(spark, folder, "quality", _quality_fold())
     present = labels.join(documents.select("doc_id"), "doc_id", "left_semi")
-    ranker = quality.fit_ranker(documents, quality.preferences_from_labels(present))
-    return quality.calibrate(ranker, documents)
+    return quality.fit_ranker(documents, quality.preferences_from_labels(present))
 
 
 def checksummed_pieces(documents: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:

@@ -67,6 +67,14 @@ def test_a_stage_takes_odd_rows_and_returns_their_columns(spark, folder, name, s
     assert_clashing_columns_are_intact(result)
 
 
+def test_clean_documents_from_outside_the_folder_pass_the_quality_stage(spark, folder):
+    chance = random.Random(23)
+    clean = [(n, prose(chance, 30 + 20 * n)) for n in range(200)]
+    docs = documents(spark, [*clean, (-1, "BUY NOW!!! " * 110)])
+    kept = corpus_pipeline.keep_good_quality(spark, docs, folder)
+    assert values(kept, "doc_id") == list(range(200))
+
+
 def test_redaction_recounts_the_characters(spark, folder):
     docs = documents(spark, [(1, "é 10.0.0.1", None, None, 10)], MORE_COLUMNS)
     result = corpus_pipeline.redact_personal_data(spark, docs, folder)
