@@ -1,5 +1,7 @@
 """The words of a batch of texts as integer arrays, so that each word is worked on only once."""
 
+import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -81,6 +83,18 @@ def terms(texts: pa.Array) -> Tokens:
     return Tokens(parts.vocabulary, by_word.values.to_numpy(), offsets)
 
 
+def term_spans(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Per text, a row for each of its `terms`: where its word starts and ends, in code points."""
+    written = words(texts)
+    terms_in_word = terms(written.vocabulary).sizes[written.ids]
+    is_filled = np.array([chr(byte) not in string.whitespace for byte in range(128)])
+    for text, counts in zip(texts.to_pylist(), np.split(terms_in_word, written.offsets[1:-1])):
+        # One byte stands for each code point.
+        filled = is_filled[np.frombuffer(text.encode("ascii", "replace"), np.uint8)]
+        borders = np.flatnonzero(np.diff(filled, prepend=False, append=False))
+        yield np.repeat(borders.reshape(-1, 2), counts, axis=0)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
     return np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)

@@ -21,13 +21,13 @@ from hoopmart.llm.lexicon import Lexicon, fit_lexicon
 from hoopmart.llm.logistic import fit_margins, sigmoid
 from hoopmart.llm.rows import bounded_sample, usable_labels
 from hoopmart.llm.segments import ChanceModel, Segment, combined_surprise, maximal_segments
-from hoopmart.llm.tokens import Tokens, terms
+from hoopmart.llm.tokens import Tokens, term_spans, terms
 from hoopmart.llm.workers import map_batches, map_texts
 from hoopmart.operators.lineage import Scratch
 
 ASSESSMENT_TYPE = (
     "struct<score: double, passages: array<struct<"
-    "start: long, end: long, log_odds: double, e_value: double, terms: string>>>"
+    "start: long, end: long, log_odds: double, e_value: double, text: string>>>"
 )
 CURVE_RIDGE = 0.1
 # Training texts are counted by their evidence, rounded to this many places.
@@ -50,27 +50,22 @@ class ToxicityModel:
     def assess(self, text: Column, max_e_value: float = 1.0) -> Column:
         """A text's `score` from 0 to 1, and the `passages` with an E-value up to `max_e_value`.
 
-        A passage has `start` and `end` in terms, its `log_odds`, its `e_value` (how many as strong
-        a clean text of this length would hold) and its `terms`. A null or empty text has no
-        passage and scores like any text without a toxic term.
+        A passage covers whole words. It has `start` and `end` in code points, the end exclusive,
+        its `log_odds`, its `e_value` (how many as strong a clean text of this length would hold)
+        and its `text`. A null or empty text has no passage and scores like any text without a
+        toxic term.
         """
 
         def assess_all(texts: pa.Array) -> pa.Array:
             tokens = terms(texts)
-            found = self._passages(tokens, self._term_scores(tokens, self.lexicon.log_odds()))
-            return pa.array(
-                [
-                    {
-                        "score": sigmoid(self.intercept + self.slope * _evidence(passages)),
-                        "passages": [
-                            _described(tokens, number, segment, log_e)
-                            for segment, log_e in passages
-                            if math.exp(log_e) <= max_e_value
-                        ],
-                    }
-                    for number, passages in enumerate(found)
-                ]
-            )
+            found = list(self._passages(tokens, self._term_scores(tokens, self.lexicon.log_odds())))
+            scores = [sigmoid(self.intercept + self.slope * _evidence(own)) for own in found]
+            significant = [
+                [(segment, log_e) for segment, log_e in own if math.exp(log_e) <= max_e_value]
+                for own in found
+            ]
+            described = zip(scores, _described(texts, significant))
+            return pa.array([{"score": score, "passages": own} for score, own in described])
 
         return map_texts(text, assess_all, ASSESSMENT_TYPE)
 
@@ -137,12 +132,21 @@ def _evidence(passages: Passages) -> float:
     return math.log1p(combined_surprise([log_e for _, log_e in passages]))
 
 
-def _described(tokens: Tokens, number: int, segment: Segment, log_e: float) -> dict:
-    ids = tokens.ids[tokens.offsets[number] :][segment.start : segment.end]
-    return {
-        "start": segment.start,
-        "end": segment.end,
-        "log_odds": segment.score,
-        "e_value": math.exp(log_e),
-        "terms": " ".join(tokens.vocabulary.take(ids).to_pylist()),
-    }
+def _described(texts: pa.Array, found: list[Passages]) -> list[list[dict]]:
+    """Each text's passages as it spells them. Only the texts that have any are read again."""
+    described = [[] for _ in found]
+    holders = np.flatnonzero([len(passages) for passages in found])
+    for number, spans in zip(holders, term_spans(texts.take(holders))):
+        text = texts[number].as_py()
+        for segment, log_e in found[number]:
+            start, end = spans.item(segment.start, 0), spans.item(segment.end - 1, 1)
+            described[number].append(
+                {
+                    "start": start,
+                    "end": end,
+                    "log_odds": segment.score,
+                    "e_value": math.exp(log_e),
+                    "text": text[start:end],
+                }
+            )
+    return described

@@ -92,11 +92,21 @@ def test_every_passage_of_a_very_long_text_is_found(spark, model):
     filler = prose(random.Random(8), 100_000)
     texts = [f"GRUB, ko snark blatt! {filler} blatt snark grub", filler]
     toxic, clean = applied(spark, model.assess, texts)
-    passages = [(passage.start, passage.end, passage.terms) for passage in toxic.passages]
-    assert passages == [(0, 4, "grub ko snark blatt"), (100_004, 100_007, "blatt snark grub")]
+    passages = [(passage.start, passage.end, passage.text) for passage in toxic.passages]
+    end = len(texts[0])
+    assert passages == [(0, 21, "GRUB, ko snark blatt!"), (end - 16, end, "blatt snark grub")]
     assert toxic.score > 0.9 and clean.score < 0.1 and not clean.passages
 
 
+def test_passages_are_placed_in_code_points_whatever_precedes_them(spark, model):
+    abuse = "«Grub»\t12 snark-blatt"
+    openings = [f"{text}\n" for text in [*ODD_TEXTS[1:], "x" * 200]]
+    found = applied(spark, model.assess, [f"{opening}{abuse} ba" for opening in openings])
+    for opening, (_, [passage]) in zip(openings, found, strict=True):
+        assert (passage.start, passage.end) == (len(opening), len(opening + abuse))
+        assert passage.text == abuse
+
+
 def test_odd_texts_score_as_clean(spark, model):
     found = applied(spark, model.assess, ODD_TEXTS)
     assert len({row.score for row in found}) == 1 and 0 < found[0].score < 0.1
