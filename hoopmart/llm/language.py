@@ -6,7 +6,7 @@ space, so the forward algorithm runs once per distinct term and the results mult
 """
 
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopmart.llm.lattice import Lattice, Vocabulary
+from hoopmart.llm.memo import WordMemo
 from hoopmart.llm.tokens import terms
 from hoopmart.llm.workers import map_batches, map_texts
 from hoopmart.operators.lineage import Scratch
 
 UNDETERMINED = "und"
 RESULT_TYPE = "struct<lang: string, score: double>"
-# A term's lattice is built once per slice of texts, so larger slices than usual pay off.
+# A term is looked up or scored once per slice of texts, so larger slices than usual pay off.
 SLICE_BYTES = 4 * 2**20
 # Terms times languages that are scored at once, which bounds the size of a lattice.
 SCORES_PER_STEP = 2**16
@@ -48,15 +49,22 @@ class LanguageModel:
 
     def log_likelihoods(self, distinct_terms: pa.Array) -> np.ndarray:
         """One row per term and one column per language."""
+        return self._memo(distinct_terms).flatten().to_numpy().reshape(-1, len(self.languages))
+
+    def lattice(self, distinct_terms: pa.Array) -> Lattice:
+        return Lattice(self.vocabulary, pc.utf8_replace_slice(distinct_terms, 0, 0, " "))
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(self._forward_scores)
+
+    def _forward_scores(self, distinct_terms: pa.Array) -> pa.Array:
         scores = np.zeros((len(distinct_terms), len(self.languages)))
         step = max(1, SCORES_PER_STEP // len(self.languages))
         for start in range(0, len(scores), step):
             lattice = self.lattice(distinct_terms[start : start + step])
             scores[start : start + step] = lattice.log_likelihoods(self.log_probs)
-        return scores
-
-    def lattice(self, distinct_terms: pa.Array) -> Lattice:
-        return Lattice(self.vocabulary, pc.utf8_replace_slice(distinct_terms, 0, 0, " "))
+        return pa.FixedSizeListArray.from_arrays(scores.ravel(), len(self.languages))
 
 
 def fit_languages(

@@ -89,5 +89,6 @@ class Lattice:
         forward = np.full((self._nodes, *log_probs.shape[1:]), -np.inf)
         forward[self._firsts] = 0
         for sources, targets, pieces in self._edges:
-            forward[targets] = np.logaddexp(forward[targets], forward[sources] + log_probs[pieces])
+            arriving = forward.take(sources, axis=0) + log_probs.take(pieces, axis=0)
+            forward[targets] = np.logaddexp(forward.take(targets, axis=0), arriving)
         return forward
