@@ -4,21 +4,18 @@ import json
 import os
 import string
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from hoopmart.llm.memo import WordMemo
 from hoopmart.llm.tokens import raw_bytes
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_TYPE = np.dtype("<u4")
-
-# Bounds on what one Python worker remembers, which come to about 50 MB.
-REMEMBERED_WORDS = 300_000
-REMEMBERED_WORD_CHARS = 32
 WORDS_PER_CALL = 4096
 
 # The bytes that can begin a white-space character in UTF-8.
@@ -43,7 +40,10 @@ class Encoder:
     def __init__(self, path: str | Path):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._words_are_independent = _splits_before_words(json.loads(self._definition))
-        self._remembered: dict[str, bytes] = {}
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(self._ids_of)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -64,23 +64,15 @@ class Encoder:
         words = pa.LargeStringArray.from_buffers(
             len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data)
         ).dictionary_encode()
-        encoded = pa.array(self._ids_of(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_offsets = raw_bytes(encoded.take(words.indices))
+        ids, word_offsets = raw_bytes(self._memo(words.dictionary).take(words.indices))
         offsets = word_offsets[np.searchsorted(borders, text_offsets)] // ID_TYPE.itemsize
         return ids.view(ID_TYPE), offsets
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._remembered.get, words))
-        unknown = (position for position, ids in enumerate(found) if ids is None)
-        for positions in batched(unknown, WORDS_PER_CALL):
-            new = [words[position] for position in positions]
-            for position, word, ids in zip(positions, new, self._encode_each(new)):
-                found[position] = ids
-                if len(word) <= REMEMBERED_WORD_CHARS and len(self._remembered) < REMEMBERED_WORDS:
-                    self._remembered[word] = ids
-        return found
-
-    def _encode_each(self, words: list[str]) -> list[bytes]:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        calls = map(self._encode_each, batched(words.to_pylist(), WORDS_PER_CALL))
+        return pa.array(chain.from_iterable(calls), pa.large_binary())
+
+    def _encode_each(self, words: tuple[str, ...]) -> list[bytes]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE).tobytes()
         borders = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
