@@ -1,5 +1,7 @@
 """Readers for the text fields of box scores and shot charts. Bad text never raises an error."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 # Accepted shapes: "34:30"; "25", "25.5" or ".5"; "Mar 4,2019" or "Mar 04,2019".
 CLOCK_SHAPE = r"\A[0-9]+:[0-9]+\z"
 NUMBER_SHAPE = r"\A([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
@@ -40,7 +42,9 @@ def parse_date(column: str) -> str:
     """
     text = f"trim({column})"
     year = f"substring_index({text}, ',', -1)"
-    month = f"string(find_in_set(lower(left({text}, 3)), '{MONTHS}'))"
+    # The first use of `lower` makes each executor build Unicode tables, which takes seconds.
+    month_name = f"translate(left({text}, 3), '{ascii_uppercase}', '{ascii_lowercase}')"
+    month = f"string(find_in_set({month_name}, '{MONTHS}'))"
     day = f"substr(substring_index({text}, ',', 1), 5)"
     date = f"try_cast(concat({year}, '-', {month}, '-', {day}) AS DATE)"
     return f"IF({text} RLIKE r'{DATE_SHAPE}', {date}, NULL)"

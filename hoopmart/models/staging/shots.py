@@ -12,14 +12,16 @@ from hoopmart.operators.projection import derive, unchanged
 CLUTCH_SECONDS = 300
 CLUTCH_MARGIN = 5
 
+IN_OVERTIME = "qtr RLIKE '(?i)ot'"
+
 SHOT_DATES = {"game_date": parse_date("date_text"), "season_start_year": season_of("game_date")}
 
 # What is known about the attempt itself, as opposed to who took it and in which game.
 SHOT_ATTRIBUTES = {
     # The ordinal is read first, so "1st OT" is period 1 with the overtime flag set.
-    "quarter_number": """decode(
-        left(qtr, 3), '1st', 1, '2nd', 2, '3rd', 3, '4th', 4, IF(qtr ILIKE '%ot%', 5, NULL))""",
-    "is_overtime_shot": "coalesce(qtr ILIKE '%ot%', false)",
+    "quarter_number": f"""decode(
+        left(qtr, 3), '1st', 1, '2nd', 2, '3rd', 3, '4th', 4, IF({IN_OVERTIME}, 5, NULL))""",
+    "is_overtime_shot": f"coalesce({IN_OVERTIME}, false)",
     "seconds_remaining_in_quarter": parse_seconds("time_remaining"),
     "shot_x_coordinate": "left_px",
     "shot_y_coordinate": "top_px",
