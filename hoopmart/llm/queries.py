@@ -1,9 +1,10 @@
 """Each corpus operator applied, with its production settings, to a folder of Parquet tables.
 
 The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic),
-`benchmark` (item_id, text), `pages` (page_id, url) and `conversations` (conv_id, turn, role, text).
-The queries that learn keep a fold of the documents out of training and mark it `held_out`, so that
-their accuracy can be read off their results.
+`benchmark` (item_id, text), `pages` (page_id, url), `conversations` (conv_id, turn, role, text) and
+`embeddings` (vec_id, embedding, label). The queries that learn from labels keep a fold of the
+documents out of training and mark it `held_out`, so that their accuracy can be read off their
+results.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +15,14 @@ from hoopmart.llm.boilerplate import remove_frequent_lines
 from hoopmart.llm.chat import rotate_perspectives
 from hoopmart.llm.language import fit_languages
 from hoopmart.llm.lattice import Vocabulary
+from hoopmart.llm.lexical_search import SignatureIndex
 from hoopmart.llm.text_statistics import is_short_or_repetitive, text_statistics
 from hoopmart.llm.tokenizing import tokenizer_file
 from hoopmart.llm.toxicity import fit_toxicity
 from hoopmart.llm.url_filter import ALLOW, BLOCK, judge_urls
+from hoopmart.llm.vector_codes import compress_vectors
 from hoopmart.operators.generation import inline_table
+from hoopmart.operators.lineage import materialize
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 1
@@ -131,6 +135,26 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's 8-byte code in hex, its own and its label's error, and the codebooks' hash."""
+    codebooks, coded = compress_vectors(read_table(spark, folder, "embeddings"), carry=["label"])
+    # Written, so that Spark broadcasts the totals if they are few and else splits the hot labels.
+    totals = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return coded.join(totals, coded["label"].eqNullSafe(totals["label"])).select(
+        "vec_id",
+        F.translate(F.hex("code"), "ABCDEF", "abcdef").alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that BM25 ranks highest for each benchmark item, with their scores."""
+    index = SignatureIndex.build(read_table(spark, folder, "documents"))
+    return index.search(read_table(spark, folder, "benchmark"))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
 

@@ -3,7 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +25,8 @@ ARCHIVE = "hoopmart-modules.zip"
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4_000_000
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def map_texts(
     text: Column,
@@ -33,7 +35,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """One value of the SQL type `returns` per text. `compute` sees null texts as empty ones."""
-    _prepare(SparkSession.active())
+    prepare_workers(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
@@ -52,17 +54,27 @@ def map_batches(
     If there is a column `text`, batches are cut down to about `SLICE_BYTES` of it, or to a single
     longer text, and null texts arrive as empty ones.
     """
-    _prepare(rows.sparkSession)
+    return map_tasks(rows, partial(map, compute), schema)
+
+
+def map_tasks(
+    rows: DataFrame,
+    compute: Callable[[Batches], Batches],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Like `map_batches`, for a `compute` that sees all batches of a task and may sum them up."""
+    prepare_workers(rows.sparkSession)
     has_text = "text" in rows.columns
     if has_text:
         rows = rows.withColumn("text", _readable(F.col("text")))
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sliced(batches: Batches) -> Batches:
         for batch in filter(len, batches):
-            for part in slices(batch["text"]) if has_text else [slice(None)]:
-                yield compute(batch[part])
+            for part in slices(batch["text"], slice_bytes) if has_text else [slice(None)]:
+                yield batch[part]
 
-    return rows.mapInArrow(apply, schema)
+    return rows.mapInArrow(lambda batches: compute(sliced(batches)), schema)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -78,18 +90,18 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def _readable(text: Column) -> Column:
-    """Null as empty, and with bytes that are not UTF-8 as replacement characters."""
-    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
-
-
-def _prepare(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Ship the library, and bound the Arrow batches unless the session has a bound of its own."""
     _ship_library(spark.sparkContext.applicationId)
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def _readable(text: Column) -> Column:
+    """Null as empty, and with bytes that are not UTF-8 as replacement characters."""
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
+
+
 @cache
 def _ship_library(application_id: str) -> None:
     """Once per application, let its Python workers import the library wherever they run."""
