@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.operators.aggregation import summarize
-from hoopmart.operators.sizing import broadcast_if_small
+from hoopmart.operators.sizing import broadcast_if_small, is_small
 
 
 def lookup_join(
@@ -33,12 +33,38 @@ def lookup_join(
     return rows.join(keyed, F.expr(" AND ".join(equal)), how).drop(*keys.values())
 
 
+def lookup_by_event(
+    rows: DataFrame, lookup: DataFrame, on: Mapping[str, str], event: str
+) -> DataFrame:
+    """An inner `lookup_join` that leaves rows where they are if they are partitioned by `event`.
+
+    A lookup too large to broadcast meets only the distinct keys of each event, and its answers then
+    travel to the rows.
+    """
+    if is_small(lookup):
+        return lookup_join(rows, lookup, on, "inner")
+    answers = lookup_join(rows.select(event, *on).distinct(), lookup, on, "inner")
+    return rows.join(answers, [event, *on])
+
+
 def effective_join(
-    rows: DataFrame, lookup: DataFrame, *, on: Mapping[str, str], at: str, span: tuple[str, str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    *,
+    on: Mapping[str, str],
+    at: str,
+    span: tuple[str, str],
+    event: str | None = None,
 ) -> DataFrame:
-    """Inner join to the lookup rows whose half-open `span` holds the row's `at` value."""
+    """Inner join to the lookup rows whose half-open `span` holds the row's `at` value.
+
+    With `event`, the rows keep their partitioning by that column.
+    """
     start, end = span
-    joined = lookup_join(rows, lookup, on, "inner")
+    if event:
+        joined = lookup_by_event(rows, lookup, on, event)
+    else:
+        joined = lookup_join(rows, lookup, on, "inner")
     return joined.where(f"{start} <= {at} AND {at} < {end}").drop(start, end)
 
 

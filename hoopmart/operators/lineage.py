@@ -10,13 +10,14 @@ any, to the application.
 """
 
 import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.sources.filesystem import TemporaryFolder
+from hoopmart.sources.filesystem import Folder, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 LOCAL_FOLDER_VARIABLE = "HOOPMART_LOCAL_SCRATCH"
@@ -41,6 +42,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return TemporaryFolder(spark, shared_folder(spark), f"hoopmart-{purpose}").path
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether a path lies in a `scratch_folder`, and so will not outlast its application."""
+    shared = re.escape(Folder(spark, shared_folder(spark)).uri().rstrip("/"))
+    return bool(re.match(rf"{shared}/hoopmart-\w+-[0-9a-f]{{32}}(/|$)", Folder(spark, path).uri()))
+
+
 class Scratch:
     """Owns the tables written through it, and removes them when its `with` block ends."""
 

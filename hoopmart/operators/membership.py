@@ -23,11 +23,20 @@ def with_keys_in(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
 
 def probably_in(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
     """All rows that have one of the keys, and a few that do not."""
+    return _filtered(rows, keys, key_count, "left_semi")
+
+
+def certainly_not_in(rows: DataFrame, keys: DataFrame, key_count: int) -> DataFrame:
+    """Exactly the rows that `probably_in` leaves out. They can skip any work on those keys."""
+    return _filtered(rows, keys, key_count, "left_anti")
+
+
+def _filtered(rows: DataFrame, keys: DataFrame, key_count: int, how: str) -> DataFrame:
     word, bits = _word_and_bits(keys.columns, min(key_count // KEYS_PER_WORD + 1, MAX_WORDS))
     hashed = keys.select(word.alias("_word"), bits.alias("_bits"))
     words = F.broadcast(summarize(hashed, ["_word"], _bits="bit_or(_bits)"))
-    is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(words, is_set, "left_semi")
+    is_set = (word == words["_word"]) & (bits.bitwiseAND(words["_bits"]) == bits)
+    return rows.join(words, is_set, how)
 
 
 def _word_and_bits(key: list[str], words: int) -> tuple[Column, Column]:

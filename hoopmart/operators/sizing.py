@@ -10,12 +10,16 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a table's inputs together fit the session's broadcast threshold."""
+    return input_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if its inputs together fit the session's broadcast threshold.
+    """Mark a lookup for broadcast if it `is_small`.
 
     Spark estimates a join's size as the product of its sides. It would thus take a lookup that was
     itself joined for huge, and broadcast or shuffle the large table instead. Only pass tables that
     are no larger than a small multiple of their inputs.
     """
-    fits = input_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(lookup) if fits else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup

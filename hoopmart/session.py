@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Tables that are partitioned by game are then also joined on game and player where they lie.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Box scores meet their advanced rows one to one; where a partition fits, hashing beats sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # The JVM never compiles a longer method, so a very wide stage runs faster in several pieces.
@@ -23,6 +25,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A Python task holds several copies of its Arrow batch outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
     # Recording a Python call site for every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

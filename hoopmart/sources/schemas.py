@@ -3,7 +3,9 @@
 Every column is nullable, because the quality checks have to be able to see bad rows.
 """
 
-_AUDIT = "created_at timestamp, updated_at timestamp, deleted_at timestamp"
+# Every source ends in when a row arrived, was last touched, and was soft-deleted.
+AUDIT_TIMES = ("created_at", "updated_at", "deleted_at")
+_AUDIT = ", ".join(f"{name} timestamp" for name in AUDIT_TIMES)
 
 _BOX_SCORE = """
     fg bigint, fga bigint, fg_percent double,

@@ -12,7 +12,8 @@ opened a release keeps a consistent view while the next one is built. Nothing is
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -25,6 +26,13 @@ from pyspark.sql.types import StructType
 from hoopmart.functions.expressions import Expression, quoted, to_column
 from hoopmart.operators.membership import with_keys_in
 from hoopmart.operators.projection import derive
+from hoopmart.sources.clustering import (
+    Clustering,
+    bucket_count,
+    read_buckets,
+    write_buckets,
+    write_sorted,
+)
 from hoopmart.sources.filesystem import Folder
 
 # Folder levels mapped to SQL. A level is either a column with few values, mapped to itself, or a
@@ -33,6 +41,16 @@ from hoopmart.sources.filesystem import Folder
 Partitioning = Mapping[str, str]
 FLAT: Partitioning = {}
 
+# Some of a table's partitions: folder levels mapped to their wanted values as text, or None.
+Partitions = Mapping[str, Collection[str | None]]
+EVERYWHERE: Partitions = {}
+
+# A column with this prefix is kept for building other tables. Readers do not see it.
+INTERNAL_PREFIX = "_"
+
+# The number of buckets. All tables share it, so that they can be joined where they lie.
+BUCKETS_NOTE = "buckets"
+
 # How Spark spells null in a folder's name.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -48,6 +66,15 @@ class StoredTable:
     schema: dict
     partition_by: dict[str, str]
     folders: list[str]
+    sorted_by: str | None = None
+    buckets: int = 0
+
+    def only(self, partitions: Partitions) -> "StoredTable":
+        """The same table without the folders of other partitions."""
+        folders = self.folders
+        for level, wanted in partitions.items():
+            folders = [folder for folder in folders if _value(folder, level) in wanted]
+        return replace(self, folders=folders)
 
 
 class UpsertCounts(NamedTuple):
@@ -78,20 +105,48 @@ class Store:
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now; later changes do not affect the DataFrame."""
+    def read(
+        self, name: str, partitions: Partitions = EVERYWHERE, *, internal: bool = False
+    ) -> DataFrame:
+        """A table as it is now; later changes do not affect the DataFrame.
+
+        Folders outside `partitions` are not even listed. `internal` adds the internal columns.
+        """
         if name not in self:
             raise LookupError(f"{self.root.path} holds no table {name!r}")
-        return self._scan(name, self._tables[name])
+        table = self._tables[name].only(partitions)
+        return self._scan(name, table if internal else _as_shown(table))
+
+    def partitions(self, name: str, level: str) -> set[str | None]:
+        """The values, as text, that a folder level has in a table. No file is opened."""
+        return {_value(folder, level) for folder in self._tables[name].folders}
+
+    def snapshot(self) -> "Store":
+        """The tables as they are now, unaffected by later changes to this object."""
+        frozen = copy(self)
+        frozen.notes, frozen._tables = dict(self.notes), dict(self._tables)
+        return frozen
 
     def forget(self, *names: str) -> None:
         """Leave tables out of the next release. Their files stay for the earlier releases."""
         for name in names:
             self._tables.pop(name, None)
 
-    def overwrite(self, name: str, rows: DataFrame, partition_by: Partitioning = FLAT) -> None:
-        """Make `rows` the whole content of a table."""
-        self._tables[name] = self._write(name, rows, partition_by)
+    def forget_partitions(self, name: str, partitions: Partitions) -> None:
+        """Like `forget`, for some partitions of one table."""
+        table = self._tables[name]
+        dropped = set(table.only(partitions).folders)
+        self._tables[name] = replace(table, folders=[f for f in table.folders if f not in dropped])
+
+    def overwrite(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Partitioning = FLAT,
+        clustering: Clustering | None = None,
+    ) -> None:
+        """Make `rows` the whole content of a table. Rows added later get the same layout."""
+        self._tables[name] = self._write(name, rows, self._new_layout(partition_by, clustering))
 
     def append(self, name: str, rows: DataFrame, partition_by: Partitioning = FLAT) -> None:
         """Add rows to a table, creating it if it is missing."""
@@ -107,36 +162,41 @@ class Store:
         partition_by: Partitioning = FLAT,
         *,
         within: Expression = "true",
+        locate: Callable[[DataFrame], Partitions] | None = None,
         clearing: Expression = "false",
     ) -> UpsertCounts:
         """Remove the stored rows whose key is in the batch or that meet `clearing`; add the batch.
 
         The batch is computed once. Of the stored rows only the key is scanned, and few of those are
-        shuffled. Only the folders that lose a row are written again. If the caller knows where the
-        keys can be, `within` is that condition on the folder levels, and no other folder is opened.
+        shuffled. Only the folders that lose a row are written again.
+
+        If the caller knows where the rows to remove can be, no other folder is opened. `within`
+        says so as a condition on the folder levels; `locate` works it out from the written batch.
         """
         added = self._write(name, batch, self._layout(name, batch, partition_by))
         stored = self._tables.get(name, replace(added, folders=[]))
-        keys = self._scan(name, added).select(*key)
+        written = self._scan(name, added)
+        searched = stored.only(locate(written)) if locate else stored
+        keys = written.select(*key)
         batch_rows = keys.count()
         is_cleared = to_column(clearing).eqNullSafe(True)
 
         removed = {}
-        if stored.folders:
-            candidates = self._scan_with_levels(name, stored).where(within)
+        if searched.folders:
+            candidates = self._scan_with_levels(name, searched).where(within)
             matched = with_keys_in(candidates.where(~is_cleared), keys, batch_rows)
             removed = _count_by_folder(stored, matched.unionByName(candidates.where(is_cleared)))
         folders = [folder for folder in stored.folders if folder not in removed] + added.folders
         if removed:
             touched = self._scan(name, replace(stored, folders=list(removed))).where(~is_cleared)
             survivors = touched.join(keys.distinct(), list(key), "left_anti")
-            folders += self._write(name, survivors, stored.partition_by).folders
+            folders += self._write(name, survivors, stored).folders
         self._tables[name] = self._tidied(name, replace(added, folders=folders))
         return UpsertCounts(batch_rows, sum(removed.values()))
 
     def compact(self, name: str) -> None:
-        """Rewrite a table as a single load, with the same rows and partitioning."""
-        self.overwrite(name, self.read(name), self._tables[name].partition_by)
+        """Rewrite a table as a single load, with the same rows and layout."""
+        self._tables[name] = self._write(name, self.read(name, internal=True), self._tables[name])
 
     def publish(self) -> None:
         """Show all changes to readers at once. Fails if another writer has published meanwhile.
@@ -160,7 +220,7 @@ class Store:
         There is one branch per value of the columns that name folders, so that a filter on them
         leaves the other branches unread.
         """
-        table = self._tables[name]
+        table = _as_shown(self._tables[name])
         types = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
 
         def select(constants: Mapping[str, str]) -> str:
@@ -205,34 +265,55 @@ class Store:
         if not small:
             return table
         rows = self._scan(name, replace(table, folders=small))
-        merged = self._write(name, rows, table.partition_by)
+        merged = self._write(name, rows, table)
         return replace(table, folders=sorted(set(table.folders) - set(small)) + merged.folders)
 
-    def _layout(self, name: str, rows: DataFrame, partition_by: Partitioning) -> Partitioning:
-        """The partitioning for more rows of a table, which must have the table's columns."""
+    def _new_layout(self, partition_by: Partitioning, clustering: Clustering | None) -> StoredTable:
+        """A table without columns or rows, which only says how to write some."""
+        column, bucketed = clustering or (None, False)
+        if bucketed and partition_by:
+            raise ValueError("A table has either folders or buckets")
+        buckets = self.notes.setdefault(BUCKETS_NOTE, bucket_count(self.spark)) if bucketed else 0
+        return StoredTable([], {}, dict(partition_by), [], column, buckets)
+
+    def _layout(self, name: str, rows: DataFrame, partition_by: Partitioning) -> StoredTable:
+        """The layout for more rows of a table, which must have the table's columns."""
         if name not in self:
-            return partition_by
+            return self._new_layout(partition_by, None)
         table = self._tables[name]
         stored = StructType.fromJson(table.schema)
         expected = {column: stored[column].dataType.simpleString() for column in table.columns}
         if dict(rows.dtypes) != expected:
             raise ValueError(f"The columns of {name} have changed; it needs a full refresh")
-        return table.partition_by
+        return table
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Partitioning) -> StoredTable:
+    def _write(self, name: str, rows: DataFrame, layout: StoredTable) -> StoredTable:
         load = f"tables/{name}/load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        formulas = {level: sql for level, sql in partition_by.items() if sql != level}
-        written = derive(rows, **formulas).hint("rebalance", *partition_by) if formulas else rows
-        written.write.partitionBy(*partition_by).parquet(self.root / load)
-        folders = self.root.find("/".join([load, *(f"{column}=*" for column in partition_by)]))
-        return StoredTable(rows.columns, written.schema.jsonValue(), dict(partition_by), folders)
+        levels = list(layout.partition_by)
+        formulas = {level: sql for level, sql in layout.partition_by.items() if sql != level}
+        written = derive(rows, **formulas).hint("rebalance", *levels) if formulas else rows
+        if layout.buckets:
+            write_buckets(written, f"{self.root.uri()}/{load}", layout.sorted_by, layout.buckets)
+        elif layout.sorted_by:
+            write_sorted(written, self.root / load, levels, layout.sorted_by)
+        else:
+            written.write.partitionBy(*levels).parquet(self.root / load)
+        folders = self.root.find("/".join([load, *(f"{level}=*" for level in levels)]))
+        schema = written.schema.jsonValue()
+        return replace(layout, columns=rows.columns, schema=schema, folders=folders)
 
     def _scan(self, name: str, table: StoredTable) -> DataFrame:
-        if table.folders:
-            return self._scan_with_levels(name, table).selectExpr(*map(quoted, table.columns))
         schema = StructType.fromJson(table.schema)
-        nulls = (F.lit(None).cast(schema[c].dataType).alias(c) for c in table.columns)
-        return self.spark.range(0).select(*nulls)
+        if not table.folders:
+            nulls = (F.lit(None).cast(schema[c].dataType).alias(c) for c in table.columns)
+            return self.spark.range(0).select(*nulls)
+        # Spark knows buckets only within one folder; `compact` brings several together again.
+        if table.buckets and len(table.folders) == 1:
+            path = f"{self.root.uri()}/{table.folders[0]}"
+            rows = read_buckets(self.spark, path, schema, table.sorted_by, table.buckets)
+        else:
+            rows = self._scan_with_levels(name, table)
+        return rows.selectExpr(*map(quoted, table.columns))
 
     def _scan_with_levels(self, name: str, table: StoredTable) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table.schema))
@@ -240,6 +321,10 @@ class Store:
         return reader.parquet(*(self.root / folder for folder in table.folders))
 
 
+def _as_shown(table: StoredTable) -> StoredTable:
+    return replace(table, columns=[c for c in table.columns if not c.startswith(INTERNAL_PREFIX)])
+
+
 def _count_by_folder(table: StoredTable, rows: DataFrame) -> dict[str, int]:
     """How many of some rows, which have their folder levels, each folder holds."""
     levels = ["load", *table.partition_by]
@@ -257,6 +342,11 @@ def _grouped_by(levels: Collection[str], folders: list[str]) -> dict[tuple, list
     return groups
 
 
+def _value(folder: str, level: str) -> str | None:
+    value = _levels(folder)[level]
+    return None if value == NULL_PARTITION else value
+
+
 def _levels(folder: str) -> dict[str, str]:
     parts = (part.partition("=") for part in folder.split("/") if "=" in part)
     return {level: unquote(value) for level, _, value in parts}

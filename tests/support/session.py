@@ -57,3 +57,24 @@ def shuffled_columns(rows: DataFrame) -> list[set[str]]:
     plan = explain(rows._jdf.queryExecution(), "formatted")
     inputs = re.findall(r"\) Exchange\nInput.*", plan)
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def rows_read(rows: DataFrame, column: str) -> int:
+    """Compute `rows`, and give the most rows that a Parquet scan with that column had to decode."""
+    return max(_metrics(rows, "Scan parquet", column, "numOutputRows"))
+
+
+def rows_shuffled(rows: DataFrame, column: str) -> int:
+    """Compute `rows`, and give how many rows with that column all its shuffles moved."""
+    return sum(_metrics(rows, "Exchange", column, "shuffleRecordsWritten"))
+
+
+def _metrics(rows: DataFrame, operator: str, column: str, metric: str) -> Iterator[int]:
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        planned = rows.select("*")
+        planned.toArrow()
+    nodes = [planned._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName().startswith(operator) and column in node.schema().fieldNames():
+            yield node.metrics().apply(metric).value()
