@@ -1,6 +1,7 @@
 """Where raw tables come from: a folder of files or a relational database. Both are only read."""
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timedelta
 from itertools import pairwise
 from typing import Protocol
 
@@ -8,18 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoopmart.operators.lineage import Scratch
 from hoopmart.sources.filesystem import Folder
-from hoopmart.sources.schemas import LOOKUP_SCHEMAS, ORIGIN_COLUMN_NAMES, RAW_SCHEMAS
+from hoopmart.sources.schemas import AUDIT_TIMES, LOOKUP_SCHEMAS, ORIGIN_COLUMN_NAMES, RAW_SCHEMAS
+from hoopmart.sources.splits import Splitter
 from hoopmart.sources.store import Store
 
 # RFC 4180 as spreadsheets write it: a header, doubled quotes, line breaks inside quoted values,
 # and records ending in LF or CRLF. A malformed record fails the load instead of becoming nulls.
 CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
 
-# The column whose range is divided among parallel database connections. Serial ids give even
-# slices; the other tables have none.
-SPLIT_COLUMNS = {"player_shot_charts": "id"}
-DEFAULT_SPLIT_COLUMN = "created_at"
+# The column by which a table is divided among connections, and the one that divides its ties.
+SPLIT_COLUMNS = {"player_shot_charts": ("id", "player_id")}
+DEFAULT_SPLIT_COLUMNS = ("created_at", "game_id")
+
+# Databases take times as local clock readings, which are ambiguous for an hour in autumn.
+CLOCK_MARGIN = timedelta(hours=1)
+
+# The databases in whose text literals a backslash starts an escape.
+ESCAPING_DIALECTS = ("mysql", "mariadb")
 
 # How to open a read-only session, by the name of the database in its URL.
 READ_ONLY_OPTIONS = {
@@ -74,9 +82,10 @@ class FolderOrigin:
 class DatabaseOrigin:
     """A database reached through JDBC, in read-only sessions where the database has them.
 
-    A table is read over up to `connections` parallel connections, which share no snapshot. Jobs
-    read one table at a time, so that is also their whole budget. `properties` are passed to Spark's
-    JDBC source, for instance `user` and `password`.
+    A table is read in slices of about equal size over up to `connections` parallel connections.
+    They share no snapshot; `plans.synchronization` gives copies that agree all the same. Jobs read
+    one table at a time, so that is also their whole budget. `properties` are passed to Spark's JDBC
+    source, for instance `user` and `password`.
     """
 
     def __init__(
@@ -88,33 +97,53 @@ class DatabaseOrigin:
         connections: int = 16,
     ):
         self.spark = spark
-        read_only = READ_ONLY_OPTIONS.get(url.split(":")[1], {})
-        self._options = {"url": url, "fetchsize": "10000", **read_only, **(properties or {})}
+        self._url, self._dialect = url, url.split(":")[1]
+        read_only = READ_ONLY_OPTIONS.get(self._dialect, {})
+        self._options = {"fetchsize": "10000", **read_only, **(properties or {})}
         self._prefix = f"{namespace}." if namespace else ""
         self._connections = connections
 
     def read(self, name: str) -> DataFrame:
+        return self._read(name, self._prefix + name)
+
+    def read_touched(self, name: str, group: str, since: datetime, until: datetime) -> DataFrame:
+        """All rows of the groups in which a row was created, updated or deleted about that time.
+
+        The database picks the groups, so no other rows leave it. Null is a group of its own.
+        """
         table = self._prefix + name
-        splits = {} if name in LOOKUP_SCHEMAS else self._split_options(name)
-        rows = self._load(dbtable=table, **splits)
-        return _conformed(rows, StructType.fromDDL(RAW_SCHEMAS[name]))
-
-    def _split_options(self, name: str) -> dict[str, object]:
-        """Bounds only place the splits: Spark also reads null values and values beyond them."""
-        column = SPLIT_COLUMNS.get(name, DEFAULT_SPLIT_COLUMN)
-        extremes = f"SELECT min({column}) AS low, max({column}) AS high FROM {self._prefix}{name}"
-        low, high = self._load(query=extremes).selectExpr("string(low)", "string(high)").first()
-        if low is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": low,
-            "upperBound": high,
-            "numPartitions": self._connections,
-        }
-
-    def _load(self, **options: object) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options, **options).load()
+        start, end = self._literal(since - CLOCK_MARGIN), self._literal(until + CLOCK_MARGIN)
+        in_window = " OR ".join(f"{time} BETWEEN {start} AND {end}" for time in AUDIT_TIMES)
+        touched = f"SELECT {group} FROM {table} WHERE ({in_window})"
+        named = f"{group} IN ({touched})"
+        nameless = f"{group} IS NULL AND EXISTS ({touched} AND {group} IS NULL)"
+        both = " UNION ALL ".join(f"SELECT * FROM {table} WHERE {c}" for c in (named, nameless))
+        return self._read(name, f"({both}) touched")
+
+    def _read(self, name: str, table: str) -> DataFrame:
+        predicates = None
+        if name not in LOOKUP_SCHEMAS:
+            columns = SPLIT_COLUMNS.get(name, DEFAULT_SPLIT_COLUMNS)
+            splitter = Splitter(self._ask, self._literal, table, *columns)
+            predicates = splitter.predicates(self._connections)
+        return _conformed(self._load(table, predicates), StructType.fromDDL(RAW_SCHEMAS[name]))
+
+    def _ask(self, query: str) -> list[tuple]:
+        return self._load(f"({query}) answer", None).collect()
+
+    def _load(self, table: str, predicates: list[str] | None) -> DataFrame:
+        return self.spark.read.jdbc(
+            self._url, table, predicates=predicates, properties=self._options
+        )
+
+    def _literal(self, value: object) -> str:
+        if isinstance(value, datetime):
+            local = value.astimezone() if value.tzinfo else value
+            return f"'{local.replace(tzinfo=None).isoformat(' ', 'microseconds')}'"
+        if not isinstance(value, str):
+            return str(value)
+        escaped = value.replace("\\", "\\\\") if self._dialect in ESCAPING_DIALECTS else value
+        return "'" + escaped.replace("'", "''") + "'"
 
 
 def open_origin(spark: SparkSession, origin: Origin | str | None) -> Origin:
@@ -132,6 +161,14 @@ def open_origin(spark: SparkSession, origin: Origin | str | None) -> Origin:
     return published if published.release_number else FolderOrigin(spark, origin, verify=True)
 
 
+def open_published(spark: SparkSession, warehouse: str) -> Store:
+    """The newest release of a warehouse, which must have one."""
+    published = Store(spark, warehouse)
+    if not published.release_number:
+        raise LookupError(f"{published.root.path} holds no published warehouse")
+    return published
+
+
 def open_destination(spark: SparkSession, root: str, origins: Iterable[Origin | None]) -> Store:
     """The store that a job writes to, which must be none of those it only reads."""
     destination = Store(spark, root)
@@ -147,6 +184,12 @@ def reading_order(origins: Mapping[str, Origin]) -> dict[str, list[str]]:
     return {later: [earlier] for earlier, later in pairwise(queued)}
 
 
+def read_repeatably(origin: Origin, name: str, scratch: Scratch) -> DataFrame:
+    """A table that may be scanned several times. A live database is asked for it only once."""
+    rows = origin.read(name)
+    return scratch.write(rows) if isinstance(origin, DatabaseOrigin) else rows
+
+
 def _conformed(rows: DataFrame, declared: StructType) -> DataFrame:
     return rows.select(
         *(
