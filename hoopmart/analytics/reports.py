@@ -1,6 +1,7 @@
 """The eleven standing reports, which are published as extracts after a refresh."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -8,7 +9,7 @@ from hoopmart.analytics.common import SEASON, WON, by_season, win_record
 from hoopmart.analytics.players import REGULAR_GAMES, player_leaderboard, totals_by_name
 from hoopmart.functions.numeric import mean, mean_percent, rounded, share
 from hoopmart.models.tables import Tables
-from hoopmart.operators.aggregation import latest_period, summarize
+from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.ranking import highest_first, top_k
 
 GAME_LIST_COLUMNS = """
@@ -78,7 +79,7 @@ def report_game_drama(games: DataFrame) -> DataFrame:
 def report_team_ratings(team_games: DataFrame) -> DataFrame:
     """Each team's record, ratings, pace and shooting in the latest season, best net first."""
     teams = summarize(
-        latest_period(team_games, SEASON),
+        team_games,
         ["team"],
         **win_record(),
         avg_off_rating=mean("offensive_rating"),
@@ -93,7 +94,7 @@ def report_team_ratings(team_games: DataFrame) -> DataFrame:
 def report_play_styles(team_games: DataFrame) -> DataFrame:
     """Win rate and offensive rating of each shot-selection style in the latest season."""
     return summarize(
-        latest_period(team_games, SEASON),
+        team_games,
         ["shot_selection_style"],
         games="count(*)",
         win_pct=share(WON),
@@ -131,7 +132,7 @@ def report_player_impact(
     player_games: DataFrame, min_games: int = REGULAR_GAMES, k: int = 30
 ) -> DataFrame:
     """The regulars with the highest box plus-minus in the latest season."""
-    regulars = player_leaderboard(latest_period(player_games, SEASON), min_games=min_games)
+    regulars = player_leaderboard(player_games, min_games=min_games)
     shown = regulars.drop(SEASON, "spg", "bpg").withColumnsRenamed(
         {"bpm": "avg_bpm", "net_rtg": "avg_net_rating"}
     )
@@ -140,12 +141,34 @@ def report_player_impact(
 
 def report_usage_efficiency(player_games: DataFrame, min_games: int = REGULAR_GAMES) -> DataFrame:
     """Usage against true shooting for every regular of the latest season, highest usage first."""
-    regulars = player_leaderboard(latest_period(player_games, SEASON), min_games=min_games)
+    regulars = player_leaderboard(player_games, min_games=min_games)
     return regulars.selectExpr(
         "player_name", "team", "games", "avg_usage", "ts_pct AS efficiency", "ppg"
     ).orderBy(highest_first("avg_usage", "player_name", "team"))
 
 
+class LatestSeason(NamedTuple):
+    """The columns that some reports read from the newest season of a table."""
+
+    table: str
+    columns: list[str]
+
+
+TEAM_RATINGS = LatestSeason(
+    "int_team_performance",
+    "team game_result offensive_rating defensive_rating net_rating pace effective_fg_pct".split(),
+)
+TEAM_STYLES = LatestSeason(
+    "int_team_performance", ["shot_selection_style", "game_result", "offensive_rating"]
+)
+PLAYER_LINES = LatestSeason(
+    "int_player_performance",
+    """
+    season_start_year player_name team minutes_played points assists total_rebounds steals blocks
+    box_plus_minus usage_pct true_shooting_pct net_rating is_double_double is_triple_double
+    """.split(),
+)
+
 # Each report with the warehouse tables that it reads.
 REPORTS = {
     report_games: ["conformed_games"],
@@ -154,14 +177,18 @@ REPORTS = {
     report_home_advantage: ["conformed_games"],
     report_pace_and_scoring: ["int_games_enriched"],
     report_game_drama: ["conformed_games"],
-    report_team_ratings: ["int_team_performance"],
-    report_play_styles: ["int_team_performance"],
+    report_team_ratings: [TEAM_RATINGS],
+    report_play_styles: [TEAM_STYLES],
     report_top_scorers: ["int_player_performance", "dim_players"],
-    report_player_impact: ["int_player_performance"],
-    report_usage_efficiency: ["int_player_performance"],
+    report_player_impact: [PLAYER_LINES],
+    report_usage_efficiency: [PLAYER_LINES],
 }
 
 
 def run_report(report: Callable[..., DataFrame], tables: Tables, **options) -> DataFrame:
     """Run one of `REPORTS` on the tables that it reads."""
-    return report(*tables.pick(*REPORTS[report]), **options)
+    inputs = (
+        tables.latest_season(*source) if isinstance(source, LatestSeason) else tables[source]
+        for source in REPORTS[report]
+    )
+    return report(*inputs, **options)

@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NULL_MARKER = "<null>"
+ID_BITS = 63
 
 
 def surrogate_key(*columns: str) -> Column:
@@ -21,12 +22,14 @@ def null_safe_key(*columns: str) -> Column:
 
 
 def synthetic_id(*columns: str) -> Column:
-    """A stable negative id for a generated row: 63 bits of a digest, with the sign bit set.
+    """A stable negative id for a generated row: `ID_BITS` of a digest, with the sign bit set.
 
-    Each value is hashed with its length, so that free text cannot run into its neighbour.
+    Each value is hashed with its length, so that free text cannot run into its neighbour. Two rows
+    may still get one id; `operators.identifiers` finds and parts them.
     """
     digest = _digest(*(f"length(string({name})) || ':' || string({name})" for name in columns))
-    return F.expr(f"bigint(conv(left({digest}, 16), 16, -10)) | shiftleft(1L, 63)")
+    bits = f"bigint(conv(left({digest}, 16), 16, -10)) & {2**ID_BITS - 1}L"
+    return F.expr(f"{bits} | shiftleft(1L, 63)")
 
 
 def _digest(*texts: str) -> str:

@@ -1,15 +1,16 @@
 """The list of models: what each is built from, and how the warehouse keeps it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
 from hoopmart.models import dimensions, facts
+from hoopmart.models.intermediate import free_throws, performance
 from hoopmart.models.intermediate import games as coded_games
-from hoopmart.models.intermediate import performance
 from hoopmart.models.intermediate import shots as matched_shots
 from hoopmart.models.staging import games, player_seasons, players, shots, teams
+from hoopmart.sources.clustering import Clustering
 from hoopmart.sources.store import Partitioning
 
 # A model's layer follows from the start of its name. Other models are shared building blocks.
@@ -21,7 +22,16 @@ LOOKBACK_DAYS = 30
 
 # Analyses ask for one season at a time, and an incremental load touches the last few months.
 BY_SEASON = {"season_start_year": "season_start_year"}
-BY_MONTH = {"season_key": "season_key", "game_month": "trunc(game_date, 'month')"}
+MONTH = "game_month"
+BY_MONTH = {"season_key": "season_key", MONTH: "trunc(game_date, 'month')"}
+
+# Line scores and box scores are joined by game, and a shot chart shows one player.
+BY_GAME = Clustering("game_id", bucketed=True)
+BY_PLAYER = Clustering("player_id")
+BUCKETED_SOURCES = """
+    line_scores team_game_basic_stats team_game_adv_stats player_game_basic_stats
+    player_game_adv_stats
+""".split()
 
 
 @dataclass(frozen=True)
@@ -30,6 +40,10 @@ class Model:
 
     A view's `statement` gives it as SQL on its inputs' names. A fact's `fused` form gives the same
     rows from earlier models, for when its own first input is not stored and so need not be made.
+    A table's `stored_form` is what a warehouse keeps: the same rows, with internal columns added.
+
+    A ledger's function also takes the ledger as it was last stored, or None. A fact's `own_id` is
+    SQL for the id of those rows whose load key is not made from their game's id.
     """
 
     build: Callable[..., DataFrame]
@@ -39,6 +53,10 @@ class Model:
     load_key: str | None = None
     statement: Callable[..., str] | None = None
     fused: "Model | None" = None
+    stored_form: "Model | None" = None
+    clustering: Clustering | None = None
+    is_ledger: bool = False
+    own_id: str | None = None
 
     @property
     def name(self) -> str:
@@ -58,19 +76,25 @@ def view(build: Callable[..., DataFrame], *inputs: str, sql: Callable | None = N
     return Model(build, inputs, stored=False, statement=sql)
 
 
-def table(build: Callable[..., DataFrame], *inputs: str, by: Partitioning | None = None) -> Model:
+def table(
+    build: Callable[..., DataFrame], *inputs: str, by: Partitioning | None = None, **storage
+) -> Model:
     """A model that every refresh rebuilds in full."""
-    return Model(build, inputs, stored=True, partition_by=by or {})
+    return Model(build, inputs, stored=True, partition_by=by or {}, **storage)
 
 
-def fact(
-    build: Callable[..., DataFrame], *inputs: str, key: str, fused: Model | None = None
-) -> Model:
+def ledger(build: Callable[..., DataFrame], *inputs: str) -> Model:
+    """A model that every build carries forward from its last state, even a full refresh."""
+    return Model(build, inputs, stored=True, is_ledger=True)
+
+
+def fact(build: Callable[..., DataFrame], *inputs: str, key: str, **loading) -> Model:
     """A model that an incremental refresh updates by `key`."""
-    return Model(build, inputs, stored=True, partition_by=BY_MONTH, load_key=key, fused=fused)
+    return Model(build, inputs, stored=True, partition_by=BY_MONTH, load_key=key, **loading)
 
 
 _SHOT_SOURCES = ("stg_player_shot_charts", "conformed_games", "stg_player_game_basic_stats")
+_ATTEMPT_SOURCES = (*_SHOT_SOURCES, "reassigned_free_throws")
 
 # Every model comes after its inputs.
 _BUILD_ORDER = [
@@ -98,6 +122,7 @@ _BUILD_ORDER = [
         "team_game_adv_stats",
         "stg_games",
         "stg_team_season_thresholds",
+        clustering=BY_GAME,
     ),
     view(shots.stg_player_shot_charts, "player_shot_charts", sql=shots.SHOTS.statement),
     table(coded_games.resolved_games, "stg_games", "team_maps", by=BY_SEASON),
@@ -122,9 +147,17 @@ _BUILD_ORDER = [
         by=BY_SEASON,
     ),
     table(coded_games.int_games_enriched, "located_games", "int_team_performance", by=BY_SEASON),
-    table(matched_shots.int_player_shots_enriched, *_SHOT_SOURCES, by=BY_SEASON),
-    table(dimensions.dim_teams, "team_maps"),
+    ledger(free_throws.issued_free_throws, "stg_player_game_basic_stats"),
+    ledger(free_throws.reassigned_free_throws, "issued_free_throws"),
     table(dimensions.dim_players, "stg_player_game_basic_stats", "stg_games"),
+    table(
+        matched_shots.int_player_shots_enriched,
+        *_ATTEMPT_SOURCES,
+        by=BY_SEASON,
+        clustering=BY_PLAYER,
+        stored_form=view(matched_shots.attempts_with_shooters, *_ATTEMPT_SOURCES, "dim_players"),
+    ),
+    table(dimensions.dim_teams, "team_maps"),
     table(dimensions.dim_seasons, "conformed_games"),
     table(dimensions.dim_dates, "stg_games"),
     table(dimensions.dim_arenas, "arena_mappings"),
@@ -156,9 +189,9 @@ _BUILD_ORDER = [
     fact(
         facts.fct_player_shots,
         "int_player_shots_enriched",
-        "dim_players",
         key="shot_key",
-        fused=view(facts.player_shots_from_staging, *_SHOT_SOURCES, "dim_players"),
+        own_id="IF(is_free_throw, NULL, shot_id)",
+        fused=view(facts.player_shots_from_staging, *_ATTEMPT_SOURCES, "dim_players"),
     ),
     fact(
         facts.fct_player_game_shooting,
@@ -170,6 +203,7 @@ _BUILD_ORDER = [
 ]
 
 MODELS = {model.name: model for model in _BUILD_ORDER}
+LEDGERS = tuple(name for name, model in MODELS.items() if model.is_ledger)
 LAYERS = (*LAYER_PREFIXES.values(), SHARED_LAYER)
 STAR_SCHEMA_LAYERS = ("intermediate", "dimension", "fact")
 
@@ -180,3 +214,12 @@ def select_models(*selection: str) -> list[str]:
         if item not in LAYERS and item not in MODELS:
             raise ValueError(f"{item!r} is neither a model nor one of the layers {LAYERS}")
     return [name for name, model in MODELS.items() if {name, model.layer} & set(selection)]
+
+
+def with_ledgers(selected: Collection[str]) -> list[str]:
+    """Some models, and the ledgers if any of them draws on one: no id is stored unrecorded."""
+
+    def needs_ledgers(name: str) -> bool:
+        return name in LEDGERS or name in MODELS and any(map(needs_ledgers, MODELS[name].inputs))
+
+    return select_models(*selected, *(LEDGERS if any(map(needs_ledgers, selected)) else ()))

@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 from hoopmart.functions.dates import date_key
 from hoopmart.functions.keys import null_safe_key, surrogate_key
 from hoopmart.functions.numeric import ratio
+from hoopmart.models.intermediate.free_throws import PLAYER_GAME, free_throw_counts
 from hoopmart.models.intermediate.games import competitiveness_tier
 from hoopmart.models.intermediate.performance import ARCHETYPE_COLUMNS
 from hoopmart.models.intermediate.shots import (
     CHART_COLUMNS,
     MATCH_COLUMNS,
-    free_throw_counts,
-    matched_charts,
+    SHOOTER_KEY,
+    charts_of,
+    with_charts,
     with_free_throws,
     with_games,
 )
 from hoopmart.models.staging.games import PERIOD_COLUMNS
-from hoopmart.models.staging.shots import SHOT_ATTRIBUTES, SHOT_DATES, with_game_date
+from hoopmart.models.staging.shots import SHOT_ATTRIBUTES, with_game_date
 from hoopmart.models.zones import AT_RIM, MID_RANGE, shot_profile
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.joins import counterpart_join, lookup_join
@@ -152,21 +154,28 @@ def fct_quarter_scoring(line_scores: DataFrame, games: DataFrame, teams: DataFra
     ).selectExpr(*QUARTER_COLUMNS)
 
 
-def fct_player_shots(attempts: DataFrame, players: DataFrame) -> DataFrame:
-    """One row per field-goal attempt or free throw of a known game."""
-    return _shot_fact(_with_shooter_keys(attempts.where("has_game_match"), players))
+def fct_player_shots(attempts: DataFrame) -> DataFrame:
+    """One row per field-goal attempt or free throw of a known game.
+
+    The stored attempts already hold their shooters' keys, so this is a mere projection.
+    """
+    matched = attempts.where("has_game_match")
+    return _shot_fact(derive(matched, player_key=SHOOTER_KEY, **_fixture_keys()))
 
 
 def player_shots_from_staging(
-    shots: DataFrame, games: DataFrame, box_scores: DataFrame, players: DataFrame
+    shots: DataFrame,
+    games: DataFrame,
+    box_scores: DataFrame,
+    reassigned: DataFrame,
+    players: DataFrame,
 ) -> DataFrame:
     """`fct_player_shots` without the table of all attempts in between.
 
     Dates, games and keys are resolved once per chart, so the shots themselves move only once.
     """
-    charts = _with_shooter_keys(matched_charts(shots, games), players)
-    charted = lookup_join(shots.drop(*SHOT_DATES), charts, unchanged(*CHART_COLUMNS), "inner")
-    return _shot_fact(with_free_throws(charted, charts, box_scores))
+    charts = _with_shooter_keys(charts_of(shots, games, "inner"), players)
+    return _shot_fact(with_free_throws(with_charts(shots, charts), charts, box_scores, reassigned))
 
 
 def fct_player_game_shooting(attempts: DataFrame, players: DataFrame) -> DataFrame:
@@ -193,12 +202,11 @@ def player_game_shooting_from_staging(
     the rows for those steps, and free throws join as counts.
     """
     charts = with_games(with_game_date(summarize(shots, CHART_COLUMNS, **_sums())), games, "inner")
-    player_game = ["game_id", "player_id"]
     throws = summarize(
-        free_throw_counts(box_scores), player_game, made="sum(made)", missed="sum(missed)"
+        free_throw_counts(box_scores), PLAYER_GAME, made="sum(made)", missed="sum(missed)"
     )
     totals = summarize(
-        charts.join(throws, player_game, "left"),
+        charts.join(throws, PLAYER_GAME, "left"),
         MATCH_COLUMNS,
         **{name: f"sum({name})" for name in _sums()},
         ft_attempts="coalesce(sum(made + missed), 0)",
@@ -271,9 +279,10 @@ def _with_arena_key(games: DataFrame, arenas: DataFrame) -> DataFrame:
 
 
 def _with_shooter_keys(shots: DataFrame, players: DataFrame) -> DataFrame:
-    return derive(
-        lookup_join(shots, players.select("player_id", "player_key"), "player_id"),
-        team_key=surrogate_key("team"),
-        opponent_key=surrogate_key("opponent"),
-        **_time_keys(),
-    )
+    keys = players.select("player_id", "player_key")
+    return derive(lookup_join(shots, keys, "player_id"), **_fixture_keys())
+
+
+def _fixture_keys() -> dict[str, Column]:
+    sides = {"team_key": surrogate_key("team"), "opponent_key": surrogate_key("opponent")}
+    return sides | _time_keys()

@@ -1,4 +1,8 @@
-"""Team-games and player-games: box score, advanced metrics and the game's outcome in one row."""
+"""Team-games and player-games: box score, advanced metrics and the game's outcome in one row.
+
+Every join of box scores has the game among its keys. A warehouse stores them in buckets by game, so
+they are joined where they lie; from plain files they are shuffled once.
+"""
 
 from collections.abc import Mapping
 
@@ -10,7 +14,7 @@ from hoopmart.models.intermediate.games import IS_CONFORMED, VALID_SEASONS
 from hoopmart.models.staging import player_seasons
 from hoopmart.models.staging.common import AUDIT_COLUMNS, with_cut_points
 from hoopmart.models.staging.teams import STYLES
-from hoopmart.operators.joins import effective_join, lookup_join
+from hoopmart.operators.joins import effective_join
 from hoopmart.operators.projection import derive
 from hoopmart.operators.sizing import broadcast_if_small
 
@@ -68,9 +72,9 @@ def int_player_performance(
     """
     games = derive(games, has_outcome="home_team IS NOT NULL AND winning_team IS NOT NULL")
     played = _of_valid_teams(box_scores.where("did_play"), games, team_maps)
-    rated = _with_advanced_metrics(played, advanced, thresholds, team_maps)
+    rates = _of_valid_teams(advanced, games, team_maps).select(*advanced.columns)
     described = derive(
-        rated,
+        _with_advanced_metrics(played, rates, thresholds),
         game_result="IF(has_outcome AND team = winning_team, 'W', 'L')",
         team_location="IF(has_outcome AND team = home_team, 'HOME', 'AWAY')",
         **_null_unless("has_outcome", {name: name for name in GAME_CONTEXT}),
@@ -90,34 +94,21 @@ def _of_valid_teams(rows: DataFrame, games: DataFrame, team_maps: DataFrame) ->
         on={"team": "team_abbr"},
         at="season_start_year",
         span=VALID_SEASONS,
+        event="game_id",
     )
 
 
-def _with_advanced_metrics(
-    played: DataFrame, advanced: DataFrame, thresholds: DataFrame, team_maps: DataFrame
-) -> DataFrame:
-    """Add the valid advanced rows of each game and player, with their season-relative labels.
-
-    An advanced row takes its season from the box score it meets, which saves shuffling the whole
-    advanced table by game a second time.
-    """
-    spans = team_maps.select("team_abbr", *VALID_SEASONS)
-    metrics = (
-        lookup_join(advanced, spans, {"team": "team_abbr"}, "inner")
-        .drop("team", "player_name", *AUDIT_COLUMNS)
-        .withColumnsRenamed({"game_id": "rated_game", "player_id": "rated_player"})
-    )
-    same_valid_game = """
-        game_id = rated_game AND player_id = rated_player
-        AND start_year <= season_start_year AND season_start_year < end_year"""
+def _with_advanced_metrics(played: DataFrame, rates: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add the advanced rows of each game and player, with their season-relative labels."""
+    metrics = rates.drop("team", "player_name", *AUDIT_COLUMNS)
     # The labels go by the advanced row's minutes, but the result shows those of the box score.
     joined = played.withColumnRenamed("minutes_played", "box_score_minutes").join(
-        metrics, F.expr(same_valid_game), "left"
+        derive(metrics, is_rated="true"), ["game_id", "player_id"], "left"
     )
     labels = player_seasons.season_tiers() | player_seasons.specialist_flags()
     labelled = derive(
         with_cut_points(joined, thresholds, player_seasons.METRICS),
-        **_null_unless("rated_game IS NOT NULL", labels),
+        **_null_unless("is_rated", labels),
     )
     return derive(labelled, minutes_played="box_score_minutes")
 

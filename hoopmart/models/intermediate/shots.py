@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.functions.keys import synthetic_id
-from hoopmart.models.staging.shots import SHOT_ATTRIBUTES, with_game_date
+from hoopmart.models.intermediate.free_throws import (
+    FREE_THROW_KEY,
+    PLAYER_GAME,
+    free_throw_counts,
+    one_row_per_throw,
+)
+from hoopmart.models.staging.shots import SHOT_ATTRIBUTES, SHOT_DATES, with_game_date
 from hoopmart.models.zones import FREE_THROW_ZONE
-from hoopmart.operators.generation import expand_counts
-from hoopmart.operators.joins import unordered_pair_join
+from hoopmart.operators.identifiers import with_ids
+from hoopmart.operators.joins import lookup_join, unordered_pair_join
 from hoopmart.operators.projection import derive
+from hoopmart.operators.sizing import broadcast_if_small
 
 # The values of `shot_source`.
 CHARTED = "shot_chart"
@@ -23,6 +29,16 @@ MATCH_COLUMNS = """
     team_location game_result has_game_match
 """.split()
 
+ATTEMPT_COLUMNS = [
+    *("shot_id", "shot_source", "ft_number"),
+    *MATCH_COLUMNS,
+    *SHOT_ATTRIBUTES,
+    "is_free_throw",
+]
+
+# An internal column of the stored attempts: the shooter's key in the player dimension, or null.
+SHOOTER_KEY = "_player_key"
+
 # What every generated free throw has in common. Clock, position and score are unknown.
 FREE_THROW_ATTRIBUTES = {
     "shot_source": FREE_THROW,
@@ -44,24 +60,58 @@ def match_shots_to_games(shots: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def int_player_shots_enriched(
-    shots: DataFrame, games: DataFrame, box_scores: DataFrame
+    shots: DataFrame, games: DataFrame, box_scores: DataFrame, reassigned: DataFrame
 ) -> DataFrame:
     """All attempts in one table: the charted shots, and one generated row per free throw."""
-    charted = with_games(shots, games, "left")
-    return with_free_throws(charted, matched_charts(shots, games), box_scores).selectExpr(
-        "shot_id", "shot_source", "ft_number", *MATCH_COLUMNS, *SHOT_ATTRIBUTES, "is_free_throw"
-    )
+    charted, charts = with_games(shots, games, "left"), charts_of(shots, games, "inner")
+    return with_free_throws(charted, charts, box_scores, reassigned).select(*ATTEMPT_COLUMNS)
+
+
+def attempts_with_shooters(
+    shots: DataFrame,
+    games: DataFrame,
+    box_scores: DataFrame,
+    reassigned: DataFrame,
+    players: DataFrame,
+) -> DataFrame:
+    """`int_player_shots_enriched` as it is stored: with each shooter's key, for the shot fact.
+
+    Dates, games and shooters are resolved once per chart, so the shots themselves move only once.
+    """
+    keys = players.selectExpr("player_id", f"player_key AS {SHOOTER_KEY}")
+    charts = lookup_join(charts_of(shots, games, "left"), keys, "player_id")
+    attempts = with_free_throws(with_charts(shots, charts), charts, box_scores, reassigned)
+    return attempts.select(*ATTEMPT_COLUMNS, SHOOTER_KEY)
 
 
-def matched_charts(shots: DataFrame, games: DataFrame) -> DataFrame:
+def charts_of(shots: DataFrame, games: DataFrame, how: str) -> DataFrame:
     """Each distinct chart with each of its games: about a tenth as many rows as there are shots."""
-    return with_games(with_game_date(shots.select(*CHART_COLUMNS).distinct()), games, "inner")
+    return with_games(with_game_date(shots.select(*CHART_COLUMNS).distinct()), games, how)
 
 
-def with_free_throws(charted: DataFrame, charts: DataFrame, box_scores: DataFrame) -> DataFrame:
-    """Charted shots, and the free throws that go with `charts`, which pass on their columns."""
+def with_charts(shots: DataFrame, charts: DataFrame) -> DataFrame:
+    """Each shot with each row of its chart. Null is an opponent like any other here."""
+    own = {name: f"_chart_{name}" for name in CHART_COLUMNS}
+    same_chart = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in own.items()))
+    lookup = broadcast_if_small(charts.withColumnsRenamed(own))
+    return shots.drop(*SHOT_DATES).join(lookup, same_chart).drop(*own.values())
+
+
+def with_free_throws(
+    charted: DataFrame, charts: DataFrame, box_scores: DataFrame, reassigned: DataFrame
+) -> DataFrame:
+    """Charted shots, and the free throws that go with `charts`, which pass on their columns.
+
+    Games without a chart get none, so that the table never holds a game of free throws only.
+    """
+    throws = one_row_per_throw(charts.join(free_throw_counts(box_scores), PLAYER_GAME))
+    generated = derive(
+        with_ids(throws, FREE_THROW_KEY, reassigned, "shot_id"),
+        points_generated="int(is_made)",
+        **{name: F.lit(value) for name, value in FREE_THROW_ATTRIBUTES.items()},
+    )
     tagged = derive(charted, shot_source=F.lit(CHARTED), is_free_throw=F.lit(False))
-    return tagged.unionByName(_free_throws(charts, box_scores), allowMissingColumns=True)
+    return tagged.unionByName(generated, allowMissingColumns=True)
 
 
 def join_on_fixture(shots: DataFrame, games: DataFrame, how: str) -> DataFrame:
@@ -88,28 +138,3 @@ def with_games(shots: DataFrame, games: DataFrame, how: str) -> DataFrame:
         team_location="IF(has_game_match, IF(team = home_team, 'HOME', 'AWAY'), NULL)",
         game_result="IF(team = winning_team, 'W', 'L')",
     )
-
-
-def free_throw_counts(box_scores: DataFrame) -> DataFrame:
-    """The free throws `made` and `missed` in each played box score that has attempts."""
-    return box_scores.where("did_play AND free_throws_attempted > 0").selectExpr(
-        "game_id",
-        "player_id",
-        "greatest(free_throws_made, 0) AS made",
-        "greatest(free_throws_attempted - free_throws_made, 0) AS missed",
-    )
-
-
-def _free_throws(charts: DataFrame, box_scores: DataFrame) -> DataFrame:
-    """The free throws of each player-game with a charted shot, makes and misses numbered apart.
-
-    Games without a chart get none, so that the table never holds a game of free throws only.
-    """
-    counted = charts.join(free_throw_counts(box_scores), ["game_id", "player_id"])
-    outcomes = counted.selectExpr("*", "stack(2, true, made, false, missed) AS (is_made, throws)")
-    return derive(
-        expand_counts(outcomes, "throws", "ft_number"),
-        shot_id=synthetic_id("game_id", "player_id", "is_made", "ft_number"),
-        points_generated="int(is_made)",
-        **{name: F.lit(value) for name, value in FREE_THROW_ATTRIBUTES.items()},
-    )

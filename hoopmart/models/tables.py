@@ -1,6 +1,6 @@
 """Access to every raw table and model by name."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from threading import Lock
 from typing import NamedTuple
@@ -9,10 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.functions.dates import season_of
 from hoopmart.models.catalog import MODELS
+from hoopmart.operators.aggregation import latest_period
+from hoopmart.operators.lineage import materialize
+from hoopmart.operators.pruning import narrowed_to
 from hoopmart.sources.origins import FolderOrigin, Origin
 from hoopmart.sources.schemas import RAW_SCHEMAS
 from hoopmart.sources.store import Store
 
+SEASON = "season_start_year"
+
 
 class Days(NamedTuple):
     """The game dates from `first` to `last`, both included."""
@@ -23,12 +28,21 @@ class Days(NamedTuple):
     def condition(self) -> str:
         return f"game_date BETWEEN DATE '{self.first}' AND DATE '{self.last}'"
 
-    def of(self, rows: DataFrame) -> DataFrame:
-        """The rows of these days, read from their seasons' folders; all of an undated table."""
-        if not {"game_date", "season_start_year"} <= set(rows.columns):
-            return rows
+    def cut(self, inputs: Sequence[DataFrame]) -> list[DataFrame]:
+        """Cut the inputs of a fact down to what its rows of these days come from.
+
+        A dated table is read from its seasons' folders. An undated one that names games is narrowed
+        to the games of these days, whenever its rows arrived. Lookups stay whole.
+        """
         first, last = (season_of(f"DATE '{day}'") for day in self)
-        return rows.where(f"season_start_year BETWEEN {first} AND {last} AND {self.condition()}")
+        in_days = f"{SEASON} BETWEEN {first} AND {last} AND {self.condition()}"
+        dated = {rows: rows.where(in_days) for rows in inputs if "game_date" in rows.columns}
+        games = next(rows for rows in dated.values() if "game_id" in rows.columns).select("game_id")
+
+        def undated(rows: DataFrame) -> DataFrame:
+            return narrowed_to(rows, games) if "game_id" in rows.columns else rows
+
+        return [dated[rows] if rows in dated else undated(rows) for rows in inputs]
 
 
 class Tables:
@@ -58,11 +72,11 @@ class Tables:
     def is_stored(self, name: str) -> bool:
         return self.warehouse is not None and name in self.warehouse
 
-    def derive(self, name: str, days: Days | None = None) -> DataFrame:
+    def derive(self, name: str, days: Days | None = None, *, to_store: bool = False) -> DataFrame:
         """The model as computed from its inputs, even if a stored copy exists.
 
         `days` gives a fact's rows of those days. Each comes from input rows of its own date, so the
-        inputs are cut down first.
+        inputs are cut down first. `to_store` gives the form that a warehouse keeps.
         """
         if name not in MODELS:
             raise LookupError(f"There is no model named {name!r}")
@@ -71,8 +85,32 @@ class Tables:
             raise ValueError(f"Only facts can be derived for some days, and {name} is none")
         if model.fused and not self.is_stored(model.inputs[0]):
             model = model.fused
-        inputs = self.pick(*model.inputs)
-        return model.build(*(map(days.of, inputs) if days else inputs))
+        elif model.stored_form and to_store:
+            model = model.stored_form
+        inputs = list(map(self._as_input, model.inputs))
+        if model.is_ledger:
+            return model.build(*inputs, self.warehouse.read(name) if self.is_stored(name) else None)
+        return model.build(*(days.cut(inputs) if days else inputs))
+
+    def latest_season(self, name: str, columns: Sequence[str]) -> DataFrame:
+        """Some columns of an intermediate table's rows in the newest season that has any.
+
+        A stored table is read from that season's folder. Otherwise the table is derived from the
+        games of one season at a time, and written so that its joins run once.
+        """
+        if self.is_stored(name):
+            listed = self.warehouse.partitions(name, SEASON)
+        else:
+            # One row per season, so the calendar bounds them.
+            listed = [row[0] for row in self["resolved_games"].select(SEASON).distinct().collect()]
+
+        def rows_of(season: int | None) -> DataFrame:
+            if self.is_stored(name):
+                return self.warehouse.read(name, {SEASON: [str(season)]}).select(*columns)
+            one_season = OneSeason(self.raw, self.warehouse, season)
+            return materialize(one_season.only(one_season[name]).select(*columns))
+
+        return latest_period(rows_of, [int(season) for season in listed if season is not None])
 
     def create_views(self, names: Iterable[str] = MODELS) -> None:
         """Make tables readable in this session's SQL under their own names."""
@@ -84,9 +122,37 @@ class Tables:
             return self.raw.read(name)
         return self.warehouse.read(name) if self.is_stored(name) else self.derive(name)
 
+    def _as_input(self, name: str) -> DataFrame:
+        if name in MODELS and MODELS[name].stored_form and self.is_stored(name):
+            return self.warehouse.read(name, internal=True)
+        return self[name]
+
+
+class OneSeason(Tables):
+    """The tables as they would be if only one season's games were known.
 
-def open_tables(spark: SparkSession, location: str) -> Tables:
-    """The newest release of the warehouse at `location`, or else a folder of raw tables there."""
+    That season's rows and percentiles are the same as with all games, and cost only its share.
+    """
+
+    def __init__(self, raw: Origin, warehouse: Store | None, season: int | None):
+        super().__init__(raw, warehouse)
+        self._season = season
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        return rows.where(rows[SEASON] == self._season)
+
+    def _resolve(self, name: str) -> DataFrame:
+        rows = super()._resolve(name)
+        return self.only(rows) if name in ("stg_games", "resolved_games") else rows
+
+
+def open_tables(spark: SparkSession, location: str | Tables) -> Tables:
+    """The newest release of the warehouse at `location`, or else a folder of raw tables there.
+
+    Tables that are already open pass unchanged, which lets several queries read one release.
+    """
+    if isinstance(location, Tables):
+        return location
     warehouse = Store(spark, location)
     if warehouse.release_number:
         return Tables(warehouse, warehouse)

@@ -1,6 +1,6 @@
 """Grouped summaries. All of them combine on the map side, so a hot group shuffles few rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,15 @@ def summarize(rows: DataFrame, by: Sequence[str], /, **measures: Expression) ->
     return rows.groupBy(*by).agg(*(named(measure, name) for name, measure in measures.items()))
 
 
-def latest_period(rows: DataFrame, period: str) -> DataFrame:
-    """Keep the rows at the table-wide greatest value of a column."""
-    return rows.where(F.col(period) == rows.select(F.max(period)).scalar())
+def latest_period(rows_of: Callable[..., DataFrame], periods: Iterable) -> DataFrame:
+    """The rows of the greatest period that has any, or else `rows_of(None)`, which has none.
+
+    Periods are probed newest first, so the older ones are neither read nor computed.
+    """
+    for rows in map(rows_of, sorted(periods, reverse=True)):
+        if not rows.isEmpty():
+            return rows
+    return rows_of(None)
 
 
 def modal_combination(

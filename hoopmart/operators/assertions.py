@@ -1,14 +1,19 @@
 """Data assertions, each of which gives the rows or values that break it."""
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hoopmart.operators.aggregation import summarize
 
+ON_SINGLE_ROWS = ("not_null", "accepted_values")
+# Spark reports on a write through a queue that drops events when it is full, so waiting must end.
+REPORT_SECONDS = 30
+
 
 @dataclass(frozen=True)
 class Assertion:
@@ -53,13 +58,59 @@ def find_failures(rows: DataFrame, assertions: Sequence[Assertion]) -> DataFrame
     return reduce(DataFrame.unionByName, found)
 
 
-def count_failures(rows: DataFrame, assertions: Sequence[Assertion]) -> dict[Assertion, int]:
-    """The number of failures of each assertion. Only the checked columns are read."""
-    totals = find_failures(rows, assertions).groupBy("check_name", "column_name").count().collect()
-    counts = {(check_name, column_name): failures for check_name, column_name, failures in totals}
+def count_failures(failures: DataFrame, assertions: Sequence[Assertion]) -> dict[Assertion, int]:
+    """How many rows of `find_failures` each assertion has."""
+    totals = failures.groupBy("check_name", "column_name").count().collect()
+    counts = {(check_name, column_name): count for check_name, column_name, count in totals}
     return {check: counts.get((check.check_name, check.column_name), 0) for check in assertions}
 
 
+def proven_by_plan(rows: DataFrame, check: Assertion) -> bool:
+    """Whether Spark can tell that a `not_null` assertion holds, as it can where a view filters."""
+    if check.check_name != "not_null":
+        return False
+    plan = rows.select(check.column_name)._jdf.queryExecution().optimizedPlan()
+    return f"isnotnull({plan.output().head()})" in plan.constraints().mkString("\n").splitlines()
+
+
+class Witness:
+    """Watches rows while they are written, so that assertions on single rows need no scan.
+
+    It only tells which of them passed. Failures are then looked up in the written table, so a task
+    that ran twice cannot distort a count.
+    """
+
+    def __init__(self, assertions: Sequence[Assertion]):
+        self._watched = [check for check in assertions if check.check_name in ON_SINGLE_ROWS]
+        self._observation: Observation | None = None
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be written once."""
+        if not self._watched:
+            return rows
+        self._observation = Observation()
+        counts = (F.count_if(_breaks(check)).alias(str(n)) for n, check in enumerate(self._watched))
+        return rows.observe(self._observation, *counts)
+
+    def passed(self) -> set[Assertion]:
+        """The assertions that no watched row broke; none if Spark has not reported on the write."""
+        if self._observation is None:
+            return set()
+        report, deadline = self._observation._jo.future(), time.monotonic() + REPORT_SECONDS
+        while not report.isCompleted() and time.monotonic() < deadline:
+            time.sleep(0.02)
+        # The report is empty if Spark found the plan to have no rows, and so left the watch out.
+        if not report.isCompleted() or not self._observation._jo.getRow().size():
+            return set()
+        counts = self._observation.get.values()
+        return {check for check, count in zip(self._watched, counts, strict=True) if not count}
+
+
+def _breaks(check: Assertion) -> Column:
+    column = F.col(check.column_name)
+    return column.isNull() if check.check_name == "not_null" else ~column.isin(*check.accepted)
+
+
 def _rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     null_columns = ", ".join(f"IF({column} IS NULL, '{column}', NULL)" for column in columns)
     return rows.where(" OR ".join(f"{column} IS NULL" for column in columns)).selectExpr(
@@ -72,7 +123,7 @@ def _rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _failing_values(rows: DataFrame, check: Assertion) -> DataFrame:
     if check.check_name == "accepted_values":
-        suspects, allowed = rows.where(~F.col(check.column_name).isin(*check.accepted)), 0
+        suspects, allowed = rows.where(_breaks(check)), 0
     elif check.check_name == "unique":
         suspects, allowed = rows.where(f"{check.column_name} IS NOT NULL"), 1
     else:

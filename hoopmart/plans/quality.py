@@ -7,10 +7,12 @@ from typing import NamedTuple
 from hoopmart.models.intermediate.shots import CHARTED, FREE_THROW
 from hoopmart.models.tables import Tables
 from hoopmart.operators.assertions import (
+    Witness,
     accepted_values,
     count_failures,
     find_failures,
     not_null,
+    proven_by_plan,
     unique,
     unique_combination,
 )
@@ -61,17 +63,23 @@ class CheckResult(NamedTuple):
     failures: int
 
 
-def check_table(tables: Tables, store: Store, name: str) -> list[CheckResult]:
+def check_table(
+    tables: Tables, store: Store, name: str, witness: Witness | None = None
+) -> list[CheckResult]:
     """Run one table's assertions, and replace its `failures_<table>` in the store.
 
-    Failures are counted first, from the checked columns alone. Whole rows are only fetched for the
-    assertions that fail, and a table that passes has no failures table.
+    The table is not scanned for an assertion that the `witness` of its write saw pass, or that its
+    plan proves. The others' failures are stored, and counted from there. A table that passes has no
+    failures table.
     """
-    counts = count_failures(tables[name], ASSERTIONS[name])
-    failed = [check for check, failures in counts.items() if failures]
-    store.forget(FAILURES_PREFIX + name)
-    if failed:
-        store.overwrite(FAILURES_PREFIX + name, find_failures(tables[name], failed))
+    rows, failures = tables[name], FAILURES_PREFIX + name
+    passed = witness.passed() if witness else ()
+    counts = dict.fromkeys(ASSERTIONS[name], 0)
+    if unsettled := [c for c in counts if c not in passed and not proven_by_plan(rows, c)]:
+        store.overwrite(failures, find_failures(rows, unsettled))
+        counts |= count_failures(store.read(failures), unsettled)
+    if not any(counts.values()):
+        store.forget(failures)
 
     results = [CheckResult(name, c.check_name, c.column_name, n) for c, n in counts.items()]
     for result in results:

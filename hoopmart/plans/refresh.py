@@ -12,18 +12,41 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from hoopmart.models.catalog import LAYERS, LOOKBACK_DAYS, MODELS, Model, select_models
+from hoopmart.models.catalog import (
+    BUCKETED_SOURCES,
+    BY_GAME,
+    LAYERS,
+    LEDGERS,
+    LOOKBACK_DAYS,
+    MODELS,
+    Model,
+    select_models,
+    with_ledgers,
+)
 from hoopmart.models.tables import Days, Tables
+from hoopmart.operators.assertions import Witness
+from hoopmart.operators.sizing import input_bytes
 from hoopmart.plans.concurrency import run_concurrently
 from hoopmart.plans.incremental import FactLoad, FactRepair, load_fact, repair_fact
 from hoopmart.plans.quality import ASSERTIONS, CheckResult, check_table
 from hoopmart.plans.sql_catalog import publish
-from hoopmart.sources.origins import Origin, open_destination, open_origin, reading_order
+from hoopmart.plans.synchronization import CUT_OFF_NOTE
+from hoopmart.sources.clustering import bucket_count
+from hoopmart.sources.origins import (
+    DatabaseOrigin,
+    Origin,
+    open_destination,
+    open_origin,
+    reading_order,
+)
 from hoopmart.sources.schemas import LOOKUP_SCHEMAS, SOURCE_SCHEMAS
-from hoopmart.sources.store import Store
+from hoopmart.sources.store import BUCKETS_NOTE, Store
 
 log = logging.getLogger(__name__)
 
+# The source whose size decides the number of buckets.
+LARGEST_BUCKETED = "player_game_basic_stats"
+
 FactLoader = Callable[[Tables, Model], FactLoad | FactRepair]
 
 
@@ -58,13 +81,14 @@ def refresh(
     """Extract the sources, load the lookups, build every layer, check the result and publish it.
 
     Staging, intermediates and dimensions are always rebuilt. Facts are updated by lookback and key,
-    unless `full` discards everything that the warehouse held. Lookups default to the origin.
+    unless `full` discards all that the warehouse held but the ledgers of generated ids. Lookups
+    default to the origin.
     """
     origins = dict.fromkeys(SOURCE_SCHEMAS, open_origin(spark, origin))
     origins |= dict.fromkeys(LOOKUP_SCHEMAS, open_origin(spark, lookups or origin))
     draft = open_destination(spark, warehouse, origins.values())
     if full:
-        draft.forget(*draft)
+        draft.forget(*set(draft).difference(LEDGERS))
     load = partial(load_fact, lookback_days=lookback_days)
     return _run_and_publish(Tables(draft, draft), origins, MODELS, load)
 
@@ -84,11 +108,11 @@ def build(
     tables are the warehouse's own copies. A given `origin` is read in place instead; that serves
     stored models only, since readers of the warehouse derive its views from its own copies.
     """
-    selected = select_models(*select)
+    selected = with_ledgers(select_models(*select))
     raw = None if origin is None else open_origin(spark, origin)
     draft = open_destination(spark, warehouse, [raw])
     if full:
-        draft.forget(*selected)
+        draft.forget(*set(selected).difference(LEDGERS))
     load = partial(load_fact, lookback_days=lookback_days)
     return _run_and_publish(Tables(raw or draft, draft), {}, selected, load)
 
@@ -112,25 +136,42 @@ def backfill(
 
 
 def _publish_copies(spark: SparkSession, origin: Origin, names: Iterable[str], root: str) -> Store:
-    draft = open_destination(spark, root, [origin])
-    steps = {name: partial(_copy, origin, draft, name) for name in names}
-    run_concurrently(spark, steps, reading_order(dict.fromkeys(steps, origin)))
+    draft, copied = open_destination(spark, root, [origin]), dict.fromkeys(names, origin)
+    steps = _copying_steps(draft, copied, {name: Witness([]) for name in copied})
+    run_concurrently(spark, steps, reading_order(copied))
     publish(draft)
     return draft
 
 
-def _copy(origin: Origin, draft: Store, name: str) -> None:
-    draft.overwrite(name, origin.read(name))
-    log.info("Copied %s", name)
+def _copying_steps(
+    draft: Store, copied: Mapping[str, Origin], witnesses: Mapping[str, Witness]
+) -> dict[str, Callable[[], None]]:
+    """One step for each table to copy. Fresh sources are bucketed anew, and have no cut-off."""
+    if LARGEST_BUCKETED in copied:
+        origin = copied[LARGEST_BUCKETED]
+        is_sized = not isinstance(origin, DatabaseOrigin)
+        size = input_bytes(origin.read(LARGEST_BUCKETED)) if is_sized else None
+        draft.notes[BUCKETS_NOTE] = bucket_count(draft.spark, size)
+        draft.notes.pop(CUT_OFF_NOTE, None)
+
+    def copy(name: str) -> None:
+        rows = witnesses[name].watch(copied[name].read(name))
+        draft.overwrite(name, rows, clustering=BY_GAME if name in BUCKETED_SOURCES else None)
+        log.info("Copied %s", name)
+
+    return {name: partial(copy, name) for name in copied}
 
 
-def _build_model(tables: Tables, model: Model, load: FactLoader) -> FactLoad | FactRepair | None:
+def _build_model(
+    tables: Tables, model: Model, load: FactLoader, witness: Witness
+) -> FactLoad | FactRepair | None:
     if model.load_key:
         outcome = load(tables, model)
         log.info("Loaded %s", outcome)
         return outcome
     if model.stored:
-        tables.warehouse.overwrite(model.name, tables.derive(model.name), model.partition_by)
+        rows = witness.watch(tables.derive(model.name, to_store=True))
+        tables.warehouse.overwrite(model.name, rows, model.partition_by, model.clustering)
         log.info("Built %s", model.name)
     else:
         tables.warehouse.forget(model.name)
@@ -142,15 +183,16 @@ def _run_and_publish(
 ) -> Build:
     """Copy, build and check each table as soon as its inputs are ready, then publish them all."""
     draft = tables.warehouse
-    steps = {name: partial(_copy, origin, draft, name) for name, origin in copied.items()}
-    after = reading_order(copied) | {name: model.inputs for name, model in MODELS.items()}
+    witnesses = {name: Witness(ASSERTIONS.get(name, [])) for name in (*copied, *MODELS)}
+    steps, after = _copying_steps(draft, copied, witnesses), reading_order(copied)
     for name, model in MODELS.items():
         # An unselected model still is a step, so that waiting for inputs passes through it.
-        build_it = partial(_build_model, tables, model, load)
+        build_it = partial(_build_model, tables, model, load, witnesses[name])
         steps[name] = build_it if name in selected else lambda: None
+        after[name] = (model.stored_form or model).inputs
     checked = [name for name in ASSERTIONS if name in copied or name in selected]
     for name in checked:
-        steps[f"check {name}"] = partial(check_table, tables, draft, name)
+        steps[f"check {name}"] = partial(check_table, tables, draft, name, witnesses[name])
         after[f"check {name}"] = [name]
 
     results = run_concurrently(draft.spark, steps, after)

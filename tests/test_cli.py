@@ -3,6 +3,7 @@
 import pytest
 
 from hoopmart.cli import ORIGIN_VARIABLE, main
+from hoopmart.models.catalog import LEDGERS
 from hoopmart.sources.schemas import RAW_SCHEMAS
 from hoopmart.sources.store import Store
 from tests.support.league import League, game, values, write_rows
@@ -15,7 +16,7 @@ def test_a_warehouse_is_built_step_by_step_and_queried(spark, tmp_path, monkeypa
     main(["extract", *at])
     main(["load-lookups", *at, "--lookups", origin])
     main(["build", *at, "--select", "shared", "dim_seasons"])
-    assert set(Store(spark, at[1])) == {*RAW_SCHEMAS, "resolved_games", "dim_seasons"}
+    assert set(Store(spark, at[1])) == {*RAW_SCHEMAS, *LEDGERS, "resolved_games", "dim_seasons"}
 
     output = str(tmp_path / "result")
     main(["query", "recent_games", *at, "--set", "season=2020", "--output", output])

@@ -13,6 +13,7 @@ from hoopmart.models.catalog import MODELS, select_models
 from hoopmart.models.staging.common import AUDIT_COLUMNS
 from hoopmart.models.tables import open_tables
 from hoopmart.plans import queries as jobs
+from hoopmart.plans import summaries
 from hoopmart.plans.concurrency import run_concurrently
 from hoopmart.plans.incremental import FactLoad, audit_drift
 from hoopmart.plans.quality import FAILURES_PREFIX, check_table
@@ -106,7 +107,10 @@ def test_a_full_refresh_forgets_the_past_and_an_incremental_one_then_changes_not
     assert_same_rows(summary, duckdb_over(folder).sql(sql_specs.spec("warehouse_full_refresh")))
 
     before = Store(spark, root)
-    loads = refresh(spark, folder, root).fact_loads
+    outcome = refresh(spark, folder, root)
+    assertions = duckdb_over(folder).sql(sql_specs.spec("quality_assertions"))
+    assert_same_rows(summaries.check_results(spark, outcome.checks), assertions)
+    loads = outcome.fact_loads
     assert [load.table_name for load in loads] == select_models("fact")
     for load in loads:
         assert 0 < load.batch_rows == load.rows_replaced < load.rows_after

@@ -123,7 +123,15 @@ def test_inline_table(spark):
 
 def test_latest_period(spark):
     rows = frame(spark, "year int, n int", [(2023, 1), (2024, 2), (2024, 3), (None, 4)])
-    assert values(latest_period(rows, "year"), "n") == [2, 3]
+    probed = []
+
+    def rows_of(year):
+        probed.append(year)
+        return rows.where(rows.year == year)
+
+    assert values(latest_period(rows_of, [2023, 2025, 2024]), "n") == [2, 3]
+    assert probed == [2025, 2024]
+    assert latest_period(rows_of, [1999]).isEmpty()
 
 
 def test_the_least_of_the_most_frequent_combinations_is_the_mode(spark):
