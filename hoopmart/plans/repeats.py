@@ -1,6 +1,7 @@
 """Bringing the sources to one row per key, so that repeats stop multiplying in the warehouse.
 
-Winners are found by aggregation, which reduces even a mass of repeats where it is read.
+Repeated keys are found from their hashes, and all other rows pass straight through. Among the
+rivals, winners are found by aggregation, which reduces even a mass of repeats where it is read.
 """
 
 from collections.abc import Sequence
@@ -8,17 +9,19 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hoopmart.functions.labels import first_match
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.lineage import Scratch
-from hoopmart.operators.projection import derive, is_live, live_rows
+from hoopmart.operators.membership import certainly_not_in, probably_in
+from hoopmart.operators.projection import derive, is_live
 from hoopmart.plans.concurrency import run_concurrently
 from hoopmart.sources.origins import (
-    DatabaseOrigin,
     Origin,
     open_destination,
     open_origin,
+    read_repeatably,
     reading_order,
 )
 from hoopmart.sources.schemas import SOURCE_SCHEMAS
@@ -71,12 +74,10 @@ def resolve_repeats(spark: SparkSession, origin: Origin | str, destination: str)
 
     def resolve(name: str) -> None:
         with Scratch(spark) as scratch:
-            rows, grain = origin.read(name), GRAINS[name]
-            if isinstance(origin, DatabaseOrigin):
-                # The rows are read twice, and a live database may change in between.
-                rows = scratch.write(rows)
-            output.overwrite(name, winners(rows, grain))
-            output.overwrite(QUARANTINE_PREFIX + name, losers(rows, output.read(name), grain))
+            rows = read_repeatably(origin, name, scratch)
+            kept, set_aside = resolved(rows, GRAINS[name], scratch)
+            output.overwrite(name, kept)
+            output.overwrite(QUARANTINE_PREFIX + name, set_aside)
 
     steps = {name: partial(resolve, name) for name in SOURCE_SCHEMAS}
     run_concurrently(spark, steps, reading_order(dict.fromkeys(steps, origin)))
@@ -84,15 +85,23 @@ def resolve_repeats(spark: SparkSession, origin: Origin | str, destination: str)
     return output
 
 
-def winners(rows: DataFrame, grain: Grain) -> DataFrame:
-    """One undeleted row for each key."""
-    others = [name for name in rows.columns if name not in (*grain.key, grain.decided_by)]
-    best = f"{grain.extreme}(struct({', '.join([grain.decided_by, *others])}))"
-    found = summarize(live_rows(rows, *grain.required), grain.key, winner=best)
-    return found.select(*grain.key, "winner.*").select(*rows.columns)
+def resolved(rows: DataFrame, grain: Grain, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """One undeleted row for each key, and every other row with the first `reason` that applies."""
+    is_eligible = is_live(*grain.required)
+    hashed = derive(rows.where(is_eligible), _key=F.xxhash64(*grain.key))
+    counts = summarize(hashed, ["_key"], copies="count(*)")
+    repeated = scratch.write(counts.where("copies > 1").select("_key"))
+    count = repeated.count()
+    unrivalled = certainly_not_in(hashed, repeated, count).drop("_key")
+    rivals = scratch.write(probably_in(hashed, repeated, count).drop("_key"))
+    best = scratch.write(_winners(rivals, grain))
+
+    others = rows.where(f"NOT ({is_eligible})").unionByName(rivals.exceptAll(best))
+    reasons = {"deleted": "deleted_at IS NOT NULL", "keyless": f"NOT ({is_eligible})"}
+    return unrivalled.unionByName(best), derive(others, reason=first_match(reasons, "repeat"))
 
 
-def losers(rows: DataFrame, kept: DataFrame, grain: Grain) -> DataFrame:
-    """Every other row, whole, with the first `reason` that applies."""
-    reasons = {"deleted": "deleted_at IS NOT NULL", "keyless": f"NOT ({is_live(*grain.required)})"}
-    return derive(rows.exceptAll(kept), reason=first_match(reasons, "repeat"))
+def _winners(rows: DataFrame, grain: Grain) -> DataFrame:
+    others = [name for name in rows.columns if name not in (*grain.key, grain.decided_by)]
+    best = f"{grain.extreme}(struct({', '.join([grain.decided_by, *others])}))"
+    return summarize(rows, grain.key, best=best).select(*grain.key, "best.*").select(*rows.columns)

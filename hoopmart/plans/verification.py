@@ -4,11 +4,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoopmart.operators.aggregation import summarize
+from hoopmart.operators.comparison import surplus_rows
 from hoopmart.operators.generation import inline_table
-from hoopmart.operators.projection import derive
+from hoopmart.operators.lineage import Scratch
 from hoopmart.plans.concurrency import run_concurrently
-from hoopmart.sources.origins import Origin, open_destination, open_origin, reading_order
+from hoopmart.sources.origins import (
+    Origin,
+    open_destination,
+    open_origin,
+    read_repeatably,
+    reading_order,
+)
 from hoopmart.sources.schemas import SOURCE_SCHEMAS
 from hoopmart.sources.store import Store
 
@@ -25,14 +31,16 @@ def verify_copies(
     """Publish each source's `differences_<table>`, and their counts as `verification`.
 
     A row is stale if only the copy has it and missing if only the origin does, so a changed row is
-    both. The origin is read once, and the last run's findings are replaced.
+    both. A database is read once, and the last run's findings are replaced.
     """
     origin, copies = open_origin(spark, origin), Store(spark, warehouse)
     findings = open_destination(spark, destination, [origin, copies])
 
     def verify(name: str) -> dict:
         stored, table = copies.read(name), DIFFERENCES_PREFIX + name
-        findings.overwrite(table, differing_rows(stored, origin.read(name)))
+        with Scratch(spark) as scratch:
+            current = read_repeatably(origin, name, scratch)
+            findings.overwrite(table, differing_rows(stored, current))
         sides = dict(findings.read(table).groupBy("side").sum("copies").collect())
         stored_rows, stale, missing = stored.count(), sides.get("stale", 0), sides.get("missing", 0)
         return {
@@ -54,7 +62,7 @@ def verify_copies(
 
 def differing_rows(stored: DataFrame, current: DataFrame) -> DataFrame:
     """The distinct rows that one `side` has more often, and by how many `copies`; nulls equal."""
-    both = derive(stored, surplus="1").unionByName(derive(current, surplus="-1"))
-    balances = summarize(both, stored.columns, surplus="sum(surplus)").where("surplus <> 0")
+    # Differences crowd among the rows that arrived on recent days.
+    balances = surplus_rows(stored, current, neighbourhood="date(created_at)")
     side = "IF(surplus > 0, 'stale', 'missing') AS side"
     return balances.selectExpr(side, "abs(surplus) AS copies", *stored.columns)

@@ -14,10 +14,18 @@ from hoopmart.models.intermediate.games import with_team_codes
 from hoopmart.models.tables import Days, open_tables
 from hoopmart.operators.lineage import Scratch, materialize, scratch_scope, shared_folder
 from hoopmart.operators.membership import probably_in, with_keys_in
+from hoopmart.plans.repeats import GRAINS, resolved
+from hoopmart.plans.verification import differing_rows
 from hoopmart.streaming.standings import records_by_matchup
 from tests.support.compare import assert_same_rows
 from tests.support.league import tables_of, team, values
-from tests.support.session import NOTHING_IS_SMALL, plan_of, settings, shuffled_columns
+from tests.support.session import (
+    NOTHING_IS_SMALL,
+    plan_of,
+    rows_shuffled,
+    settings,
+    shuffled_columns,
+)
 
 EVERY_SKEW_COUNTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1024,
@@ -88,6 +96,20 @@ def test_line_scores_are_read_once_and_move_once_by_team_and_once_by_game(spark,
         assert len(re.findall("FileScan.*q1", plan_of(periods))) == 1
 
 
+def test_only_repeated_keys_are_shuffled_to_resolve_a_source(spark, dirty_folder):
+    shots = open_tables(spark, dirty_folder)["player_shot_charts"]
+    with Scratch(spark) as scratch, settings(spark, NOTHING_IS_SMALL):
+        for rows in resolved(shots, GRAINS["player_shot_charts"], scratch):
+            assert rows_shuffled(rows, "top_px") < shots.count() / 10
+
+
+def test_only_the_buckets_that_differ_are_shuffled_to_verify_a_copy(spark, dirty_folder):
+    shots = open_tables(spark, dirty_folder)["player_shot_charts"]
+    differing = differing_rows(shots, shots.where("id <> 7"))
+    assert values(differing, "side", "id") == [("stale", 7)]
+    assert 0 < rows_shuffled(differing, "top_px") < 100
+
+
 def test_the_heat_map_uses_only_aggregates_that_never_sort(spark, dirty_folder):
     plan = plan_of(queries.approx_shot_heatmap(spark, dirty_folder))
     assert not re.search("Sort|ObjectHashAggregate", plan)
