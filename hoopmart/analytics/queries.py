@@ -6,6 +6,7 @@ from hoopmart.analytics import (
     archetypes,
     baselines,
     completeness,
+    corrections,
     eras,
     flow,
     matchups,
@@ -374,6 +375,12 @@ def box_score_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def box_score_corrections(spark: SparkSession, location: str) -> DataFrame:
+    """Every revised figure of the line scores and box scores: when, and from what to what."""
+    tables = open_tables(spark, location)
+    return corrections.box_score_corrections({name: tables[name] for name in corrections.SUBJECTS})
+
+
 def approx_season_thresholds(spark: SparkSession, location: str, **options) -> DataFrame:
     """One-pass estimates of each season's player percentiles. Option: `rank_error`."""
     tables = open_tables(spark, location)

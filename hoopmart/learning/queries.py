@@ -7,6 +7,7 @@ from hoopmart.learning import (
     elo,
     factor_weights,
     game_winner,
+    outlook,
     plus_minus,
     shot_clusters,
     shot_quality,
@@ -33,6 +34,12 @@ def team_elo_ratings(spark: SparkSession, location: str) -> DataFrame:
     return elo.team_elo_ratings(tables["conformed_games"])
 
 
+def season_outlook(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Each season projected from its middle. Options: `cut_month`, `places`, `batches`."""
+    tables = open_tables(spark, location)
+    return outlook.season_outlook(tables["conformed_games"], **options)
+
+
 def shot_make_model(spark: SparkSession, location: str, **options) -> DataFrame:
     """The latest season's shots with make probability and expected points. Option: `heave_ft`."""
     tables = open_tables(spark, location)
