@@ -7,7 +7,7 @@ import logging
 import os
 import re
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from hoopmart.models.tables import open_tables
 from hoopmart.operators.lineage import scratch_scope
 from hoopmart.plans import queries as job_queries
 from hoopmart.plans import summaries
+from hoopmart.plans.dashboard import PAGES, read_result
 from hoopmart.plans.incremental import AUDITED_FACTS, audit_drift
 from hoopmart.plans.refresh import backfill, build, extract_sources, load_lookups, refresh
 from hoopmart.plans.sql_catalog import DEFAULT_PREFIX, publish, register_warehouse
@@ -69,6 +70,12 @@ def _extract(spark: SparkSession, arguments: Arguments) -> None:
     extract_sources(spark, _origin(spark, arguments), arguments.warehouse)
 
 
+def _sync(spark: SparkSession, arguments: Arguments) -> None:
+    """Bring the seven source copies to one cut-off, fetching only what has changed."""
+    origin, target = _origin(spark, arguments), (arguments.warehouse, arguments.cut_off)
+    _deliver(job_queries.sync_source_changes(spark, origin, *target), arguments)
+
+
 def _load_lookups(spark: SparkSession, arguments: Arguments) -> None:
     """Replace the warehouse's four lookup tables with CSV or Parquet files."""
     warehouse = load_lookups(spark, arguments.lookups, arguments.warehouse)
@@ -135,6 +142,12 @@ def _check(spark: SparkSession, arguments: Arguments) -> None:
     _deliver(job_queries.quality_assertions(spark, arguments.warehouse), arguments)
 
 
+def _integrity(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the fact rows whose dimension row or game is gone."""
+    folders = arguments.warehouse, arguments.destination
+    _deliver(job_queries.star_schema_integrity(spark, *folders), arguments)
+
+
 def _audit(spark: SparkSession, arguments: Arguments) -> None:
     """List the fact keys that differ from a full rebuild."""
     _deliver(audit_drift(open_tables(spark, arguments.warehouse), arguments.facts), arguments)
@@ -148,6 +161,17 @@ def _reports(spark: SparkSession, arguments: Arguments) -> None:
     sizes.show(truncate=False)
 
 
+def _dashboard(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep analyses stored by season, replacing only the seasons whose results have changed."""
+    folders = arguments.warehouse, arguments.destination
+    _deliver(job_queries.refresh_dashboard_results(spark, *folders, arguments.analyses), arguments)
+
+
+def _result(spark: SparkSession, arguments: Arguments) -> None:
+    """Read an analysis that `dashboard` has stored, without computing it."""
+    _deliver(read_result(spark, arguments.destination, arguments.name, arguments.scope), arguments)
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a model, report, analysis or fitted model by name."""
     _deliver(QUERIES[arguments.name](spark, arguments.warehouse, **dict(arguments.set)), arguments)
@@ -256,6 +280,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("extract", _extract, warehouse, origin)
+    command("sync", _sync, warehouse, origin, result).add_argument(
+        "cut_off", type=datetime.fromisoformat, help="such as 2025-04-01T06:00; UTC by default"
+    )
     command("verify", _verify, warehouse, origin, destination, result)
     command("resolve", _resolve, origin, destination, result)
     command("load-lookups", _load_lookups, warehouse, result).add_argument(
@@ -268,6 +295,7 @@ def _parser() -> argparse.ArgumentParser:
         "--select", nargs="+", default=LAYERS, help=f"models, or layers: {', '.join(LAYERS)}"
     )
     command("check", _check, warehouse, result)
+    command("integrity", _integrity, warehouse, destination, result)
     command("audit", _audit, warehouse, result).add_argument(
         "--facts", nargs="+", default=AUDITED_FACTS, choices=select_models("fact")
     )
@@ -278,6 +306,9 @@ def _parser() -> argparse.ArgumentParser:
     command("reports", _reports, warehouse, destination).add_argument(
         "--database", help="a catalog database to keep one view per report in"
     )
+    command("dashboard", _dashboard, warehouse, destination, result).add_argument(
+        "--analyses", nargs="+", default=PAGES, help=f"default: {', '.join(PAGES)}"
+    )
     command("sql", _sql, warehouse, result).add_argument("statement")
     command("retry-shots", _retry_shots, warehouse, destination, result)
     command("compact", _compact, warehouse).add_argument("tables", nargs="+")
@@ -288,6 +319,10 @@ def _parser() -> argparse.ArgumentParser:
     repair.add_argument("last_day", type=date.fromisoformat)
     repair.add_argument("--facts-only", action="store_true", help="use the other layers as stored")
 
+    stored = command("result", _result, destination, result)
+    stored.add_argument("name")
+    stored.add_argument("--scope", help="a season's start year, or `all` for all-time matchups")
+
     query = command("query", _query, warehouse, result)
     query.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(sorted(QUERIES)))
     query.add_argument("--set", type=_option, action="append", default=[], metavar="OPTION=VALUE")

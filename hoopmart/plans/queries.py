@@ -4,18 +4,24 @@ Where no destination is given, the job writes to a new folder under `spark.check
 makes it a rehearsal, which tries the job on real data without touching a live warehouse.
 """
 
+from collections.abc import Iterable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopmart.models.catalog import select_models
 from hoopmart.models.tables import open_tables
 from hoopmart.operators.lineage import scratch_folder
 from hoopmart.plans import summaries
+from hoopmart.plans.dashboard import PAGES, refresh_results
 from hoopmart.plans.documentation import DICTIONARY_TABLE, document_warehouse
 from hoopmart.plans.extracts import publish_reports, register_extracts
+from hoopmart.plans.integrity import INTEGRITY_TABLE, check_integrity
 from hoopmart.plans.quality import run_assertions
 from hoopmart.plans.refresh import build, extract_sources, refresh
 from hoopmart.plans.repeats import resolve_repeats
-from hoopmart.plans.sql_catalog import DEFAULT_PREFIX, register_warehouse
+from hoopmart.plans.sql_catalog import DEFAULT_PREFIX, refuse_lasting_names, register_warehouse
+from hoopmart.plans.synchronization import sync_sources
 from hoopmart.plans.verification import VERIFICATION_TABLE, verify_copies
 from hoopmart.sources.origins import Origin
 from hoopmart.sources.store import Store
@@ -40,6 +46,14 @@ def extract_source_snapshot(
     return summaries.source_copies(Store(spark, warehouse))
 
 
+def sync_source_changes(
+    spark: SparkSession, origin: Origin | str, warehouse: str, cut_off: datetime
+) -> DataFrame:
+    """Bring the seven raw copies to a cut-off, and give what changed and what each now holds."""
+    syncs = sync_sources(spark, origin, warehouse, cut_off)
+    return summaries.source_syncs(Store(spark, warehouse), syncs)
+
+
 def warehouse_full_refresh(
     spark: SparkSession, origin: str, warehouse: str | None = None, lookups: str | None = None
 ) -> DataFrame:
@@ -67,13 +81,18 @@ def build_staging_layer(
 
 
 def publish_warehouse_catalog(
-    spark: SparkSession, location: str, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession, location: str, prefix: str = DEFAULT_PREFIX, warehouse: str | None = None
 ) -> DataFrame:
     """Give every table a lasting, described SQL name, and count its rows through that name.
 
-    A folder of raw tables is refreshed as a rehearsal first, whose files go with the application.
+    A folder of raw tables is first refreshed into `warehouse`. Without one that is a rehearsal,
+    whose files go with the application, and which is refused if it would take over lasting names.
     """
-    names = register_warehouse(spark, _published(spark, location), prefix)
+    if warehouse:
+        refresh(spark, location, warehouse, full=True)
+    elif not Store(spark, location).release_number:
+        refuse_lasting_names(spark, prefix)
+    names = register_warehouse(spark, warehouse or _published(spark, location), prefix)
     return summaries.catalog_entries(spark, names)
 
 
@@ -115,6 +134,21 @@ def quality_assertions(spark: SparkSession, location: str) -> DataFrame:
     return summaries.check_results(spark, run_assertions(tables, store))
 
 
+def star_schema_integrity(
+    spark: SparkSession, warehouse: str, destination: str | None = None
+) -> DataFrame:
+    """Store the fact rows whose dimension row or game is gone, and count them by reference."""
+    destination = destination or scratch_folder(spark, "integrity")
+    return check_integrity(spark, warehouse, destination).read(INTEGRITY_TABLE)
+
+
+def refresh_dashboard_results(
+    spark: SparkSession, warehouse: str, destination: str, analyses: Iterable[str] = PAGES
+) -> DataFrame:
+    """Bring the stored analyses up to date, and give what that changed in each season."""
+    return summaries.scope_changes(spark, refresh_results(spark, warehouse, destination, analyses))
+
+
 def publish_report_extracts(
     spark: SparkSession, location: str, destination: str | None = None, database: str | None = None
 ) -> DataFrame:

@@ -3,6 +3,8 @@
 A table's folders change with every load, so each name is a catalog view on the folders of one
 release, or on other such views. The warehouse remembers its prefix, and every job that publishes
 points the names at the new release. They switch one by one, each from one whole table to the next.
+
+A rehearsal's files go with its application, so it may replace only the names of other rehearsals.
 """
 
 from functools import partial
@@ -12,12 +14,15 @@ from pyspark.sql import SparkSession
 
 from hoopmart.functions.expressions import quoted
 from hoopmart.models.catalog import MODELS
+from hoopmart.operators.lineage import is_scratch
 from hoopmart.plans.concurrency import run_concurrently
+from hoopmart.sources.origins import open_published
 from hoopmart.sources.schemas import LOOKUP_SCHEMAS, RAW_DESCRIPTIONS, SOURCE_SCHEMAS
 from hoopmart.sources.store import Store
 
 DEFAULT_PREFIX = "main"
 PREFIX_NOTE = "sql_prefix"
+REHEARSAL_PROPERTY = "hoopmart.rehearsal"
 
 _LAYER_SUFFIXES = {
     "staging": "_staging",
@@ -49,14 +54,13 @@ def register_warehouse(
     The prefix defaults to the warehouse's earlier one, or else to `main`. Other objects in the
     catalog are left alone.
     """
-    store = Store(spark, warehouse)
-    if not store.release_number:
-        raise LookupError(f"{store.root.path} holds no published warehouse")
+    store = open_published(spark, warehouse)
     prefix = prefix or store.notes.get(PREFIX_NOTE, DEFAULT_PREFIX)
+    names = _point_names_at(store, prefix)
     if store.notes.get(PREFIX_NOTE) != prefix:
         store.notes[PREFIX_NOTE] = prefix
         store.publish()
-    return _point_names_at(store, prefix)
+    return names
 
 
 def publish(draft: Store) -> None:
@@ -72,11 +76,29 @@ def create_schema(store: Store, schema: str) -> None:
     store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {folder!r}")
 
 
-def replace_view(spark: SparkSession, name: str, description: str, statement: str) -> None:
-    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {description!r} AS {statement}")
+def replace_view(
+    spark: SparkSession, name: str, description: str, statement: str, is_rehearsal: bool = False
+) -> None:
+    marked = f"TBLPROPERTIES ('{REHEARSAL_PROPERTY}' = true)" if is_rehearsal else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {description!r} {marked} AS {statement}")
+
+
+def refuse_lasting_names(spark: SparkSession, prefix: str) -> None:
+    """Fail if any of a warehouse's names under the prefix belongs to more than a rehearsal."""
+    for table, suffix in SCHEMA_SUFFIXES.items():
+        name = str(SqlName(prefix + suffix, table))
+        if not spark.catalog.tableExists(name):
+            continue
+        if REHEARSAL_PROPERTY not in dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()):
+            raise ValueError(
+                f"A rehearsal may not replace {name}: give a lasting warehouse or another prefix"
+            )
 
 
 def _point_names_at(store: Store, prefix: str) -> list[SqlName]:
+    if is_rehearsal := is_scratch(store.spark, store.root.path):
+        refuse_lasting_names(store.spark, prefix)
+    point = partial(replace_view, store.spark, is_rehearsal=is_rehearsal)
     names, steps, after = {}, {}, {}
     for table, suffix in SCHEMA_SUFFIXES.items():
         model = MODELS.get(table)
@@ -89,7 +111,7 @@ def _point_names_at(store: Store, prefix: str) -> list[SqlName]:
             continue
         names[table] = SqlName(prefix + suffix, table)
         description = model.description if model else RAW_DESCRIPTIONS[table]
-        steps[table] = partial(replace_view, store.spark, str(names[table]), description, statement)
+        steps[table] = partial(point, str(names[table]), description, statement)
     for schema in {name.schema for name in names.values()}:
         create_schema(store, schema)
     run_concurrently(store.spark, steps, after)

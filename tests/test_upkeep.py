@@ -10,6 +10,7 @@ import pytest
 from hoopmart.cli import main
 from hoopmart.models.catalog import MODELS, select_models
 from hoopmart.models.tables import open_tables
+from hoopmart.operators.lineage import scratch_folder
 from hoopmart.plans import queries as jobs
 from hoopmart.plans.documentation import DESCRIPTIONS_TABLE, profile
 from hoopmart.plans.incremental import FactRepair, audit_drift
@@ -27,8 +28,7 @@ MARCH = (date(2024, 3, 1), date(2024, 3, 31))
 
 def test_a_new_session_reads_every_table_by_its_described_name(spark, samples, tmp_path):
     root, client = str(tmp_path / "a warehouse"), spark.newSession()
-    refresh(spark, str(samples / "sf0.001"), root)
-    entries = jobs.publish_warehouse_catalog(spark, root, "hoops").collect()
+    entries = jobs.publish_warehouse_catalog(spark, samples / "sf0.001", "hoops", root).collect()
     assert Counter(entry.schema_name.removeprefix("hoops") for entry in entries) == {
         "": 7,
         "_seeds": 4,
@@ -64,6 +64,23 @@ def test_names_follow_later_jobs_and_leave_other_objects_alone(spark, tmp_path):
     assert values(client.table("live_marts.ours"), "n") == [1]
 
 
+def test_a_rehearsal_may_replace_a_rehearsals_names_but_not_lasting_ones(spark, tmp_path):
+    def register(root: str, game_id: str) -> None:
+        store = Store(spark, root)
+        store.overwrite("games", League(spark, games=[game(game_id)]).read("games"))
+        store.publish()
+        register_warehouse(spark, root, "guarded")
+
+    register(scratch_folder(spark, "warehouse"), "first rehearsal")
+    register(scratch_folder(spark, "warehouse"), "second rehearsal")
+    register(str(tmp_path / "warehouse"), "lasting")
+    with pytest.raises(ValueError, match="A rehearsal may not replace"):
+        register(scratch_folder(spark, "warehouse"), "third rehearsal")
+    with pytest.raises(ValueError, match="A rehearsal may not replace"):
+        jobs.publish_warehouse_catalog(spark, League(spark).write(tmp_path / "raw"), "guarded")
+    assert values(spark.newSession().table("guarded.games"), "game_id") == ["lasting"]
+
+
 def test_a_backfill_replaces_its_days_and_moved_keys_and_nothing_else(spark, tmp_path):
     root, last = str(tmp_path), game("last", "2024-06-01")
     first_games = [game("gone", "2024-03-01"), game("moved", "2024-01-01"), last]
