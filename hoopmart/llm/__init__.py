@@ -12,4 +12,7 @@ These rules hold for every operator, and its docstring adds what is particular t
 - Only the named columns are read. Other columns may have any name: they are ignored, or carried
   along unchanged where the operator returns its input's columns. Only a column that the operator
   is documented to set is replaced.
+- An operator that uses Python workers keeps their memory bounded through the session's
+  `spark.sql.execution.arrow.maxBytesPerBatch`. If the session has not set it, as `hoopmart.session`
+  does, building the operator's column or table sets it to 4 MB for good.
 """

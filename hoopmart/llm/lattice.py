@@ -1,29 +1,40 @@
 """All ways to cut words into the pieces of a vocabulary, summed by the forward algorithm."""
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from hoopmart.llm.tokens import raw_bytes
+from hoopmart.llm.tokens import offsets_of, raw_bytes
+
+# The pieces of a long word are listed for this many of its bytes at a time. It changes no result.
+STRETCH_BYTES = 4096
 
 
 class Edges(NamedTuple):
-    """Pieces that lie at the same byte range of several words, with the lattice nodes they join."""
+    """Pieces and the byte ranges of the words in which they lie, by start and then by word."""
 
-    sources: np.ndarray
-    targets: np.ndarray
+    words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
     pieces: np.ndarray
 
+    def steps(self) -> list[slice]:
+        """The runs of edges with the same start, which can be followed all at once."""
+        borders = np.flatnonzero(np.diff(self.starts, prepend=-1, append=-1))
+        return [slice(*ends) for ends in pairwise(borders.tolist())]
+
 
 class Vocabulary:
     """Byte strings in a trie. Every single byte is among them, so that every word can be cut."""
 
     def __init__(self, pieces: Iterable[bytes]):
         self.pieces = sorted({*filter(None, pieces), *(bytes([byte]) for byte in range(256))})
+        self.longest = max(map(len, self.pieces))
         prefixes = {piece[:end] for piece in self.pieces for end in range(len(piece) + 1)}
         # Numbered by length and then by content, node i is reached by the i-th smallest step.
         nodes = {prefix: i for i, prefix in enumerate(sorted(sorted(prefixes), key=len))}
@@ -40,55 +51,88 @@ class Vocabulary:
     def __len__(self) -> int:
         return len(self.pieces)
 
-    def occurrences(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[Edges]:
-        """Every piece in every word, by where it starts. Word w's nodes start at offsets[w] + w."""
-        lengths = np.diff(offsets)
-        for start in range(lengths.max(initial=0)):
-            words = np.flatnonzero(lengths > start)
-            nodes, end = np.zeros(len(words), np.int64), start
-            while len(words):
-                steps = 256 * nodes + data[offsets[words] + end]
-                nodes = np.searchsorted(self._steps, steps, side="right") - 1
-                found = self._steps[nodes] == steps
-                words, nodes, end = words[found], nodes[found], end + 1
-                pieces = self._piece_at[nodes]
-                whole = words[pieces >= 0]
-                first_nodes = offsets[whole] + whole
-                yield Edges(first_nodes + start, first_nodes + end, pieces[pieces >= 0])
-                going_on = lengths[words] > end
-                words, nodes = words[going_on], nodes[going_on]
+    def occurrences(self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """The pieces between each start and its limit. Rows: the start's number, length, piece."""
+        found, numbers, nodes = [], np.arange(len(starts)), 0
+        while len(numbers):
+            length = len(found) + 1
+            steps = 256 * nodes + data[starts[numbers] + length - 1].astype(np.int64)
+            nodes = np.searchsorted(self._steps, steps, side="right") - 1
+            in_trie = self._steps[nodes] == steps
+            numbers, nodes = numbers[in_trie], nodes[in_trie]
+            reached = np.stack([numbers, np.full_like(numbers, length), self._piece_at[nodes]])
+            found.append(reached.compress(reached[2] >= 0, axis=1))
+            going_on = starts[numbers] + length < limits[numbers]
+            numbers, nodes = numbers[going_on], nodes[going_on]
+        pieces = np.hstack(found)
+        return pieces.take(np.argsort(pieces[0], kind="stable"), axis=1)
 
 
 class Lattice:
     """The segmentations of many words. `log_probs` has a row per piece and a column per model."""
 
     def __init__(self, vocabulary: Vocabulary, words: pa.Array):
-        data, offsets = raw_bytes(words)
-        self._edges = list(vocabulary.occurrences(data, offsets))
-        self._firsts = offsets[:-1] + np.arange(len(words))
-        self._lasts = offsets[1:] + np.arange(len(words))
-        self._nodes = len(data) + len(words)
+        self._vocabulary = vocabulary
+        self._data, self._offsets = raw_bytes(words)
+        self._lengths = np.diff(self._offsets)
+        self._stretches = range(0, self._lengths.max(initial=0), STRETCH_BYTES)
+        self._listed: dict[int, Edges] = {}
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
-        """For each word and model, the log of the summed probability of all its segmentations."""
-        return self._forward(log_probs)[self._lasts]
+        """For each word and model, the log of the summed probability of all its segmentations.
+
+        A word keeps its states in a ring as long as the longest piece, however long it is itself.
+        """
+        rings = np.minimum(self._lengths, self._vocabulary.longest) + 1
+        firsts = offsets_of(rings)
+        forward = np.full((firsts[-1], *log_probs.shape[1:]), -np.inf)
+        forward[firsts[:-1]] = 0
+        for edges in map(self._edges, self._stretches):
+            first, ring = firsts[edges.words], rings[edges.words]
+            sources, targets = first + edges.starts % ring, first + edges.ends % ring
+            for step in edges.steps():
+                arriving = forward.take(sources[step], 0) + log_probs.take(edges.pieces[step], 0)
+                forward[sources[step]] = -np.inf
+                forward[targets[step]] = np.logaddexp(forward.take(targets[step], 0), arriving)
+        return forward[firsts[:-1] + self._lengths % rings]
 
     def expected_counts(self, log_probs: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
         """How often each piece is used under one model, averaged over the segmentations."""
-        forward = self._forward(log_probs)
-        backward = np.full(self._nodes, -np.inf)
-        backward[self._lasts] = np.log(word_counts) - forward[self._lasts]
+        firsts = offsets_of(self._lengths + 1)
+        forward, backward = np.full((2, firsts[-1]), -np.inf)
+
+        def weighed(edges: Edges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            first = firsts[edges.words]
+            return first + edges.starts, first + edges.ends, log_probs[edges.pieces]
+
+        forward[firsts[:-1]] = 0
+        for edges in map(self._edges, self._stretches):
+            sources, targets, weights = weighed(edges)
+            for step in edges.steps():
+                arriving = forward[sources[step]] + weights[step]
+                forward[targets[step]] = np.logaddexp(forward[targets[step]], arriving)
+
+        backward[firsts[1:] - 1] = np.log(word_counts) - forward[firsts[1:] - 1]
         counts = np.zeros(len(log_probs))
-        for sources, targets, pieces in reversed(self._edges):
-            onward = log_probs[pieces] + backward[targets]
-            backward[sources] = np.logaddexp(backward[sources], onward)
-            np.add.at(counts, pieces, np.exp(forward[sources] + onward))
+        for edges in map(self._edges, reversed(self._stretches)):
+            sources, targets, weights = weighed(edges)
+            is_head = np.diff(sources, prepend=-1) != 0
+            for step in reversed(edges.steps()):
+                heads, onward = is_head[step].nonzero()[0], weights[step] + backward[targets[step]]
+                backward[sources[step][heads]] = np.logaddexp.reduceat(onward, heads)
+            uses = np.exp(forward[sources] + weights + backward[targets])
+            counts += np.bincount(edges.pieces, uses, len(counts))
         return counts
 
-    def _forward(self, log_probs: np.ndarray) -> np.ndarray:
-        forward = np.full((self._nodes, *log_probs.shape[1:]), -np.inf)
-        forward[self._firsts] = 0
-        for sources, targets, pieces in self._edges:
-            arriving = forward.take(sources, axis=0) + log_probs.take(pieces, axis=0)
-            forward[targets] = np.logaddexp(forward.take(targets, axis=0), arriving)
-        return forward
+    def _edges(self, stretch: int) -> Edges:
+        """The pieces that start in one stretch of the words. Only the last one is remembered."""
+        if stretch not in self._listed:
+            sizes = np.clip(self._lengths - stretch, 0, STRETCH_BYTES)
+            words = np.repeat(np.arange(len(sizes)), sizes)
+            starts = stretch + np.arange(len(words)) - offsets_of(sizes)[words]
+            order = np.argsort(starts, kind="stable")
+            words, starts = words[order], starts[order]
+            ranges = self._offsets[words] + starts, self._offsets[words + 1]
+            own, lengths, pieces = self._vocabulary.occurrences(self._data, *ranges)
+            self._listed = {stretch: Edges(words[own], starts[own], starts[own] + lengths, pieces)}
+        return self._listed[stretch]

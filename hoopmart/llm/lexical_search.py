@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hoopmart.llm.signatures import FREQUENCY_STEPS, sliced_blocks, steps_passed, term_hashes
-from hoopmart.llm.tokens import Tokens, offsets_of, raw_bytes, words
+from hoopmart.llm.signatures import FREQUENCY_STEPS, sliced_blocks, steps_passed
+from hoopmart.llm.tokens import Tokens, offsets_of, raw_bytes, term_hashes, words
 from hoopmart.llm.workers import Batches, map_batches, map_tasks
 from hoopmart.operators.lineage import Scratch, materialize
 from hoopmart.operators.membership import probably_in

@@ -1,8 +1,8 @@
 """Bit-sliced Bloom signatures of the terms of documents.
 
 A document's signature is a Bloom filter of its terms. A block of equally wide signatures is stored
-turned on its side: slice b holds bit b of every document. The AND of a term's few slices is then the
-bitmap of the documents that may hold it, and it never lacks one that does.
+turned on its side: slice b holds bit b of every document. The AND of a term's few slices is then
+the bitmap of the documents that may hold it, and it never lacks one that does.
 
 A term is entered again at each of the `FREQUENCY_STEPS` that its count exceeds, so the same slices
 also bound how often a document holds it.
@@ -12,10 +12,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from xxhash import xxh64_intdigest
 
-from hoopmart.llm.tokens import Tokens, offsets_of
+from hoopmart.llm.tokens import Tokens, offsets_of, term_hashes
 
 FREQUENCY_STEPS = np.array([0, 1, 2, 4, 8, 16])
 
@@ -38,11 +37,6 @@ class Block(NamedTuple):
     slices: bytes
 
 
-def term_hashes(terms: pa.Array) -> np.ndarray:
-    encoded = terms.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxh64_intdigest, encoded), np.uint64, len(terms))
-
-
 def sliced_blocks(
     tokens: Tokens, holders: np.ndarray, terms: np.ndarray, counts: np.ndarray
 ) -> Iterator[Block]:

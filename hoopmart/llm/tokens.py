@@ -8,9 +8,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-
-# A longer run of letters counts as several terms.
-MAX_TERM_LETTERS = 64
+from xxhash import xxh64_intdigest
 
 
 @dataclass(frozen=True)
@@ -72,12 +70,10 @@ def words(texts: pa.Array) -> Tokens:
 
 
 def terms(texts: pa.Array) -> Tokens:
-    """The runs of letters and their accents, in lower case, of at most `MAX_TERM_LETTERS`."""
+    """The runs of letters and their accents, in lower case, however long they are."""
     written = words(texts)
     spaced = pc.replace_substring_regex(pc.utf8_lower(written.vocabulary), r"[^\pL\pM]+", " ")
-    too_long = pc.greater(pc.binary_length(spaced), MAX_TERM_LETTERS)
-    cut = pc.replace_substring_regex(spaced.filter(too_long), f"[^ ]{{{MAX_TERM_LETTERS}}}", r"\0 ")
-    parts = words(pc.replace_with_mask(spaced, too_long, cut))
+    parts = words(spaced)
     by_word = pa.LargeListArray.from_arrays(parts.offsets, parts.ids).take(written.ids)
     offsets = by_word.offsets.to_numpy()[written.offsets]
     return Tokens(parts.vocabulary, by_word.values.to_numpy(), offsets)
@@ -95,6 +91,12 @@ def term_spans(texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.repeat(borders.reshape(-1, 2), counts, axis=0)
 
 
+def term_hashes(strings: pa.Array) -> np.ndarray:
+    """The unsigned XXH64 of each string."""
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh64_intdigest, encoded), np.uint64, len(strings))
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
     return np.cumulative_sum(sizes, dtype=np.int64, include_initial=True)

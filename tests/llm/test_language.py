@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from hoopmart.llm import lattice as lattices
 from hoopmart.llm import queries
 from hoopmart.llm.language import fit_languages
 from hoopmart.llm.lattice import Lattice, Vocabulary
@@ -27,6 +29,16 @@ def segmentations(word: bytes) -> list[list[int]]:
     return [[i, *rest] for i, length in starts for rest in segmentations(word[length:])]
 
 
+def uncut_forward(word: bytes, log_probs: np.ndarray) -> np.ndarray:
+    numbers = {piece: number for number, piece in enumerate(VOCABULARY.pieces)}
+    states = [np.zeros(log_probs.shape[1])]
+    for end in range(1, len(word) + 1):
+        starts = [start for start in range(end) if word[start:end] in numbers]
+        ways = [states[start] + log_probs[numbers[word[start:end]]] for start in starts]
+        states.append(np.logaddexp.reduce(ways))
+    return states[-1]
+
+
 @settings(deadline=None, database=None, max_examples=50)
 @given(st.lists(st.text("abé ", max_size=7), min_size=1, max_size=4))
 def test_the_lattice_sums_all_segmentations(words):
@@ -42,6 +54,32 @@ def test_the_lattice_sums_all_segmentations(words):
     assert np.allclose(lattice.expected_counts(LOG_PROBS[:, 0], weights), uses)
 
 
+def test_long_runs_score_as_the_uncut_lattice_does_across_stretches(monkeypatch):
+    chance = random.Random(29)
+    words = ["".join(chance.choices("abé", k=letters)) for letters in (200, 3, 81)]
+    weights = np.arange(1, 4)
+    at_once = Lattice(VOCABULARY, pa.array(words)).expected_counts(LOG_PROBS[:, 0], weights)
+    monkeypatch.setattr(lattices, "STRETCH_BYTES", 7)
+    lattice = Lattice(VOCABULARY, pa.array(words))
+    expected = [uncut_forward(word.encode(), LOG_PROBS) for word in words]
+    assert np.allclose(lattice.log_likelihoods(LOG_PROBS), expected, rtol=1e-12)
+    assert np.allclose(lattice.expected_counts(LOG_PROBS[:, 0], weights), at_once)
+
+
+def test_predictions_equal_one_forward_pass_over_each_whole_text(spark):
+    chance = random.Random(30)
+    rows = [(n, prose(chance, 300, "a b ab é"), lang) for n, lang in enumerate(["p", "q", "r"])]
+    model = fit_languages(documents(spark, rows, "lang string"), VOCABULARY, iterations=1)
+    texts = ["a" + "".join(chance.choices(signs, k=200)) for signs in ("abé", "aBé 1,") * 10]
+    for text, (lang, score) in zip(texts, applied(spark, model.identify, texts), strict=True):
+        spaced = "".join(f" {term}" for term in re.findall("[abé]+", text.lower()))
+        joint = model.log_priors + uncut_forward(spaced.encode(), model.log_probs)
+        assert lang == model.languages[joint.argmax()]
+        assert math.isclose(score, math.exp(joint.max() - np.logaddexp.reduce(joint)))
+    nothing = documents(spark, [])
+    assert not nothing.select(model.identify(nothing.text)).collect()
+
+
 def test_whole_texts_decide_and_texts_without_letters_are_undetermined(spark):
     chance = random.Random(10)
     rows = [(0, prose(chance, 50, syllables), lang) for lang, syllables in SYLLABLES.items()] * 2

@@ -11,7 +11,8 @@ import pytest
 
 from hoopmart.llm import queries
 from hoopmart.llm.lexical_search import Bm25, SignatureIndex, search_terms
-from hoopmart.llm.signatures import FREQUENCY_STEPS, sliced_blocks, steps_passed, term_hashes
+from hoopmart.llm.signatures import FREQUENCY_STEPS, sliced_blocks, steps_passed
+from hoopmart.llm.tokens import term_hashes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_table, with_clashing_columns
 from tests.support.league import frame, values
 

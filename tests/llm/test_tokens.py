@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoopmart.llm import workers
 from hoopmart.llm.arrays import running, running_total
 from hoopmart.llm.rows import bounded_sample, usable_labels
-from hoopmart.llm.tokens import MAX_TERM_LETTERS, Tokens, raw_bytes, terms, words
+from hoopmart.llm.tokens import Tokens, raw_bytes, terms, words
 from tests.llm.corpus import ODD_TEXTS
 from tests.support.league import frame, values
 
@@ -25,10 +25,9 @@ def test_words_lie_between_ascii_white_space_also_in_a_sliced_array():
     assert raw_bytes(texts[2:4])[0].tobytes() == b"oneTwo  WORDS"
 
 
-def test_terms_are_lower_case_letters_and_a_long_run_loses_none():
-    texts = pa.array(["Don't STOP, 4éver!", "", "12 ?", "x" * (2 * MAX_TERM_LETTERS + 1)])
-    run = "x" * MAX_TERM_LETTERS
-    assert spelled(terms(texts)) == [["don", "t", "stop", "éver"], [], [], [run, run, "x"]]
+def test_terms_are_lower_case_letters_and_a_long_run_stays_whole():
+    texts = pa.array(["Don't STOP, 4éver!", "", "12 ?", "x" * 200])
+    assert spelled(terms(texts)) == [["don", "t", "stop", "éver"], [], [], ["x" * 200]]
     assert spelled(terms(pa.array([""]))) == [[]]
 
 
