@@ -1,9 +1,10 @@
 """Perspective rotation. All conversations are made up for the tests."""
 
 import random
+from functools import partial
 
 from hoopmart.llm import queries
-from hoopmart.llm.chat import ChatTemplate, rotate_perspectives
+from hoopmart.llm.chat import ChatTemplate, join_parts, rotate_perspectives
 from tests.llm.corpus import assert_runs_in_the_jvm, sample_table, with_clashing_columns
 from tests.support.league import frame, values
 
@@ -15,9 +16,18 @@ def learned(row) -> list[str]:
     return [row.text[span.start : span.end] for span in row.loss_spans]
 
 
-def dialogue_of(speaker: str, rows) -> list:
-    own = [row for row in rows if row.assistant == speaker]
-    return sorted(own, key=lambda row: (row.first_turn is None, row.first_turn, row.shard))
+def plainly_rotated(rows: list[tuple]) -> list[tuple]:
+    """Dialogues in the brief template, for conversations that have one message per turn."""
+    dialogues = []
+    for conv_id, assistant in sorted({(row[0], row[2]) for row in rows if row[2] != "system"}):
+        text, spans = "", []
+        messages = sorted({row[1:] for row in rows if row[0] == conv_id})
+        for _, speaker, said in messages:
+            role = {"system": "system", assistant: "assistant"}.get(speaker, f"user:{speaker}")
+            text += f"<{role}>{said};"
+            spans += [(len(text) - len(said) - 1, len(text))] * (speaker == assistant)
+        dialogues.append((conv_id, assistant, 0, len(messages), text, spans))
+    return dialogues
 
 
 def test_each_participant_is_the_assistant_once(spark):
@@ -39,28 +49,38 @@ def test_nulls_repeats_and_other_columns(spark):
     rows = [(None, None, "a", "last"), (None, 0, None, "who"), *[(None, 1, "a", None)] * 3]
     rows += [(2, 0, "system", "alone"), (3, -(2**63), "a", long)]
     messages = with_clashing_columns(frame(spark, MESSAGES, rows))
-    found = values(rotate_perspectives(messages, template=BRIEF), "conv_id", "first_turn", "text")
+    found = values(rotate_perspectives(messages, template=BRIEF), "conv_id", "text")
     assert found == [
-        (None, None, "<assistant>last;"),
-        (None, 0, "<user:unknown>who;<assistant>;"),
-        (3, -(2**63), f"<assistant>{long};"),
+        (None, "<user:unknown>who;<assistant>;<assistant>last;"),
+        (3, f"<assistant>{long};"),
     ]
     assert rotate_perspectives(frame(spark, MESSAGES, [])).isEmpty()
 
 
-def test_a_huge_conversation_is_cut_into_small_parts_that_join_up(spark):
+def test_dialogues_equal_a_plain_rendering_however_rows_repeat_or_turns_are_numbered(spark):
+    chance, speakers = random.Random(31), ["system", "a", "b", "c"]
+    rows = [
+        (conv_id, first + gap * turn, chance.choice(speakers), "é😀" * chance.randint(0, 3))
+        for conv_id, (first, gap) in enumerate([(0, 1), (0, 2000), (1021, 1), (-5, 3)] * 5)
+        for turn in range(4)
+    ]
+    # The repeats alone would fill many parts.
+    repeated = frame(spark, MESSAGES, rows * 257)
+    found = rotate_perspectives(repeated, template=BRIEF, part_chars=1000)
+    assert values(found) == plainly_rotated(rows)
+
+
+def test_a_huge_conversation_is_cut_by_size_into_parts_that_join_up(spark):
     chance = random.Random(19)
     turns = [*range(100), *[7] * 200, *[None] * 200]
     rows = [(1, turn, chance.choice("abc"), f"m{n}") for n, turn in enumerate(turns)]
-    messages = frame(spark, MESSAGES, rows)
-    whole = rotate_perspectives(messages, template=BRIEF).collect()
-    cut = rotate_perspectives(messages, template=BRIEF, part_turns=10).collect()
-    assert max(row.n_messages for row in cut) <= 25
-    for speaker in "abc":
-        few, many = dialogue_of(speaker, whole), dialogue_of(speaker, cut)
-        assert "".join(row.text for row in many) == "".join(row.text for row in few)
-        own = sorted(f"{text};" for _, _, role, text in rows if role == speaker)
-        assert sorted(text for row in many for text in learned(row)) == own
+    messages = frame(spark, MESSAGES, [*rows, (1, 50, "rare", "once")])
+    rotate = partial(rotate_perspectives, messages, template=BRIEF)
+    cut = rotate(part_chars=1000).collect()
+    assert max(row.n_messages for row in cut) <= 25 and all(row.loss_spans for row in cut)
+    spoken = [(role, f"{text};") for role, text in values(messages, "role", "text")]
+    assert sorted((row.assistant, text) for row in cut for text in learned(row)) == sorted(spoken)
+    assert values(join_parts(rotate(part_chars=1000, silent_parts=True))) == values(rotate())
 
 
 def test_every_message_of_the_samples_is_learned_exactly_once(spark, samples):
