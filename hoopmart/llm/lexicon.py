@@ -1,5 +1,6 @@
-"""Which terms mark one class of labelled texts, as log-odds under a Dirichlet prior."""
+"""How far each term speaks for or against a label, as log-odds under Dirichlet priors."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from hoopmart.llm.tokens import terms
+from hoopmart.llm.tokens import term_hashes, terms
 from hoopmart.llm.workers import map_batches, map_texts
 from hoopmart.operators.joins import lookup_join
 from hoopmart.operators.lineage import Scratch
@@ -18,73 +19,101 @@ from hoopmart.operators.projection import unchanged
 SHUFFLES = np.array([xxh64_intdigest(bytes([seed])) | 1 for seed in range(8)], np.uint64)
 # Texts are near copies if they share this many min-hashes; a common line rarely gives as many.
 SHARED_HASHES = 3
+# Beyond these log-odds a term is given the prior's uses in unmarked texts, so none is impossible.
+TELLING_LOG_ODDS = 0.05
 
 
 @dataclass(frozen=True)
-class Lexicon:
-    """Terms with the number of marked (label 1) and of other texts that hold them.
+class MixturePrior:
+    """Two Dirichlet priors for how the texts that hold a term are split between the two classes.
 
-    `share` is the marked texts' part of all such counts, and `other_tokens` the others' length.
-    The prior adds `prior` texts to every term, split between the classes by `share`.
+    Both are centred on the overall split. Most terms are neutral, as if `neutral_texts` had already
+    been seen to split that way. A `telling_share` of them has only `telling_texts`, and soon
+    follows its own counts. So a rare term is shrunk to almost nothing, and no term is cut off.
     """
 
-    terms: pa.Array
-    marked: np.ndarray
-    other: np.ndarray
-    share: float
-    other_tokens: float
-    prior: float
-    min_deviance: float
-
-    def log_odds(self, without_label: int | None = None) -> np.ndarray:
-        """How much each term raises the log-odds of label 1, or 0 where chance explains it.
-
-        `without_label` takes one text of that label out of every count, which gives the values
-        that a training text would meet if it were new.
-        """
-        marked = np.maximum(self.marked - (without_label == 1), 0)
-        other = np.maximum(self.other - (without_label == 0), 0)
-        odds = (marked / self.share + self.prior) / (other / (1 - self.share) + self.prior)
-        deviance = sum(
-            2 * count * np.log(np.maximum(count, 1e-12) / np.maximum(marked + other, 1e-12) / share)
-            for count, share in ((marked, self.share), (other, 1 - self.share))
-        )
-        return np.where((deviance >= self.min_deviance) & (odds > 1), np.log(odds), 0.0)
+    telling_share: float = 0.01
+    telling_texts: float = 0.5
+    neutral_texts: float = 10_000.0
+
+    def __post_init__(self):
+        if not 0 < self.telling_share < 1 or min(self.telling_texts, self.neutral_texts) <= 0:
+            raise ValueError(f"Invalid prior: {self}")
 
-    def chances(self) -> np.ndarray:
-        """How likely a token of an unmarked text is to be each term."""
-        counts = self.other + self.prior * (1 - self.share)
-        return counts / (self.other_tokens + counts.sum())
+    def log_odds(self, marked: float, other: float, share: float) -> float:
+        """The log-odds under either prior, weighted by how well that prior explains the counts."""
+        fits, odds = np.log([self.telling_share, 1 - self.telling_share]), []
+        for n, texts in enumerate((self.telling_texts, self.neutral_texts)):
+            a, b = texts * share, texts * (1 - share)
+            fits[n] += _log_beta(a + marked, b + other) - _log_beta(a, b)
+            odds.append(math.log1p(marked / a) - math.log1p(other / b))
+        return float(np.exp(fits - np.logaddexp(*fits)) @ odds)
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """How much every term of the examples raises or lowers the log-odds of label 1.
 
+    Terms are known by their sorted `hashes`. Those with the same counts are of one of the `kinds`,
+    which indexes the other arrays; the last kind is that of unseen terms. `chances` is how likely a
+    token of an unmarked text is to be of each kind. `left_out[label]` gives the log-odds without
+    one text of that label, which a training text would meet if it were new.
+    """
 
-def fit_lexicon(examples: DataFrame, prior: float, min_deviance: float, max_terms: int) -> Lexicon:
+    hashes: np.ndarray
+    kinds: np.ndarray
+    log_odds: np.ndarray
+    left_out: np.ndarray
+    chances: np.ndarray
+
+    @classmethod
+    def of(cls, counts: pa.Table, prior: MixturePrior) -> "Lexicon":
+        """From each `term`'s `marked` and `other` holders, and its `uses` in the other texts."""
+        hashes = counts["term"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        marked, other = (counts[name].to_numpy() for name in ("marked", "other"))
+        share = float((marked.sum(dtype=float) + 1) / ((marked + other).sum(dtype=float) + 2))
+        pairs, kinds = np.unique(marked + 1j * other, return_inverse=True)
+        holders = [(pair.real, pair.imag) for pair in (*pairs.tolist(), 0j)]
+        log_odds, *left_out = (
+            [prior.log_odds(max(m - less_m, 0), max(o - less_o, 0), share) for m, o in holders]
+            for less_m, less_o in ((0, 0), (0, 1), (1, 0))
+        )
+        assumed = prior.telling_texts * (1 - share) * (np.array(log_odds)[kinds] > TELLING_LOG_ODDS)
+        uses = np.append(np.bincount(kinds, counts["uses"].to_numpy() + assumed), 1)
+        tables = np.array(log_odds), np.array(left_out), uses / uses.sum()
+        return cls(hashes[order], kinds[order].astype(np.int32), *tables)
+
+    def kinds_of(self, spelled: pa.Array) -> np.ndarray:
+        """The kind of each of some terms."""
+        kinds, hashes = np.full(len(spelled), len(self.log_odds) - 1), term_hashes(spelled)
+        places = np.searchsorted(self.hashes, hashes)
+        known = np.flatnonzero(places < len(self.hashes))
+        known = known[self.hashes[places[known]] == hashes[known]]
+        kinds[known] = self.kinds[places[known]]
+        return kinds
+
+
+def fit_lexicon(examples: DataFrame, prior: MixturePrior, max_terms: int) -> Lexicon:
     """Count the terms of rows of `doc_id`, `text` and `label`, with a bounded number of ids.
 
     A term counts once per text, and a group of near copies once in all, so that neither a repeated
-    word nor a much-copied text passes for evidence. The lexicon holds the terms that lean to label
-    1 with a likelihood-ratio statistic of `min_deviance`, at most the `max_terms` strongest.
+    word nor a much-copied text passes for evidence. More than `max_terms` different terms, which
+    bounds the lexicon at twelve bytes each, are an error.
     """
     with Scratch(examples.sparkSession) as scratch:
-        weighted = _weighted_by_copies(examples, scratch)
-        counted = map_batches(weighted, _count_terms, "term string, marked double, other double")
-        sums = (F.sum(column).alias(column) for column in ("marked", "other"))
+        schema = "term long, marked double, other double, uses double"
+        counted = map_batches(_weighted_by_copies(examples, scratch), _count_terms, schema)
+        # Rounded, so that the order of the additions does not show in the model.
+        sums = (F.round(F.sum(name), 4).cast("float").alias(name) for name in counted.columns[1:])
         counts = scratch.write(counted.groupBy("term").agg(*sums))
-        marked, other, other_tokens = counts.selectExpr(
-            "coalesce(sum(marked) FILTER (WHERE term IS NOT NULL), 0)",
-            "coalesce(sum(other) FILTER (WHERE term IS NOT NULL), 0)",
-            "coalesce(sum(other) FILTER (WHERE term IS NULL), 0)",
-        ).first()
-        share = (marked + 1) / (marked + other + 2)
-        holders = F.col("marked") + F.col("other")
-        deviance = sum(
-            F.coalesce(2 * F.col(column) * F.log(F.col(column) / holders / expected), F.lit(0))
-            for column, expected in (("marked", share), ("other", 1 - share))
-        )
-        leaning = counts.dropna().where(F.col("marked") > holders * share)
-        significant = leaning.where(deviance >= min_deviance)
-        kept = significant.orderBy(deviance.desc(), "term").limit(max_terms).toArrow()
-    columns = kept["term"].combine_chunks(), kept["marked"].to_numpy(), kept["other"].to_numpy()
-    return Lexicon(*columns, share, other_tokens, prior, min_deviance)
+        if counts.count() > max_terms:
+            raise ValueError(f"The examples have more than {max_terms} terms; learn from fewer")
+        return Lexicon.of(counts.toArrow(), prior)
+
+
+def _log_beta(a: float, b: float) -> float:
+    return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
 
 
 def _weighted_by_copies(examples: DataFrame, scratch: Scratch) -> DataFrame:
@@ -107,8 +136,7 @@ def _weighted_by_copies(examples: DataFrame, scratch: Scratch) -> DataFrame:
 def _min_hashes(texts: pa.Array) -> pa.Array:
     """For each of `SHUFFLES`, the smallest hash of three consecutive terms of each text."""
     tokens = terms(texts)
-    encoded = tokens.vocabulary.cast(pa.large_binary()).to_pylist()
-    hashes = np.fromiter(map(xxh64_intdigest, encoded), np.uint64)[tokens.ids]
+    hashes = term_hashes(tokens.vocabulary)[tokens.ids]
     smallest = []
     for shingles in np.split(hashes, tokens.offsets[1:-1]):
         if len(shingles) > 2:
@@ -118,13 +146,10 @@ def _min_hashes(texts: pa.Array) -> pa.Array:
 
 
 def _count_terms(examples: pa.RecordBatch) -> pa.RecordBatch:
-    """The weight of each class's texts that hold each term; under a null term, their length."""
     tokens = terms(examples["text"])
-    holders, ids, _ = tokens.counted_by(np.arange(len(examples)))
-    spelled = tokens.vocabulary.cast(pa.string())
-    columns = {"term": pa.concat_arrays([spelled, pa.nulls(1, pa.string())])}
-    for name, label in (("marked", 1), ("other", 0)):
-        weights = examples["weight"].to_numpy() * (examples["label"].to_numpy() == label)
-        counts = np.bincount(ids, weights[holders], len(tokens.vocabulary))
-        columns[name] = np.append(counts, weights @ tokens.sizes)
-    return pa.record_batch(columns)
+    holders, ids, repeats = tokens.counted_by(np.arange(len(examples)))
+    weights, labels = (examples[name].to_numpy()[holders] for name in ("weight", "label"))
+    marked, other = weights * labels, weights * (1 - labels)
+    sums = {"marked": marked, "other": other, "uses": other * repeats}
+    counts = {name: np.bincount(ids, own).astype(float) for name, own in sums.items()}
+    return pa.record_batch({"term": term_hashes(tokens.vocabulary).view(np.int64), **counts})

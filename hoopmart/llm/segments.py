@@ -69,7 +69,7 @@ class ChanceModel:
             rate = (low + high) / 2
             mean = chances @ np.exp(rate * gains) + (1 - chances.sum()) * math.exp(-rate * cost)
             low, high = (rate, high) if mean < 1 else (low, rate)
-        return cls(low, float(chances @ np.exp(low * gains)))
+        return cls(low, float(chances @ (np.exp(low * gains) * (gains > 0))))
 
     def log_e_value(self, score: float, length: int) -> float:
         """The log of how many segments of this score are expected in a sequence of this length."""

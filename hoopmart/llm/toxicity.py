@@ -14,10 +14,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopmart.llm.lexicon import Lexicon, fit_lexicon
+from hoopmart.llm.lexicon import Lexicon, MixturePrior, fit_lexicon
 from hoopmart.llm.logistic import fit_margins, sigmoid
 from hoopmart.llm.rows import bounded_sample, usable_labels
 from hoopmart.llm.segments import ChanceModel, Segment, combined_surprise, maximal_segments
@@ -52,35 +52,34 @@ class ToxicityModel:
 
         A passage covers whole words. It has `start` and `end` in code points, the end exclusive,
         its `log_odds`, its `e_value` (how many as strong a clean text of this length would hold)
-        and its `text`. A null or empty text has no passage and scores like any text without a
-        toxic term.
+        and its `text`. A null or empty text has no passage, and ties at the lowest score with
+        every text that has no term above the cost.
         """
-
-        def assess_all(texts: pa.Array) -> pa.Array:
-            tokens = terms(texts)
-            found = list(self._passages(tokens, self._term_scores(tokens, self.lexicon.log_odds())))
-            scores = [sigmoid(self.intercept + self.slope * _evidence(own)) for own in found]
-            significant = [
-                [(segment, log_e) for segment, log_e in own if math.exp(log_e) <= max_e_value]
-                for own in found
-            ]
-            described = zip(scores, _described(texts, significant))
-            return pa.array([{"score": score, "passages": own} for score, own in described])
-
-        return map_texts(text, assess_all, ASSESSMENT_TYPE)
+        shared = SparkSession.active().sparkContext.broadcast(self)
+        return map_texts(
+            text, lambda texts: shared.value.assess_all(texts, max_e_value), ASSESSMENT_TYPE
+        )
+
+    def assess_all(self, texts: pa.Array, max_e_value: float) -> pa.Array:
+        tokens = terms(texts)
+        log_odds = self.lexicon.log_odds[self.lexicon.kinds_of(tokens.vocabulary)]
+        found = list(self._passages(tokens, (log_odds - self.term_cost)[tokens.ids]))
+        scores = [sigmoid(self.intercept + self.slope * _evidence(own)) for own in found]
+        significant = [
+            [(segment, log_e) for segment, log_e in own if math.exp(log_e) <= max_e_value]
+            for own in found
+        ]
+        described = zip(scores, _described(texts, significant))
+        return pa.array([{"score": score, "passages": own} for score, own in described])
 
     def unseen_evidence(self, examples: pa.RecordBatch) -> pa.RecordBatch:
         """The `label` and `evidence` of training texts, each as if the lexicon had not seen it."""
         tokens = terms(examples["text"])
-        by_label = [self._term_scores(tokens, self.lexicon.log_odds(label)) for label in (0, 1)]
-        scores = np.choose(examples["label"].to_numpy()[tokens.owners], by_label)
-        evidence = [_evidence(passages) for passages in self._passages(tokens, scores)]
+        kinds = self.lexicon.kinds_of(tokens.vocabulary)[tokens.ids]
+        log_odds = self.lexicon.left_out[examples["label"].to_numpy()[tokens.owners], kinds]
+        evidence = list(map(_evidence, self._passages(tokens, log_odds - self.term_cost)))
         return pa.record_batch({"label": examples["label"], "evidence": evidence})
 
-    def _term_scores(self, tokens: Tokens, log_odds: np.ndarray) -> np.ndarray:
-        entries = pc.index_in(tokens.vocabulary, self.lexicon.terms).fill_null(len(log_odds))
-        return (np.append(log_odds, 0) - self.term_cost)[entries.to_numpy()][tokens.ids]
-
     def _passages(self, tokens: Tokens, scores: np.ndarray) -> Iterator[Passages]:
         for first, end in pairwise(tokens.offsets.tolist()):
             own = scores[first:end]
@@ -99,27 +98,32 @@ def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 100_000,
-    max_terms: int = 100_000,
-    prior: float = 2.0,
-    min_deviance: float = 16.0,
+    max_terms: int = 10_000_000,
+    prior: MixturePrior = MixturePrior(),
     term_cost: float = 0.05,
 ) -> ToxicityModel:
     """Learn from the `text` of up to `max_examples` documents, named by `doc_id` and `label`.
 
-    Label 1 is toxic; null, contradictory and dangling labels are ignored. A toxic term of log-odds
-    5 joins a passage across up to 5 / `term_cost` ordinary terms. The other settings are those of
-    `fit_lexicon`. Without toxic examples, no text is found toxic.
+    Label 1 is toxic; null, contradictory and dangling labels are ignored, and repeated rows count
+    as one text together. Every term costs `term_cost` more than the mean log-odds of clean text, if
+    that is positive, so clean text always sinks. A toxic term of log-odds 5 thus joins a passage
+    across up to 5 / `term_cost` neutral terms. The other settings are those of `fit_lexicon`.
+    Without toxic examples, no text is found toxic.
     """
-    if prior <= 0 or term_cost <= 0:
-        raise ValueError("The prior and the cost of a term must be positive")
+    if term_cost <= 0:
+        raise ValueError("The cost of a term must be positive")
     sample = F.broadcast(bounded_sample(usable_labels(labels), max_examples))
     with Scratch(documents.sparkSession) as scratch:
         examples = scratch.write(documents.select("doc_id", "text").join(sample, "doc_id"))
-        lexicon = fit_lexicon(examples, prior, min_deviance, max_terms)
-        chance = ChanceModel.fit(lexicon.log_odds() - term_cost, lexicon.chances(), term_cost)
-        model = ToxicityModel(lexicon, term_cost, chance)
-        seen = map_batches(examples, model.unseen_evidence, "label int, evidence double")
+        lexicon = fit_lexicon(examples, prior, max_terms)
+        cost = term_cost + max(float(lexicon.chances @ lexicon.log_odds), 0)
+        chance = ChanceModel.fit(lexicon.log_odds - cost, lexicon.chances, cost)
+        model = ToxicityModel(lexicon, cost, chance)
+        shared = documents.sparkSession.sparkContext.broadcast(model)
+        schema = "label int, evidence double"
+        seen = map_batches(examples, lambda batch: shared.value.unseen_evidence(batch), schema)
         histogram = seen.groupBy("label", F.round("evidence", EVIDENCE_PLACES)).count().collect()
+        shared.destroy()
 
     # One clean text without evidence is assumed, so that a model without examples accuses nothing.
     label, evidence, count = np.array(sorted([(0, 0.0, 1), *histogram])).T

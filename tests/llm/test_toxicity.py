@@ -6,11 +6,13 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from hoopmart.llm import queries
+from hoopmart.llm.lexicon import MixturePrior
 from hoopmart.llm.segments import ChanceModel, Segment, combined_surprise, maximal_segments
 from hoopmart.llm.toxicity import fit_toxicity
 from tests.llm.corpus import (
@@ -43,6 +45,10 @@ def best_then_both_sides(scores, low: int, high: int) -> list[tuple[int, int]]:
     return [*before, (start, end), *after]
 
 
+def log_odds_of(model, terms: list[str]) -> np.ndarray:
+    return model.lexicon.log_odds[model.lexicon.kinds_of(pa.array(terms))]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(6)
@@ -85,7 +91,36 @@ def test_more_and_stronger_passages_are_more_surprising():
 
 
 def test_copies_and_repeated_words_are_no_evidence(model):
-    assert sorted(model.lexicon.terms.to_pylist()) == sorted(INSULTS)
+    assert min(log_odds_of(model, INSULTS)) > 5
+    assert 0 < max(log_odds_of(model, ["daffodil", "tulip"])) < model.term_cost
+
+
+def test_every_seen_term_has_signed_log_odds_and_clean_text_sinks(model):
+    ordinary = log_odds_of(model, prose(random.Random(33), 2000).split())
+    assert ordinary.min() < 0 < ordinary.max() and ordinary.all()
+    assert ordinary.mean() < model.term_cost and log_odds_of(model, ["unseen"]) == 0
+    holders = [(0, 90), (0, 1), (1, 0), (3, 0), (9, 0)]
+    ladder = [MixturePrior().log_odds(toxic, clean, share=0.1) for toxic, clean in holders]
+    assert ladder == sorted(ladder) and ladder[1] < 0 < ladder[2] < 0.05
+
+
+def test_too_many_terms_are_an_error_and_not_a_cut(spark):
+    with pytest.raises(ValueError, match="more than 1 terms"):
+        fit_toxicity(documents(spark, [(0, "a b")]), frame(spark, LABELS, [(0, 1)]), max_terms=1)
+
+
+def test_scores_equal_a_search_of_all_stretches_also_for_repeated_rows_and_none(spark, model):
+    chance = random.Random(34)
+    words = [*INSULTS, *prose(chance, 60).split()]
+    texts = [" ".join(chance.choices(words, k=chance.randint(1, 120))) for _ in range(15)] * 2
+    for text, found in zip(texts, applied(spark, model.assess, texts), strict=True):
+        scores = (log_odds_of(model, text.split()) - model.term_cost).tolist()
+        passages = [sum(scores[i:j]) for i, j in best_then_both_sides(scores, 0, len(scores))]
+        surprise = combined_surprise([model.chance.log_e_value(s, len(scores)) for s in passages])
+        logit = model.intercept + model.slope * math.log1p(surprise)
+        assert found.score == pytest.approx(1 / (1 + math.exp(-logit)))
+    nothing = documents(spark, [])
+    assert not nothing.select(model.assess(nothing.text)).collect()
 
 
 def test_every_passage_of_a_very_long_text_is_found(spark, model):
@@ -126,3 +161,11 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, samples):
     tested = found[found.held_out].merge(sample_table(samples, "sf0.1", "labels"))
     flagged = tested.groupby("toxic").predicted.mean()
     assert flagged[1] > 0.9 and flagged[0] < 0.01
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_a_few_toxic_examples_are_enough_to_tell_texts_apart(spark, samples, scale):
+    found = queries.toxicity_scores(spark, samples / scale).drop("passages").toPandas()
+    tested = found[found.held_out].merge(sample_table(samples, scale, "labels"))
+    flagged = tested.groupby("toxic").predicted.mean()
+    assert found.score.nunique() > 10 and flagged[1] > 0.66 and flagged[0] == 0
