@@ -53,6 +53,29 @@ PHONE_WORDS = ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone"
 BANK_WORDS = ("bank", "account", "transfer", "konto", "compte", "cuenta")
 SERIAL_WORDS = ("order", "invoice", "tracking", "serial", "isbn", "sku")
 SECRET_NAMES = "password|passwd|secret|token|api[_-]?key"
+# A secret without a digit must be this long, so that a word after "token:" is not taken for one.
+PASSPHRASE_CHARS = 16
+
+# The countries whose IBANs fill their last group of four, by length (ISO 13616). Any other IBAN
+# ends in a shorter group, but these could seem to go on into the next word.
+WHOLE_GROUP_IBANS = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    32: "LC",
+}
+
+
+def _iban_pattern() -> str:
+    group = "(?: [A-Z0-9]{4})"
+    of_known_length = [
+        f"(?<=(?:{countries.replace(' ', '|')})..){group}{{{length // 4 - 1}}}"
+        for length, countries in WHOLE_GROUP_IBANS.items()
+    ]
+    accounts = ["[A-Z0-9]{11,30}", *of_known_length, group + "{2,7}(?: [A-Z0-9]{1,3})?"]
+    return rf"\b[A-Z]{{2}}[0-9]{{2}}(?:{'|'.join(accounts)})\b"
+
 
 # Their shape and check suffice: context changes their scores, but never below `MIN_SCORE`.
 CORE_RECOGNIZERS = (
@@ -92,7 +115,7 @@ CORE_RECOGNIZERS = (
 CONTEXT_RECOGNIZERS = (
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        _iban_pattern(),
         0.7,
         checksums.passes_mod_97,
         supporting=("iban", *BANK_WORDS),
@@ -145,8 +168,10 @@ CONTEXT_RECOGNIZERS = (
     Recognizer(
         "secret",
         rf"""(?<=[=: "'])(?i)(?<=(?:{SECRET_NAMES})["']? ?[=:] ?["']?)"""
-        r"""(?=[^\s"']{0,64}[0-9])[^\s"']{8,}+""",
+        r"""[^\s"']{8,}+""",
         0.6,
+        lambda value: value.rlike("[0-9]") | (F.length(value) >= PASSPHRASE_CHARS),
+        trigger="[=:]",
         doubting=("example", "placeholder"),
         fallback=True,
     ),

@@ -87,12 +87,21 @@ def test_checksums_and_context_decide_the_further_spans(spark):
         "routing 123456789": None,
         'API_KEY = "made-up-0123"': 'API_KEY = "[SECRET]"',
         "password=hunter2hunter2": "password=[SECRET]",
+        f"password={'x' * 70}1": "password=[SECRET]",
+        "password: correcthorsebattery": "password: [SECRET]",
         "the secret: patience, version 4.0": None,
         "AKIA" + "MADEUP00" * 2: "[KEY]",
     }
     assert redacted(spark, expected) == [after or before for before, after in expected.items()]
 
 
+def test_an_iban_of_whole_groups_does_not_swallow_what_follows_it(spark):
+    ibans = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201"]
+    endings = [".", " BIC ABCDBEBB", " EUR", " 2024", " 2024 EUR"]
+    found = redacted(spark, [" ".join(ibans), *(iban + end for iban in ibans for end in endings)])
+    assert found == ["[IBAN] [IBAN] [IBAN]", *[f"[IBAN]{end}" for end in endings] * 3]
+
+
 def test_context_words_move_a_score_only_from_nearby(spark):
     texts = [CARD, f"{CARD} is my VISA", f"order {CARD}", f"card{' ' * 60}{CARD}"]
     assert [span.score for [span] in spans_of(spark, texts)] == [0.7, 1, 0.55, 0.7]
