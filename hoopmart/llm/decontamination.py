@@ -1,50 +1,63 @@
 """Finding benchmark items in documents, up to an edit distance, by the pigeonhole principle.
 
-An item that may have k errors is split into k + 1 pieces, of which any occurrence leaves one
-intact. One automaton finds all pieces in a single scan, and Myers's bit-parallel algorithm measures
-the distance around each hit. No occurrence within the budget is missed, and no text is shuffled.
+One scan of the corpus finds the exact hits of all items' pieces, whatever the benchmark's size,
+and `pigeonhole` verifies them. No occurrence within the budget is missed. A benchmark of a checked
+size is broadcast, and then no text is shuffled. A larger one stays a table: its pieces' hashes are
+joined to those of the corpus, and only the texts with a promising hit are fetched.
 
 Texts are compared by their letters and digits in lower case, so spacing and punctuation are free.
 """
 
-import math
-import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property, partial, reduce
-from itertools import pairwise
+from functools import cache, cached_property, partial
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopmart.llm.rows import document_key
-from hoopmart.llm.workers import map_batches, map_texts
-from hoopmart.operators.lineage import Scratch, callers_scratch, materialize
-
-GRAM_CHARS = 4
+from hoopmart.llm.pigeonhole import (
+    REACH,
+    SEED_CHARS,
+    Letters,
+    Pieces,
+    Strip,
+    least_distance,
+    near_the_diagonal,
+)
+from hoopmart.llm.rows import document_key, unused_name
+from hoopmart.llm.tokens import offsets_of, raw_bytes
+from hoopmart.llm.workers import Batches, map_batches, map_tasks, map_texts
+from hoopmart.operators.lineage import Scratch, materialize
+from hoopmart.operators.membership import certainly_not_in, probably_in
+
+LEAK_COLUMNS = "item_id long, n_items long, matched_chars long, edit_distance long"
+PIECE_COLUMNS = """seed long, item long, offset long, width byte, leftwards boolean, partner long,
+    partner_chars byte, allowance byte"""
+# Hits are tested this many at a time, which bounds the memory for however repetitive a text.
+HITS_PER_STEP = 2**15
+BANDS_PER_STEP = 256
+# What the test of a partner needs to see around a hit.
+CONTEXT_CHARS = REACH + SEED_CHARS + REACH
 
 
 @dataclass(frozen=True)
 class MatchRules:
-    """When an item counts as found, and how much of the benchmark is searched for at once.
+    """When an item counts as found, and how large a benchmark may be to be broadcast.
 
-    An occurrence may differ from its item in `error_rate` of the item's letters and digits. An item
-    with fewer than `min_item_chars` of them, such as a null one, proves no leak. The benchmark is
-    broadcast in blocks of about `block_chars` characters, with one scan of the documents for each.
+    An occurrence may differ from its item in `error_rate` of the item's letters and digits. Every
+    item that has any is searched for, however short. `broadcast_chars` changes no result.
     """
 
     error_rate: float = 0.1
-    min_item_chars: int = 16
-    block_chars: int = 2_000_000
+    broadcast_chars: int = 8_000_000
 
     def __post_init__(self):
-        if not 0 <= self.error_rate < 1 or min(self.min_item_chars, self.block_chars) < 1:
+        if not 0 <= self.error_rate < 1 or self.broadcast_chars < 0:
             raise ValueError(f"Invalid rules: {self}")
 
 
@@ -53,26 +66,31 @@ def find_leaks(
 ) -> DataFrame:
     """The items of `benchmark` (`item_id`, `text`) that occur in `documents` (`doc_id`, `text`).
 
-    Returns per document row and item text: the document's `key`, the smallest `item_id` and the
-    number `n_items` of the items with that text, and the least `edit_distance`. A null or empty
-    document holds no item.
+    Returns per document and item text: the document's `key`, the smallest `item_id` and the number
+    `n_items` of the items with that text, its letters and digits as `matched_chars`, and the least
+    `edit_distance`. A null or empty document holds no item. Repeated rows may be listed again.
     """
-    texts = documents.select(document_key(documents).alias("key"), "text")
-    schema = f"key {dict(texts.dtypes)['key']}, item_id long, n_items long, edit_distance long"
-    leaks = []
-    for matcher in _matchers(benchmark, rules):
-        leaks.append(materialize(map_batches(texts, partial(_scan, matcher), schema)))
-        matcher.destroy()
-    return reduce(DataFrame.unionByName, leaks)
+    with Scratch(documents.sparkSession) as scratch:
+        items = scratch.write(_distinct_items(benchmark))
+        texts = documents.select(document_key(documents).alias("key"), "text")
+        if matcher := _broadcast_if_small(items, rules):
+            schema = f"{_key_column(texts)}, {LEAK_COLUMNS}"
+            return materialize(map_batches(texts, partial(_scan, matcher), schema))
+        return materialize(_leaks_by_join(texts, items, rules.error_rate, scratch))
 
 
 def contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Per document row: `doc_id`, `contaminated`, `n_items`, and its closest item.
+    """Per document row: `doc_id`, `contaminated`, `n_items`, its closest item, and its longest.
 
-    That is `item_id` and `edit_distance`; ties go to the smaller id, and clean rows have nulls.
+    The closest is `item_id` and `edit_distance`, with ties to the smaller id. `matched_chars` is
+    the length of the longest, by which a caller can discount short hits. Clean rows have nulls.
     """
-    closest = F.min(F.struct("edit_distance", "item_id")).alias("closest")
-    found = leaks.distinct().groupBy("key").agg(F.sum("n_items").alias("n_items"), closest)
+    by_document = leaks.distinct().groupBy("key")
+    found = by_document.agg(
+        F.sum("n_items").alias("n_items"),
+        F.min(F.struct("edit_distance", "item_id")).alias("closest"),
+        F.max("matched_chars").alias("matched_chars"),
+    )
     keys = documents.select(document_key(documents).alias("key"))
     return keys.join(materialize(found), "key", "left").selectExpr(
         "key.doc_id",
@@ -80,147 +98,215 @@ def contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
         "coalesce(n_items, 0) AS n_items",
         "closest.item_id",
         "closest.edit_distance",
+        "matched_chars",
     )
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
-    """The rows in which `find_leaks` finds nothing, with all their columns and without a shuffle.
-
-    What one block leaves is written before the next is applied, so that no worker holds two. Each
-    such table replaces the one before it.
-    """
-    scratch, written, applied = callers_scratch(documents.sparkSession), None, None
-    for matcher in _matchers(benchmark, rules):
-        if applied is not None:
-            documents = written = scratch.write(documents, replacing=written)
-            applied.destroy()
-        is_clean = map_texts(F.col("text"), partial(_are_clean, matcher), "boolean")
-        documents, applied = documents.where(is_clean), matcher
-    return documents
+    """The rows in which `find_leaks` finds nothing, with all their columns."""
+    with Scratch(documents.sparkSession) as scratch:
+        matcher = _broadcast_if_small(scratch.write(_distinct_items(benchmark)), rules)
+    if matcher:
+        return documents.where(map_texts(F.col("text"), partial(_are_clean, matcher), "boolean"))
+    key = unused_name(documents, "key")
+    leaking = find_leaks(documents, benchmark, rules).select(F.col("key").alias(key))
+    keyed, count = documents.withColumn(key, document_key(documents)), leaking.count()
+    cleared = probably_in(keyed, leaking, count).join(leaking, key, "left_anti")
+    return certainly_not_in(keyed, leaking, count).unionByName(cleared).drop(key)
 
 
 class Matcher:
-    """The pieces of one block of items: a table of normalized `text`, `item_id` and `n_items`."""
+    """A hash table of the pieces of some items: normalized `text` and what to report of them."""
 
     def __init__(self, items: pa.Table, error_rate: float):
-        self.items = items.select(["item_id", "n_items"])
+        self.items, self._error_rate = items.drop_columns("text"), error_rate
         self._texts: list[str] = items["text"].to_pylist()
-        self._budgets = [int(error_rate * len(text)) for text in self._texts]
+
+    def matches(self, texts: pa.Array) -> dict[tuple[int, int], int]:
+        """The least edit distance for each text and item that it holds, by their row numbers."""
+        letters, found = Letters.of(texts), {}
+        text_of = cache(letters.text)
+        for candidates in self._candidates(letters):
+            places = defaultdict(set)
+            for row, item, start in candidates.tolist():
+                places[row, item].add(start)
+            for (row, item), own in places.items():
+                distance = least_distance(self._texts[item], text_of(row), own, self._error_rate)
+                if distance is not None:
+                    found[row, item] = min(distance, found.get((row, item), distance))
+        return found
+
+    def _candidates(self, letters: Letters) -> Iterator[np.ndarray]:
+        """Rows of text, item and the item's start in the text, for hits that pass both tests."""
+        strip, offsets = Strip(letters.points), self._letters.offsets
+        for numbers, at in self._hits_with_partners(strip):
+            rows = np.searchsorted(letters.offsets, at, "right") - 1
+            hits = [rows, self._pieces.item[numbers], at - self._pieces.offset[numbers]]
+            # The hits of one passage share a diagonal, which is tested once.
+            names = ["row", "item", "start"]
+            distinct = pa.table(hits, names).group_by(names, use_threads=False)
+            rows, items, starts = map(np.asarray, distinct.aggregate([]).columns)
+            lengths = offsets[items + 1] - offsets[items]
+            budgets, is_near = (self._error_rate * lengths).astype(int), np.zeros(len(rows), bool)
+            for budget in np.unique(budgets).tolist():
+                alike = np.flatnonzero(budgets == budget)
+                for own in np.split(alike, range(BANDS_PER_STEP, len(alike), BANDS_PER_STEP)):
+                    sought = self._letters.points, offsets[items[own]], lengths[own].min(), budget
+                    is_near[own] = near_the_diagonal(*sought, strip, starts[own])
+            yield np.column_stack([rows, items, starts - letters.offsets[rows]])[is_near]
+
+    def _hits_with_partners(self, strip: Strip) -> Iterator[np.ndarray]:
+        """Those of the `_hits` whose partners fit, gathered into full lots again."""
+        waiting = np.zeros((2, 0), np.int64)
+        for numbers, at in self._hits(strip):
+            fits = self._pieces.partner_fits(numbers, strip, at)
+            waiting = np.hstack([waiting, [numbers[fits], at[fits]]])
+            if waiting.shape[1] >= HITS_PER_STEP:
+                yield waiting
+                waiting = waiting[:, :0]
+        yield waiting
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        """Maps each piece to the items that hold it, and to where it ends in them."""
-        places = defaultdict(list)
-        for item, (text, budget) in enumerate(zip(self._texts, self._budgets)):
-            for start, end in pairwise(len(text) * i // (budget + 1) for i in range(budget + 2)):
-                places[text[start:end]].append((item, end))
-        automaton = ahocorasick.Automaton()
-        for piece, found in places.items():
-            automaton.add_word(piece, found)
-        automaton.make_automaton()
-        return automaton
-
-    def matches(self, text: str) -> Iterator[tuple[int, int]]:
-        """The row number and least edit distance of each item that a normalized text holds."""
-        starts = defaultdict(set)
-        for last, places in self._automaton.iter(text) if self._texts else ():
-            for item, end in places:
-                starts[item].add(last + 1 - end)
-        for item, found in starts.items():
-            pattern, budget = self._texts[item], self._budgets[item]
-            best = budget + 1
-            for low, high in _windows(sorted(found), len(pattern), budget):
-                window = text[low:high]
-                if pattern in window:
-                    best = 0
-                    break
-                if _shares_enough_grams(pattern, window, best - 1):
-                    best = min(best, infix_distance(pattern, window))
-            if best <= budget:
-                yield item, best
-
-
-def normalized(texts: pa.Array) -> list[str]:
-    """The letters and digits of each text, in lower case."""
-    kept = []
-    for text in pc.utf8_lower(texts).to_pylist():
-        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        kept.append(points[_alphanumeric()[points]].tobytes().decode("utf-32-le"))
-    return kept
-
-
-def infix_distance(pattern: str, text: str) -> int:
-    """The least edit distance between `pattern` and any substring of `text` (Myers, 1999).
-
-    A column of the distance table is held as two bit vectors, of the rows where it rises and falls.
-    """
-    rows, last_row = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    rows_with = defaultdict(int)
-    for row, character in enumerate(pattern):
-        rows_with[character] |= 1 << row
-    rises, falls = rows, 0
-    best = distance = len(pattern)
-    for character in text:
-        equal = rows_with[character]
-        same_as_diagonal = ((equal & rises) + rises ^ rises) | equal | falls
-        grew = falls | ~(same_as_diagonal | rises)
-        shrank = rises & same_as_diagonal
-        distance += bool(grew & last_row) - bool(shrank & last_row)
-        best = min(best, distance)
-        falls = grew << 1 & same_as_diagonal & rows
-        rises = (shrank << 1 | ~(grew << 1 | same_as_diagonal)) & rows
-    return best
-
-
-def _matchers(benchmark: DataFrame, rules: MatchRules) -> Iterator[Broadcast]:
-    """A broadcast `Matcher` for each block of the distinct items; one at least."""
-    normal = map_texts(F.col("text"), lambda raw: pa.array(normalized(raw)), "string")
+    def _letters(self) -> Letters:
+        return Letters.of(pa.array(self._texts, pa.large_string()))
+
+    @cached_property
+    def _pieces(self) -> Pieces:
+        pieces = Pieces.of(self._letters, self._error_rate)
+        order = np.argsort(pieces.seed)
+        return Pieces(*(column[order] for column in pieces))
+
+    @cached_property
+    def _slots(self) -> tuple[np.uint64, np.ndarray, np.ndarray]:
+        """The shift that turns a seed into its slot, which slots are in use, and their pieces."""
+        bits = max((8 * len(self._pieces.seed)).bit_length(), 20)
+        shift = np.uint64(64 - bits)
+        sizes = np.bincount((self._pieces.seed >> shift).view(np.int64), minlength=2**bits)
+        return shift, sizes > 0, offsets_of(sizes).astype(np.int32)
+
+    @cached_property
+    def _widths(self) -> list[int]:
+        return np.unique(self._pieces.width).tolist()
+
+    def _hits(self, strip: Strip) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers of pieces and the positions at which they occur, a bounded lot at a time."""
+        shift, is_used, firsts = self._slots
+        for width in self._widths:
+            seeds = strip.seeds(width)
+            slots = (seeds >> shift).view(np.int64)
+            at = np.flatnonzero(is_used.take(slots))
+            first, sizes = firsts[slots[at]], firsts[slots[at] + 1] - firsts[slots[at]]
+            before = offsets_of(sizes)
+            cuts = np.searchsorted(before, range(HITS_PER_STEP, before[-1], HITS_PER_STEP))
+            for lot in np.split(np.arange(len(at)), cuts):
+                own = np.repeat(lot, sizes[lot])
+                numbers = first[own] + np.arange(len(own)) - (before[own] - before[own[:1]])
+                equal = self._pieces.seed[numbers] == seeds[at[own]]
+                yield numbers[equal], at[own[equal]]
+
+
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    """Each normalized `text` that is not empty, what to report of it, and a number as `item`."""
+    normal = map_texts(F.col("text"), _normalized, "string").alias("text")
     distinct = (
-        benchmark.select(normal.alias("text"), F.col("item_id").cast("long"))
+        benchmark.select(normal, F.col("item_id").cast("long"))
         .groupBy("text")
         .agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_items"))
     )
-    with Scratch(benchmark.sparkSession) as scratch:
-        items = scratch.write(distinct).where(F.length("text") >= rules.min_item_chars)
-        blocks = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 1) / rules.block_chars)
-        for block in range(blocks):
-            chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-            yield benchmark.sparkSession.sparkContext.broadcast(Matcher(chosen, rules.error_rate))
+    more = ["bigint(length(text)) AS matched_chars", "monotonically_increasing_id() AS item"]
+    return distinct.selectExpr("*", *more).where("matched_chars > 0")
+
+
+def _broadcast_if_small(items: DataFrame, rules: MatchRules) -> Broadcast | None:
+    if (items.agg(F.sum("matched_chars")).first()[0] or 0) > rules.broadcast_chars:
+        return None
+    matcher = Matcher(items.drop("item").toArrow(), rules.error_rate)
+    return items.sparkSession.sparkContext.broadcast(matcher)
+
+
+def _leaks_by_join(
+    texts: DataFrame, items: DataFrame, error_rate: float, scratch: Scratch
+) -> DataFrame:
+    """The leaks of a benchmark of any size. A Bloom filter keeps most seeds out of the join."""
+    key = _key_column(texts)
+    pieces = scratch.write(map_batches(items, partial(_cut, error_rate), PIECE_COLUMNS))
+    count, widths = pieces.agg(F.count("*"), F.collect_set("width")).first()
+    seeds = map_tasks(texts, partial(_seeds, widths), f"{key}, at long, seed long, context binary")
+    hits = probably_in(seeds, pieces.select("seed"), count).join(pieces, "seed")
+    promising = map_batches(hits, _promising, f"{key}, item long, start long")
+    # The length of a text bounds the places at which one item can start in it.
+    candidates = scratch.write(
+        promising.groupBy("key", "item").agg(F.collect_set("start").alias("starts"))
+    )
+    fetched = probably_in(texts, candidates.select("key"), candidates.count())
+    pairs = fetched.join(candidates.join(items.withColumnRenamed("text", "sought"), "item"), "key")
+    verified = map_batches(pairs, partial(_verify, error_rate), f"{key}, {LEAK_COLUMNS}")
+    return verified.where("edit_distance IS NOT NULL")
+
+
+def _key_column(texts: DataFrame) -> str:
+    return f"key {dict(texts.dtypes)['key']}"
+
+
+def _normalized(texts: pa.Array) -> pa.Array:
+    return pa.array(map(Letters.of(texts).text, range(len(texts))), pa.string())
 
 
 def _are_clean(matcher: Broadcast, texts: pa.Array) -> pa.Array:
-    return pa.array([not any(matcher.value.matches(text)) for text in normalized(texts)])
+    leaking = [row for row, _ in matcher.value.matches(texts)]
+    return pa.array(np.isin(np.arange(len(texts)), leaking, invert=True))
 
 
 def _scan(matcher: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
-    found = [
-        (row, *match)
-        for row, text in enumerate(normalized(batch["text"]))
-        for match in matcher.value.matches(text)
-    ]
+    found = [(*pair, distance) for pair, distance in matcher.value.matches(batch["text"]).items()]
     rows, numbers, distances = np.array(found, np.int64).reshape(-1, 3).T
     items = matcher.value.items.take(numbers)
     columns = {name: items[name].combine_chunks() for name in items.column_names}
     return pa.record_batch({"key": batch["key"].take(rows), **columns, "edit_distance": distances})
 
 
-def _windows(starts: list[int], length: int, budget: int) -> Iterator[tuple[int, int]]:
-    """The stretches in which an item that starts about there can lie, with overlaps merged."""
-    first = starts[0]
-    for start, following in pairwise([*starts, math.inf]):
-        if following - budget > start + length + budget:
-            yield max(first - budget, 0), start + length + budget
-            first = following
-
-
-def _shares_enough_grams(pattern: str, window: str, budget: int) -> bool:
-    """The same principle with smaller pieces, of which each edit can spoil only one."""
-    grams = (pattern[start : start + GRAM_CHARS] for start in range(0, len(pattern), GRAM_CHARS))
-    return sum(gram not in window for gram in grams) <= budget
-
-
-@cache
-def _alphanumeric() -> np.ndarray:
-    return np.strings.isalnum(np.arange(sys.maxunicode + 1, dtype="<u4").view("<U1"))
+def _cut(error_rate: float, items: pa.RecordBatch) -> pa.RecordBatch:
+    pieces = Pieces.of(Letters.of(items["text"]), error_rate)
+    signed = {name: getattr(pieces, name).view(np.int64) for name in ("seed", "partner")}
+    return pa.record_batch(pieces._asdict() | signed | {"item": items["item"].take(pieces.item)})
+
+
+def _seeds(widths: list[int], batches: Batches) -> Batches:
+    """For each position `at` of each text and each width, the `seed` and the characters around."""
+    for batch in batches:
+        letters = Letters.of(batch["text"])
+        strip = Strip(letters.points)
+        contexts = sliding_window_view(strip.padded, CONTEXT_CHARS)
+        for seeds in map(strip.seeds, widths):
+            for first in range(0, strip.size, HITS_PER_STEP):
+                at = np.arange(first, min(first + HITS_PER_STEP, strip.size))
+                rows = np.searchsorted(letters.offsets, at, "right") - 1
+                around = [None, pa.py_buffer(np.ascontiguousarray(contexts[at]))]
+                context = pa.Array.from_buffers(pa.binary(CONTEXT_CHARS), len(at), around)
+                yield pa.record_batch(
+                    {
+                        "key": batch["key"].take(rows),
+                        "at": at - letters.offsets[rows],
+                        "seed": seeds[at].view(np.int64),
+                        "context": context.cast(pa.binary()),
+                    }
+                )
+
+
+def _promising(hits: pa.RecordBatch) -> pa.RecordBatch:
+    """The hits whose partner fits, each with the place at which its item would start."""
+    pieces = Pieces(*(hits[name].to_numpy(zero_copy_only=False) for name in Pieces._fields))
+    pieces, numbers = pieces._replace(partner=pieces.partner.view(np.uint64)), np.arange(len(hits))
+    contexts = Strip(raw_bytes(hits["context"])[0])
+    fits = pieces.partner_fits(numbers, contexts, numbers * CONTEXT_CHARS + REACH)
+    starts = pa.array(hits["at"].to_numpy() - pieces.offset)
+    return hits.select(["key", "item"]).append_column("start", starts).filter(fits)
+
+
+def _verify(error_rate: float, pairs: pa.RecordBatch) -> pa.RecordBatch:
+    columns = (pairs["sought"], _normalized(pairs["text"]), pairs["starts"])
+    distances = [least_distance(*row, error_rate) for row in zip(*(c.to_pylist() for c in columns))]
+    reported = pairs.select(["key", "item_id", "n_items", "matched_chars"])
+    return reported.append_column("edit_distance", pa.array(distances, pa.int64()))
