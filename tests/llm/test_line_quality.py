@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import regex
+
 from hoopmart.llm import queries
 from hoopmart.llm.boilerplate import LineLimits, remove_frequent_lines
 from hoopmart.llm.text_statistics import text_statistics
@@ -32,6 +34,47 @@ def plain_statistics(text: str | None) -> tuple[int, ...]:
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def plainly_cleaned(rows: list[tuple], limits: LineLimits) -> list[tuple]:
+    """`RESULT` for rows of id, text and host, by counting the holders of every line."""
+
+    def normal(line: str) -> str:
+        return re.sub("[1-9]", "0", regex.sub(r"[^\p{L}\p{N}]", "", line.lower()))
+
+    sizes, holders, cleaned = Counter(host for _, _, host in set(rows)), Counter(), []
+    for _, text, host in set(rows):
+        holders.update({(host, normal(line)) for line in text.split("\n") if normal(line)})
+    for doc_id, text, host in rows:
+        most = min(limits.max_documents, max(limits.safe_documents, limits.max_share * sizes[host]))
+        kept = [line for line in text.split("\n") if holders[host, normal(line)] <= most]
+        removed_chars = len(normal(text)) - len(normal("".join(kept)))
+        depleted = removed_chars > limits.max_removed_share * len(normal(text))
+        cleaned.append((doc_id, "\n".join(kept), text.count("\n") + 1 - len(kept), depleted))
+    return sorted(cleaned)
+
+
+def test_removed_lines_equal_a_plain_count_of_their_holders(spark):
+    chance, limits = random.Random(35), LineLimits(max_documents=25, max_share=0.2)
+    common = [f"{prose(chance, 4)} {n}" for n in range(30)]
+    rows = []
+    for n in range(300):
+        lines = [*chance.choices(common, range(1, 31), k=4), prose(chance, 8), "--", ""]
+        spelled = (chance.choice([line, line.upper(), f"{line}!"]) for line in lines)
+        rows.append((n, "\n".join(spelled), chance.choice(["a", "a", "a", "a", "b", "b", None])))
+    rows += rows[:20]
+    cleaned = remove_frequent_lines(documents(spark, rows, "source string"), limits=limits)
+    expected = plainly_cleaned(rows, limits)
+    assert values(cleaned, *RESULT) == expected and 0 < sum(row[3] for row in expected) < 200
+
+
+def test_a_sound_document_is_rejected_if_it_is_mostly_its_hosts_boilerplate(spark, tmp_path):
+    chance = random.Random(36)
+    footer = prose(chance, 80)
+    rows = [(n, f"{prose(chance, 10 if n == 0 else 200)}\n{footer}", "host") for n in range(8)]
+    documents(spark, rows, "source string").write.parquet(str(tmp_path / "documents.parquet"))
+    verdicts = values(queries.line_quality(spark, tmp_path), "doc_id", "base_failed", "kept")
+    assert verdicts == [(n, False, n > 0) for n in range(8)]
+
+
 def test_statistics_follow_their_definitions(spark):
     chance = random.Random(20)
     texts = ["".join(chance.choices("aé#  \n\r", k=chance.randint(0, 60))) for _ in range(400)]
@@ -91,6 +134,9 @@ def test_the_sample_corpus_keeps_its_sound_documents(spark, samples):
     corpus = sample_table(samples, "sf0.01", "documents").sort_values("doc_id")
     found = sorted(queries.line_quality(spark, samples / "sf0.01").collect())
     assert [row[1:6] for row in found] == [plain_statistics(text) for text in corpus.text]
+    rows = list(zip(corpus.doc_id, corpus.text, corpus.source))
+    removed = [row[2] for row in plainly_cleaned(rows, LineLimits())]
+    assert [row.n_removed_lines for row in found] == removed and any(removed)
     for row in found:
         assert row.base_failed == (row.n_words < 50 or 2 * row.n_repeat_words > row.n_words)
         assert row.kept != row.base_failed

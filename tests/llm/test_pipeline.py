@@ -67,6 +67,22 @@ def test_a_stage_takes_odd_rows_and_returns_their_columns(spark, folder, name, s
     assert_clashing_columns_are_intact(result)
 
 
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, folder):
+    long, other = (prose(random.Random(seed), 150_000) for seed in (37, 38))
+    texts = [f"{long} ann@mail.example", f"{long} ba", f"{other} {ITEM}"]
+    texts.append(CLEAN[9] + " BUY NOW!!!" * 100_000)
+    docs = documents(spark, list(enumerate(texts)))
+    results = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    good, unique, clean, redacted, packed = results
+    assert values(good, "doc_id") == [0, 1, 2]
+    assert values(unique, "doc_id") == [0, 2, 3]
+    assert values(clean, "doc_id") == [0, 1, 3]
+    assert values(redacted.where("doc_id = 0"), "text") == [f"{long} [EMAIL]"]
+    ids = b"".join(piece for _, piece in values(packed.where("doc_id = 1"), "start", "ids"))
+    tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.PACKING_TOKENIZER)))
+    assert tokenizer.decode(np.frombuffer(ids, ID_TYPE)[:-1].tolist()) == texts[1]
+
+
 def test_clean_documents_from_outside_the_folder_pass_the_quality_stage(spark, folder):
     chance = random.Random(23)
     clean = [(n, prose(chance, 30 + 20 * n)) for n in range(200)]
