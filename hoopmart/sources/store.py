@@ -299,6 +299,9 @@ class Store:
         else:
             written.write.partitionBy(*levels).parquet(self.root / load)
         folders = self.root.find("/".join([load, *(f"{level}=*" for level in levels)]))
+        # Without rows there are no buckets, not even the empty file that gives SQL the columns.
+        if layout.buckets and not self.root.find_last(f"{load}/*.parquet"):
+            folders = []
         schema = written.schema.jsonValue()
         return replace(layout, columns=rows.columns, schema=schema, folders=folders)
 
