@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from hoopmart.llm.logistic import fit_margins
 from hoopmart.llm.quality_features import WIDTH, quality_features
-from hoopmart.llm.rows import bounded_sample, usable_labels
+from hoopmart.llm.rows import bounded_sample, unused_name, usable_labels
 from hoopmart.llm.workers import map_texts
-from hoopmart.operators.lineage import Scratch
+from hoopmart.operators.lineage import Scratch, materialize
 
 PASS_MARK = 0.7
 # The corpus is counted in bands of asinh(strength). Strengths within a million make 30,000 bands.
@@ -30,6 +30,10 @@ class Ranker:
     weights: np.ndarray
     boundary: float
 
+    def band(self, text: Column) -> Column:
+        """The band of a whole text's strength."""
+        return map_texts(text, lambda texts: pa.array(self.bands(texts)), "long")
+
     def bands(self, texts: pa.Array) -> np.ndarray:
         return _band(quality_features(texts) @ self.weights)
 
@@ -55,12 +59,15 @@ class QualityClassifier:
         """The rows whose `text` scores at least `PASS_MARK`, with all their columns."""
         return documents.where(self.score(F.col("text")) >= PASS_MARK)
 
-    def _scores(self, texts: pa.Array) -> pa.Array:
-        quantiles = self.at_most[np.searchsorted(self.bands, self.ranker.bands(texts), "right")]
+    def scores_of(self, bands: np.ndarray) -> np.ndarray:
+        quantiles = self.at_most[np.searchsorted(self.bands, bands, "right")]
         cut = self.reject_share
         failing = np.interp(quantiles, [0, cut], [0, PASS_MARK - 1e-6])
         passing = np.interp(quantiles, [cut, 1], [PASS_MARK, 1])
-        return pa.array(np.where((quantiles <= cut) & (cut > 0), failing, passing))
+        return np.where((quantiles <= cut) & (cut > 0), failing, passing)
+
+    def _scores(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self.scores_of(self.ranker.bands(texts)))
 
 
 def preferences_from_labels(labels: DataFrame, max_per_label: int = 20_000) -> DataFrame:
@@ -113,10 +120,42 @@ def calibrate(
     By default that is the share of the corpus below the ranker's boundary, so a corpus without junk
     loses nothing. An empty corpus gives a classifier that keeps everything.
     """
+    return _calibrated(ranker, documents.select(ranker.band(documents["text"])), reject_share)
+
+
+def score_documents(
+    ranker: Ranker, documents: DataFrame, reject_share: float | None = None
+) -> DataFrame:
+    """Each row's `doc_id`, and its `score` once the ranker is calibrated on these same rows.
+
+    Every text's features are computed once, and only its band is stored.
+    """
+    banded = materialize(documents.select("doc_id", ranker.band(documents["text"]).alias("band")))
+    classifier = _calibrated(ranker, banded.select("band"), reject_share)
+    scores = pa.table({"band": classifier.bands, "score": classifier.scores_of(classifier.bands)})
+    # One row per band, of which `BANDS_PER_UNIT` bounds the number.
+    by_band = F.broadcast(documents.sparkSession.createDataFrame(scores))
+    return banded.join(by_band, "band").select("doc_id", "score")
+
+
+def drop_weakest(
+    ranker: Ranker, documents: DataFrame, reject_share: float | None = None
+) -> DataFrame:
+    """The rows that reach `PASS_MARK` in `score_documents`, with all their columns.
+
+    The rows are written beside their bands, which costs far less than a second pass of features.
+    """
+    name = unused_name(documents, "band")
+    banded = materialize(documents.withColumn(name, ranker.band(documents["text"])))
+    classifier = _calibrated(ranker, banded.select(name), reject_share)
+    passing = classifier.bands[classifier.scores_of(classifier.bands) >= PASS_MARK]
+    return banded.where(banded[name] >= min(passing.tolist(), default=None)).drop(name)
+
+
+def _calibrated(ranker: Ranker, rows: DataFrame, reject_share: float | None) -> QualityClassifier:
     if reject_share is not None and not 0 <= reject_share <= 1:
         raise ValueError("The share to reject must lie between 0 and 1")
-    band = map_texts(F.col("text"), lambda texts: pa.array(ranker.bands(texts)), "long")
-    histogram = documents.select(band.alias("band")).groupBy("band").count().toArrow()
+    histogram = rows.toDF("band").groupBy("band").count().toArrow()
     bands, counts = (column.to_numpy() for column in histogram.sort_by("band"))
     if not len(bands):
         return QualityClassifier(ranker, bands, np.zeros(1), 0.0)

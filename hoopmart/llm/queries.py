@@ -117,9 +117,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality from 0 to 1, and whether it reaches the pass mark of 0.7."""
     documents = read_table(spark, folder, "documents")
-    score = quality.calibrate(quality_ranker(spark, folder), documents).score(F.col("text"))
-    scored = documents.select("doc_id", _quality_fold(), score.alias("score"))
-    return scored.select("*", _reaches(F.col("score"), quality.PASS_MARK))
+    scored = quality.score_documents(quality_ranker(spark, folder), documents)
+    predicted = _reaches(F.col("score"), quality.PASS_MARK)
+    return scored.select("doc_id", _quality_fold(), "score", predicted)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,18 +1,29 @@
 """The pairwise ranker, its quantile cut, and held-out accuracy."""
 
+import math
 import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hoopmart.llm import queries
 from hoopmart.llm.logistic import fit_margins, sigmoid
-from hoopmart.llm.quality import PASS_MARK, calibrate, fit_ranker, preferences_from_labels
+from hoopmart.llm.quality import (
+    PASS_MARK,
+    calibrate,
+    drop_weakest,
+    fit_ranker,
+    preferences_from_labels,
+    score_documents,
+)
+from hoopmart.llm.quality_features import quality_features
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clashing_columns_are_intact,
+    assert_runs_in_the_jvm,
     documents,
     prose,
     sample_table,
@@ -68,6 +79,29 @@ def test_scores_follow_the_preferences_and_the_cut_takes_its_share(graded, ranke
     assert_clashing_columns_are_intact(kept)
 
 
+def test_the_ranker_has_the_least_loss_over_its_pairs(graded, ranker):
+    features = quality_features(pa.array([text for _, text in values(graded)]))
+    pairs = [features[n] - features[n + gap] for gap in (3, 7) for n in range(40 - gap)]
+    pull = sum(pair / (1 + math.exp(pair @ ranker.weights)) for pair in pairs)
+    assert np.allclose(pull, 0.01 * ranker.weights, atol=1e-4)
+
+
+def test_scores_equal_ranking_every_text_and_take_one_pass_of_features(spark, graded, ranker):
+    rows = [*values(graded), *values(graded)[:4], *enumerate(ODD_TEXTS, 100)]
+    strengths = quality_features(pa.array([text or "" for _, text in rows])) @ ranker.weights
+    bands = [math.floor(1000 * math.asinh(strength)) for strength in strengths]
+    quantiles = [sum(other <= band for other in bands) / len(bands) for band in bands]
+    stretched = [0.7 * q / 0.4 if q <= 0.4 else 0.7 + 0.3 * (q - 0.4) / 0.6 for q in quantiles]
+    expected = sorted((doc_id, score) for (doc_id, _), score in zip(rows, stretched))
+
+    corpus = with_clashing_columns(documents(spark, rows))
+    scored, kept = (apply(ranker, corpus, 0.4) for apply in (score_documents, drop_weakest))
+    assert np.allclose(values(scored), expected, atol=1e-5)
+    assert values(kept, "doc_id") == [doc_id for doc_id, score in expected if score >= 0.7]
+    assert_clashing_columns_are_intact(kept)
+    assert_runs_in_the_jvm(scored.join(kept, "doc_id"))
+
+
 def test_by_default_a_corpus_without_junk_loses_nothing(graded, ranker):
     clean = graded.where("doc_id < 3")
     assert calibrate(ranker, clean).keep(clean).count() == 3
