@@ -14,6 +14,7 @@ from hoopmart.llm.gray_index import BITS, GrayIndex
 from hoopmart.llm.rows import document_key, unused_name
 from hoopmart.llm.workers import map_texts
 from hoopmart.operators.lineage import Scratch, materialize
+from hoopmart.operators.membership import certainly_not_in, probably_in
 
 # The seed of Spark's own `xxhash64`.
 HASH_SEED = 42
@@ -55,12 +56,21 @@ def drop_near_duplicates(
     """One row of each group of `near_duplicate_groups`, with all its columns.
 
     It is the row with the smallest `doc_id`, nulls last, and stays once however often it repeats.
+    Only the rows that a Bloom filter suspects of going or repeating are shuffled.
     """
-    _, leaders = _fingerprints_and_leaders(documents, shingle_words, index)
+    keyed, leaders = _fingerprints_and_leaders(documents, shingle_words, index)
     key = unused_name(documents, "key")
-    distinct = documents.withColumn(key, document_key(documents)).dropDuplicates([key])
-    kept = leaders.select(F.col("leader").alias(key)).distinct()
-    return distinct.join(kept, key, "left_semi").drop(key)
+    roles = keyed.selectExpr(f"key AS {key}", "false AS leads").union(
+        leaders.selectExpr("leader", "true")
+    )
+    tallies = roles.groupBy(key).agg(
+        F.bool_or("leads").alias("stays"), F.count_if(~roles.leads).alias("copies")
+    )
+    affected = materialize(tallies.where("NOT stays OR copies > 1"))
+    rows, count = documents.withColumn(key, document_key(documents)), affected.count()
+    suspects = probably_in(rows, affected.select(key), count).dropDuplicates([key])
+    survivors = suspects.join(affected.where("NOT stays").select(key), key, "left_anti")
+    return certainly_not_in(rows, affected.select(key), count).unionByName(survivors).drop(key)
 
 
 def _fingerprints_and_leaders(

@@ -21,7 +21,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 from tests.support.league import frame, values
-from tests.support.session import NOTHING_IS_SMALL, settings, shuffled_columns
+from tests.support.session import NOTHING_IS_SMALL, rows_shuffled, settings, shuffled_columns
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -122,11 +122,20 @@ def test_one_row_of_each_group_stays_whatever_its_ids(spark):
 
     with settings(spark, NOTHING_IS_SMALL):
         kept = drop_near_duplicates(corpus)
-        assert sum(len(columns) > 1 for columns in shuffled_columns(kept)) == 1
+        beside_the_filter = [own for own in shuffled_columns(kept) if "_word" not in own]
+        assert sum(len(columns) > 1 for columns in beside_the_filter) == 1
     assert values(kept, "doc_id", "text") == [(None, anonymous), (1, ""), (3, other), rows[1]]
     assert kept.columns == corpus.columns
     assert_clashing_columns_are_intact(kept)
 
 
+def test_texts_without_a_copy_are_not_shuffled(spark):
+    chance = random.Random(39)
+    rows = [(n, prose(chance, 50)) for n in range(400)]
+    with settings(spark, NOTHING_IS_SMALL):
+        kept = drop_near_duplicates(documents(spark, [*rows, rows[0], (400, rows[1][1])]))
+        assert values(kept) == rows and 0 < rows_shuffled(kept, "key") < 10
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
