@@ -21,7 +21,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A row is judged by its text alone, null as empty, so repeated rows stay or go together.
     """
-    return quality.calibrate(queries.quality_ranker(spark, sf_dir), docs).keep(docs)
+    return quality.drop_weakest(queries.quality_ranker(spark, sf_dir), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
