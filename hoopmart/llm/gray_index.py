@@ -9,8 +9,9 @@ Similarity-Search Queries Over MapReduce", 2015).
 To spread the index over a cluster, a fingerprint is cut into blocks, of which two close ones must
 share some. It is filed once per choice of shared blocks, with those blocks moved to the front as
 its key. Spark sorts all entries by Gray rank, and the sorted run is cut into pages of bounded size.
-Where one key spans several pages, their top nodes are compared in Spark, and only the pairs that
-survive are searched. A crowded key thus costs more tasks, not larger ones, and loses no link.
+Where one key spans several pages, their top nodes are compared in Spark, in tiles of bounded size,
+and only the pairs that survive are searched. A crowded key thus costs more tasks, not larger ones,
+and loses no link.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopmart.llm.workers import map_batches
+from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.lineage import Scratch
 from hoopmart.operators.projection import derive
 
@@ -37,6 +39,7 @@ PAGE_SCHEMA = (
     "codes array<long>, fingerprints array<long>"
 )
 LINK_SCHEMA = "a long, b long"
+KEY = ["layout", "open_key"]
 
 
 @dataclass(frozen=True)
@@ -47,15 +50,16 @@ class GrayIndex:
     4 these are 5 copies with 12 bits, 15 with 20, or 35 with 27. A page holds at most `page_size`
     entries, and the pages of one key are compared in pairs, so a usual key should fit one page.
     With the defaults it does up to ten billion distinct fingerprints, and with three blocks up to
-    a trillion.
+    a trillion. The pages of a crowded key meet about `tile_pages` by `tile_pages` at a time.
     """
 
     max_distance: int = 4
     key_blocks: int = 2
     page_size: int = 10_000
+    tile_pages: int = 1_000
 
     def __post_init__(self):
-        if self.max_distance < 0 or self.key_blocks < 1 or self.page_size < 1:
+        if self.max_distance < 0 or min(self.key_blocks, self.page_size, self.tile_pages) < 1:
             raise ValueError(f"Invalid index shape: {self}")
         if self.max_distance + self.key_blocks > BITS:
             raise ValueError(f"{BITS} bits do not make enough blocks for {self}")
@@ -79,6 +83,23 @@ class GrayIndex:
         searches = within.unionByName(self._page_pairs(pages))
         return map_batches(searches, self._search_batch, LINK_SCHEMA)
 
+    def tiles(self, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The pages as two sides of a join, on which any two of one key share exactly one `tile`.
+
+        A key's pages are dealt into groups. One side repeats a page along its group's row of the
+        square of groups, and the other along its column. A usual key has a single tile.
+        """
+        groups = summarize(pages, KEY, groups=f"ceil(count(*) / {self.tile_pages})")
+        own, other = "pmod(xxhash64(first), groups)", "explode(sequence(0L, groups - 1))"
+        dealt = pages.join(groups, KEY).selectExpr("*", f"{own} AS own", f"{other} AS other")
+
+        def side(row: str, column: str) -> DataFrame:
+            # As one value, so that Spark cannot make do with a partitioning by the key alone.
+            tile = f"struct(layout, open_key, {row} AS tile_row, {column} AS tile_column) AS tile"
+            return dealt.selectExpr(*pages.columns, tile)
+
+        return side("own", "other"), side("other", "own")
+
     def _entries(self, fingerprints: DataFrame) -> DataFrame:
         count = self.max_distance + self.key_blocks
         blocks = list(pairwise(BITS * i // count for i in range(count + 1)))
@@ -121,13 +142,13 @@ class GrayIndex:
     def _page_pairs(self, pages: DataFrame) -> DataFrame:
         """Two pages of one key end to end, wherever their top nodes allow a close pair."""
         shared = pages.where("open_key IS NOT NULL")
-        nodes = shared.select("layout", "open_key", "first", "all_set", "any_set")
+        left, right = self.tiles(shared.select(*KEY, "first", "all_set", "any_set"))
         differing = "(x.all_set & ~y.any_set) | (y.all_set & ~x.any_set)"
         pairs = (
-            nodes.alias("x")
-            .join(nodes.alias("y"), ["layout", "open_key"])
+            left.alias("x")
+            .join(right.alias("y"), "tile")
             .where(f"x.first < y.first AND bit_count({differing}) <= {self.max_distance}")
-            .selectExpr("layout", "x.first AS x_first", "y.first AS y_first")
+            .selectExpr("x.layout", "x.first AS x_first", "y.first AS y_first")
         )
         for side in ("x", "y"):
             content = shared.selectExpr(

@@ -60,6 +60,7 @@ def test_fingerprints_follow_their_definition(spark):
         GrayIndex(),
         GrayIndex(key_blocks=1),
         GrayIndex(key_blocks=1, page_size=7),
+        GrayIndex(key_blocks=1, page_size=20, tile_pages=3),
         GrayIndex(key_blocks=3, page_size=100),
         GrayIndex(3, page_size=40),
         GrayIndex(0),
@@ -91,6 +92,18 @@ def test_a_default_key_fits_one_page_at_ten_billion_fingerprints():
     assert 10**10 / keys <= index.page_size
 
 
+def test_the_pages_of_a_crowded_key_meet_once_and_in_many_tasks(spark):
+    pages = spark.range(300).selectExpr("0 AS layout", "IF(id < 200, 0, id) open_key", "id first")
+    one_task_each = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, NOTHING_IS_SMALL | one_task_each):
+        left, right = GrayIndex(tile_pages=20).tiles(pages)
+        met = left.alias("x").join(right.alias("y"), "tile")
+        pairs = values(met, "x.first", "y.first", "spark_partition_id()")
+    crowd = [(x, y) for x in range(200) for y in range(200)]
+    assert [pair[:2] for pair in pairs] == crowd + [(n, n) for n in range(200, 300)]
+    assert np.bincount([task for _, _, task in pairs]).max() < len(pairs) / 3
+
+
 def test_components_of_a_shuffled_chain_a_hub_and_odd_links(spark):
     chain = random.Random(3).sample(range(-20, 20), 40)
     links = [*zip(chain, chain[1:]), *((500, spoke) for spoke in range(100, 300))]
