@@ -22,7 +22,14 @@ from hoopmart.plans import queries as job_queries
 from hoopmart.plans import summaries
 from hoopmart.plans.dashboard import PAGES, read_result
 from hoopmart.plans.incremental import AUDITED_FACTS, audit_drift
-from hoopmart.plans.refresh import backfill, build, extract_sources, load_lookups, refresh
+from hoopmart.plans.refresh import (
+    backfill,
+    build,
+    extract_sources,
+    load_lookups,
+    refresh,
+    refresh_changed_seasons,
+)
 from hoopmart.plans.sql_catalog import DEFAULT_PREFIX, publish, register_warehouse
 from hoopmart.session import session_builder
 from hoopmart.sources.origins import DatabaseOrigin, Origin, open_origin
@@ -95,6 +102,12 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
     summaries.fact_loads(spark, outcome.fact_loads).show(truncate=False)
 
 
+def _refresh_seasons(spark: SparkSession, arguments: Arguments) -> None:
+    """Rebuild only the seasons in which the warehouse's raw copies have changed."""
+    changes = refresh_changed_seasons(spark, None, arguments.warehouse)
+    _deliver(summaries.season_changes(spark, changes), arguments)
+
+
 def _build(spark: SparkSession, arguments: Arguments) -> None:
     """Build, check and publish chosen layers or models from the warehouse's raw copies."""
     build(
@@ -294,6 +307,7 @@ def _parser() -> argparse.ArgumentParser:
     command("build", _build, warehouse, loading).add_argument(
         "--select", nargs="+", default=LAYERS, help=f"models, or layers: {', '.join(LAYERS)}"
     )
+    command("refresh-seasons", _refresh_seasons, warehouse, result)
     command("check", _check, warehouse, result)
     command("integrity", _integrity, warehouse, destination, result)
     command("audit", _audit, warehouse, result).add_argument(

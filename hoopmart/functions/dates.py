@@ -1,5 +1,7 @@
 """Seasons, weeks and date keys."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def season_of(date: str) -> str:
     return f"year(add_months({date}, {1 - SEASON_START_MONTH}))"
 
 
+def season_of_day(day: datetime.date) -> int:
+    """`season_of` for a date that is known in Python."""
+    return day.year - (day.month < SEASON_START_MONTH)
+
+
 def season_label(start_year: str) -> Column:
     """The display name of a season, such as `1999-00`."""
     return F.expr(f"format_string('%d-%02d', {start_year}, ({start_year} + 1) % 100)")

@@ -29,6 +29,16 @@ from hoopmart.operators.sizing import input_bytes
 from hoopmart.plans.concurrency import run_concurrently
 from hoopmart.plans.incremental import FactLoad, FactRepair, load_fact, repair_fact
 from hoopmart.plans.quality import ASSERTIONS, CheckResult, check_table
+from hoopmart.plans.seasonal import (
+    DIGESTED_MODELS,
+    DIGESTS_NOTE,
+    SEASONAL_MODELS,
+    Digest,
+    SeasonChange,
+    SeasonRebuild,
+    compare_seasons,
+    season_digests,
+)
 from hoopmart.plans.sql_catalog import publish
 from hoopmart.plans.synchronization import CUT_OFF_NOTE
 from hoopmart.sources.clustering import bucket_count
@@ -48,6 +58,7 @@ log = logging.getLogger(__name__)
 LARGEST_BUCKETED = "player_game_basic_stats"
 
 FactLoader = Callable[[Tables, Model], FactLoad | FactRepair]
+ModelBuilder = Callable[[Model, Witness], FactLoad | FactRepair | None]
 
 
 @dataclass(frozen=True)
@@ -84,8 +95,7 @@ def refresh(
     unless `full` discards all that the warehouse held but the ledgers of generated ids. Lookups
     default to the origin.
     """
-    origins = dict.fromkeys(SOURCE_SCHEMAS, open_origin(spark, origin))
-    origins |= dict.fromkeys(LOOKUP_SCHEMAS, open_origin(spark, lookups or origin))
+    origins = _origins(spark, origin, lookups)
     draft = open_destination(spark, warehouse, origins.values())
     if full:
         draft.forget(*set(draft).difference(LEDGERS))
@@ -93,6 +103,44 @@ def refresh(
     return _run_and_publish(Tables(draft, draft), origins, MODELS, load)
 
 
+def refresh_changed_seasons(
+    spark: SparkSession,
+    origin: Origin | str | None,
+    warehouse: str,
+    *,
+    lookups: Origin | str | None = None,
+) -> list[SeasonChange]:
+    """End with the tables of a full refresh, but rebuild only the seasons whose inputs changed.
+
+    That goes for the percentiles, intermediates and facts. Dimensions, ledgers and the labelled
+    staging tables are built whole. Without an `origin`, the warehouse's raw copies are used as they
+    are. The first run rebuilds every season, and so does the first after any other kind of build.
+    """
+    origins = {} if origin is None else _origins(spark, origin, lookups)
+    draft = open_destination(spark, warehouse, origins.values())
+    tables = Tables(draft, draft)
+    build_whole = partial(_build_model, tables, load_fact)
+    _run(tables, origins, DIGESTED_MODELS, build_whole)
+
+    before = [Digest(*noted) for noted in draft.notes.get(DIGESTS_NOTE, [])]
+    draft.notes[DIGESTS_NOTE] = season_digests(tables)
+    changes = compare_seasons(before, draft.notes[DIGESTS_NOTE])
+    rebuild = SeasonRebuild(draft, frozenset(c.season_start_year for c in changes if c.is_rebuilt))
+    if not before:
+        draft.forget(*SEASONAL_MODELS)
+
+    def build_model(model: Model, witness: Witness) -> None:
+        if before and model.name in SEASONAL_MODELS:
+            rebuild.replace(model)
+        else:
+            build_whole(model, witness)
+
+    _run(tables, {}, [name for name in MODELS if name not in DIGESTED_MODELS], build_model)
+    publish(draft)
+    log.info("Published release %d of %s", draft.release_number, draft.root.path)
+    return changes
+
+
 def build(
     spark: SparkSession,
     warehouse: str,
@@ -135,6 +183,13 @@ def backfill(
     return _run_and_publish(Tables(draft, draft), {}, selected, repair)
 
 
+def _origins(
+    spark: SparkSession, origin: Origin | str, lookups: Origin | str | None
+) -> dict[str, Origin]:
+    sources = dict.fromkeys(SOURCE_SCHEMAS, open_origin(spark, origin))
+    return sources | dict.fromkeys(LOOKUP_SCHEMAS, open_origin(spark, lookups or origin))
+
+
 def _publish_copies(spark: SparkSession, origin: Origin, names: Iterable[str], root: str) -> Store:
     draft, copied = open_destination(spark, root, [origin]), dict.fromkeys(names, origin)
     steps = _copying_steps(draft, copied, {name: Witness([]) for name in copied})
@@ -163,7 +218,7 @@ def _copying_steps(
 
 
 def _build_model(
-    tables: Tables, model: Model, load: FactLoader, witness: Witness
+    tables: Tables, load: FactLoader, model: Model, witness: Witness
 ) -> FactLoad | FactRepair | None:
     if model.load_key:
         outcome = load(tables, model)
@@ -181,13 +236,25 @@ def _build_model(
 def _run_and_publish(
     tables: Tables, copied: Mapping[str, Origin], selected: Collection[str], load: FactLoader
 ) -> Build:
-    """Copy, build and check each table as soon as its inputs are ready, then publish them all."""
+    """Such a build keeps no account of its seasons' inputs, so it voids their digests."""
+    draft = tables.warehouse
+    outcome = _run(tables, copied, selected, partial(_build_model, tables, load))
+    draft.notes.pop(DIGESTS_NOTE, None)
+    publish(draft)
+    log.info("Published release %d of %s", draft.release_number, draft.root.path)
+    return outcome
+
+
+def _run(
+    tables: Tables, copied: Mapping[str, Origin], selected: Collection[str], builder: ModelBuilder
+) -> Build:
+    """Copy, build and check each table of the draft as soon as its inputs are ready."""
     draft = tables.warehouse
     witnesses = {name: Witness(ASSERTIONS.get(name, [])) for name in (*copied, *MODELS)}
     steps, after = _copying_steps(draft, copied, witnesses), reading_order(copied)
     for name, model in MODELS.items():
         # An unselected model still is a step, so that waiting for inputs passes through it.
-        build_it = partial(_build_model, tables, model, load, witnesses[name])
+        build_it = partial(builder, model, witnesses[name])
         steps[name] = build_it if name in selected else lambda: None
         after[name] = (model.stored_form or model).inputs
     checked = [name for name in ASSERTIONS if name in copied or name in selected]
@@ -196,8 +263,6 @@ def _run_and_publish(
         after[f"check {name}"] = [name]
 
     results = run_concurrently(draft.spark, steps, after)
-    publish(draft)
-    log.info("Published release %d of %s", draft.release_number, draft.root.path)
     return Build(
         tables,
         fact_loads=[results[name] for name in selected if MODELS[name].load_key],
