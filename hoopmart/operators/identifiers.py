@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.keys import synthetic_id
 from hoopmart.operators.aggregation import summarize
+from hoopmart.operators.membership import probably_in
 from hoopmart.operators.projection import derive
 from hoopmart.operators.sizing import broadcast_if_small
 
@@ -24,14 +25,15 @@ def reassign_clashes(keys: DataFrame, key: Sequence[str], earlier: DataFrame | N
     """The `key` and `reassigned_id` of all keys that cannot use their hash, `earlier` ones too.
 
     `keys` has one row for every key ever seen, and `is_new` for those that have no id yet. Of the
-    keys that share a hash, the one that has an id keeps it, or else the least one gets it.
+    keys that share a hash, the one that has an id keeps it, or else the least one gets it. Older
+    keys no longer clash with each other, so only those that may have a new key's hash are shuffled.
     """
     columns = ", ".join(key)
     if earlier is None:
         earlier = keys.limit(0).selectExpr(*key, "0L AS reassigned_id")
-    hashed = derive(
-        keys.join(broadcast_if_small(earlier), list(key), "left_anti"), hash=synthetic_id(*key)
-    )
+        hashed = derive(keys, hash=synthetic_id(*key))
+    else:
+        hashed = _contested(keys, key).join(broadcast_if_small(earlier), list(key), "left_anti")
     claim = f"row_number() OVER (PARTITION BY hash ORDER BY is_new, {columns})"
     clashing = derive(hashed, claim=claim).where(f"claim > 1 OR hash >= {LOWEST_REASSIGNED}")
 
@@ -51,3 +53,11 @@ def with_ids(rows: DataFrame, key: Sequence[str], reassigned: DataFrame, name: s
     listed = summarize(reassigned, key, reassigned_id="min(reassigned_id)")
     joined = rows.join(broadcast_if_small(listed), list(key), "left")
     return joined.select(*rows.columns, F.coalesce("reassigned_id", synthetic_id(*key)).alias(name))
+
+
+def _contested(keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """With their `hash`: the new keys, all that share a hash with one, and a few others."""
+    arriving = keys.where("is_new").select(synthetic_id(*key).alias("hash"))
+    # Unlike a projection, a generator is not copied into each of the filter's probes.
+    hashed = keys.select("*", F.explode(F.array(synthetic_id(*key))).alias("hash"))
+    return probably_in(hashed, arriving, arriving.count())

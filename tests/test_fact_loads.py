@@ -15,6 +15,7 @@ from hoopmart.plans.refresh import build
 from hoopmart.plans.stored_facts import LOCATOR_PREFIX, StoredFact
 from hoopmart.sources.store import Store
 from tests.support.league import League, box_score, frame, game, shot, values
+from tests.support.session import NOTHING_IS_SMALL, rows_shuffled, settings
 
 GAMES, SHOTS = MODELS["fct_game_results"], MODELS["fct_player_shots"]
 
@@ -119,6 +120,18 @@ def test_a_stripe_numbers_new_clashes_after_its_earlier_ones(spark, monkeypatch)
     assert reassigned.count() == 100 - 8
 
 
+def test_a_later_search_for_clashes_finds_them_all_without_shuffling_history(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ID_BITS", 20)
+    history = spark.range(50_000).selectExpr("id AS k", "true AS is_new")
+    earlier = materialize(identifiers.reassign_clashes(history, ["k"], None))
+    rows = spark.range(50_200).selectExpr("id AS k", "id >= 50000 AS is_new")
+    with settings(spark, NOTHING_IS_SMALL):
+        reassigned = identifiers.reassign_clashes(rows, ["k"], earlier)
+        assert 200 <= rows_shuffled(reassigned, "is_new") < 2_000
+    ids = identifiers.with_ids(rows, ["k"], reassigned, "id")
+    assert reassigned.count() > earlier.count() and ids.select("id").distinct().count() == 50_200
+
+
 def test_a_hash_within_the_reassigned_range_is_never_used(spark, monkeypatch):
     monkeypatch.setattr(identifiers, "LOWEST_REASSIGNED", -(2**62))
     rows = spark.range(50).selectExpr("id AS k", "true AS is_new")
