@@ -125,7 +125,7 @@ def refresh_changed_seasons(
     before = [Digest(*noted) for noted in draft.notes.get(DIGESTS_NOTE, [])]
     draft.notes[DIGESTS_NOTE] = season_digests(tables)
     changes = compare_seasons(before, draft.notes[DIGESTS_NOTE])
-    rebuild = SeasonRebuild(draft, frozenset(c.season_start_year for c in changes if c.is_rebuilt))
+    rebuild = SeasonRebuild(draft, [c.season_start_year for c in changes if c.is_rebuilt])
     if not before:
         draft.forget(*SEASONAL_MODELS)
 

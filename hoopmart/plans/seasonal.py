@@ -10,7 +10,6 @@ rebuilt whenever anything is.
 """
 
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -24,6 +23,7 @@ from hoopmart.models.staging.shots import with_game_date
 from hoopmart.models.tables import SEASON, Tables
 from hoopmart.operators.comparison import digest_by
 from hoopmart.operators.joins import lookup_join
+from hoopmart.operators.membership import probably_in
 from hoopmart.operators.sizing import broadcast_if_small
 from hoopmart.plans.stored_facts import StoredFact
 from hoopmart.sources.schemas import AUDIT_TIMES
@@ -37,6 +37,10 @@ THRESHOLDS = ("stg_season_thresholds", "stg_team_season_thresholds")
 INTERMEDIATES = select_models("intermediate")
 SEASONAL_MODELS = (*THRESHOLDS, *INTERMEDIATES, *select_models("fact"))
 
+# The inputs of those models that grow with history.
+CUT_BY_SEASON = ("stg_games", "stg_player_shot_charts", *INTERMEDIATES)
+CUT_BY_GAME = (*BUCKETED_SOURCES, "stg_team_game_adv_stats")
+
 # What those models read of the lookups. A change here concerns every season.
 LOOKUP_COLUMNS = {
     "team_maps": ("team_abbr", "full_name", *VALID_SEASONS),
@@ -107,51 +111,49 @@ def compare_seasons(before: Collection[Digest], now: Collection[Digest]) -> list
     return [describe(season) for season in (*seasons, None)]
 
 
-@dataclass(frozen=True)
-class SeasonRebuild:
-    """Replaces some seasons of the `SEASONAL_MODELS` in a draft. None is the season of no date."""
+class SeasonRebuild(Tables):
+    """Replaces some seasons of the `SEASONAL_MODELS` in a draft. None is the season of no date.
+
+    Models are derived from just the rows that those seasons need. Dated inputs are filtered, and a
+    Bloom filter of the games keeps the other line scores and box scores out of every shuffle.
+    """
 
-    warehouse: Store
-    seasons: frozenset[int | None]
+    def __init__(self, draft: Store, seasons: Collection[int | None]):
+        super().__init__(draft, draft)
+        self._seasons = set(seasons)
+        is_needed = f"{self._is_wanted()} OR ({IS_CONFORMED}) IS NOT TRUE"
+        self._games = draft.read("resolved_games").where(is_needed)
+        self._game_count = self._games.count()
 
     def replace(self, model: Model) -> None:
         """Rebuild one model's share. Its inputs must be up to date already."""
-        if not self.seasons:
+        if not self._seasons:
             return
-        warehouse, name = self.warehouse, model.name
-        rows = _ScopedTables(self).derive(name, to_store=True)
+        draft, name = self.warehouse, model.name
+        rows = self.derive(name, to_store=True)
         if model.load_key:
-            fact = StoredFact(warehouse, model)
-            months = [month for month in fact.months() if _season_of_month(month) in self.seasons]
-            fact.replace_months(rows.where(self.condition(season_of("game_date"))), months)
+            fact = StoredFact(draft, model)
+            months = [month for month in fact.months() if _season_of_month(month) in self._seasons]
+            fact.replace_months(rows.where(self._is_wanted(season_of("game_date"))), months)
         elif model.partition_by:
-            folders = [None if season is None else str(season) for season in self.seasons]
-            warehouse.forget_partitions(name, {SEASON: folders})
-            warehouse.append(name, rows.where(self.condition()))
+            folders = [None if season is None else str(season) for season in self._seasons]
+            draft.forget_partitions(name, {SEASON: folders})
+            draft.append(name, rows.where(self._is_wanted()))
         else:
-            kept = warehouse.read(name).where(f"NOT ({self.condition()})")
-            warehouse.overwrite(name, kept.unionByName(rows))
-
-    def condition(self, season: str = SEASON) -> str:
-        """SQL, never null, for whether a season is among those to rebuild."""
-        years = ", ".join(map(str, sorted(self.seasons - {None}))) or "NULL"
-        dated = f"({season} IN ({years})) IS TRUE"
-        return f"{dated} OR {season} IS NULL" if None in self.seasons else dated
-
-
-class _ScopedTables(Tables):
-    """Derives models from just the games, shots and intermediate rows that a rebuild needs."""
-
-    def __init__(self, rebuild: SeasonRebuild):
-        super().__init__(rebuild.warehouse, rebuild.warehouse)
-        self._wanted = rebuild.condition()
+            kept = draft.read(name).where(f"({self._is_wanted()}) IS NOT TRUE")
+            draft.overwrite(name, kept.unionByName(rows))
 
     def _as_input(self, name: str) -> DataFrame:
-        rows = super()._as_input(name)
         if name == "resolved_games":
-            return rows.where(f"{self._wanted} OR ({IS_CONFORMED}) IS NOT TRUE")
-        is_cut = name in ("stg_games", "stg_player_shot_charts", *INTERMEDIATES)
-        return rows.where(self._wanted) if is_cut else rows
+            return self._games
+        rows = super()._as_input(name)
+        if name in CUT_BY_GAME:
+            return probably_in(rows, self._games.select("game_id"), self._game_count)
+        return rows.where(self._is_wanted()) if name in CUT_BY_SEASON else rows
+
+    def _is_wanted(self, season: str = SEASON) -> str:
+        years = ", ".join(map(str, sorted(self._seasons - {None}))) or "NULL"
+        return f"{season} IN ({years}) OR {season} IS NULL AND {None in self._seasons}"
 
 
 def _is_lookup(digest: Digest) -> bool:
