@@ -6,7 +6,7 @@ from hoopmart.cli import ORIGIN_VARIABLE, main
 from hoopmart.models.catalog import LEDGERS
 from hoopmart.sources.schemas import RAW_SCHEMAS
 from hoopmart.sources.store import Store
-from tests.support.league import League, game, values, write_rows
+from tests.support.league import League, game, moment, values, write_rows
 
 
 def test_a_warehouse_is_built_step_by_step_and_queried(spark, tmp_path, monkeypatch, capsys):
@@ -28,6 +28,19 @@ def test_a_warehouse_is_built_step_by_step_and_queried(spark, tmp_path, monkeypa
     assert "/tables/dim_seasons/" in capsys.readouterr().out
 
 
+def test_a_sync_brings_a_very_late_game_into_its_own_season(spark, tmp_path):
+    late = game("late", "2021-01-01", created_at=moment("2024-05-01"))
+    origin = League(spark, games=[game("a"), late]).write(tmp_path / "origin")
+    at = ["--warehouse", str(tmp_path / "warehouse")]
+    for day in ("2024-04-01", "2024-06-01"):
+        main(["sync", *at, "--origin", origin, day])
+        main(["load-lookups", *at, "--lookups", origin])
+        main(["refresh-seasons", *at, "--output", str(tmp_path / day)])
+    rebuilt = spark.read.parquet(str(tmp_path / day)).where("is_rebuilt")
+    assert values(rebuilt, "season_start_year", "changed_inputs") == [(None, ""), (2020, "games")]
+    assert values(Store(spark, at[1]).read("fct_game_results"), "game_id") == ["a", "late"]
+
+
 def test_a_stream_catches_up_and_stops(spark, tmp_path):
     origin, destination = League(spark).write(tmp_path / "origin"), str(tmp_path / "out")
     write_rows(tmp_path / "inbox/games/first.parquet", "games", [game("a")])
