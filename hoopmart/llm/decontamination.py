@@ -26,7 +26,7 @@ from hoopmart.llm.pigeonhole import (
     Letters,
     Pieces,
     Strip,
-    least_distance,
+    least_distances,
     near_the_diagonal,
 )
 from hoopmart.llm.rows import document_key, unused_name
@@ -132,10 +132,10 @@ class Matcher:
             places = defaultdict(set)
             for row, item, start in candidates.tolist():
                 places[row, item].add(start)
-            for (row, item), own in places.items():
-                distance = least_distance(self._texts[item], text_of(row), own, self._error_rate)
-                if distance is not None:
-                    found[row, item] = min(distance, found.get((row, item), distance))
+            pairs = list(places)
+            sought = ((self._texts[item], text_of(row), places[row, item]) for row, item in pairs)
+            for number, distance in least_distances(sought, self._error_rate).items():
+                found[pairs[number]] = min(distance, found.get(pairs[number], distance))
         return found
 
     def _candidates(self, letters: Letters) -> Iterator[np.ndarray]:
@@ -307,6 +307,7 @@ def _promising(hits: pa.RecordBatch) -> pa.RecordBatch:
 
 def _verify(error_rate: float, pairs: pa.RecordBatch) -> pa.RecordBatch:
     columns = (pairs["sought"], _normalized(pairs["text"]), pairs["starts"])
-    distances = [least_distance(*row, error_rate) for row in zip(*(c.to_pylist() for c in columns))]
+    least = least_distances(zip(*(column.to_pylist() for column in columns)), error_rate)
+    distances = [least.get(number) for number in range(len(pairs))]
     reported = pairs.select(["key", "item_id", "n_items", "matched_chars"])
     return reported.append_column("edit_distance", pa.array(distances, pa.int64()))

@@ -11,9 +11,9 @@ others. Myers's algorithm measures the distance at those that are left.
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, cached_property
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,11 @@ GRAM_CHARS = 4
 WIDEST_BAND = 64
 # Odd multipliers for the two words of a seed.
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+# Windows are measured this many at a time. It changes no result.
+WINDOWS_PER_STEP = 128
+
+# An item, a text, and the places in the text at about which the item may start.
+Candidate = tuple[str, str, Iterable[int]]
 
 
 class Letters(NamedTuple):
@@ -155,40 +160,76 @@ def near_the_diagonal(
     return len(wanted) - is_intact.sum(axis=0) <= budget
 
 
-def least_distance(item: str, text: str, starts: Iterable[int], error_rate: float) -> int | None:
-    """The least distance within its budget of an item that starts at about one of some places."""
-    budget = int(error_rate * len(item))
-    best = budget + 1
-    for low, high in _windows(sorted(starts), len(item), budget):
-        window = text[low:high]
-        if item in window:
-            return 0
-        if _shares_enough_grams(item, window, best - 1):
-            best = min(best, infix_distance(item, window))
-    return best if best <= budget else None
+def least_distances(candidates: Iterable[Candidate], error_rate: float) -> dict[int, int]:
+    """By its number, the least distance of each candidate that is found within its budget."""
+    least = {}
+
+    def inexact() -> Iterator[tuple[int, str, str]]:
+        for number, (item, text, starts) in enumerate(candidates):
+            budget = int(error_rate * len(item))
+            windows = [text[low:high] for low, high in _windows(sorted(starts), len(item), budget)]
+            if any(item in window for window in windows):
+                least[number] = 0
+                continue
+            for window in set(windows):
+                if _shares_enough_grams(item, window, budget):
+                    yield number, item, window
+
+    pending = inexact()
+    while lot := list(islice(pending, WINDOWS_PER_STEP)):
+        numbers, items, windows = zip(*lot)
+        for number, item, distance in zip(numbers, items, infix_distances(items, windows)):
+            if distance <= error_rate * len(item):
+                least[number] = min(distance, least.get(number, distance))
+    return least
+
+
+def infix_distances(patterns: Sequence[str], texts: Sequence[str]) -> list[int]:
+    """The least edit distance between each pattern, not empty, and any substring of its text.
+
+    Pairs of about the same size are measured together, so that padding at most doubles either side.
+    """
+    alike, distances = defaultdict(list), np.zeros(len(patterns), np.int64)
+    for number, (pattern, text) in enumerate(zip(patterns, texts)):
+        alike[len(pattern).bit_length(), len(text).bit_length()].append(number)
+    for own in alike.values():
+        distances[own] = _side_by_side([patterns[n] for n in own], [texts[n] for n in own])
+    return distances.tolist()
 
 
-def infix_distance(pattern: str, text: str) -> int:
-    """The least edit distance between `pattern` and any substring of `text` (Myers, 1999).
+def _side_by_side(patterns: list[str], texts: list[str]) -> np.ndarray:
+    """Myers's algorithm (1999) on many pairs at once, each in a lane of the same long integers.
 
-    A column of the distance table is held as two bit vectors, of the rows where it rises and falls.
+    A column of a distance table is held as two bit vectors, of the rows where it rises and falls.
+    Every pattern ends just below its lane's top bit, which stays clear and so stops each carry.
     """
-    rows, last_row = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
-    rows_with = defaultdict(int)
-    for row, character in enumerate(pattern):
-        rows_with[character] |= 1 << row
-    rises, falls = rows, 0
-    best = distance = len(pattern)
-    for character in text:
-        equal = rows_with[character]
-        same_as_diagonal = ((equal & rises) + rises ^ rises) | equal | falls
-        grew = falls | ~(same_as_diagonal | rises)
+    lengths = np.array([len(pattern) for pattern in patterns])
+    lane_bytes = int(lengths.max()) // 8 + 1
+    wanted = np.full((len(patterns), 8 * lane_bytes), -1, np.int32)
+    seen = np.full((max(map(len, texts)), len(texts), 1), -2, np.int32)
+    for lane, (pattern, text) in enumerate(zip(patterns, texts)):
+        wanted[lane, -1 - len(pattern) : -1] = np.frombuffer(pattern.encode("utf-32-le"), "<i4")
+        seen[: len(text), lane, 0] = np.frombuffer(text.encode("utf-32-le"), "<i4")
+
+    def as_bits(flags: np.ndarray) -> int:
+        return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
+
+    rows = as_bits(wanted >= 0)
+    last_rows = rows & ~(rows >> 1)
+    rises, falls, top_bytes = rows, 0, bytearray()
+    for characters in seen:
+        equal = as_bits(wanted == characters)
+        same_as_diagonal = (((equal & rises) + rises ^ rises) | equal | falls) & rows
+        grew = falls | (same_as_diagonal | rises) ^ rows
         shrank = rises & same_as_diagonal
-        distance += bool(grew & last_row) - bool(shrank & last_row)
-        best = min(best, distance)
-        falls = grew << 1 & same_as_diagonal & rows
-        rises = (shrank << 1 | ~(grew << 1 | same_as_diagonal)) & rows
-    return best
+        changes = (grew & last_rows) << 1 | shrank & last_rows
+        top_bytes += changes.to_bytes(wanted.size // 8, "little")[lane_bytes - 1 :: lane_bytes]
+        grew_above = grew << 1 & rows
+        falls = grew_above & same_as_diagonal
+        rises = shrank << 1 & rows | (grew_above | same_as_diagonal) ^ rows
+    tops = np.frombuffer(top_bytes, np.uint8).reshape(-1, len(patterns))
+    steps = (tops >> 7).view(np.int8) - (tops >> 6 & 1).view(np.int8)
+    return lengths + steps.cumsum(axis=0, dtype=np.int32).min(axis=0, initial=0)
 
 
 def _matched_chars(wanted: np.ndarray, strip: Strip, places: np.ndarray, edits: int) -> np.ndarray:
