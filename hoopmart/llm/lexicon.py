@@ -21,6 +21,8 @@ SHUFFLES = np.array([xxh64_intdigest(bytes([seed])) | 1 for seed in range(8)], n
 SHARED_HASHES = 3
 # Beyond these log-odds a term is given the prior's uses in unmarked texts, so none is impossible.
 TELLING_LOG_ODDS = 0.05
+# Weights are whole numbers of such parts of a text, so that their sums are exact in any order.
+WEIGHT_PARTS = 2**24
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,7 @@ def fit_lexicon(examples: DataFrame, prior: MixturePrior, max_terms: int) -> Lex
     with Scratch(examples.sparkSession) as scratch:
         schema = "term long, marked double, other double, uses double"
         counted = map_batches(_weighted_by_copies(examples, scratch), _count_terms, schema)
-        # Rounded, so that the order of the additions does not show in the model.
+        # Rounded, so that the weights of a group of copies make one whole text again.
         sums = (F.round(F.sum(name), 4).cast("float").alias(name) for name in counted.columns[1:])
         counts = scratch.write(counted.groupBy("term").agg(*sums))
         if counts.count() > max_terms:
@@ -130,7 +132,8 @@ def _weighted_by_copies(examples: DataFrame, scratch: Scratch) -> DataFrame:
     copied = shared.dropna().groupBy("doc_id").agg(copies.alias("copies"))
     # At most one row for each id of the bounded sample.
     counted = examples.join(F.broadcast(copied), "doc_id", "left")
-    return counted.selectExpr("text", "label", "1 / coalesce(copies, 1) AS weight")
+    parts = F.ceil(WEIGHT_PARTS / F.coalesce("copies", F.lit(1)))
+    return counted.select("text", "label", (parts / WEIGHT_PARTS).alias("weight"))
 
 
 def _min_hashes(texts: pa.Array) -> pa.Array:
