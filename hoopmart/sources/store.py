@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopmart.functions.expressions import Expression, quoted, to_column
-from hoopmart.operators.membership import with_keys_in
+from hoopmart.operators.membership import with_keys_in, without_keys
 from hoopmart.operators.projection import derive
 from hoopmart.sources.clustering import (
     Clustering,
@@ -189,7 +189,7 @@ class Store:
         folders = [folder for folder in stored.folders if folder not in removed] + added.folders
         if removed:
             touched = self._scan(name, replace(stored, folders=list(removed))).where(~is_cleared)
-            survivors = touched.join(keys.distinct(), list(key), "left_anti")
+            survivors = without_keys(touched, keys, batch_rows)
             folders += self._write(name, survivors, stored).folders
         self._tables[name] = self._tidied(name, replace(added, folders=folders))
         return UpsertCounts(batch_rows, sum(removed.values()))

@@ -69,6 +69,25 @@ def rows_shuffled(rows: DataFrame, column: str) -> int:
     return sum(_metrics(rows, "Exchange", column, "shuffleRecordsWritten"))
 
 
+def rows_broadcast(rows: DataFrame, column: str) -> int:
+    """Compute `rows`, and give the most rows with that column that one broadcast held."""
+    return max(_metrics(rows, "BroadcastExchange", column, "numOutputRows"), default=0)
+
+
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, after the block, the final plans of the queries that ran in it."""
+
+    def recorded() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(runs))
+
+    plans, last = [], max((run.executionId() for run in recorded()[-1:]), default=-1)
+    yield plans
+    plans += [run.physicalPlanDescription() for run in recorded() if run.executionId() > last]
+
+
 def _metrics(rows: DataFrame, operator: str, column: str, metric: str) -> Iterator[int]:
     with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
         planned = rows.select("*")
