@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopmart.operators.lineage import Scratch
 from hoopmart.operators.membership import probably_in
 from hoopmart.operators.projection import derive
+from hoopmart.operators.sizing import broadcast_if_few
 from hoopmart.plans.concurrency import run_concurrently
 from hoopmart.plans.sql_catalog import publish
 from hoopmart.sources.origins import (
@@ -106,7 +107,8 @@ def _replace_changed_groups(
             return SourceSync(name, 0, 0, 0)
 
         suspects = probably_in(current, changed, groups)
-        batch = suspects.join(changed, suspects[group].eqNullSafe(changed[group]), "left_semi")
+        same_group = suspects[group].eqNullSafe(changed[group])
+        batch = suspects.join(broadcast_if_few(changed, groups), same_group, "left_semi")
         nameless = f"{group} IS NULL" if groups > named_groups else "false"
         added, removed = draft.upsert(name, batch, [group], clearing=nameless)
     return SourceSync(name, groups, removed, added)

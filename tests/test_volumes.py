@@ -4,8 +4,9 @@ import re
 
 from hoopmart.operators.lineage import materialize
 from hoopmart.operators.membership import with_keys_in, without_keys
-from tests.support.league import values
-from tests.support.session import rows_broadcast, settings
+from hoopmart.plans.synchronization import sync_sources
+from tests.support.league import League, moment, shot, values
+from tests.support.session import plans_run, rows_broadcast, settings
 
 # Files of a few thousand ids are under this threshold, while their hash table is far over it.
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "200k"}
@@ -20,3 +21,13 @@ def test_many_keys_are_broadcast_only_as_a_compact_filter(spark):
         assert values(found, "id") == list(range(0, 200_000, 10))
         others = without_keys(stored, keys, 20_000)
         assert values(others, "id") == [n for n in range(200_000) if n % 10]
+
+
+def test_a_sync_of_many_shots_does_not_broadcast_their_ids(spark, tmp_path):
+    shots = [shot(n, created_at=moment("2024-03-05")) for n in range(5000)]
+    league = League(spark, player_shot_charts=shots)
+    sync_sources(spark, league, str(tmp_path), moment("2024-03-01"))
+    with settings(spark, SMALL_BROADCASTS), plans_run(spark) as plans:
+        syncs = sync_sources(spark, league, str(tmp_path), moment("2024-04-01"))
+    assert ("player_shot_charts", 5000, 0, 5000) in syncs
+    assert plans and not re.search(r"BroadcastExchange\nInput \[1]: \[id#", "".join(plans))
