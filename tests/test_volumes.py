@@ -1,11 +1,16 @@
 """What jobs broadcast, shuffle and hold in one task. All rows are made up for the tests."""
 
 import re
+from datetime import date
 
+from hoopmart.models.catalog import MODELS
+from hoopmart.models.tables import Days, Tables
 from hoopmart.operators.lineage import materialize
 from hoopmart.operators.membership import with_keys_in, without_keys
+from hoopmart.plans.incremental import FactRepair, repair_fact
+from hoopmart.plans.refresh import build
 from hoopmart.plans.synchronization import sync_sources
-from tests.support.league import League, moment, shot, values
+from tests.support.league import League, game, moment, shot, values
 from tests.support.session import plans_run, rows_broadcast, settings
 
 # Files of a few thousand ids are under this threshold, while their hash table is far over it.
@@ -31,3 +36,15 @@ def test_a_sync_of_many_shots_does_not_broadcast_their_ids(spark, tmp_path):
         syncs = sync_sources(spark, league, str(tmp_path), moment("2024-04-01"))
     assert ("player_shot_charts", 5000, 0, 5000) in syncs
     assert plans and not re.search(r"BroadcastExchange\nInput \[1]: \[id#", "".join(plans))
+
+
+def test_a_repair_of_many_rows_does_not_broadcast_their_keys(spark, tmp_path):
+    def league(first: int) -> League:
+        return League(spark, games=[game(f"g{n}") for n in range(first, first + 3000)])
+
+    fact, march = MODELS["fct_game_results"], Days(date(2024, 3, 1), date(2024, 3, 31))
+    store = build(spark, str(tmp_path), [fact.name], origin=league(0)).tables.warehouse
+    with settings(spark, SMALL_BROADCASTS), plans_run(spark) as plans:
+        repair = repair_fact(Tables(league(7), store), fact, march)
+    assert repair == FactRepair(fact.name, 3000, 3000, 3000, 3000, 7, 7)
+    assert plans and not re.search(r"BroadcastExchange\nInput \[1]: \[game_key#", "".join(plans))
