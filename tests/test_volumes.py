@@ -3,13 +3,19 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
+
 from hoopmart.models.catalog import MODELS
-from hoopmart.models.tables import Days, Tables
+from hoopmart.models.tables import Days, Tables, open_tables
 from hoopmart.operators.lineage import materialize
 from hoopmart.operators.membership import with_keys_in, without_keys
 from hoopmart.plans.incremental import FactRepair, repair_fact
 from hoopmart.plans.refresh import build
+from hoopmart.plans.stored_facts import StoredFact
 from hoopmart.plans.synchronization import sync_sources
+from hoopmart.sources.clustering import OPEN_FILES_SETTING
+from hoopmart.sources.store import Store
+from tests.support.compare import assert_same_rows
 from tests.support.league import League, game, moment, shot, values
 from tests.support.session import plans_run, rows_broadcast, settings
 
@@ -48,3 +54,16 @@ def test_a_repair_of_many_rows_does_not_broadcast_their_keys(spark, tmp_path):
         repair = repair_fact(Tables(league(7), store), fact, march)
     assert repair == FactRepair(fact.name, 3000, 3000, 3000, 3000, 7, 7)
     assert plans and not re.search(r"BroadcastExchange\nInput \[1]: \[game_key#", "".join(plans))
+
+
+def test_the_shot_fact_is_stored_compactly_without_a_shuffle_or_sort(spark, dirty_folder, tmp_path):
+    fact, store = MODELS["fct_player_shots"], Store(spark, tmp_path)
+    shots = materialize(open_tables(spark, dirty_folder)[fact.name])
+    with plans_run(spark) as plans:
+        StoredFact(store, fact).upsert(shots)
+    [write] = [plan for plan in plans if "WriteFiles" in plan and "shot_x_coordinate" in plan]
+    assert not re.search(r"Exchange|Sort", write)
+    assert_same_rows(store.read(fact.name), shots.toArrow())
+    file = next(tmp_path.glob("tables/fct_*/*/*/game_month=*/*.parquet"))
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+    assert spark.conf.get(OPEN_FILES_SETTING) == "0"
