@@ -1,8 +1,8 @@
 """Turning a conversation among several people into one training dialogue for each of them.
 
 In a participant's dialogue, their own messages are the assistant's and carry the loss, and everyone
-else is a user with a name. It all runs in the JVM. Texts are shuffled once, in parts of bounded
-size, and multiplied by the participants only afterwards.
+else is a user with a name. It all runs in the JVM. Texts are shuffled once, and multiplied by
+the participants only afterwards.
 """
 
 from dataclasses import dataclass
@@ -45,7 +45,7 @@ def rotate_perspectives(
     messages: DataFrame,
     speaker: str = "role",
     template: ChatTemplate = ChatTemplate(),
-    part_chars: int = 4_000_000,
+    part_chars: int | None = None,
     silent_parts: bool = False,
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `speaker` and `text` once for each participant.
@@ -59,12 +59,13 @@ def rotate_perspectives(
     `conv_id` of its own. `system` keeps its role, and a null speaker is the user `unknown`. Neither
     is a participant, so a conversation without anyone else gives no rows.
 
-    A conversation is one row per participant, part 0, unless it is too large for a task to hold:
-    after each `part_chars` characters, it goes on in a further part. A part is rendered for those
-    who speak in it. With `silent_parts` it is rendered for all participants of the conversation,
-    and `join_parts` then gives exactly the uncut dialogues.
+    A conversation of any length is one whole row per participant, part 0, so a task must have room
+    for the longest. A caller who wants bounded rows gives `part_chars`: after each so many
+    characters, a conversation then goes on in a further part. A part is rendered for those who
+    speak in it. With `silent_parts` it is rendered for all participants of the conversation, and
+    `join_parts` then gives exactly the uncut dialogues.
     """
-    if part_chars < 1:
+    if part_chars is not None and part_chars < 1:
         raise ValueError("A part must have room for a character")
     cleaned = messages.select(
         F.struct("conv_id").alias("conversation"),
@@ -73,7 +74,8 @@ def rotate_perspectives(
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     ).withColumn("draw", F.expr("xxhash64(speaker IS NULL, speaker, text)"))
     gathered = "collect_set((turn IS NULL AS unnumbered, turn, draw, speaker, text))"
-    by_part = _with_part(cleaned, part_chars).groupBy("conversation", "part")
+    placed = _with_part(cleaned, part_chars) if part_chars else cleaned.selectExpr("*", "0L part")
+    by_part = placed.groupBy("conversation", "part")
     parts = by_part.agg(F.expr(f"sort_array({gathered}) AS messages"))
 
     if silent_parts:

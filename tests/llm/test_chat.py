@@ -83,6 +83,14 @@ def test_a_huge_conversation_is_cut_by_size_into_parts_that_join_up(spark):
     assert values(join_parts(rotate(part_chars=1000, silent_parts=True))) == values(rotate())
 
 
+def test_a_conversation_of_millions_of_characters_stays_whole_for_everyone(spark):
+    rows = [(1, turn, "ab"[turn % 2], str(turn) * 1_500_000) for turn in range(4)]
+    rows.append((1, 4, "late", "bye"))
+    found = rotate_perspectives(frame(spark, MESSAGES, rows), template=BRIEF)
+    assert values(found, "assistant", "n_messages") == [("a", 5), ("b", 5), ("late", 5)]
+    assert values(found) == plainly_rotated(rows)
+
+
 def test_every_message_of_the_samples_is_learned_exactly_once(spark, samples):
     dialogues = queries.chat_perspectives(spark, samples / "sf0.01")
     found = [(*row[:2], text) for row in dialogues.collect() for text in learned(row)]
