@@ -14,7 +14,7 @@ from hoopmart.functions.keys import synthetic_id
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.membership import probably_in
 from hoopmart.operators.projection import derive
-from hoopmart.operators.sizing import broadcast_if_small
+from hoopmart.operators.sizing import as_lookup, broadcast_if_small
 
 # Reassigned ids run from -1 down to this. They are dealt in stripes, so that no task numbers all.
 LOWEST_REASSIGNED = -(2**32)
@@ -51,7 +51,7 @@ def with_ids(rows: DataFrame, key: Sequence[str], reassigned: DataFrame, name: s
     """Add each row's id as `name`: the reassigned one if its key is listed, or else its hash."""
     # Grouping tells Spark that a key is listed once, so it drops the join if the id is not read.
     listed = summarize(reassigned, key, reassigned_id="min(reassigned_id)")
-    joined = rows.join(broadcast_if_small(listed), list(key), "left")
+    joined = rows.join(as_lookup(listed), list(key), "left")
     return joined.select(*rows.columns, F.coalesce("reassigned_id", synthetic_id(*key)).alias(name))
 
 

@@ -17,7 +17,7 @@ from hoopmart.sources.clustering import OPEN_FILES_SETTING
 from hoopmart.sources.store import Store
 from tests.support.compare import assert_same_rows
 from tests.support.league import League, game, moment, shot, values
-from tests.support.session import plans_run, rows_broadcast, settings
+from tests.support.session import NOTHING_IS_SMALL, plan_of, plans_run, rows_broadcast, settings
 
 # Files of a few thousand ids are under this threshold, while their hash table is far over it.
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "200k"}
@@ -67,3 +67,10 @@ def test_the_shot_fact_is_stored_compactly_without_a_shuffle_or_sort(spark, dirt
     file = next(tmp_path.glob("tables/fct_*/*/*/game_month=*/*.parquet"))
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
     assert spark.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+def test_attempts_meet_their_games_without_being_sorted(spark, dirty_folder):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = plan_of(open_tables(spark, dirty_folder)["int_player_shots_enriched"])
+    assert "ShuffledHashJoin [coalesce(game_date" in plan
+    assert "Sort [coalesce(game_date" not in plan
