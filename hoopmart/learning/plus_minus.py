@@ -3,8 +3,14 @@
 A player's share of a game is their minutes over 48, negative for a visitor. A season's ratings are
 the ridge regression of the home margins on those shares. Its normal equations are solved without
 ever forming them, since that would pair every player with everyone they met.
+
+The shares are kept twice, partitioned by player and by game, with numbers in place of both ids. A
+step of the solver then moves only sums.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +18,12 @@ from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.lineage import Scratch, materialize
 from hoopmart.operators.linear_systems import solve
 from hoopmart.operators.projection import derive
-from hoopmart.operators.sizing import broadcast_if_small
+from hoopmart.operators.sizing import as_lookup, broadcast_if_small, task_count
 
 SEASON = "season_start_year"
 PLAYER_SEASON = [SEASON, "player_id"]
 GAME_MINUTES = 48
+NUMBER = "monotonically_increasing_id()"
 # A game's rows are its distinct players, however often their box scores repeat.
 IN_GAME = "OVER (PARTITION BY game_id)"
 
@@ -36,27 +43,52 @@ def player_adjusted_plus_minus(
         raise ValueError("Without a positive penalty, the ratings need not be unique")
     with Scratch(games.sparkSession) as scratch:
         shares = scratch.write(_shares(box_scores, games))
-
-        def multiply(players: DataFrame) -> DataFrame:
-            values = players.select(*PLAYER_SEASON, "value")
-            through_games = shares.join(broadcast_if_small(values), PLAYER_SEASON).selectExpr(
-                *PLAYER_SEASON, f"share * sum(share * value) {IN_GAME} AS product"
-            )
-            return through_games.union(derive(values, value=penalty * F.col("value")))
-
-        equations = summarize(
+        totals = summarize(
             shares,
             PLAYER_SEASON,
             games="count(*)",
             diagonal=F.expr("sum(share * share)") + penalty,
             target="sum(share * margin)",
         )
-        rated = solve(
-            equations, *PLAYER_SEASON, multiply, scratch, tolerance=tolerance, max_steps=max_steps
-        )
+        players = scratch.write(derive(totals, player=NUMBER))
+        fixtures = scratch.write(derive(shares.select("game_id").distinct(), game=NUMBER))
+        numbered = shares.join(as_lookup(players), PLAYER_SEASON)
+        numbered = numbered.join(as_lookup(fixtures), "game_id")
+        design = scratch.write(numbered.select(SEASON, "player", "game", "share"))
+
+        equations = players.select(SEASON, "player", "diagonal", "target")
+        limits = {"tolerance": tolerance, "max_steps": max_steps}
+        with _normal_matrix(design, penalty) as multiply:
+            solved = solve(equations, SEASON, "player", multiply, scratch, **limits)
+        rated = players.join(as_lookup(solved.select("player", "solution")), "player")
         return materialize(rated.selectExpr(*PLAYER_SEASON, "games", "solution AS rating"))
 
 
+@contextmanager
+def _normal_matrix(design: DataFrame, penalty: float) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that multiplies players' values by the matrix of the normal equations."""
+    tasks = task_count(design)
+    kept = {key: design.repartition(tasks, key).persist() for key in ("player", "game")}
+
+    def weighted(values: DataFrame, key: str, by: list[str]) -> DataFrame:
+        beside = values.select(key, "value").repartition(tasks, key).hint("shuffle_hash")
+        return summarize(kept[key].join(beside, key), by, value="sum(share * value)")
+
+    def multiply(players: DataFrame) -> DataFrame:
+        through_games = weighted(weighted(players, "player", ["game"]), "game", [SEASON, "player"])
+        penalties = players.select(SEASON, "player", penalty * F.col("value"))
+        return through_games.union(penalties).withColumnRenamed("value", "product")
+
+    try:
+        # Spark knows how a cached table is partitioned only once it has been filled.
+        for shares in kept.values():
+            shares.count()
+        yield multiply
+    finally:
+        for shares in kept.values():
+            shares.unpersist()
+
+
 def _shares(box_scores: DataFrame, games: DataFrame) -> DataFrame:
     """Each player's `share` of each game with minutes on both sides, and the game's `margin`."""
     fixtures = games.where("home_team <> visitor_team").selectExpr(

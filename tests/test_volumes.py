@@ -5,6 +5,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 
+from hoopmart.learning.plus_minus import player_adjusted_plus_minus
 from hoopmart.models.catalog import MODELS
 from hoopmart.models.tables import Days, Tables, open_tables
 from hoopmart.operators.lineage import materialize
@@ -16,7 +17,7 @@ from hoopmart.plans.synchronization import sync_sources
 from hoopmart.sources.clustering import OPEN_FILES_SETTING
 from hoopmart.sources.store import Store
 from tests.support.compare import assert_same_rows
-from tests.support.league import League, game, moment, shot, values
+from tests.support.league import League, box_score, game, moment, shot, tables_of, values
 from tests.support.session import NOTHING_IS_SMALL, plan_of, plans_run, rows_broadcast, settings
 
 # Files of a few thousand ids are under this threshold, while their hash table is far over it.
@@ -74,3 +75,14 @@ def test_attempts_meet_their_games_without_being_sorted(spark, dirty_folder):
         plan = plan_of(open_tables(spark, dirty_folder)["int_player_shots_enriched"])
     assert "ShuffledHashJoin [coalesce(game_date" in plan
     assert "Sort [coalesce(game_date" not in plan
+
+
+def test_the_steps_of_plus_minus_shuffle_no_shares(spark):
+    rows = [box_score("g", "ann"), box_score("g", "bob", "BEE", "12:00")]
+    tables = tables_of(spark, games=[game("g")], player_game_basic_stats=rows)
+    inputs = tables.pick("stg_player_game_basic_stats", "conformed_games")
+    with settings(spark, NOTHING_IS_SMALL), plans_run(spark) as plans:
+        assert player_adjusted_plus_minus(*inputs).count() == 2
+    steps = [plan for plan in plans if "WriteFiles" in plan and "product#" in plan]
+    moved = r"\) Exchange\nInput.*share#.*\nArguments: .*ENSURE_REQUIREMENTS"
+    assert len(steps) > 1 and not re.search(moved, "".join(steps))
