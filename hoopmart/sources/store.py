@@ -150,9 +150,11 @@ class Store:
         """Make `rows` the whole content of a table. Rows added later get the same layout."""
         self._tables[name] = self._write(name, rows, self._new_layout(partition_by, clustering))
 
-    def append(self, name: str, rows: DataFrame, partition_by: Partitioning = FLAT) -> None:
-        """Add rows to a table, creating it if it is missing."""
-        added = self._write(name, rows, self._layout(name, rows, partition_by))
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Partitioning = FLAT, in_place: bool = False
+    ) -> None:
+        """Add rows to a table, creating it if it is missing. `in_place` is as in `upsert`."""
+        added = self._write(name, rows, self._layout(name, rows, partition_by), in_place)
         kept = self._tables[name].folders if name in self else []
         self._tables[name] = self._tidied(name, replace(added, folders=kept + added.folders))
 

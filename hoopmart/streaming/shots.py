@@ -1,11 +1,12 @@
 """Ingesting shots as they arrive: the good ones are stored, the others quarantined."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hoopmart.functions.labels import first_match
 from hoopmart.models.intermediate.shots import join_on_fixture
-from hoopmart.models.staging.shots import SHOTS, describe_shots, with_game_date
+from hoopmart.models.staging.shots import SHOT_DATES, SHOTS, describe_shots, with_game_date
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.membership import with_keys_in
 from hoopmart.operators.projection import derive, matching
@@ -39,7 +40,7 @@ def ingest_shots(
 
 def add_shots(raw_shots: DataFrame, games: DataFrame, store: Store) -> None:
     """Each outcome has its own folders, so one write fills the loaded table and the quarantine."""
-    store.append(SHOTS_TABLE, _judged(raw_shots, games), BY_OUTCOME)
+    store.append(SHOTS_TABLE, _judged(raw_shots, games), BY_OUTCOME, in_place=True)
 
 
 def retry_unmatched(games: DataFrame, destination: str) -> DataFrame:
@@ -84,9 +85,10 @@ def _judged(raw_shots: DataFrame, games: DataFrame) -> DataFrame:
     dates = with_game_date(raw_shots.select("date_text").distinct())
     seasons = dates.selectExpr("collect_set(season_start_year)").first()[0]
     fixtures = _one_row_per_fixture(matching(games, season_start_year=seasons))
-    described = describe_shots(raw_shots.selectExpr("*", "struct(*) AS raw"))
-    matched = join_on_fixture(described, fixtures, "left")
-    return derive(matched, outcome=first_match(REASONS, "loaded")).selectExpr(
+    # Shots are described after the join, so that they are not shuffled in both forms.
+    matched = join_on_fixture(with_game_date(raw_shots), fixtures, "left")
+    raw = derive(matched.drop(*SHOT_DATES), raw=F.struct(*raw_shots.columns))
+    return derive(describe_shots(raw), outcome=first_match(REASONS, "loaded")).selectExpr(
         *SHOTS.columns,
         f"IF({IS_LOADED}, matched_games, 0) AS matched_games",
         f"IF({IS_LOADED}, game_id, NULL) AS game_id",

@@ -16,6 +16,7 @@ from hoopmart.plans.stored_facts import StoredFact
 from hoopmart.plans.synchronization import sync_sources
 from hoopmart.sources.clustering import OPEN_FILES_SETTING
 from hoopmart.sources.store import Store
+from hoopmart.streaming.shots import add_shots
 from tests.support.compare import assert_same_rows
 from tests.support.league import League, box_score, game, moment, shot, tables_of, values
 from tests.support.session import NOTHING_IS_SMALL, plan_of, plans_run, rows_broadcast, settings
@@ -86,3 +87,11 @@ def test_the_steps_of_plus_minus_shuffle_no_shares(spark):
     steps = [plan for plan in plans if "WriteFiles" in plan and "product#" in plan]
     moved = r"\) Exchange\nInput.*share#.*\nArguments: .*ENSURE_REQUIREMENTS"
     assert len(steps) > 1 and not re.search(moved, "".join(steps))
+
+
+def test_arriving_shots_are_shuffled_in_their_raw_form_only(spark, dirty_folder, tmp_path):
+    shots, games = open_tables(spark, dirty_folder).pick("player_shot_charts", "conformed_games")
+    with settings(spark, NOTHING_IS_SMALL), plans_run(spark) as plans:
+        add_shots(shots, games, Store(spark, tmp_path))
+    shuffled = "".join(re.findall(r"\) Exchange\nInput.*", "".join(plans)))
+    assert "top_px#" in shuffled and not re.search("raw#|shot_x_coordinate#", shuffled)
