@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from hoopmart.learning.plus_minus import player_adjusted_plus_minus
 from hoopmart.models.catalog import MODELS
 from hoopmart.models.tables import Days, Tables, open_tables
+from hoopmart.operators.comparison import repeated_rows
 from hoopmart.operators.lineage import materialize
 from hoopmart.operators.membership import with_keys_in, without_keys
 from hoopmart.plans.incremental import FactRepair, repair_fact
@@ -19,7 +20,14 @@ from hoopmart.sources.store import Store
 from hoopmart.streaming.shots import add_shots
 from tests.support.compare import assert_same_rows
 from tests.support.league import League, box_score, game, moment, shot, tables_of, values
-from tests.support.session import NOTHING_IS_SMALL, plan_of, plans_run, rows_broadcast, settings
+from tests.support.session import (
+    NOTHING_IS_SMALL,
+    plan_of,
+    plans_run,
+    rows_broadcast,
+    rows_shuffled,
+    settings,
+)
 
 # Files of a few thousand ids are under this threshold, while their hash table is far over it.
 SMALL_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "200k"}
@@ -95,3 +103,11 @@ def test_arriving_shots_are_shuffled_in_their_raw_form_only(spark, dirty_folder,
         add_shots(shots, games, Store(spark, tmp_path))
     shuffled = "".join(re.findall(r"\) Exchange\nInput.*", "".join(plans)))
     assert "top_px#" in shuffled and not re.search("raw#|shot_x_coordinate#", shuffled)
+
+
+def test_repeats_are_counted_exactly_without_shuffling_the_other_rows(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 3) AS n", "md5(string(id)) AS text")
+    twice = rows.where("n IS NULL OR n = 7")
+    repeated = repeated_rows(rows.union(twice).union(twice.where("n = 7")))
+    assert values(repeated, "n", "copies") == [(None, 2), (7, 3)]
+    assert rows_shuffled(repeated, "text") < 200
