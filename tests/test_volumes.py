@@ -5,9 +5,11 @@ from datetime import date
 
 import pyarrow.parquet as pq
 
+from hoopmart.analytics import queries
 from hoopmart.learning.plus_minus import player_adjusted_plus_minus
 from hoopmart.models.catalog import MODELS
 from hoopmart.models.tables import Days, Tables, open_tables
+from hoopmart.operators import sizing
 from hoopmart.operators.comparison import repeated_rows
 from hoopmart.operators.lineage import materialize
 from hoopmart.operators.membership import with_keys_in, without_keys
@@ -111,3 +113,11 @@ def test_repeats_are_counted_exactly_without_shuffling_the_other_rows(spark):
     repeated = repeated_rows(rows.union(twice).union(twice.where("n = 7")))
     assert values(repeated, "n", "copies") == [(None, 2), (7, 3)]
     assert rows_shuffled(repeated, "text") < 200
+
+
+def test_game_flow_groups_scores_in_tasks_of_bounded_size(spark, dirty_folder, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 10_000)
+    tasks = sizing.input_bytes(open_tables(spark, dirty_folder)["player_shot_charts"]) / 10_000
+    plan = plan_of(queries.game_flow(spark, dirty_folder))
+    [count] = re.findall(r"Exchange hashpartitioning\(.*game_id.*, (\d+)\)", plan)
+    assert 8 < tasks <= int(count)
