@@ -17,6 +17,7 @@ from hoopmart.plans.incremental import FactRepair, repair_fact
 from hoopmart.plans.refresh import build
 from hoopmart.plans.stored_facts import StoredFact
 from hoopmart.plans.synchronization import sync_sources
+from hoopmart.plans.verification import differing_rows
 from hoopmart.sources.clustering import OPEN_FILES_SETTING
 from hoopmart.sources.store import Store
 from hoopmart.streaming.shots import add_shots
@@ -121,3 +122,12 @@ def test_game_flow_groups_scores_in_tasks_of_bounded_size(spark, dirty_folder, m
     plan = plan_of(queries.game_flow(spark, dirty_folder))
     [count] = re.findall(r"Exchange hashpartitioning\(.*game_id.*, (\d+)\)", plan)
     assert 8 < tasks <= int(count)
+
+
+def test_differing_rows_are_grouped_in_tasks_of_bounded_size(spark, dirty_folder, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 20_000)
+    shots = open_tables(spark, dirty_folder)["player_shot_charts"]
+    plan = plan_of(differing_rows(shots, shots.where("id % 2 = 0")))
+    above, count, below = re.split(r"Exchange hashpartitioning\(id#.*, (\d+)\), .*", plan)
+    assert 8 < sizing.input_bytes(shots) / 10_000 <= int(count)
+    assert "HashAggregate(keys=[id#" in above and "HashAggregate(keys=[id#" not in below
