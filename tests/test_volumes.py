@@ -131,3 +131,12 @@ def test_differing_rows_are_grouped_in_tasks_of_bounded_size(spark, dirty_folder
     above, count, below = re.split(r"Exchange hashpartitioning\(id#.*, (\d+)\), .*", plan)
     assert 8 < sizing.input_bytes(shots) / 10_000 <= int(count)
     assert "HashAggregate(keys=[id#" in above and "HashAggregate(keys=[id#" not in below
+
+
+def test_shots_are_summed_by_zone_in_tasks_of_bounded_size(spark, dirty_folder, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 50_000)
+    tasks = sizing.input_bytes(open_tables(spark, dirty_folder)["player_shot_charts"]) / 50_000
+    with settings(spark, NOTHING_IS_SMALL), plans_run(spark) as plans:
+        queries.zone_vs_league(spark, dirty_folder)
+    [count] = set(re.findall(r"hashpartitioning\(.*shot_distance_zone#\d+, (\d+)\)", plans[-1]))
+    assert int(count) > max(tasks, 8) and "SortMergeJoin" not in plans[-1]
