@@ -172,10 +172,13 @@ def player_shots_from_staging(
 ) -> DataFrame:
     """`fct_player_shots` without the table of all attempts in between.
 
-    Dates, games and keys are resolved once per chart, so the shots themselves move only once.
+    Dates, games and shooters are resolved once per chart, so the shots themselves move only once.
+    The other keys are long, and so are computed after the last shuffle.
     """
-    charts = _with_shooter_keys(charts_of(shots, games, "inner"), players)
-    return _shot_fact(with_free_throws(with_charts(shots, charts), charts, box_scores, reassigned))
+    keys = players.select("player_id", "player_key")
+    charts = lookup_join(charts_of(shots, games, "inner"), keys, "player_id")
+    attempts = with_free_throws(with_charts(shots, charts), charts, box_scores, reassigned)
+    return _shot_fact(derive(attempts, **_fixture_keys()))
 
 
 def fct_player_game_shooting(attempts: DataFrame, players: DataFrame) -> DataFrame:

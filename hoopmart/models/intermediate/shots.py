@@ -14,7 +14,7 @@ from hoopmart.models.zones import FREE_THROW_ZONE
 from hoopmart.operators.identifiers import with_ids
 from hoopmart.operators.joins import lookup_join, unordered_pair_join
 from hoopmart.operators.projection import derive
-from hoopmart.operators.sizing import broadcast_if_small
+from hoopmart.operators.sizing import as_lookup
 
 # The values of `shot_source`.
 CHARTED = "shot_chart"
@@ -93,7 +93,7 @@ def with_charts(shots: DataFrame, charts: DataFrame) -> DataFrame:
     """Each shot with each row of its chart. Null is an opponent like any other here."""
     own = {name: f"_chart_{name}" for name in CHART_COLUMNS}
     same_chart = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in own.items()))
-    lookup = broadcast_if_small(charts.withColumnsRenamed(own))
+    lookup = as_lookup(charts.withColumnsRenamed(own))
     return shots.drop(*SHOT_DATES).join(lookup, same_chart).drop(*own.values())
 
 

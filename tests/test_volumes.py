@@ -140,3 +140,10 @@ def test_shots_are_summed_by_zone_in_tasks_of_bounded_size(spark, dirty_folder,
         queries.zone_vs_league(spark, dirty_folder)
     [count] = set(re.findall(r"hashpartitioning\(.*shot_distance_zone#\d+, (\d+)\)", plans[-1]))
     assert int(count) > max(tasks, 8) and "SortMergeJoin" not in plans[-1]
+
+
+def test_shots_meet_their_charts_without_being_sorted(spark, dirty_folder):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = plan_of(open_tables(spark, dirty_folder)["fct_player_shots"])
+    assert re.search(r"ShuffledHashJoin .*_chart_player_id", plan)
+    assert "Sort [coalesce(player_id" not in plan
