@@ -18,6 +18,7 @@ from hoopmart.plans.concurrency import run_concurrently
 from hoopmart.plans.incremental import FactLoad, audit_drift
 from hoopmart.plans.quality import FAILURES_PREFIX, check_table
 from hoopmart.plans.refresh import build, refresh
+from hoopmart.plans.sql_catalog import DEFAULT_PREFIX, SCHEMA_SUFFIXES
 from hoopmart.sources.schemas import SOURCE_SCHEMAS
 from hoopmart.sources.store import Store
 from tests.support.compare import assert_same_rows, duckdb_over
@@ -122,6 +123,15 @@ def test_extraction_summary(spark, dirty_folder, dirty_sql):
     assert_same_rows(summary, dirty_sql(sql_specs.spec("extract_source_snapshot")))
 
 
+@pytest.fixture
+def default_names(spark):
+    """Lasting names outlive a test, and would bar later rehearsals under the default prefix."""
+    yield
+    for table, suffix in SCHEMA_SUFFIXES.items():
+        spark.sql(f"DROP VIEW IF EXISTS {DEFAULT_PREFIX}{suffix}.{table}")
+
+
+@pytest.mark.usefixtures("default_names")
 def test_the_staging_layer_is_built_alone_and_readable_in_sql(
     spark, dirty_folder, dirty_sql, tmp_path
 ):
