@@ -41,7 +41,7 @@ def test_many_keys_are_broadcast_only_as_a_compact_filter(spark):
     keys = materialize(spark.range(0, 200_000, 10, numPartitions=1))
     with settings(spark, SMALL_BROADCASTS):
         found = with_keys_in(stored, keys, 20_000)
-        assert rows_broadcast(found, "id") == 0 < rows_broadcast(found, "_page") < 400
+        assert rows_broadcast(found, "id") == 0 < rows_broadcast(found, "_word") < 400
         assert values(found, "id") == list(range(0, 200_000, 10))
         others = without_keys(stored, keys, 20_000)
         assert values(others, "id") == [n for n in range(200_000) if n % 10]
