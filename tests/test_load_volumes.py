@@ -5,12 +5,14 @@ import re
 import pytest
 
 from hoopmart.models.tables import open_tables
+from hoopmart.operators.packing import while_packed
 from hoopmart.plans.refresh import extract_sources, refresh
 from hoopmart.session import JOINS_IN_PLACE
 from hoopmart.sources import clustering
 from hoopmart.sources.store import Store
 from tests.support.compare import assert_same_rows
-from tests.support.session import NOTHING_IS_SMALL, plans_run, settings
+from tests.support.league import frame, values
+from tests.support.session import NOTHING_IS_SMALL, plans_run, settings, shuffled_columns
 
 # Spark's own settings for joins, with tables too large to broadcast.
 PLAIN_SESSION = NOTHING_IS_SMALL | dict.fromkeys(JOINS_IN_PLACE, "true")
@@ -53,3 +55,25 @@ def test_many_buckets_become_one_file_each(spark, dirty_folder, tmp_path, monkey
         store = extract_sources(spark, dirty_folder, str(tmp_path))
     assert moved(writes_of("line_scores", plans))
     assert len(store.read("line_scores").inputFiles()) <= store.notes["buckets"]
+
+
+def test_packed_figures_come_back_whether_or_not_they_fit(spark):
+    edges = [None, -(2**63), -1, 0, 1, 6, 7, 8, 2**63 - 1]
+    cells = [(n, m, flag) for n in edges for m in (None, -1, 5) for flag in (None, True, False)]
+    rows = frame(spark, "n bigint, m int, flag boolean", cells)
+
+    def move(packed):
+        assert set(values(packed, "n")) == {None, -(2**63), -1, 7, 8, 2**63 - 1}
+        return packed.repartition(2)
+
+    back = while_packed(rows, {"n": 3, "m": 58, "flag": 2}, move)
+    assert back.dtypes == rows.dtypes and values(back) == values(rows)
+
+
+def test_shots_are_shuffled_packed_and_without_long_keys(spark, dirty_folder):
+    with settings(spark, NOTHING_IS_SMALL):
+        fact = open_tables(spark, dirty_folder)["fct_player_shots"]
+        shuffled = set().union(*shuffled_columns(fact))
+        rows = fact.toArrow()
+    assert "_packed" in shuffled and not shuffled & {"player_key", "shot_distance_zone"}
+    assert_same_rows(open_tables(spark, dirty_folder)["fct_player_shots"], rows)
