@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from hoopmart.models.tables import open_tables
+from hoopmart.models.tables import Tables, open_tables
 from hoopmart.operators.packing import while_packed
 from hoopmart.plans.refresh import extract_sources, refresh
 from hoopmart.session import JOINS_IN_PLACE
@@ -77,3 +77,23 @@ def test_shots_are_shuffled_packed_and_without_long_keys(spark, dirty_folder):
         rows = fact.toArrow()
     assert "_packed" in shuffled and not shuffled & {"player_key", "shot_distance_zone"}
     assert_same_rows(open_tables(spark, dirty_folder)["fct_player_shots"], rows)
+
+
+@pytest.mark.parametrize(
+    "fact, shuffles",
+    [("fct_player_game_stats", 0), ("fct_player_game_shooting", 1), ("fct_quarter_scoring", 0)],
+)
+def test_large_facts_move_only_to_be_summed(spark, plain_refresh, dirty_folder, fact, shuffles):
+    store, plans = plain_refresh
+    figures = {"player_id", "player_key", "points_scored"}
+    moves = {frozenset(columns) for columns in moved(writes_of(fact, plans)) if columns & figures}
+    assert len(moves) == shuffles
+    assert_same_rows(store.read(fact), open_tables(spark, dirty_folder)[fact])
+
+
+def test_a_fact_that_is_built_later_takes_the_arena_keys_of_that_time(spark, plain_refresh):
+    store = plain_refresh[0].snapshot()
+    assert not store.read("fct_player_game_stats").where("arena_key IS NOT NULL").isEmpty()
+    store.overwrite("dim_arenas", store.read("dim_arenas").limit(0))
+    fact = Tables(store, store).derive("fct_player_game_stats")
+    assert set(values(fact, "arena_key")) == {None}
