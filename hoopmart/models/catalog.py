@@ -88,9 +88,9 @@ def table(
     return Model(build, inputs, stored=True, partition_by=by or {}, **storage)
 
 
-def ledger(build: Callable[..., DataFrame], *inputs: str) -> Model:
+def ledger(build: Callable[..., DataFrame], *inputs: str, **storage) -> Model:
     """A model that every build carries forward from its last state, even a full refresh."""
-    return Model(build, inputs, stored=True, is_ledger=True)
+    return Model(build, inputs, stored=True, is_ledger=True, **storage)
 
 
 def fact(build: Callable[..., DataFrame], *inputs: str, key: str, **loading) -> Model:
@@ -160,7 +160,11 @@ _BUILD_ORDER = [
     ),
     table(coded_games.int_games_enriched, "located_games", "int_team_performance", by=BY_SEASON),
     ledger(free_throws.issued_free_throws, "stg_player_game_basic_stats"),
-    ledger(free_throws.reassigned_free_throws, "issued_free_throws"),
+    ledger(
+        free_throws.reassigned_free_throws,
+        "issued_free_throws",
+        stored_form=ledger(free_throws.reassigned_after_screening, "issued_free_throws"),
+    ),
     table(dimensions.dim_players, "stg_player_game_basic_stats", "stg_games"),
     table(
         matched_shots.int_player_shots_enriched,

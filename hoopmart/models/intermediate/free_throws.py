@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from hoopmart.operators.aggregation import summarize
 from hoopmart.operators.generation import expand_counts
-from hoopmart.operators.identifiers import reassign_clashes
+from hoopmart.operators.identifiers import possibly_clashing, reassign_clashes
 from hoopmart.operators.projection import derive
 
 PLAYER_GAME = ["game_id", "player_id"]
@@ -40,6 +40,17 @@ def issued_free_throws(box_scores: DataFrame, earlier: DataFrame | None) -> Data
 
 def reassigned_free_throws(issued: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """The free throws whose hashed id belongs to another one, each with an id of its own."""
-    is_new = "ft_number > IF(is_made, made_before, missed_before) AS is_new"
-    keys = one_row_per_throw(issued).selectExpr(*FREE_THROW_KEY, is_new)
+    return reassign_clashes(_keys_of(issued), FREE_THROW_KEY, earlier)
+
+
+def reassigned_after_screening(issued: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """`reassigned_free_throws` for a build, whose first search runs at once on the hashes alone."""
+    keys = _keys_of(issued)
+    if earlier is None:
+        keys = possibly_clashing(keys, FREE_THROW_KEY)
     return reassign_clashes(keys, FREE_THROW_KEY, earlier)
+
+
+def _keys_of(issued: DataFrame) -> DataFrame:
+    is_new = "ft_number > IF(is_made, made_before, missed_before) AS is_new"
+    return one_row_per_throw(issued).selectExpr(*FREE_THROW_KEY, is_new)

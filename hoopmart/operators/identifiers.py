@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from hoopmart.functions.keys import synthetic_id
 from hoopmart.operators.aggregation import summarize
+from hoopmart.operators.lineage import materialize
 from hoopmart.operators.membership import probably_in
 from hoopmart.operators.projection import derive
-from hoopmart.operators.sizing import as_lookup, broadcast_if_small
+from hoopmart.operators.sizing import as_lookup, broadcast_if_small, task_count
 
 # Reassigned ids run from -1 down to this. They are dealt in stripes, so that no task numbers all.
 LOWEST_REASSIGNED = -(2**32)
@@ -47,6 +48,15 @@ def reassign_clashes(keys: DataFrame, key: Sequence[str], earlier: DataFrame | N
     return striped.selectExpr(*key, f"~(stripe + {STRIPES}L * ({turn} - 1)) AS reassigned_id")
 
 
+def possibly_clashing(keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys whose hash is shared or reserved, and a few others. Only hashes are shuffled."""
+    hashed = _with_hash(keys, key)
+    hashes = hashed.select("hash").repartition(task_count(keys), "hash")
+    claims = summarize(hashes, ["hash"], claims="count(*)")
+    taken = materialize(claims.where(f"claims > 1 OR hash >= {LOWEST_REASSIGNED}").select("hash"))
+    return probably_in(hashed, taken, taken.count()).drop("hash")
+
+
 def with_ids(rows: DataFrame, key: Sequence[str], reassigned: DataFrame, name: str) -> DataFrame:
     """Add each row's id as `name`: the reassigned one if its key is listed, or else its hash."""
     # Grouping tells Spark that a key is listed once, so it drops the join if the id is not read.
@@ -58,6 +68,9 @@ def with_ids(rows: DataFrame, key: Sequence[str], reassigned: DataFrame, name: s
 def _contested(keys: DataFrame, key: Sequence[str]) -> DataFrame:
     """With their `hash`: the new keys, all that share a hash with one, and a few others."""
     arriving = keys.where("is_new").select(synthetic_id(*key).alias("hash"))
-    # Unlike a projection, a generator is not copied into each of the filter's probes.
-    hashed = keys.select("*", F.explode(F.array(synthetic_id(*key))).alias("hash"))
-    return probably_in(hashed, arriving, arriving.count())
+    return probably_in(_with_hash(keys, key), arriving, arriving.count())
+
+
+def _with_hash(keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Unlike a projection, a generator is not copied into each of a Bloom filter's probes."""
+    return keys.select("*", F.explode(F.array(synthetic_id(*key))).alias("hash"))

@@ -25,6 +25,7 @@ from hoopmart.models.catalog import (
 )
 from hoopmart.models.tables import Days, Tables
 from hoopmart.operators.assertions import Witness
+from hoopmart.operators.lineage import scratch_scope
 from hoopmart.operators.sizing import input_bytes
 from hoopmart.plans.concurrency import run_concurrently
 from hoopmart.plans.incremental import FactLoad, FactRepair, load_fact, repair_fact
@@ -228,7 +229,10 @@ def _build_model(
         log.info("Loaded %s", outcome)
         return outcome
     if model.stored:
-        with under_settings(tables.derive(model.name, to_store=True), JOINS_IN_PLACE) as rows:
+        with (
+            scratch_scope(tables.warehouse.spark),
+            under_settings(tables.derive(model.name, to_store=True), JOINS_IN_PLACE) as rows,
+        ):
             watched = witness.watch(rows)
             tables.warehouse.overwrite(model.name, watched, model.partition_by, model.clustering)
         log.info("Built %s", model.name)

@@ -4,14 +4,15 @@ import re
 
 import pytest
 
+from hoopmart.functions import keys
 from hoopmart.models.tables import Tables, open_tables
 from hoopmart.operators.packing import while_packed
-from hoopmart.plans.refresh import extract_sources, refresh
+from hoopmart.plans.refresh import build, extract_sources, refresh
 from hoopmart.session import JOINS_IN_PLACE
 from hoopmart.sources import clustering
 from hoopmart.sources.store import Store
 from tests.support.compare import assert_same_rows
-from tests.support.league import frame, values
+from tests.support.league import League, box_score, frame, values
 from tests.support.session import NOTHING_IS_SMALL, plans_run, settings, shuffled_columns
 
 # Spark's own settings for joins, with tables too large to broadcast.
@@ -97,3 +98,13 @@ def test_a_fact_that_is_built_later_takes_the_arena_keys_of_that_time(spark, pla
     store.overwrite("dim_arenas", store.read("dim_arenas").limit(0))
     fact = Tables(store, store).derive("fct_player_game_stats")
     assert set(values(fact, "arena_key")) == {None}
+
+
+def test_a_first_search_for_clashes_shuffles_only_hashes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "ID_BITS", 16)
+    league = League(spark, player_game_basic_stats=[box_score("g", "ann", ft=900, fta=1000)])
+    with plans_run(spark) as plans:
+        tables = build(spark, str(tmp_path), ["reassigned_free_throws"], origin=league).tables
+    assert {"hash"} in moved(plans)
+    clashes = values(Tables(league)["reassigned_free_throws"])
+    assert values(tables["reassigned_free_throws"]) == clashes != []
