@@ -6,6 +6,7 @@ import pytest
 
 from hoopmart.functions import keys
 from hoopmart.models.tables import Tables, open_tables
+from hoopmart.operators.assertions import find_failures, unique
 from hoopmart.operators.packing import while_packed
 from hoopmart.plans.refresh import build, extract_sources, refresh
 from hoopmart.session import JOINS_IN_PLACE
@@ -13,7 +14,13 @@ from hoopmart.sources import clustering
 from hoopmart.sources.store import Store
 from tests.support.compare import assert_same_rows
 from tests.support.league import League, box_score, frame, values
-from tests.support.session import NOTHING_IS_SMALL, plans_run, settings, shuffled_columns
+from tests.support.session import (
+    NOTHING_IS_SMALL,
+    plans_run,
+    rows_shuffled,
+    settings,
+    shuffled_columns,
+)
 
 # Spark's own settings for joins, with tables too large to broadcast.
 PLAIN_SESSION = NOTHING_IS_SMALL | dict.fromkeys(JOINS_IN_PLACE, "true")
@@ -108,3 +115,11 @@ def test_a_first_search_for_clashes_shuffles_only_hashes(spark, tmp_path, monkey
     assert {"hash"} in moved(plans)
     clashes = values(Tables(league)["reassigned_free_throws"])
     assert values(tables["reassigned_free_throws"]) == clashes != []
+
+
+def test_repeated_ids_are_found_without_shuffling_the_others(spark):
+    repeats = frame(spark, "id bigint", [(n,) for n in (-64, -1, -1, 63, 20_000, None, None)])
+    failures = find_failures(spark.range(-100, 20_000).union(repeats), [unique("id")])
+    found = [('{"id":-1}', 3), ('{"id":-64}', 2), ('{"id":63}', 2)]
+    assert values(failures, "failing", "occurrences") == found
+    assert rows_shuffled(failures, "id") < 1000
