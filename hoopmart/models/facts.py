@@ -189,7 +189,7 @@ def player_shots_from_staging(
     Dates, games and shooters are resolved once per chart, so the shots themselves move only once.
     The keys are long, and so are computed after the last shuffle.
     """
-    charts = charts_with_shooters(shots, games, players, "inner")
+    charts = charts_with_shooters(shots, games, players)
     attempts = with_free_throws(with_charts(shots, charts), charts, box_scores, reassigned)
     return _shot_fact(derive(attempts, player_key=shooter_key(), **_fixture_keys()))
 

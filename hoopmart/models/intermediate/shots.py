@@ -1,5 +1,7 @@
 """Charted shots matched to their games, and completed with the box scores' free throws."""
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,10 +100,18 @@ def attempts_with_shooters(
 ) -> DataFrame:
     """`int_player_shots_enriched` as it is stored: with each shooter's key, for the shot fact.
 
-    Dates, games and shooters are resolved once per chart, so the shots themselves move only once.
+    Shots move once, to their games. The few charts of unlisted shooters follow them there.
     """
-    charts = charts_with_shooters(shots, games, players, "left")
-    attempts = with_free_throws(with_charts(shots, charts), charts, box_scores, reassigned)
+    unlisted = with_game_date(_shooters(shots, players).where(f"{IS_LISTED} IS NULL"))
+    own = {name: f"_unlisted_{name}" for name in ("game_date", "team", "opponent", "player_id")}
+    lookup = as_lookup(unlisted.select(*own).distinct().withColumnsRenamed(own))
+
+    def join(rows: DataFrame) -> DataFrame:
+        return with_games(rows.drop("date_text"), games, "left").join(lookup, _same(own), "left")
+
+    charted = derive(_moved(shots, lookup, join), **{IS_LISTED: f"{own['player_id']} IS NULL"})
+    charts = charts_with_shooters(shots, games, players)
+    attempts = with_free_throws(charted, charts, box_scores, reassigned)
     return attempts.select(*ATTEMPT_COLUMNS, shooter_key().alias(SHOOTER_KEY))
 
 
@@ -110,13 +120,9 @@ def charts_of(shots: DataFrame, games: DataFrame, how: str) -> DataFrame:
     return with_games(with_game_date(shots.select(*CHART_COLUMNS).distinct()), games, how)
 
 
-def charts_with_shooters(
-    shots: DataFrame, games: DataFrame, players: DataFrame, how: str
-) -> DataFrame:
-    """`charts_of`, and what `shooter_key` needs. Shooters are looked up while a chart is narrow."""
-    listed = players.selectExpr("player_id", f"true AS {IS_LISTED}")
-    charts = lookup_join(shots.select(*CHART_COLUMNS).distinct(), listed, "player_id")
-    return with_games(with_game_date(charts), games, how)
+def charts_with_shooters(shots: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
+    """Each distinct chart with each of its games, if it has any, and what `shooter_key` needs."""
+    return with_games(with_game_date(_shooters(shots, players)), games, "inner")
 
 
 def shooter_key() -> Column:
@@ -125,21 +131,14 @@ def shooter_key() -> Column:
 
 
 def with_charts(shots: DataFrame, charts: DataFrame) -> DataFrame:
-    """Each shot with each row of its chart. Null is an opponent like any other here.
-
-    Shots that must be shuffled travel packed, and without the attributes that others imply.
-    """
+    """Each shot with each row of its chart. Null is an opponent like any other here."""
     own = {name: f"_chart_{name}" for name in CHART_COLUMNS}
-    same_chart = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in own.items()))
     lookup = as_lookup(charts.withColumnsRenamed(own))
 
     def join(rows: DataFrame) -> DataFrame:
-        return rows.drop(*SHOT_DATES).join(lookup, same_chart).drop(*own.values())
+        return rows.drop(*SHOT_DATES).join(lookup, _same(own)).drop(*own.values())
 
-    if is_small(charts):
-        return join(shots)
-    joined = while_packed(shots.drop(*IMPLIED_ATTRIBUTES), FIGURE_BITS, join)
-    return derive(joined, **{name: SHOT_ATTRIBUTES[name] for name in IMPLIED_ATTRIBUTES})
+    return _moved(shots, lookup, join)
 
 
 def with_free_throws(
@@ -183,3 +182,23 @@ def with_games(shots: DataFrame, games: DataFrame, how: str) -> DataFrame:
         team_location="IF(has_game_match, IF(team = home_team, 'HOME', 'AWAY'), NULL)",
         game_result="IF(team = winning_team, 'W', 'L')",
     )
+
+
+def _shooters(shots: DataFrame, players: DataFrame) -> DataFrame:
+    """Each distinct chart with `IS_LISTED`, which is looked up while a chart is still narrow."""
+    listed = players.selectExpr("player_id", f"true AS {IS_LISTED}")
+    return lookup_join(shots.select(*CHART_COLUMNS).distinct(), listed, "player_id")
+
+
+def _moved(
+    shots: DataFrame, lookup: DataFrame, join: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Shots that `join` must shuffle travel packed, and without what other attributes imply."""
+    if is_small(lookup):
+        return join(shots)
+    joined = while_packed(shots.drop(*IMPLIED_ATTRIBUTES), FIGURE_BITS, join)
+    return derive(joined, **{name: SHOT_ATTRIBUTES[name] for name in IMPLIED_ATTRIBUTES})
+
+
+def _same(aliases: Mapping[str, str]) -> Column:
+    return F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from hoopmart.functions import keys
+from hoopmart.models.intermediate.shots import SHOOTER_KEY
 from hoopmart.models.tables import Tables, open_tables
 from hoopmart.operators.assertions import find_failures, unique
 from hoopmart.operators.packing import while_packed
@@ -13,7 +14,7 @@ from hoopmart.session import JOINS_IN_PLACE
 from hoopmart.sources import clustering
 from hoopmart.sources.store import Store
 from tests.support.compare import assert_same_rows
-from tests.support.league import League, box_score, frame, values
+from tests.support.league import League, box_score, frame, game, shot, tables_of, values
 from tests.support.session import (
     NOTHING_IS_SMALL,
     plans_run,
@@ -123,3 +124,23 @@ def test_repeated_ids_are_found_without_shuffling_the_others(spark):
     found = [('{"id":-1}', 3), ('{"id":-64}', 2), ('{"id":63}', 2)]
     assert values(failures, "failing", "occurrences") == found
     assert rows_shuffled(failures, "id") < 1000
+
+
+def test_stored_attempts_move_to_their_games_and_no_chart_follows_in_full(plain_refresh):
+    shuffles = moved(writes_of("int_player_shots_enriched", plain_refresh[1]))
+    [shots] = {frozenset(columns) for columns in shuffles if "shot_x_coordinate" in columns}
+    assert "game_date" in shots and "game_id" not in shots
+    assert not any("_chart_player_id" in columns for columns in shuffles)
+
+
+def test_only_listed_shooters_get_a_key_with_or_without_a_game(spark):
+    odd = [{}, {"opponent": None}, {"date_text": "unreadable"}]
+    shots = [shot(10 * n + len(p), p, **odd[n]) for n in range(3) for p in ("ann", "nobody")]
+    box_scores = [box_score("g", "ann", ft=1, fta=1)]
+    tables = tables_of(
+        spark, games=[game("g")], player_shot_charts=shots, player_game_basic_stats=box_scores
+    )
+    with settings(spark, NOTHING_IS_SMALL):
+        attempts = tables.derive("int_player_shots_enriched", to_store=True)
+        keyed = values(attempts.selectExpr("player_id", f"{SHOOTER_KEY} <=> md5(player_id)"))
+    assert keyed == [("ann", True)] * 4 + [("nobody", False)] * 3
