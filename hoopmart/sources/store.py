@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hoopmart.functions.expressions import Expression, quoted, to_column
-from hoopmart.operators.membership import with_keys_in, without_keys
+from hoopmart.operators.lineage import scratch_scope
+from hoopmart.operators.membership import keys_near, with_keys_in, without_keys
 from hoopmart.operators.projection import derive
 from hoopmart.sources.clustering import (
     Clustering,
@@ -192,13 +193,16 @@ class Store:
         removed = {}
         if searched.folders:
             candidates = self._scan_with_levels(name, searched).where(within)
-            matched = with_keys_in(candidates.where(~is_cleared), keys, batch_rows)
+            uncleared = candidates.where(~is_cleared)
+            keys, key_count = keys_near(uncleared, keys, batch_rows)
+            matched = with_keys_in(uncleared, keys, key_count)
             removed = _count_by_folder(stored, matched.unionByName(candidates.where(is_cleared)))
         folders = [folder for folder in stored.folders if folder not in removed] + added.folders
         if removed:
             touched = self._scan(name, replace(stored, folders=list(removed))).where(~is_cleared)
-            survivors = without_keys(touched, keys, batch_rows)
-            folders += self._write(name, survivors, stored, in_place).folders
+            with scratch_scope(self.spark):
+                survivors = without_keys(touched, keys, key_count)
+                folders += self._write(name, survivors, stored, in_place).folders
         self._tables[name] = self._tidied(name, replace(added, folders=folders))
         return UpsertCounts(batch_rows, sum(removed.values()))
 

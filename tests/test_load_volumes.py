@@ -8,6 +8,8 @@ from hoopmart.functions import keys
 from hoopmart.models.intermediate.shots import SHOOTER_KEY
 from hoopmart.models.tables import Tables, open_tables
 from hoopmart.operators.assertions import find_failures, unique
+from hoopmart.operators.lineage import materialize
+from hoopmart.operators.membership import keys_near, without_keys
 from hoopmart.operators.packing import while_packed
 from hoopmart.plans.refresh import build, extract_sources, refresh
 from hoopmart.session import JOINS_IN_PLACE
@@ -144,3 +146,13 @@ def test_only_listed_shooters_get_a_key_with_or_without_a_game(spark):
         attempts = tables.derive("int_player_shots_enriched", to_store=True)
         keyed = values(attempts.selectExpr("player_id", f"{SHOOTER_KEY} <=> md5(player_id)"))
     assert keyed == [("ann", True)] * 4 + [("nobody", False)] * 3
+
+
+def test_rows_that_a_large_batch_replaces_are_not_shuffled(spark):
+    stored = materialize(spark.range(40_000).selectExpr("nullif(id, 1) AS k", "id AS figure"))
+    batch = materialize(spark.range(0, 400_000, 2).selectExpr("nullif(id, 0) AS k"))
+    with settings(spark, NOTHING_IS_SMALL):
+        near, count = keys_near(stored, batch, 200_000)
+        survivors = without_keys(stored, near, count)
+        assert 19_999 <= count < 25_000 and rows_shuffled(survivors, "figure") < 2000
+        assert values(survivors, "figure") == [0, *range(1, 40_000, 2)]
