@@ -11,6 +11,7 @@ from hoopmart.operators.assertions import find_failures, unique
 from hoopmart.operators.lineage import materialize
 from hoopmart.operators.membership import keys_near, without_keys
 from hoopmart.operators.packing import while_packed
+from hoopmart.plans.incremental import drifted_keys
 from hoopmart.plans.refresh import build, extract_sources, refresh
 from hoopmart.session import JOINS_IN_PLACE
 from hoopmart.sources import clustering
@@ -156,3 +157,14 @@ def test_rows_that_a_large_batch_replaces_are_not_shuffled(spark):
         survivors = without_keys(stored, near, count)
         assert 19_999 <= count < 25_000 and rows_shuffled(survivors, "figure") < 2000
         assert values(survivors, "figure") == [0, *range(1, 40_000, 2)]
+
+
+def test_only_the_rows_of_drifted_keys_are_shuffled(spark):
+    stored = spark.range(20_000).selectExpr("string(id) AS k", "'g' AS game_id", "id / 7 AS pace")
+    rebuilt = stored.where("k <> '1'").selectExpr(
+        "k", "game_id", "CASE k WHEN '2' THEN NULL WHEN '0' THEN -1e-12 ELSE pace END AS pace"
+    )
+    drifted = drifted_keys(stored, rebuilt.union(stored.where("k = '3'")), "k")
+    found = [("1", 0, "extra"), ("2", 1, "changed"), ("3", 2, "changed")]
+    assert values(drifted, "fact_key", "rebuilt_rows", "drift") == found
+    assert rows_shuffled(drifted, "pace") < 200
